@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from farfield.kernels.distances import squared_distance
-from farfield.kernels.kdtree import Neighbors
+from farfield.kernels.kdtree import KdTree
 
 # Up to this many centers, measuring against each one beats searching a tree.
 SCANNED_CENTERS = 512
@@ -16,7 +16,7 @@ class CenterSearch:
 
     def __init__(self, centers: np.ndarray):
         self.centers = centers
-        self.tree = Neighbors(centers) if centers.shape[1] > SCANNED_CENTERS else None
+        self.tree = KdTree(centers) if centers.shape[1] > SCANNED_CENTERS else None
 
     def nearest(self, points: np.ndarray, places: int = 1) -> tuple[np.ndarray, np.ndarray]:
         """Positions and squared distances of the nearest centers, with one row per place.

@@ -180,34 +180,30 @@ class KdTree:
                 limits[query] = table[:, k - 1]
         return limits
 
-
-class Neighbors:
-    """K-nearest-neighbor search. Ties go to the earlier point."""
-
-    def __init__(self, coords: np.ndarray):
-        self.coords, self.tree = coords, KdTree(coords)
-
-    def nearest(self, queries: np.ndarray, k: int, limits=None) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(
+        self, queries: np.ndarray, k: int, limits: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Each query's ``k`` nearest points within its limit, and their squared distances.
 
-        Both results have one row per query. Places left empty hold -1 and infinity.
+        Both results have one row per query. Ties go to the earlier point, and places left empty
+        hold -1 and infinity.
         """
-        limits = self.tree.limit_for(queries, k) if limits is None else limits.copy()
-        points = np.full((len(limits), k), -1)
-        distances = np.full((len(limits), k), np.inf)
-        for query, point in self.tree.pairs(queries, limits):
-            distance = squared_distance(queries.take(query, axis=1), self.coords.take(point, axis=1))
-            touched = np.unique(query)
-            row, place = np.nonzero(points[touched] >= 0)
-            earlier = touched[row]
-            point = np.concatenate([point, points[earlier, place]])
-            distance = np.concatenate([distance, distances[earlier, place]])
-            query = np.concatenate([query, earlier])
-            order = np.lexsort((point, distance, query))
-            query = query[order]
-            place = np.arange(len(query)) - np.searchsorted(query, query)
-            query, order, place = query[place < k], order[place < k], place[place < k]
-            points[query, place], distances[query, place] = point[order], distance[order]
+        limits = self.limit_for(queries, k) if limits is None else limits.copy()
+        # Complex numbers sort by real and then imaginary part: here, by distance and then point.
+        nobody = complex(np.inf, -1)
+        best = np.full((len(limits), k), nobody)
+        for query, span, close in self._close(queries, limits):
+            row, column = np.divmod(np.flatnonzero(close), close.shape[1])
+            if not len(row):
+                continue
+            place = k + np.arange(len(row)) - np.searchsorted(row, np.arange(len(query)))[row]
+            apart = squared_distance(
+                queries.take(query[row], axis=1), self.coords.take(span.start + column, axis=1)
+            )
+            ranking = np.full((len(query), place.max() + 1), nobody)
+            ranking[:, :k], ranking[row, place] = best[query], apart + 1j * self.rows[span][column]
+            ranking.sort(axis=1, kind="stable")
+            best[query] = ranking[:, :k]
             # The running search reads these limits, so leaves still to come are pruned harder.
-            limits[touched] = np.minimum(limits[touched], distances[touched, -1])
-        return points, distances
+            limits[query] = np.minimum(limits[query], ranking[:, k - 1].real)
+        return best.imag.astype(np.intp), best.real.copy()

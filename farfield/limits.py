@@ -11,7 +11,7 @@ TASK_VALUES = "spark.farfield.taskValues"
 BROADCAST_VALUES = "spark.farfield.broadcastValues"
 HOT_ROWS = "spark.farfield.hotRows"
 
-DEFAULTS = {TASK_VALUES: 8_000_000, BROADCAST_VALUES: 1_000_000, HOT_ROWS: 200_000}
+DEFAULTS = {TASK_VALUES: 8_000_000, BROADCAST_VALUES: 1_000_000, HOT_ROWS: 50_000}
 
 # Below this many values, starting another task costs more than it saves.
 MIN_TASK_VALUES = 16_384
@@ -36,6 +36,10 @@ class Limits:
         settings = (int(spark.conf.get(key, str(default))) for key, default in DEFAULTS.items())
         return cls(*settings, cores=spark.sparkContext.defaultParallelism)
 
+    def fits_task(self, rows: int | None, dim: int) -> bool:
+        """Whether a task can hold this many rows; None stands for an unknown number."""
+        return rows is not None and rows * dim <= self.task_values
+
     def group_rows(self, total_rows: int, dim: int) -> int:
         """Largest group left whole: it must fit in a task and must not hold up its stage."""
         twice_fair_share = 2 * total_rows // max(self.cores, 8)

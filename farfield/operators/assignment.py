@@ -7,6 +7,7 @@ and run ten times slower. Beyond the limit, centers and points meet in a distrib
 
 from __future__ import annotations
 
+import itertools
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
@@ -22,7 +23,7 @@ from farfield.functions.geometry import components, squared_distance
 from farfield.kernels.assignment import CenterSearch
 from farfield.kernels.batches import coords_matrix, numbers
 from farfield.kernels.traversal import farthest_after_each
-from farfield.limits import BROADCAST_VALUES, Limits
+from farfield.limits import Limits
 from farfield.operators.locations import Locations, with_axes
 from farfield.operators.neighbors import TiledLocations
 from farfield.operators.shuffles import join_lookup
@@ -41,9 +42,13 @@ def farthest_id(id_column: str, distance: str = "distance") -> str:
     return f"min_by({id_column}, struct(-{distance}, {id_column}))"
 
 
+def _broadcast_rows(rows: DataFrame, values_per_row: int) -> int:
+    return max(1, Limits.of(rows.sparkSession).broadcast_values // values_per_row)
+
+
 def fetch_layouts(centers: DataFrame, key: str, by: Sequence[str], dim: int) -> list[Layout] | None:
     """The centers of each group, or None if they exceed the broadcast limit."""
-    most = Limits.of(centers.sparkSession).broadcast_values // (1 + dim + len(by))
+    most = _broadcast_rows(centers, 1 + dim + len(by))
     rows = centers.selectExpr(key, "coords", *by).limit(most + 1).collect()
     if len(rows) > most:
         return None
@@ -212,18 +217,29 @@ def _compare_one_by_one(points, centers, key: str, by, dim: int) -> DataFrame:
 
 
 def prefix_radii(points: DataFrame, centers: DataFrame, *, dim: int = 2) -> DataFrame:
-    """For each ``center_rank``, the ``radius`` of all points around the centers up to it."""
-    layouts = fetch_layouts(centers, "center_rank", (), dim)
-    if layouts is None:
-        raise ValueError(f"a radius for each of this many centers needs a higher {BROADCAST_VALUES}")
+    """For each ``center_rank``, the ``radius`` of all points around the centers up to it.
 
-    def radii(batches):
+    One scan serves as many centers as can be broadcast; any more take further scans.
+    """
+    per_scan = _broadcast_rows(centers, 1 + dim)
+    scans, reached = [], points.selectExpr("coords", "double('inf') AS squared_distance")
+    for done in itertools.count(0, per_scan):
+        portion = centers.where(f"center_rank > {done} AND center_rank <= {done + per_scan}")
+        layouts = fetch_layouts(portion, "center_rank", (), dim)
+        scans.append(_reach_after_each(reached, layouts, dim))
+        if not layouts or len(layouts[0].keys) < per_scan:
+            return aggregate(reduce(DataFrame.union, scans), ["center_rank"], radius="max(reach)")
+        earlier = centers.where(f"center_rank <= {done + per_scan}")
+        reached = nearest_center(points.selectExpr("coords"), earlier, "center_rank", dim=dim)
+
+
+def _reach_after_each(reached: DataFrame, layouts: list[Layout], dim: int) -> DataFrame:
+    def measure(batches):
         for batch in filter(len, batches):
             coords = coords_matrix(batch.column("coords"), dim)
-            for layout in layouts:
-                unreached = np.full(len(batch), np.inf)
-                _, reaches = farthest_after_each(coords, unreached, layout.search.centers)
-                yield pa.record_batch({"rank": layout.keys.astype(np.int32), "reach": reaches[1:]})
+            for _, ranks, search in layouts:
+                before = numbers(batch, "squared_distance")
+                _, after = farthest_after_each(coords, before, search.centers)
+                yield pa.record_batch({"rank": ranks.astype(np.int32), "reach": np.sqrt(after[1:])})
 
-    partial = points.selectExpr("coords").mapInArrow(radii, "center_rank INT, reach DOUBLE")
-    return aggregate(partial, ["center_rank"], radius="sqrt(max(reach))")
+    return reached.mapInArrow(measure, "center_rank INT, reach DOUBLE")

@@ -35,7 +35,7 @@ def relabel(rows: DataFrame, edges: DataFrame, level: int = 0) -> DataFrame:
     edges, seen = materialize_measured(edges)
     if not seen.n_rows:
         return rows
-    if seen.n_rows <= Limits.of(edges.sparkSession).group_rows(0, 2):
+    if Limits.of(edges.sparkSession).fits_task(seen.n_rows, 2):
         roots = map_groups(edges, [], _solve, "label BIGINT, root BIGINT")
     else:
         roots = _contract(edges, level)

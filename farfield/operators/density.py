@@ -105,7 +105,7 @@ def peel_outliers(points: DataFrame, d: float, m: int) -> DataFrame:
             latest=f"count_if(wave = {waves_done})",
         )
         if not seen.latest:
-            return locations.hand_back(removed, points)
+            return locations.hand_back(removed, points, n_results=seen.n_rows)
         active = in_patches(removed.where(f"wave = {waves_done}"), d, WAVES_PER_PASS).select(PATCH)
         alive = join_lookup(patches, active, PATCH, "left_semi", lookup_values=8 * seen.latest)
         alive = alive.join(removed.select("point_id").hint("merge"), "point_id", "left_anti")

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from farfield.functions.frames import add_columns, aggregate
+from farfield.functions.frames import aggregate, top_rows
 from farfield.functions.geometry import double, require_distance
+from farfield.kernels.batches import extend, lists
 from farfield.operators.locations import Locations
 from farfield.operators.neighbors import TiledLocations
 from farfield.operators.traversal import require_positive
@@ -16,6 +20,11 @@ from farfield.sources.scratch import materialize
 # The standard error of a share measured on this many probes is at most 0.002.
 SHARE_PROBES = 62_500
 
+_FACTOR_SCHEMA = (
+    "point_id BIGINT, n_points BIGINT, k_distance DOUBLE, density DOUBLE, factor DOUBLE, "
+    "neighbor_ids ARRAY<BIGINT>, distances ARRAY<DOUBLE>"
+)
+
 
 def neighbor_counts(points: DataFrame, d: float, dim: int = 2) -> DataFrame:
     """Add ``n_within``, the number of points within ``d``, the point itself included."""
@@ -41,6 +50,11 @@ def nearest_point(rows: DataFrame, points: DataFrame, dim: int = 2) -> DataFrame
     return queries.hand_back(found, rows)
 
 
+def _isolation(locations: Locations, k: int, slack: float = 1.0) -> DataFrame:
+    found = TiledLocations(locations).kth_distance(locations, k + 1, slack=slack)
+    return found.where("distance < double('inf')").withColumnRenamed("distance", "isolation")
+
+
 def isolation_scores(points: DataFrame, k: int, dim: int = 2, slack: float = 1.0) -> DataFrame:
     """Add ``isolation``, the distance to the k-th nearest other point; no rows if there is none.
 
@@ -48,9 +62,15 @@ def isolation_scores(points: DataFrame, k: int, dim: int = 2, slack: float = 1.0
     """
     require_positive("k", k)
     locations = Locations.of(points, dim)
-    found = TiledLocations(locations).kth_distance(locations, k + 1, slack=slack)
-    scored = found.where("distance < double('inf')").withColumnRenamed("distance", "isolation")
-    return locations.hand_back(scored, points)
+    return locations.hand_back(_isolation(locations, k, slack), points)
+
+
+def most_isolated(points: DataFrame, k: int, top: int, dim: int = 2) -> DataFrame:
+    """The ``top`` points by ``isolation``, ties to the lowest id, with their ``isolation_rank``."""
+    require_positive("k", k)
+    locations, order = Locations.of(points, dim), ["-isolation", "point_id"]
+    leading = top_rows(_isolation(locations, k), order, top, "place").drop("place")
+    return top_rows(locations.hand_back(leading, points, n_results=top), order, top, "isolation_rank")
 
 
 def outlier_shares(
@@ -77,36 +97,50 @@ def local_outlier_factor(points: DataFrame, k: int, dim: int = 2) -> DataFrame:
     """``point_id, n_points, k_distance, factor`` of each location (Breunig et al., SIGMOD 2000).
 
     A factor well above 1 marks a location that is sparser than its ``k`` nearest neighbors are.
-    Geometry bounds how many locations can list the same neighbor, so the joins have no hot keys.
+    Most locations share a batch with their neighbors and are settled there. The rest look their
+    neighbors up by joins, without hot keys: geometry bounds how many can list the same neighbor.
     """
     require_positive("k", k)
     locations = Locations.of(points, dim)
     found = TiledLocations(locations).nearest(locations, k + 1).where(f"size(neighbor_ids) > {k}")
-    lists = materialize(
-        found.selectExpr(
-            "point_id",
-            "n AS n_points",
-            f"sqrt(squared_distances[{k}]) AS k_distance",
-            f"slice(neighbor_ids, 2, {k}) AS neighbor_ids",
-            f"slice(squared_distances, 2, {k}) AS squared_distances",
+    rows = materialize(found.drop(*locations.axes).mapInArrow(_factors_in_batch, _FACTOR_SCHEMA))
+    location = ["point_id", "n_points", "k_distance"]
+
+    def look_up(name: str, of_neighbors: DataFrame, formula: str) -> DataFrame:
+        """Complete the column ``name`` by a formula over the ``value`` of each neighbor."""
+        edge = "inline(arrays_zip(neighbor_ids, distances)) AS (neighbor_id, distance)"
+        edges = rows.where(f"{name} IS NULL").selectExpr(*location, edge)
+        pairs = edges.join(of_neighbors.toDF("neighbor_id", "value").hint("merge"), "neighbor_id")
+        settled = rows.where(f"{name} IS NOT NULL").select(*location, name)
+        return settled.union(aggregate(pairs, location, **{name: formula}))
+
+    others, own = (f"FILTER (WHERE neighbor_id {sign} point_id)" for sign in ("!=", "="))
+    reach = f"avg(greatest(distance, value)) {others}"
+    density = look_up("density", rows.select("point_id", "k_distance"), f"1 / {reach}")
+    ratio = f"avg(value) {others} / max(value) {own}"
+    return look_up("factor", density.select("point_id", "density"), ratio)
+
+
+def _factors_in_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Density and factor as far as one batch can tell; the open rows keep their neighbor lists."""
+    for batch in filter(len, batches):
+        neighbors, squared = (
+            batch.column(name).flatten().to_numpy().reshape(len(batch), -1)
+            for name in ("neighbor_ids", "squared_distances")
+        )
+        distances = np.sqrt(squared)
+        found = pc.index_in(neighbors.ravel(), batch.column("point_id")).fill_null(-1)
+        at = found.to_numpy().reshape(neighbors.shape)[:, 1:]
+        reach = np.maximum(distances[:, 1:], np.append(distances[:, -1], np.nan)[at])
+        density = 1 / reach.mean(axis=1)
+        factor = np.append(density, np.nan)[at].mean(axis=1) / density
+        unsettled = np.isnan(factor)
+        offsets = np.append(0, unsettled.cumsum() * neighbors.shape[1])
+        yield extend(
+            batch.select(["point_id", "n"]),
+            k_distance=distances[:, -1],
+            density=pa.array(density, mask=np.isnan(density)),
+            factor=pa.array(factor, mask=unsettled),
+            neighbor_ids=lists(neighbors[unsettled].ravel(), offsets),
+            distances=lists(distances[unsettled].ravel(), offsets),
         )
-    )
-    edges = lists.selectExpr(
-        "point_id", "inline(arrays_zip(neighbor_ids, squared_distances)) AS (neighbor_id, squared)"
-    )
-
-    def mean_over_neighbors(values: DataFrame, **means: str) -> DataFrame:
-        of_neighbors = values.withColumnRenamed("point_id", "neighbor_id").hint("merge")
-        return aggregate(edges.join(of_neighbors, "neighbor_id"), ["point_id"], **means)
-
-    density = mean_over_neighbors(
-        lists.selectExpr("point_id", "k_distance"),
-        density="1 / avg(greatest(sqrt(squared), k_distance))",
-    )
-    density = materialize(density)
-    surroundings = mean_over_neighbors(density, around="avg(density)")
-    return (
-        surroundings.join(density.hint("merge"), "point_id")
-        .join(lists.hint("merge"), "point_id")
-        .selectExpr("point_id", "n_points", "k_distance", "around / density AS factor")
-    )

@@ -49,9 +49,20 @@ class Locations:
     def axes(self) -> list[str]:
         return axis_names(self.dim)
 
-    def hand_back(self, results: DataFrame, points: DataFrame, how: str = "inner") -> DataFrame:
-        """Give the points that these locations were made from the results of their location."""
+    def hand_back(
+        self, results: DataFrame, points: DataFrame, how: str = "inner", n_results: int | None = None
+    ) -> DataFrame:
+        """Give the points that these locations were made from the results of their location.
+
+        ``n_results`` is a proven bound on the rows of ``results``, if there is one.
+        """
         results = results.drop("point_id", "n")
-        placed = with_axes(points, self.dim)
-        joined = join_lookup(placed, results, self.axes, how, rows_per_key=self.heaviest)
+        joined = join_lookup(
+            with_axes(points, self.dim),
+            results,
+            self.axes,
+            how,
+            lookup_values=n_results and n_results * len(results.columns),
+            rows_per_key=self.heaviest,
+        )
         return joined.drop(*self.axes)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from farfield.functions.frames import add_columns, aggregate, small_frame
 from farfield.functions.geometry import squared_limit
 from farfield.kernels.batches import axis_matrix, extend, lists, numbers
-from farfield.kernels.kdtree import Boxes, Cuts, KdTree, Neighbors
+from farfield.kernels.kdtree import Boxes, Cuts, KdTree
 from farfield.limits import Limits
 from farfield.operators.locations import Locations
 from farfield.operators.shuffles import map_groups
@@ -120,6 +120,7 @@ class TiledLocations:
         """Add ``neighbor_ids`` and ``squared_distances`` of the ``k`` nearest locations.
 
         They are in order of distance, ties going to the lowest id; fewer if there are not enough.
+        Queries that are close together mostly come out in the same batch.
         """
         return self._nearest(queries, k, weighted=False, cap=math.inf, slack=1.0).drop("_reach")
 
@@ -138,15 +139,16 @@ class TiledLocations:
             found = np.full((coords.shape[1], k), -1)
             distances = np.full(found.shape, np.inf)
             if len(stored):
-                search = Neighbors(axis_matrix(stored, axes))
-                reach = np.minimum(reach, search.tree.limit_for(coords, k))
-                found, distances = search.nearest(coords, k, worth_searching(reach))
+                tree = KdTree(axis_matrix(stored, axes))
+                reach = np.minimum(reach, tree.limit_for(coords, k))
+                found, distances = tree.nearest(coords, k, worth_searching(reach))
             ids = np.append(numbers(stored, "point_id"), 0)[found]
             weights = np.append(numbers(stored, "n"), 0)[found] if weighted else 1 * (found >= 0)
             enough = np.where(weights.cumsum(axis=1) >= k, distances, np.inf).min(axis=1)
             return ids, weights, distances, np.minimum(reach, enough)
 
         def search_at_home(tile, stored, visitors):
+            visitors = visitors.take(KdTree(axis_matrix(visitors, axes)).rows)
             coords = axis_matrix(visitors, axes)
             ids, weights, distances, reach = look(stored, coords, np.inf)
             query, touched = boxes.reached(coords, worth_searching(reach))

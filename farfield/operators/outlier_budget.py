@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farfield.functions.frames import add_columns, aggregate, small_frame, summarize
 from farfield.functions.geometry import double
-from farfield.kernels.batches import axis_matrix, numbers
+from farfield.kernels.batches import coords_matrix, extend, numbers
 from farfield.kernels.trimmed_cover import complete, search_cover, separation
-from farfield.limits import BROADCAST_VALUES, Limits
 from farfield.operators.assignment import nearest_center
+from farfield.operators.kcenter import keep_centers
 from farfield.operators.locations import with_axes
 from farfield.operators.patches import PLANE
+from farfield.operators.shuffles import map_groups
 from farfield.operators.traversal import require_positive
 
 GUARANTEE = 4
@@ -40,12 +42,11 @@ def k_center_with_outliers(points: DataFrame, k: int, z: int) -> tuple[DataFrame
 
     side, lower, radius, centers = (extent or 1.0) / FIRST_GRID, 0.0, math.inf, None
     while radius > GUARANTEE * lower:
-        chosen, bound = _solve_summary(placed, side, k, z)
-        attempt = small_frame(spark, chosen, CENTER_SCHEMA)
+        attempt = _solve_summary(placed, side, k, z)
         reached = trimmed_radius(points, attempt, z)
         if reached < radius:
-            radius, centers = reached, attempt
-        lower, side = max(lower, bound), min(side / 2, radius / 6)
+            radius, centers = reached, attempt.drop("lower")
+        lower, side = max(lower, attempt.first().lower), min(side / 2, radius / 6)
     return centers, radius
 
 
@@ -55,28 +56,27 @@ def trimmed_radius(points: DataFrame, centers: DataFrame, z: int) -> float:
     return summarize(farthest, radius=f"IF(count(*) > {z}, min(distance), 0D)").radius
 
 
-def _solve_summary(placed: DataFrame, side: float, k: int, z: int) -> tuple[list[tuple], float]:
-    """Centers chosen among one point per cell, and a lower bound on the best radius."""
+def _solve_summary(placed: DataFrame, side: float, k: int, z: int) -> DataFrame:
+    """Centers chosen among one point per cell, each with a ``lower`` bound on the best radius."""
     cell = {f"cell_{axis}": f"rint({axis} / {double(side)})" for axis in PLANE}
     summary = aggregate(
         add_columns(placed, **cell),
         list(cell),
         weight="DOUBLE(count(*))",
         diameter="hypot(max(x0) - min(x0), max(x1) - min(x1))",
-        x0="min_by(x0, point_id)",
-        x1="min_by(x1, point_id)",
-        point_id="min(point_id)",
-    ).drop(*cell)
-    most = Limits.of(placed.sparkSession).broadcast_values // len(summary.columns)
-    cells = summary.orderBy("point_id").limit(most + 1).toArrow()
-    if len(cells) > most:
-        raise ValueError(f"k={k} and z={z} need a higher {BROADCAST_VALUES}")
+        coords="array(min_by(x0, point_id), min_by(x1, point_id))",
+        center_id="min(point_id)",
+    )
 
-    coords, weight = axis_matrix(cells, PLANE), numbers(cells, "weight")
-    safe, too_small = search_cover(coords, weight, k, z, spread=3.0)
-    tight, _ = search_cover(coords, weight, k, z, spread=1.25)
-    _, chosen = min(complete(coords, weight, centers, k, z) for centers in (safe, tight))
-    blur = numbers(cells, "diameter").max()
-    lower = max(too_small - 2 * blur, separation(coords, weight, k, z) / 2 - blur)
-    ids = numbers(cells, "point_id")
-    return [(int(ids[at]), coords[:, at].tolist()) for at in chosen], lower
+    def solve(cells, _):
+        coords, weight = coords_matrix(cells.column("coords"), 2), numbers(cells, "weight")
+        safe, too_small = search_cover(coords, weight, k, z, spread=3.0)
+        tight, _ = search_cover(coords, weight, k, z, spread=1.25)
+        _, chosen = min(complete(coords, weight, centers, k, z) for centers in (safe, tight))
+        blur = numbers(cells, "diameter").max()
+        lower = max(too_small - 2 * blur, separation(coords, weight, k, z) / 2 - blur)
+        centers = cells.select(["center_id", "coords"]).take(chosen)
+        yield extend(centers, lower=np.full(len(chosen), lower))
+
+    solved = map_groups(summary, [], solve, f"{CENTER_SCHEMA}, lower DOUBLE", order=["center_id"])
+    return keep_centers(solved, 4 * k)

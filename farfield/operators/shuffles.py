@@ -20,6 +20,9 @@ MAX_HOT_KEYS = 10_000
 # Rows that the sample is expected to hold of a key that is just hot.
 HOT_KEY_SAMPLES = 200
 
+# Enough salts to spread even the hottest key evenly; more would only copy its lookup rows.
+SALTS_PER_PARTITION = 8
+
 GroupKernel = Callable[[pa.RecordBatch, np.ndarray], Iterable[pa.RecordBatch]]
 
 
@@ -102,5 +105,7 @@ def _hot_keys(rows: DataFrame, on: Sequence[str], limits: Limits) -> DataFrame |
     hottest = counts.orderBy(F.desc("n")).limit(MAX_HOT_KEYS).collect()
     if not hottest:
         return None
-    salts = [(key, math.ceil(n / per_salt)) for key, n in hottest]
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = SALTS_PER_PARTITION * max(partitions, limits.cores)
+    salts = [(key, min(most, math.ceil(n / per_salt))) for key, n in hottest]
     return small_frame(rows.sparkSession, salts, "_key BIGINT, _salts BIGINT")

@@ -14,8 +14,10 @@ three to seven passes, where picking them one by one would take 50.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +38,10 @@ from farfield.limits import Limits
 from farfield.operators.shuffles import join_lookup, map_groups
 from farfield.sources.scratch import materialize, materialize_measured
 
-# Nominees kept for each step of a large group in one pass. More of them mean fewer passes.
-LANES = 32
+# One pass adds at most this share of a task's memory to a group's pool. A fuller pool means fewer
+# passes. Where the number of picks is open, the share is worked out for TYPICAL_PICKS of them.
+POOL_SHARE = 1 / 64
+TYPICAL_PICKS = 128
 
 # With up to this many large groups, every input partition yields well-filled blocks by itself.
 UNSHUFFLED_GROUPS = 1_024
@@ -84,11 +88,13 @@ def farthest_first(
         order, points = "_order", add_columns(points, _order=f"xxhash64(point_id, {seed})")
     traversal = _Traversal(tuple(by), dim, k, shrink, order, start_from)
     limits = Limits.of(points.sparkSession)
-    if rows_per_group is not None and rows_per_group <= limits.group_rows(0, dim):
+    if limits.fits_task(rows_per_group, dim):
         picks = traversal.of_small_groups(points)
-    else:
+    elif by:
         picks = traversal.of_any_groups(points, limits, number)
-    return picks.drop("_order")
+    else:
+        picks = replace(traversal, by=("_all",)).of_large_groups(add_columns(points, _all=0), limits)
+    return picks.drop("_order", "_all")
 
 
 @dataclass(frozen=True)
@@ -113,7 +119,7 @@ class _Traversal:
         if seen.largest <= limit:
             return self.of_small_groups(points, min(tasks, max(1, seen.n_rows)), number)
         if seen.smallest > limit:
-            return self.of_large_groups(points, seen.n_rows, limits, tasks)
+            return self.of_large_groups(points, limits, seen.n_rows, tasks)
 
         n_large = min(seen.n_rows, seen.total // limit)
         large = with_group(sizes.where(f"_rows > {limit}"), self.by).select(GROUP)
@@ -123,7 +129,7 @@ class _Traversal:
             return join_lookup(keyed, large, [GROUP], how, lookup_values=size).drop(GROUP)
 
         return self.of_small_groups(rows_of("left_anti"), tasks, number).unionByName(
-            self.of_large_groups(rows_of("left_semi"), n_large, limits, tasks)
+            self.of_large_groups(rows_of("left_semi"), limits, n_large, tasks)
         )
 
     def of_small_groups(
@@ -135,11 +141,8 @@ class _Traversal:
         )
 
     def of_large_groups(
-        self, points: DataFrame, n_groups: int, limits: Limits, tasks: int
+        self, points: DataFrame, limits: Limits, n_groups: int = 1, tasks: int = 1
     ) -> DataFrame:
-        if not self.by:
-            whole = replace(self, by=("_all",))
-            return whole.of_large_groups(add_columns(points, _all=0), 1, limits, tasks).drop("_all")
         row_schema = points.schema.toNullable().toDDL()
         if n_groups > UNSHUFFLED_GROUPS:
             points = points.repartitionByRange(tasks, *self.by, self.order)
@@ -150,9 +153,12 @@ class _Traversal:
             with_group(blocks, self.by).selectExpr(GROUP, "spark_partition_id() AS _part", "_block")
         )
 
+        # Blocks compete in lanes, and each lane sends one nominee per step to the pool.
+        lanes = math.ceil(POOL_SHARE * limits.task_values / self.dim / (self.k or TYPICAL_PICKS))
+        nominate = partial(self._nominate, lanes)
         pool, checked = None, blocks
         while True:
-            nominees = checked.mapInArrow(self._nominate, f"{row_schema}, {NOMINEE_COLUMNS}")
+            nominees = checked.mapInArrow(nominate, f"{row_schema}, {NOMINEE_COLUMNS}")
             row = f"struct({', '.join(f'`{name}`' for name in points.columns)}, _beats)"
             best = f"max_by({row}, struct(_reach, ~{self.order}))"
             grown = aggregate(nominees, [*self.by, "_lane", "_step"], best=best).select("best.*")
@@ -210,7 +216,7 @@ class _Traversal:
         unsettled = np.logical_or.reduceat(numbers(pool, "_beats"), offsets[:-1])
         yield proposals.filter(unsettled[group_numbers(offsets)[picks.row[ends[:-1]]]])
 
-    def _nominate(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _nominate(self, lanes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each block's farthest row at each step of its group's proposal, or else of its own."""
         for batch in batches:
             for at in range(len(batch)):
@@ -227,7 +233,7 @@ class _Traversal:
                     beats = np.ones(len(rows), dtype=bool)
                 yield extend(
                     block.take(rows),
-                    _lane=np.full(len(rows), hash((int(ids[0]), int(ids[-1]))) % LANES),
+                    _lane=np.full(len(rows), hash((int(ids[0]), int(ids[-1]))) % lanes),
                     _step=np.arange(len(rows)),
                     _reach=reach,
                     _beats=beats,

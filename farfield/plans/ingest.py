@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from farfield.functions.frames import add_columns, aggregate
 from farfield.operators.grid import label_rows
 from farfield.operators.shuffles import join_lookup
-from farfield.sources.point_files import parse_lines, write_points
+from farfield.sources.point_files import parse_lines, read_lines, write_points
 from farfield.sources.scratch import materialize, materialize_measured
 from farfield.sources.stored import Commits, read_folders, revision_name
 
 FILE = ["folder", "file_name"]
-LINE_SCHEMA = "folder STRING, file_name STRING, coords ARRAY<DOUBLE>, line_text STRING, reason STRING"
+LINE_SCHEMA = (
+    "file_path STRING, folder STRING, file_name STRING, coords ARRAY<DOUBLE>, "
+    "line_text STRING, reason STRING"
+)
 
 
 def validate_files(lines: DataFrame) -> DataFrame:
@@ -51,12 +54,18 @@ class PointStore:
     def __init__(self, spark: SparkSession, path: str, dim: int | None = None):
         self.spark, self.dim, self.commits = spark, dim, Commits(spark, path)
 
+    def load_files(self, path: str) -> None:
+        """Add the files under a path that are not in the store yet."""
+        self.load(read_lines(self.spark, path))
+
     def load(self, lines: DataFrame) -> None:
-        """Add the lines of the files, known by folder and name, that are not in the store yet."""
+        """Like :meth:`load_files` for lines that are read already; a file is known by its path."""
         if self.commits.finished():
-            known, seen = materialize_measured(self.lines().select(FILE).distinct())
-            # A name takes about as much room as eight numbers.
-            lines = join_lookup(lines, known, FILE, "left_anti", lookup_values=16 * seen.n_rows)
+            known, seen = materialize_measured(
+                self.lines().select("file_path").distinct(),
+                n_values="coalesce(sum(octet_length(file_path)), 0) DIV 8",
+            )
+            lines = join_lookup(lines, known, ["file_path"], "left_anti", lookup_values=seen.n_values)
         self.add(lines, int(self.commits.next_name()))
 
     def add(self, lines: DataFrame, revision: int) -> DataFrame:
@@ -64,6 +73,7 @@ class PointStore:
         name = revision_name(revision)
         if name not in self.commits.finished():
             parsed = parse_lines(lines, self.dim).selectExpr(
+                "file_path",
                 *FILE,
                 "coords",
                 "IF(reason IS NULL, NULL, line_text) AS line_text",
@@ -83,7 +93,7 @@ class PointStore:
 
     def quarantine(self) -> DataFrame:
         """``folder, file_name, line_text, reason`` of each bad line."""
-        return self.lines().where("reason IS NOT NULL").drop("coords")
+        return self.lines().where("reason IS NOT NULL").select(*FILE, "line_text", "reason")
 
 
 class CleanExport:

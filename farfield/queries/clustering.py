@@ -144,7 +144,7 @@ def centers_from_set_coresets(spark: SparkSession, data_dir: str) -> DataFrame:
     """20 global centers from coresets built set by set, whose union grows with the data."""
     points = tables.points(spark, data_dir, "set_id")
     picks, seen = materialize_measured(farthest_first(points, 20, ["set_id"]))
-    centers = kcenter.select_centers(picks, 20, picks_per_group=seen.n_rows)
+    centers = kcenter.select_centers(picks, 20)
     return kcenter.with_radius(materialize(centers), points).selectExpr(
         "center_rank", "point_id", "set_id", f"{seen.n_rows}L AS coreset_size", "radius"
     )

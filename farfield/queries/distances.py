@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farfield.functions.frames import top_rows
 from farfield.operators import calibration, density, grid, isolation, profiles, range_join, thinning
 from farfield.operators.projection import principal_plane
 from farfield.queries import sql_parts as sql
@@ -76,8 +75,7 @@ def nearest_known_point(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_isolated_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 points whose tenth neighbor is farthest: outliers without choosing a distance."""
-    scored = isolation.isolation_scores(tables.points(spark, data_dir), M).drop("coords")
-    return top_rows(scored, ["-isolation", "point_id"], 100, "isolation_rank")
+    return isolation.most_isolated(tables.points(spark, data_dir), M, top=100).drop("coords")
 
 
 def distance_for_outlier_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,14 @@ SETTINGS = {
     "spark.checkpoint.compress": "true",
 }
 
+# Streaming state goes to the executors' disks instead of their heaps.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -25,8 +33,9 @@ LOCAL_SETTINGS = {
 
 
 def job_session(name: str) -> SparkSession:
-    """Session of a submitted job; the cluster supplies the master and the resources."""
-    return SparkSession.builder.appName(name).config(map=SETTINGS).getOrCreate()
+    """The running session, or one for a submitted job, whose master the cluster supplies."""
+    builder = SparkSession.builder.appName(name).config(map=SETTINGS | CLUSTER_SETTINGS)
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:

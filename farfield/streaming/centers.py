@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from farfield.functions.frames import add_columns, aggregate
 from farfield.functions.times import utc_day
-from farfield.kernels.assignment import CenterSearch
 from farfield.kernels.batches import coords_matrix, extend, numbers
-from farfield.kernels.traversal import traverse
+from farfield.kernels.doubling import update_centers
 from farfield.operators.assignment import farthest_id, nearest_center
 from farfield.operators.kcenter import coreset
 from farfield.operators.shuffles import map_groups
@@ -111,28 +110,3 @@ class MaintainCenters(FeedJob):
         return self.versions.last_added().selectExpr(
             "point_id AS reading_id", "coords[0] AS x", "coords[1] AS y", "radius_bound"
         )
-
-
-def update_centers(
-    coords: np.ndarray, stands_for: np.ndarray, thresholds: np.ndarray, k: int
-) -> tuple[np.ndarray, float, float]:
-    """One step of the doubling method: the rows to keep, their radius bound and the threshold.
-
-    The rows are the old centers and, with a threshold of NaN, a new coreset. Each represents the
-    readings within ``stands_for`` of it.
-    """
-    is_new = np.isnan(thresholds)
-    old, whole = np.flatnonzero(~is_new), np.array([0, len(is_new)])
-    threshold, blur = thresholds[old].max(initial=0.0), stands_for[is_new].max()
-
-    def reach_of(rows: np.ndarray) -> np.ndarray:
-        return CenterSearch(coords[:, rows]).nearest(coords)[1][0]
-
-    extra = traverse(coords, reach_of(old), whole, k + 1, None)
-    kept = np.concatenate([old, extra.row[np.sqrt(extra.squared_gap) > threshold]])
-    if len(kept) > k or blur > threshold:
-        fresh = traverse(coords, np.full(len(is_new), np.inf), whole, k, None)
-        threshold = max(2 * threshold, blur, np.sqrt(fresh.squared_radius[-1]))
-        kept = fresh.row[np.sqrt(fresh.squared_gap) >= threshold]
-    # The factor absorbs floating-point error in the triangle inequality.
-    return kept, (np.sqrt(reach_of(kept)) + stands_for).max() * (1 + 1e-12), threshold
