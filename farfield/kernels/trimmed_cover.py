@@ -21,7 +21,9 @@ def _weight_near(coords: np.ndarray, weight: np.ndarray, among: np.ndarray, r: f
     return total
 
 
-def _greedy(coords, weight, k: int, r: float, spread: float) -> tuple[list[int], float]:
+def _greedy(
+    coords: np.ndarray, weight: np.ndarray, k: int, r: float, spread: float
+) -> tuple[list[int], float]:
     """Repeatedly take the heaviest disc of radius ``r`` and clear ``spread`` times as far."""
     left, centers = np.arange(len(weight)), []
     gain = _weight_near(coords, weight, left, r)
@@ -33,7 +35,9 @@ def _greedy(coords, weight, k: int, r: float, spread: float) -> tuple[list[int],
     return centers, weight[left].sum()
 
 
-def search_cover(coords, weight, k: int, z: int, spread: float) -> tuple[list[int], float]:
+def search_cover(
+    coords: np.ndarray, weight: np.ndarray, k: int, z: int, spread: float
+) -> tuple[list[int], float]:
     """Greedy centers for about the smallest radius that works, and a radius that fails.
 
     With a spread of 3, the greedy choice works whenever any choice does (Charikar et al., SODA
@@ -53,7 +57,9 @@ def search_cover(coords, weight, k: int, z: int, spread: float) -> tuple[list[in
     return centers, fails
 
 
-def complete(coords, weight, centers: list[int], k: int, z: int) -> tuple[float, list[int]]:
+def complete(
+    coords: np.ndarray, weight: np.ndarray, centers: list[int], k: int, z: int
+) -> tuple[float, list[int]]:
     """Spend unused centers on the points that set the radius; return that radius and the centers."""
     centers = list(centers)
     reach = distance_table(coords[:, centers], coords).min(axis=0)
@@ -67,8 +73,11 @@ def complete(coords, weight, centers: list[int], k: int, z: int) -> tuple[float,
         reach = np.minimum(reach, squared_distance(coords, coords[:, counted[0]]))
 
 
-def separation(coords, weight, k: int, z: int) -> float:
-    """A distance by which so many points are mutually apart that some disc must hold two of them."""
+def separation(coords: np.ndarray, weight: np.ndarray, k: int, z: int, blur: float) -> float:
+    """A distance by which so much weight is mutually apart that some disc must span it.
+
+    Each point stands for a weight that lies within ``blur`` of it, itself included.
+    """
     best, least = 0.0, z + 1
     while least:
         heavy = np.flatnonzero(weight >= least)
@@ -76,6 +85,7 @@ def separation(coords, weight, k: int, z: int) -> float:
         if len(heavy) >= needed:
             unreached, whole = np.full(len(heavy), np.inf), np.array([0, len(heavy)])
             picks = traverse(coords[:, heavy], unreached, whole, needed - 1, None)
-            best = max(best, float(np.sqrt(picks.squared_radius[-1])))
+            apart = float(np.sqrt(picks.squared_radius[-1]))
+            best = max(best, apart if least == 1 else apart - 2 * blur)
         least //= 2
     return best

@@ -16,6 +16,9 @@ DEFAULTS = {TASK_VALUES: 8_000_000, BROADCAST_VALUES: 1_000_000, HOT_ROWS: 50_00
 # Below this many values, starting another task costs more than it saves.
 MIN_TASK_VALUES = 16_384
 
+# No shuffle is wider than this, unless the session's own number of shuffle partitions is.
+MAX_TASKS_PER_CORE = 16
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -30,11 +33,14 @@ class Limits:
     broadcast_values: int
     hot_rows: int
     cores: int
+    widest_shuffle: int
 
     @classmethod
     def of(cls, spark: SparkSession) -> Limits:
         settings = (int(spark.conf.get(key, str(default))) for key, default in DEFAULTS.items())
-        return cls(*settings, cores=spark.sparkContext.defaultParallelism)
+        cores = spark.sparkContext.defaultParallelism
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return cls(*settings, cores, widest_shuffle=max(partitions, MAX_TASKS_PER_CORE * cores))
 
     def fits_task(self, rows: int | None, dim: int) -> bool:
         """Whether a task can hold this many rows; None stands for an unknown number."""
@@ -45,8 +51,12 @@ class Limits:
         twice_fair_share = 2 * total_rows // max(self.cores, 8)
         return max(1, min(self.task_values // dim, max(self.hot_rows, twice_fair_share)))
 
-    def tasks(self, rows: int, dim: int) -> int:
-        """Number of tasks that keeps the cores busy and each task within its memory."""
+    def portions(self, rows: int, dim: int) -> int:
+        """Number of equal portions of the rows that each fit in a task and keep the cores busy."""
         values = rows * dim
         busy = min(self.cores, math.ceil(values / MIN_TASK_VALUES))
         return max(1, busy, math.ceil(values / self.task_values))
+
+    def tasks(self, rows: int, dim: int) -> int:
+        """Width of a shuffle of the rows. A task with more than a portion streams its groups."""
+        return min(self.portions(rows, dim), self.widest_shuffle)

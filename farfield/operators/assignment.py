@@ -18,15 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farfield.functions.frames import GROUP, add_columns, aggregate, small_frame, with_group
+from farfield.functions.frames import add_columns, aggregate, small_frame
 from farfield.functions.geometry import components, squared_distance
 from farfield.kernels.assignment import CenterSearch
 from farfield.kernels.batches import coords_matrix, numbers
 from farfield.kernels.traversal import farthest_after_each
 from farfield.limits import Limits
 from farfield.operators.locations import Locations, with_axes
-from farfield.operators.neighbors import TiledLocations
-from farfield.operators.shuffles import join_lookup
+from farfield.operators.neighbors import nearest_neighbors
+from farfield.operators.shuffles import join_groups
 
 
 class Layout(NamedTuple):
@@ -88,11 +88,13 @@ def nearest_center(
         matched = _match_by_tiles(points, centers, key, dim, places)
 
     key_type = centers.schema[key].dataType.simpleString()
-    added = [f"CAST(_key0 AS {key_type}) AS {key}", "sqrt(_squared0) AS distance"]
-    added.append("_squared0 AS squared_distance")
+    added = {key: f"CAST(_key0 AS {key_type})", "distance": "sqrt(_squared0)"}
+    added["squared_distance"] = "_squared0"
     if runner_up:
-        added += [f"CAST(_key1 AS {key_type}) AS second_{key}", "sqrt(_squared1) AS second_distance"]
-    return matched.selectExpr(*(f"`{name}`" for name in points.columns), *added)
+        added[f"second_{key}"] = f"CAST(_key1 AS {key_type})"
+        added["second_distance"] = "sqrt(_squared1)"
+    internal = set(matched.columns) - set(points.columns)
+    return add_columns(matched, **added).drop(*internal)
 
 
 def _unpack(rows: DataFrame, places: int, key: str, squared: str) -> DataFrame:
@@ -129,8 +131,8 @@ def _match_fetched(points, centers, layouts: list[Layout], by, dim: int, places:
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
     if by:
-        numbered = with_group(_layout_frame(centers, layouts, by), by).selectExpr(GROUP, "_layout")
-        points = with_group(points, by).join(F.broadcast(numbered), GROUP)
+        numbered = _layout_frame(centers, layouts, by).drop("n_centers")
+        points = join_groups(points, numbered, by, lookup_rows=len(layouts))
     else:
         points = add_columns(points if layouts else points.where("false"), _layout=0)
     matched = points.withColumn("_match", match("coords", "_layout"))
@@ -140,10 +142,10 @@ def _match_fetched(points, centers, layouts: list[Layout], by, dim: int, places:
 def _match_by_group(points, centers, key: str, by, dim: int, places: int) -> DataFrame:
     """For very many groups with a few centers each: join each point to its group's list."""
     listed = f"collect_list(struct({key} AS center, coords))"
-    layouts = aggregate(with_group(centers, by), [GROUP], _centers=listed)
+    joined = join_groups(points, aggregate(centers, by, _centers=listed), by)
     squared = squared_distance(components(dim), components(dim, "c.coords"))
-    ranked = f"sort_array(transform(_centers, c -> struct({squared} AS squared, c.center AS center)))"
-    joined = add_columns(join_lookup(with_group(points, by), layouts, [GROUP]), _ranked=ranked)
+    measured = f"transform(_centers, c -> struct({squared} AS squared, c.center AS center))"
+    joined = add_columns(joined, _ranked=f"sort_array({measured})")
     return _unpack(joined, places, "get(_ranked, {}).center", "get(_ranked, {}).squared")
 
 
@@ -151,7 +153,7 @@ def _match_by_tiles(points, centers, key: str, dim: int, places: int) -> DataFra
     """For one very large layout: a nearest-neighbor join."""
     sites = with_axes(centers.selectExpr(f"BIGINT({key}) AS point_id", "1L AS n", "coords"), dim)
     queries = Locations.of(points, dim)
-    found = TiledLocations(Locations.store(sites.drop("coords"), dim)).nearest(queries, places)
+    found = nearest_neighbors(Locations.store(sites.drop("coords"), dim), queries, places)
     matched = queries.hand_back(found, points)
     return _unpack(matched, places, "get(neighbor_ids, {})", "get(squared_distances, {})")
 

@@ -39,7 +39,7 @@ def relabel(rows: DataFrame, edges: DataFrame, level: int = 0) -> DataFrame:
         roots = map_groups(edges, [], _solve, "label BIGINT, root BIGINT")
     else:
         roots = _contract(edges, level)
-    joined = join_lookup(rows, roots, ["label"], "left", lookup_values=4 * seen.n_rows)
+    joined = join_lookup(rows, roots, ["label"], "left", lookup_rows=2 * seen.n_rows)
     return add_columns(joined, label="coalesce(root, label)").drop("root")
 
 

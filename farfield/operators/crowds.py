@@ -17,7 +17,7 @@ from farfield.functions.geometry import double
 from farfield.operators.components import cell_regions
 from farfield.operators.grid import with_cell
 from farfield.operators.locations import Locations
-from farfield.operators.neighbors import TiledLocations
+from farfield.operators.neighbors import count_within
 from farfield.operators.shuffles import join_lookup
 from farfield.sources.scratch import materialize, materialize_measured
 
@@ -51,7 +51,7 @@ class Crowds:
             crowded = materialize(cell_regions(crowded, seen.n_rows).selectExpr(*CELL, "label AS crowd"))
         else:
             crowded = crowded.selectExpr(*CELL, "point_id AS crowd")
-        marked = join_lookup(placed, crowded, CELL, "left", lookup_values=3 * seen.n_rows)
+        marked = join_lookup(placed, crowded, CELL, "left", lookup_rows=seen.n_rows)
         members = marked.where("crowd IS NOT NULL")
         contacts, n_contacts = _contacts(marked, members, crowded, seen.n_rows, d)
 
@@ -61,7 +61,7 @@ class Crowds:
             support,
             ["point_id"],
             "left",
-            lookup_values=2 * n_contacts,
+            lookup_rows=n_contacts,
             rows_per_key=1,
         )
         return cls(
@@ -71,6 +71,12 @@ class Crowds:
             n_contacts,
         )
 
+    def with_contacts(self, rows: DataFrame) -> DataFrame:
+        """Pair locations, given one row each, with every ``near_crowd`` that they touch."""
+        return join_lookup(
+            rows, self.contacts, ["point_id"], lookup_rows=self.n_contacts, rows_per_key=1
+        )
+
 
 def _contacts(
     marked: DataFrame, members: DataFrame, crowded: DataFrame, n_crowded: int, d: float
@@ -86,12 +92,12 @@ def _contacts(
     blocks = crowded.selectExpr(*CELL, "crowd AS near_crowd", f"{layer} AS x2")
     for axis in CELL:
         blocks = add_columns(blocks, **{axis: f"explode(sequence({axis} - {reach}, {axis} + {reach}))"})
-    near = join_lookup(marked, blocks, CELL, lookup_values=4 * width**2 * n_crowded)
+    near = join_lookup(marked, blocks, CELL, lookup_rows=width**2 * n_crowded)
     near = near.where("crowd IS DISTINCT FROM near_crowd").selectExpr(*LOCATION, "x2", "near_crowd")
     queries = Locations.store(near, dim=3)
     if not queries.count:
         return add_columns(queries.rows, n_within="0L").where("false"), 0
     lifted = Locations.store(members.selectExpr(*LOCATION, f"{layer} AS x2"), dim=3)
-    counted = TiledLocations(lifted).count_within(queries, d)
+    counted = count_within(lifted, queries, d)
     contacts, seen = materialize_measured(counted.where("n_within > 0"))
     return contacts, seen.n_rows

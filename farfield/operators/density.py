@@ -13,7 +13,7 @@ from farfield.operators.components import cell_regions, patch_components, relabe
 from farfield.operators.crowds import LOCATION, Crowds
 from farfield.operators.grid import block_aggregate
 from farfield.operators.locations import Locations
-from farfield.operators.patches import PATCH, PLANE, in_patches, map_patches
+from farfield.operators.patches import MOST_COPIES, PATCH, PLANE, in_patches, map_patches
 from farfield.operators.shuffles import join_lookup
 from farfield.sources.scratch import materialize_measured
 
@@ -65,13 +65,10 @@ def density_clusters(points: DataFrame, d: float, m: int) -> DataFrame:
     members = members.union(crowds.members.selectExpr(*LOCATION, "true", "crowd"))
     edges = seam_edges(labeled, d)
     if crowds.n_contacts:
-
-        def in_contact(rows: DataFrame) -> DataFrame:
-            size = 2 * crowds.n_contacts
-            return join_lookup(rows, crowds.contacts, ["point_id"], lookup_values=size, rows_per_key=1)
-
-        edges = edges.union(in_contact(members.where("core")).selectExpr("label", "near_crowd"))
-        members = members.union(in_contact(locations.rows).selectExpr(*LOCATION, "false", "near_crowd"))
+        core_contacts = crowds.with_contacts(members.where("core"))
+        edges = edges.union(core_contacts.selectExpr("label", "near_crowd"))
+        touching = crowds.with_contacts(locations.rows)
+        members = members.union(touching.selectExpr(*LOCATION, "false", "near_crowd"))
 
     roles = aggregate(relabel(members, edges), PLANE, core="bool_or(core)", cluster_id="min(label)")
     role = "CASE WHEN core THEN 'core' WHEN NOT core THEN 'border' ELSE 'noise' END"
@@ -106,6 +103,7 @@ def peel_outliers(points: DataFrame, d: float, m: int) -> DataFrame:
         )
         if not seen.latest:
             return locations.hand_back(removed, points, n_results=seen.n_rows)
-        active = in_patches(removed.where(f"wave = {waves_done}"), d, WAVES_PER_PASS).select(PATCH)
-        alive = join_lookup(patches, active, PATCH, "left_semi", lookup_values=8 * seen.latest)
+        active = in_patches(removed.where(f"wave = {waves_done}"), d, WAVES_PER_PASS)
+        active, n_active = active.select(PATCH).distinct(), MOST_COPIES * seen.latest
+        alive = join_lookup(patches, active, PATCH, "left_semi", lookup_rows=n_active)
         alive = alive.join(removed.select("point_id").hint("merge"), "point_id", "left_anti")

@@ -26,6 +26,7 @@ from farfield.functions.cells import (
 )
 from farfield.functions.frames import add_columns, aggregate
 from farfield.functions.geometry import components, is_point
+from farfield.limits import Limits
 from farfield.operators.shuffles import join_lookup
 
 # Cells meet their neighbors in tiles that are 2 ** TILE_BITS cells wide.
@@ -49,6 +50,36 @@ def cell_counts(
     return aggregate(with_cell(points, d, dim), [*by, *CELL_AXES[:dim]], n="count(*)")
 
 
+def _in_own_tile(rows: DataFrame, by: Sequence[str], dim: int) -> DataFrame:
+    indexes = [f"shiftright({axis}, {TILE_BITS})" for axis in CELL_AXES[:dim]]
+    return rows.selectExpr("*", f"{packed_key(indexes, by)} AS _tile")
+
+
+def _in_reached_tiles(rows: DataFrame, reach: int, by: Sequence[str], dim: int) -> DataFrame:
+    copies, indexes = rows, [f"_tile_{axis}" for axis in CELL_AXES[:dim]]
+    for axis, index in zip(CELL_AXES, indexes):
+        first, last = (f"shiftright({axis} {sign} {reach}, {TILE_BITS})" for sign in "-+")
+        copies = copies.selectExpr("*", f"explode(sequence({first}, {last})) AS {index}")
+    return copies.selectExpr(*rows.columns, f"{packed_key(indexes, by)} AS _tile")
+
+
+def narrow_to(
+    rows: DataFrame, cells: DataFrame, n_cells: int, blocks: int, by: Sequence[str] = ()
+) -> DataFrame:
+    """Drop, without a shuffle, most rows that are over ``blocks`` outer blocks from all ``cells``.
+
+    A small change then costs a scan of what is stored, but not a shuffle of it. If the cells
+    are too many to broadcast, nothing is dropped.
+    """
+    reach = blocks * outer_reach()
+    tiles_per_cell = (2 * reach // 2**TILE_BITS + 2) ** 2
+    if tiles_per_cell * n_cells > Limits.of(rows.sparkSession).broadcast_values:
+        return rows
+    tiles = _in_reached_tiles(cells.select(*by, *CELL), reach, by, dim=2)
+    wanted = F.broadcast(tiles.select("_tile"))
+    return _in_own_tile(rows, by, dim=2).join(wanted, "_tile", "left_semi").drop("_tile")
+
+
 def block_aggregate(
     cells: DataFrame,
     others: DataFrame,
@@ -67,18 +98,14 @@ def block_aggregate(
     join key can be hot, and the aggregation reuses the partitioning of the join.
     """
     axes = CELL_AXES[:dim]
-    home = add_columns(cells, _tile=packed_key([f"shiftright({a}, {TILE_BITS})" for a in axes], by))
-    away = others.selectExpr(*(f"{name} AS other_{name}" for name in others.columns))
-    for axis in axes:
-        first, last = (f"shiftright(other_{axis} {sign} {reach}, {TILE_BITS})" for sign in "-+")
-        away = away.selectExpr("*", f"explode(sequence({first}, {last})) AS _tile_{axis}")
-    key = packed_key([f"_tile_{axis}" for axis in axes], [f"other_{name}" for name in by])
-    away = away.selectExpr("*", f"{key} AS _other_tile")
+    home = _in_own_tile(cells, by, dim)
+    away = _in_reached_tiles(others, reach, by, dim)
+    away = away.toDF(*(f"other_{name.lstrip('_')}" for name in away.columns))
 
     steps = f"greatest({', '.join(f'abs({axis} - other_{axis})' for axis in axes)})"
     # Spelled out, because the null-safe operator would become a second, slower join key.
     same_group = [f"coalesce({g} = other_{g}, {g} IS NULL AND other_{g} IS NULL)" for g in by]
-    condition = " AND ".join(["_tile = _other_tile", f"{steps} <= {reach}", *same_group])
+    condition = " AND ".join(["_tile = other_tile", f"{steps} <= {reach}", *same_group])
     pairs = home.join(away.hint("merge"), F.expr(condition), how).selectExpr("*", f"{steps} AS steps")
     return aggregate(pairs, ["_tile", *cells.columns], **aggregates).drop("_tile")
 
@@ -131,6 +158,26 @@ def outlier_totals(
     )
 
 
+def totals_change(cells: DataFrame, added: DataFrame, m: int, by: Sequence[str]) -> DataFrame:
+    """By how much the ``added`` counts have changed ``n_points`` and the two outlier totals.
+
+    ``cells`` has the counts with the addition, at least up to two outer blocks from it. Cells more
+    than one block away come out the same before and after, even where their own block is cut off.
+    """
+    key = [*by, *CELL]
+    states = cells.selectExpr(*key, "n", "n AS old").union(added.selectExpr(*key, "0L", "-n"))
+    both = aggregate(states, key, n="sum(n)", old="sum(old)")
+    sure, was_sure = is_sure(m), is_sure(m, "old7")
+    uncertain, was_uncertain = is_uncertain(m), is_uncertain(m, "old3", "old7")
+    return aggregate(
+        neighborhood_counts(both, by, counts=["n", "old"]),
+        by,
+        n_points="sum(n - old)",
+        sure_outliers=f"sum(IF({sure}, n, 0) - IF({was_sure}, old, 0))",
+        uncertain_points=f"sum(IF({uncertain}, n, 0) - IF({was_uncertain}, old, 0))",
+    )
+
+
 def approx_outliers(
     points: DataFrame, d: float | str, m: int | str, by: Sequence[str] = ()
 ) -> DataFrame:

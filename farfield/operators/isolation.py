@@ -13,13 +13,16 @@ from farfield.functions.frames import aggregate, top_rows
 from farfield.functions.geometry import double, require_distance
 from farfield.kernels.batches import extend, lists
 from farfield.operators.locations import Locations
-from farfield.operators.neighbors import TiledLocations
+from farfield.operators.neighbors import count_up_to, count_within, kth_distance, nearest_neighbors
 from farfield.operators.traversal import require_positive
 from farfield.sources.scratch import materialize
 
 # The standard error of a share measured on this many probes is at most 0.002.
 SHARE_PROBES = 62_500
 
+# A repeatable pseudo-random number between 0 and 1 for each point.
+_UNIFORM = "(xxhash64(point_id) / pow(2, 64) + 0.5)"
+
 _FACTOR_SCHEMA = (
     "point_id BIGINT, n_points BIGINT, k_distance DOUBLE, density DOUBLE, factor DOUBLE, "
     "neighbor_ids ARRAY<BIGINT>, distances ARRAY<DOUBLE>"
@@ -30,20 +33,20 @@ def neighbor_counts(points: DataFrame, d: float, dim: int = 2) -> DataFrame:
     """Add ``n_within``, the number of points within ``d``, the point itself included."""
     require_distance(d)
     locations = Locations.of(points, dim)
-    return locations.hand_back(TiledLocations(locations).count_within(locations, d), points)
+    return locations.hand_back(count_within(locations, locations, d), points)
 
 
 def distance_outliers(points: DataFrame, d: float, m: int, dim: int) -> DataFrame:
     """The points with at most ``m`` points within ``d``, with their ``n_within``. Needs no grid."""
     require_distance(d)
     locations = Locations.of(points, dim)
-    return locations.hand_back(TiledLocations(locations).sparse(locations, d, m), points)
+    return locations.hand_back(count_up_to(locations, locations, d, m), points)
 
 
 def nearest_point(rows: DataFrame, points: DataFrame, dim: int = 2) -> DataFrame:
     """Add to each row the ``nearest_id`` among the points, ties to the lowest, and its ``distance``."""
     queries = Locations.of(rows, dim)
-    found = TiledLocations(Locations.of(points, dim)).nearest(queries, 1)
+    found = nearest_neighbors(Locations.of(points, dim), queries, 1)
     found = found.where("size(neighbor_ids) > 0").selectExpr(
         *queries.axes, "neighbor_ids[0] AS nearest_id", "sqrt(squared_distances[0]) AS distance"
     )
@@ -51,7 +54,7 @@ def nearest_point(rows: DataFrame, points: DataFrame, dim: int = 2) -> DataFrame
 
 
 def _isolation(locations: Locations, k: int, slack: float = 1.0) -> DataFrame:
-    found = TiledLocations(locations).kth_distance(locations, k + 1, slack=slack)
+    found = kth_distance(locations, locations, k + 1, slack=slack)
     return found.where("distance < double('inf')").withColumnRenamed("distance", "isolation")
 
 
@@ -78,13 +81,13 @@ def outlier_shares(
 ) -> DataFrame:
     """Estimate for each distance ``d`` the ``share`` of outliers among the ``n_points`` points.
 
-    About ``probes`` points, drawn by a hash of their id, are judged exactly against all points.
+    A uniform sample of about ``probes`` points is judged exactly, against all the points.
     """
     locations = queries = Locations.of(points, dim)
     if locations.n_points > probes:
-        drawn = f"pmod(xxhash64(point_id), {locations.n_points}L) < {probes}"
+        drawn = f"{_UNIFORM} < {double(probes / locations.n_points)}"
         queries = Locations.of(points.where(drawn), dim)
-    found = TiledLocations(locations).kth_distance(queries, m + 1, up_to=max(distances))
+    found = kth_distance(locations, queries, m + 1, up_to=max(distances))
     shares = ", ".join(
         f"struct({double(d)} AS d, sum(IF(distance > {double(d)}, n, 0)) / sum(n) AS share)"
         for d in distances
@@ -102,7 +105,7 @@ def local_outlier_factor(points: DataFrame, k: int, dim: int = 2) -> DataFrame:
     """
     require_positive("k", k)
     locations = Locations.of(points, dim)
-    found = TiledLocations(locations).nearest(locations, k + 1).where(f"size(neighbor_ids) > {k}")
+    found = nearest_neighbors(locations, locations, k + 1).where(f"size(neighbor_ids) > {k}")
     rows = materialize(found.drop(*locations.axes).mapInArrow(_factors_in_batch, _FACTOR_SCHEMA))
     location = ["point_id", "n_points", "k_distance"]
 

@@ -62,7 +62,7 @@ class Locations:
             results,
             self.axes,
             how,
-            lookup_values=n_results and n_results * len(results.columns),
+            lookup_rows=n_results,
             rows_per_key=self.heaviest,
         )
         return joined.drop(*self.axes)

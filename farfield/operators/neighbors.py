@@ -1,300 +1,221 @@
-"""Exact nearest-neighbor and range-count joins between two large tables, in any dimension.
+"""Exact range-count and nearest-neighbor joins between two large tables, in any dimension.
 
-The searched locations are range-partitioned into *tiles* by median cuts of a bounded sample, so
-dense spots are divided as finely as they need to be. A query is shuffled only to the tiles whose
-bounding box its search radius touches. For nearest neighbors, that radius comes from a first look
-at the query's own tile, which already settles all queries away from the tile's edges.
+A query visits only the tiles whose bounding box its search radius touches. For nearest neighbors,
+that radius comes from a first look at the query's own tile, which already settles every query
+away from the tile's edges. Passing the same locations on both sides saves half of that shuffle.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from farfield.functions.frames import add_columns, aggregate, small_frame
-from farfield.functions.geometry import squared_limit
+from farfield.functions.frames import add_columns, aggregate
+from farfield.functions.geometry import double, squared_limit
 from farfield.kernels.batches import axis_matrix, extend, lists, numbers
-from farfield.kernels.kdtree import Boxes, Cuts, KdTree
-from farfield.limits import Limits
+from farfield.kernels.kdtree import Boxes, KdTree
 from farfield.operators.locations import Locations
-from farfield.operators.shuffles import map_groups
+from farfield.operators.tiles import Tiles
 from farfield.sources.scratch import materialize_measured
 
-FEWEST_SAMPLES_PER_TILE = 16
-MOST_SAMPLES_PER_TILE = 256
-
-# Takes a batch and its coordinates; gives a row, with a ``_tile``, for each visit to make.
-Route = Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch]
-
-# Takes a tile's number, its locations in order of id and the queries that visit it.
-Search = Callable[[int, pa.RecordBatch, pa.RecordBatch], pa.RecordBatch]
-
-
-class TiledLocations:
-    """Locations divided into tiles. Only the cuts and one box per tile leave the cluster."""
-
-    def __init__(self, locations: Locations):
-        self.locations, self.axes = locations, locations.axes
-        self.limits = Limits.of(locations.rows.sparkSession)
-        self.cuts = self._choose_cuts()
-        self.tiled = self._to_own_tile(locations.rows.selectExpr("point_id", "n", *self.axes))
-
-        edges = {f"{end}_{axis}": f"{end}({axis})" for end in ("min", "max") for axis in self.axes}
-        tiles = aggregate(self.tiled, ["_tile"], size="count(*)", weight="sum(n)", **edges).toArrow()
-        low, high = np.split(axis_matrix(tiles, list(edges)), 2)
-        weight = numbers(tiles, "weight")
-        self.boxes = Boxes(self.cuts.n_leaves, numbers(tiles, "_tile"), low, high, weight)
-        self.shards = self._pieces(tiles, locations.count)
-
-    def count_within(self, queries: Locations, d: float) -> DataFrame:
-        """Add ``n_within``, the weight within distance ``d``, to each distinct query row.
-
-        Tiles that lie wholly within ``d`` are counted from their box, without a visit.
-        """
-        axes, cuts, boxes, limit = self.axes, self.cuts, self.boxes, squared_limit(d)
-        columns = queries.rows.columns
-
-        def route(batch, coords):
-            enclosed = np.zeros(len(batch), dtype=np.int64)
-            query, tile = boxes.reached(coords, np.full(len(batch), limit), enclosed)
-            # A query with nothing left to search passes through its own tile to keep its row.
-            done = np.flatnonzero(np.bincount(query, minlength=len(batch)) == 0)
-            query = np.concatenate([query, done])
-            return extend(
-                batch.take(query),
-                _enclosed=enclosed[query],
-                _search=np.arange(len(query)) < len(tile),
-                _tile=np.concatenate([tile, cuts.leaf_of(coords[:, done])]),
-            )
-
-        def search(_, stored, visitors):
-            counted = np.zeros(len(visitors), dtype=np.int64)
-            wanted = numbers(visitors, "_search")
-            if len(stored):
-                tree = KdTree(axis_matrix(stored, axes), numbers(stored, "n"))
-                counted[wanted] = tree.weight_within(axis_matrix(visitors, axes)[:, wanted], limit)
-            return extend(visitors.select([*columns, "_enclosed"]), _counted=counted)
-
-        visits = self._route(queries.rows, route, "_enclosed BIGINT, _search BOOLEAN, _tile BIGINT")
-        schema = f"{queries.rows.schema.toDDL()}, _enclosed BIGINT, _counted BIGINT"
-        counts = self._meet(visits, queries.count, search, schema)
-        return aggregate(counts, columns, n_within="max(_enclosed) + sum(_counted)")
-
-    def sparse(self, queries: Locations, d: float, m: int) -> DataFrame:
-        """Like :meth:`count_within`, but only the queries with ``n_within`` of at most ``m``.
-
-        Most queries find more than that close by in their own tile, and go no further.
-        """
-        axes, limit = self.axes, squared_limit(d)
-        columns = queries.rows.columns
-
-        def search(_, stored, visitors):
-            if len(stored):
-                tree = KdTree(axis_matrix(stored, axes), numbers(stored, "n"))
-                coords = axis_matrix(visitors, axes)
-                left = np.flatnonzero(tree.limit_for(coords, max(m, 0) + 1) > limit)
-                visitors = visitors.take(left[tree.weight_within(coords[:, left], limit) <= m])
-            return visitors.select(columns)
-
-        left = self._meet_at_home(queries, search, queries.rows.schema.toDDL())
-        return self.count_within(Locations.store(left, queries.dim), d).where(f"n_within <= {m}")
-
-    def kth_distance(
-        self, queries: Locations, k: int, *, up_to: float | None = None, slack: float = 1.0
-    ) -> DataFrame:
-        """Add ``distance``, the least within which a query has weight ``k``, or else infinity.
-
-        Distances beyond ``up_to`` count as infinite. With ``slack``, the result may exceed the
-        true value by that factor, and fewer tiles are searched.
-        """
-        cap = math.inf if up_to is None else squared_limit(up_to)
-        found = self._nearest(queries, k, weighted=True, cap=cap, slack=slack)
-        return found.selectExpr(*queries.rows.columns, "sqrt(_reach) AS distance")
-
-    def nearest(self, queries: Locations, k: int) -> DataFrame:
-        """Add ``neighbor_ids`` and ``squared_distances`` of the ``k`` nearest locations.
-
-        They are in order of distance, ties going to the lowest id; fewer if there are not enough.
-        Queries that are close together mostly come out in the same batch.
-        """
-        return self._nearest(queries, k, weighted=False, cap=math.inf, slack=1.0).drop("_reach")
-
-    def _nearest(
-        self, queries: Locations, k: int, weighted: bool, cap: float, slack: float
-    ) -> DataFrame:
-        """Add the squared ``_reach`` of the k-th neighbor and, unless weighted, the neighbors."""
-        axes, boxes, shards = self.axes, self.boxes, self.shards
-        columns, ddl = queries.rows.columns, queries.rows.schema.toDDL()
-
-        def worth_searching(reach):
-            return np.minimum(reach / slack**2, cap)
-
-        def look(stored, coords, reach):
-            """Ids, weights and distances of the neighbors here, and the best reach now known."""
-            found = np.full((coords.shape[1], k), -1)
-            distances = np.full(found.shape, np.inf)
-            if len(stored):
-                tree = KdTree(axis_matrix(stored, axes))
-                reach = np.minimum(reach, tree.limit_for(coords, k))
-                found, distances = tree.nearest(coords, k, worth_searching(reach))
-            ids = np.append(numbers(stored, "point_id"), 0)[found]
-            weights = np.append(numbers(stored, "n"), 0)[found] if weighted else 1 * (found >= 0)
-            enough = np.where(weights.cumsum(axis=1) >= k, distances, np.inf).min(axis=1)
-            return ids, weights, distances, np.minimum(reach, enough)
-
-        def search_at_home(tile, stored, visitors):
-            visitors = visitors.take(KdTree(axis_matrix(visitors, axes)).rows)
+# Counting costs most where points are dense, so small tiles are needed to share that work out.
+COUNTING_TILES_PER_TASK = 8
+
+
+def count_within(locations: Locations, queries: Locations, d: float) -> DataFrame:
+    """Add ``n_within``, the weight of the locations within ``d``, to each distinct query row."""
+    return _count_in_tiles(Tiles(locations, COUNTING_TILES_PER_TASK), queries, d)
+
+
+def count_up_to(locations: Locations, queries: Locations, d: float, m: int) -> DataFrame:
+    """Like :func:`count_within`, but only the queries whose ``n_within`` is at most ``m``.
+
+    Most queries find more than that close by in their own tile, and go no further.
+    """
+    tiles, limit = Tiles(locations), squared_limit(d)
+    axes, columns = tiles.axes, queries.rows.columns
+
+    def drop_surrounded(_, stored, visitors):
+        if len(stored):
+            tree = KdTree(axis_matrix(stored, axes), numbers(stored, "n"))
             coords = axis_matrix(visitors, axes)
-            ids, weights, distances, reach = look(stored, coords, np.inf)
-            query, touched = boxes.reached(coords, worth_searching(reach))
-            unsettled = np.zeros(len(visitors), dtype=bool)
-            unsettled[query[(touched != tile) | (shards[tile] > 1)]] = True
-            result = extend(visitors.select(columns), _reach=reach, _unsettled=unsettled)
-            if weighted:
-                return result
-            offsets = np.append(0, weights.sum(axis=1).cumsum())
-            return extend(
-                result,
-                neighbor_ids=lists(ids[weights > 0], offsets),
-                squared_distances=lists(distances[weights > 0], offsets),
-            )
-
-        def route(batch, coords):
-            query, tile = boxes.reached(coords, worth_searching(numbers(batch, "_reach")))
-            return extend(batch.take(query), _tile=tile)
-
-        def search_around(_, stored, visitors):
-            reach = numbers(visitors, "_reach")
-            ids, weights, distances, reach = look(stored, axis_matrix(visitors, axes), reach)
-            # The first place is reported even when empty, so that no query loses its row.
-            query, place = np.nonzero((weights > 0) | (np.arange(k) == 0))
-            return extend(
-                visitors.select(columns).take(query),
-                _reach=reach[query],
-                _id=ids[query, place],
-                _weight=weights[query, place],
-                _distance=distances[query, place],
-            )
-
-        schema = f"{ddl}, _reach DOUBLE, _unsettled BOOLEAN"
-        if not weighted:
-            schema += ", neighbor_ids ARRAY<BIGINT>, squared_distances ARRAY<DOUBLE>"
-        first_look, seen = materialize_measured(
-            self._meet_at_home(queries, search_at_home, schema), unsettled="count_if(_unsettled)"
-        )
-        found = first_look.where("NOT _unsettled").drop("_unsettled")
-        if seen.unsettled:
-            unsettled = first_look.where("_unsettled").selectExpr(*columns, "_reach")
-            schema = f"{ddl}, _reach DOUBLE, _id BIGINT, _weight BIGINT, _distance DOUBLE"
-            visits = self._route(unsettled, route, "_tile BIGINT")
-            candidates = self._meet(visits, seen.unsettled, search_around, schema)
-            found = found.union(_merge_candidates(candidates, columns, k).select(found.columns))
-        if math.isfinite(cap):
-            found = add_columns(found, _reach=f"IF(_reach <= {cap!r}D, _reach, double('inf'))")
-        return found
-
-    def _choose_cuts(self) -> Cuts:
-        count, dim = self.locations.count, self.locations.dim
-        sample_rows = max(FEWEST_SAMPLES_PER_TILE, self.limits.broadcast_values // dim)
-        wanted_depth = (self.limits.tasks(count, dim) - 1).bit_length() + 1
-        depth = min(wanted_depth, (sample_rows // FEWEST_SAMPLES_PER_TILE).bit_length() - 1)
-        share = min(1.0, min(sample_rows, MOST_SAMPLES_PER_TILE << depth) / max(count, 1))
-        sample = self.locations.rows.selectExpr(*self.axes).sample(share, seed=0).toArrow()
-        return Cuts(axis_matrix(sample, self.axes) if len(sample) else np.zeros((dim, 1)), depth)
-
-    def _pieces(self, tiles: pa.Table, total_rows: int) -> np.ndarray:
-        """Into how many pieces each tile's rows must be split so that a task can take a piece."""
-        limit = self.limits.group_rows(total_rows, self.locations.dim)
-        pieces = np.ones(self.cuts.n_leaves, dtype=np.int64)
-        pieces[numbers(tiles, "_tile")] = -(-numbers(tiles, "size") // limit)
-        return pieces
-
-    def _route(self, rows: DataFrame, route: Route, added: str) -> DataFrame:
-        axes = self.axes
-
-        def run(batches):
-            for batch in filter(len, batches):
-                yield route(batch, axis_matrix(batch, axes))
-
-        return rows.mapInArrow(run, f"{rows.schema.toDDL()}, {added}")
-
-    def _to_own_tile(self, rows: DataFrame) -> DataFrame:
-        cuts = self.cuts
-
-        def route(batch, coords):
-            return extend(batch, _tile=cuts.leaf_of(coords))
-
-        return self._route(rows, route, "_tile BIGINT")
-
-    def _meet_at_home(self, queries: Locations, search: Search, schema: str) -> DataFrame:
-        """Let each query search its own tile, or one shard of it."""
-        if queries is not self.locations or self.shards.max() > 1:
-            visits = self._to_own_tile(queries.rows)
-            return self._meet(visits, queries.count, search, schema, every_shard=False)
-
-        def run(batch, offsets):
-            for start, end in zip(offsets, offsets[1:]):
-                yield search(batch.column("_tile")[start].as_py(), batch[start:end], batch[start:end])
-
-        tasks = self.limits.tasks(queries.count, queries.dim)
-        return map_groups(
-            self.tiled, ["_tile"], run, schema, order=["point_id"], tasks=tasks, number="_tile"
+            left = np.flatnonzero(tree.limit_for(coords, max(m, 0) + 1) > limit)
+            visitors = visitors.take(left[tree.weight_within(coords[:, left], limit) <= m])
+        return visitors.select(columns)
+
+    suspects = tiles.search_at_home(queries, drop_surrounded, queries.rows.schema.toDDL())
+    counted = _count_in_tiles(tiles, Locations.store(suspects, queries.dim), d)
+    return counted.where(f"n_within <= {m}")
+
+
+def _count_in_tiles(tiles: Tiles, queries: Locations, d: float) -> DataFrame:
+    """Tiles that lie wholly within ``d`` of a query are counted from their box, without a visit."""
+    axes, cuts, boxes, limit = tiles.axes, tiles.cuts, tiles.boxes, squared_limit(d)
+    columns = queries.rows.columns
+
+    def route(batch, coords):
+        enclosed = np.zeros(len(batch), dtype=np.int64)
+        query, tile = boxes.reached(coords, np.full(len(batch), limit), enclosed)
+        # A query with nothing left to search passes through its own tile to keep its row.
+        done = np.flatnonzero(np.bincount(query, minlength=len(batch)) == 0)
+        query = np.concatenate([query, done])
+        return extend(
+            batch.take(query),
+            _enclosed=enclosed[query],
+            _search=np.arange(len(query)) < len(tile),
+            _tile=np.concatenate([tile, cuts.leaf_of(coords[:, done])]),
         )
 
-    def _meet(
-        self, visits: DataFrame, n_queries: int, search: Search, schema: str, every_shard=True
-    ) -> DataFrame:
-        """Shuffle the visits to the locations of their tile and search there.
-
-        A tile with too many locations is split into shards, and one with too many visitors into
-        slices. Each shard meets each slice in a group of its own, so every group is bounded.
-        """
-        dim = self.locations.dim
-        slices = np.ones_like(self.shards)
-        if n_queries > self.limits.group_rows(n_queries, dim):
-            slices = self._pieces(aggregate(visits, ["_tile"], size="count(*)").toArrow(), n_queries)
-        split = [
-            (tile, int(self.shards[tile]), int(slices[tile]))
-            for tile in np.flatnonzero(self.shards * slices > 1).tolist()
-        ]
-
-        def place(rows: DataFrame, visitor: bool, own: str, other: str, copied: bool) -> DataFrame:
-            if not split:
-                return add_columns(rows, _shard="0L", _slice="0L", _visitor=visitor)
-            plan = small_frame(rows.sparkSession, split, "_tile LONG, _shards LONG, _slices LONG")
-            pieces = {
-                own: f"pmod(xxhash64(point_id), coalesce({own}s, 1L))",
-                other: f"explode(sequence(0L, coalesce({other}s, 1L) - 1))" if copied else "0L",
-            }
-            planned = rows.join(F.broadcast(plan), "_tile", "left")
-            return add_columns(planned, **pieces, _visitor=visitor).drop("_shards", "_slices")
-
-        def run(batch, offsets):
-            is_visitor = numbers(batch, "_visitor")
-            for start, end in zip(offsets, offsets[1:]):
-                middle = end - np.count_nonzero(is_visitor[start:end])
-                if middle < end:
-                    tile = batch.column("_tile")[start].as_py()
-                    yield search(tile, batch[start:middle], batch[middle:end])
-
-        both = place(self.tiled, False, "_shard", "_slice", True).unionByName(
-            place(visits, True, "_slice", "_shard", every_shard), allowMissingColumns=True
+    def count(_, stored, visitors):
+        counted = np.zeros(len(visitors), dtype=np.int64)
+        wanted = numbers(visitors, "_search")
+        if len(stored):
+            tree = KdTree(axis_matrix(stored, axes), numbers(stored, "n"))
+            counted[wanted] = tree.weight_within(axis_matrix(visitors, axes)[:, wanted], limit)
+        return extend(visitors.select([*columns, "_enclosed"]), _counted=counted)
+
+    visits = tiles.visits(queries.rows, route, "_enclosed BIGINT, _search BOOLEAN, _tile BIGINT")
+    schema = f"{queries.rows.schema.toDDL()}, _enclosed BIGINT, _counted BIGINT"
+    counts = tiles.search(visits, queries.count, count, schema)
+    return aggregate(counts, columns, n_within="max(_enclosed) + sum(_counted)")
+
+
+def nearest_neighbors(locations: Locations, queries: Locations, k: int) -> DataFrame:
+    """Add ``neighbor_ids`` and ``squared_distances`` of each query's ``k`` nearest locations.
+
+    They are in order of distance, ties going to the lowest id; fewer if there are not enough.
+    Queries that are close together mostly come out in the same batch.
+    """
+    return _find_nearest(Tiles(locations), queries, k, weighted=False).drop("_reach")
+
+
+def kth_distance(
+    locations: Locations,
+    queries: Locations,
+    k: int,
+    *,
+    up_to: float | None = None,
+    slack: float = 1.0,
+) -> DataFrame:
+    """Add ``distance``, the least within which a query has weight ``k``, or else infinity.
+
+    Distances beyond ``up_to`` count as infinite. With ``slack``, the result may exceed the true
+    value by that factor, and less is searched.
+    """
+    cap, distance = math.inf, "sqrt(_reach)"
+    if up_to is not None:
+        cap = squared_limit(up_to)
+        distance = f"IF(_reach <= {double(cap)}, {distance}, double('inf'))"
+    found = _find_nearest(Tiles(locations), queries, k, weighted=True, cap=cap, slack=slack)
+    return found.selectExpr(*queries.rows.columns, f"{distance} AS distance")
+
+
+def _find_nearest(
+    tiles: Tiles,
+    queries: Locations,
+    k: int,
+    weighted: bool,
+    cap: float = math.inf,
+    slack: float = 1.0,
+) -> DataFrame:
+    """Add the squared ``_reach`` of the k-th neighbor and, unless weighted, the neighbors."""
+    columns, ddl = queries.rows.columns, queries.rows.schema.toDDL()
+    steps = _NearestSteps(tiles.axes, columns, tiles.boxes, tiles.shards, k, weighted, cap, slack)
+
+    schema = f"{ddl}, _reach DOUBLE, _unsettled BOOLEAN"
+    if not weighted:
+        schema += ", neighbor_ids ARRAY<BIGINT>, squared_distances ARRAY<DOUBLE>"
+    first_look, seen = materialize_measured(
+        tiles.search_at_home(queries, steps.first_look, schema), unsettled="count_if(_unsettled)"
+    )
+    settled = first_look.where("NOT _unsettled").drop("_unsettled")
+    if not seen.unsettled:
+        return settled
+
+    visits = tiles.visits(first_look.where("_unsettled").select(*columns, "_reach"), steps.route)
+    schema = f"{ddl}, _reach DOUBLE, _id BIGINT, _weight BIGINT, _distance DOUBLE"
+    candidates = tiles.search(visits, seen.unsettled, steps.candidates, schema)
+    return settled.union(_merge_candidates(candidates, columns, k).select(settled.columns))
+
+
+@dataclass(frozen=True)
+class _NearestSteps:
+    """The task side of a nearest-neighbor search.
+
+    A query's *reach* is the squared distance within which it is known to have ``k`` neighbors.
+    """
+
+    axes: list[str]
+    columns: list[str]
+    boxes: Boxes
+    shards: np.ndarray
+    k: int
+    weighted: bool
+    cap: float
+    slack: float
+
+    def first_look(
+        self, tile: int, stored: pa.RecordBatch, visitors: pa.RecordBatch
+    ) -> pa.RecordBatch:
+        """Each query's answer by its own tile, and whether another tile could improve on it."""
+        visitors = visitors.take(KdTree(axis_matrix(visitors, self.axes)).rows)
+        coords = axis_matrix(visitors, self.axes)
+        ids, weights, distances, reach = self._look(stored, coords, np.inf)
+        query, touched = self.boxes.reached(coords, self._worth_searching(reach))
+        unsettled = np.zeros(len(visitors), dtype=bool)
+        unsettled[query[(touched != tile) | (self.shards[tile] > 1)]] = True
+        answers = extend(visitors.select(self.columns), _reach=reach, _unsettled=unsettled)
+        if self.weighted:
+            return answers
+        offsets = np.append(0, weights.sum(axis=1).cumsum())
+        return extend(
+            answers,
+            neighbor_ids=lists(ids[weights > 0], offsets),
+            squared_distances=lists(distances[weights > 0], offsets),
         )
-        return map_groups(
-            both,
-            ["_tile", "_shard", "_slice"],
-            run,
-            schema,
-            order=["_visitor", "point_id"],
-            tasks=self.limits.tasks(self.locations.count + n_queries, dim),
-            number="_tile + 1009 * _shard + 7919 * _slice",
+
+    def route(self, batch: pa.RecordBatch, coords: np.ndarray) -> pa.RecordBatch:
+        query, tile = self.boxes.reached(coords, self._worth_searching(numbers(batch, "_reach")))
+        return extend(batch.take(query), _tile=tile)
+
+    def candidates(self, _: int, stored: pa.RecordBatch, visitors: pa.RecordBatch) -> pa.RecordBatch:
+        """One row for each of a visitor's nearest locations in this tile."""
+        coords = axis_matrix(visitors, self.axes)
+        ids, weights, distances, reach = self._look(stored, coords, numbers(visitors, "_reach"))
+        # The first place is reported even when empty, so that no query loses its row.
+        query, place = np.nonzero((weights > 0) | (np.arange(self.k) == 0))
+        return extend(
+            visitors.select(self.columns).take(query),
+            _reach=reach[query],
+            _id=ids[query, place],
+            _weight=weights[query, place],
+            _distance=distances[query, place],
         )
 
+    def _worth_searching(self, reach: np.ndarray) -> np.ndarray:
+        return np.minimum(reach / self.slack**2, self.cap)
+
+    def _look(
+        self, stored: pa.RecordBatch, coords: np.ndarray, reach: np.ndarray | float
+    ) -> tuple[np.ndarray, ...]:
+        """Ids, weights and distances of the neighbors here, and the best reach now known."""
+        found = np.full((coords.shape[1], self.k), -1)
+        distances = np.full(found.shape, np.inf)
+        if len(stored):
+            tree = KdTree(axis_matrix(stored, self.axes))
+            reach = np.minimum(reach, tree.limit_for(coords, self.k))
+            found, distances = tree.nearest(coords, self.k, self._worth_searching(reach))
+        # An empty place, -1, picks the zero appended here.
+        ids, weights = (np.append(numbers(stored, name), 0)[found] for name in ("point_id", "n"))
+        if not self.weighted:
+            weights = np.sign(weights)
+        enough = np.where(weights.cumsum(axis=1) >= self.k, distances, np.inf).min(axis=1)
+        return ids, weights, distances, np.minimum(reach, enough)
+
 
 def _merge_candidates(candidates: DataFrame, columns: list[str], k: int) -> DataFrame:
     """Keep for each query the nearest of the at most ``k`` candidates from each tile it visited."""

@@ -71,10 +71,10 @@ def _solve_summary(placed: DataFrame, side: float, k: int, z: int) -> DataFrame:
     def solve(cells, _):
         coords, weight = coords_matrix(cells.column("coords"), 2), numbers(cells, "weight")
         safe, too_small = search_cover(coords, weight, k, z, spread=3.0)
-        tight, _ = search_cover(coords, weight, k, z, spread=1.25)
+        tight, _ = search_cover(coords, weight, k, z, spread=1.0)
         _, chosen = min(complete(coords, weight, centers, k, z) for centers in (safe, tight))
         blur = numbers(cells, "diameter").max()
-        lower = max(too_small - 2 * blur, separation(coords, weight, k, z) / 2 - blur)
+        lower = max(too_small - 2 * blur, separation(coords, weight, k, z, blur) / 2)
         centers = cells.select(["center_id", "coords"]).take(chosen)
         yield extend(centers, lower=np.full(len(chosen), lower))
 

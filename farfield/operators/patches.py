@@ -26,6 +26,9 @@ PLANE = ["x0", "x1"]
 # The width of a patch, in neighborhood distances.
 PATCH_SPAN = 96
 
+# Halos are narrower than half a patch, so even a row near a corner is in four patches at most.
+MOST_COPIES = 4
+
 
 def in_patches(rows: DataFrame, d: float, hops: int) -> DataFrame:
     """Copy each row to the patches within ``hops`` distances; ``home`` marks its own patch."""

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from farfield.functions.frames import GROUP, add_columns, aggregate, with_group
-from farfield.operators.shuffles import join_lookup
+from farfield.functions.frames import add_columns, aggregate
+from farfield.operators.shuffles import join_groups
 from farfield.sources.scratch import materialize, materialize_measured
 
 BINS = 65_536
@@ -28,9 +28,7 @@ def exact_percentile(rows: DataFrame, by: Sequence[str], column: str, percent: i
         ranges, seen = materialize_measured(ranges, unsettled="count_if(low < high)")
         if not seen.unsettled:
             return ranges.selectExpr(*by, "low AS percentile")
-        unsettled = with_group(ranges.where("low < high"), by).drop(*by)
-        size = seen.unsettled * (len(by) + 3)
-        inside = join_lookup(with_group(values, by), unsettled, [GROUP], lookup_values=size)
+        inside = join_groups(values, ranges.where("low < high"), by, lookup_rows=seen.unsettled)
         binned = add_columns(
             inside.where("value BETWEEN low AND high"),
             bin=f"floor((value - low) / (high - low) * {BINS})",

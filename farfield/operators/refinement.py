@@ -74,7 +74,7 @@ def enclosing_circles(points: DataFrame, centers: DataFrame) -> DataFrame:
         outlines.withColumn("middle", middle).selectExpr("center_id", *clamped)
     )
     measured = aggregate(
-        join_lookup(assigned, moves, ["center_id"], lookup_values=3 * seen.n_rows),
+        join_lookup(assigned, moves, ["center_id"], lookup_rows=seen.n_rows),
         ["center_id", "new0", "new1"],
         n_points="count(*)",
         radius_before="max(distance)",

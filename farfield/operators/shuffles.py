@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
@@ -10,7 +11,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farfield.functions.frames import add_columns, aggregate, small_frame
+from farfield.functions.frames import (
+    GROUP,
+    add_columns,
+    aggregate,
+    small_frame,
+    summarize,
+    with_group,
+)
 from farfield.kernels.batches import group_offsets, whole_groups
 from farfield.limits import Limits
 
@@ -20,9 +28,6 @@ MAX_HOT_KEYS = 10_000
 # Rows that the sample is expected to hold of a key that is just hot.
 HOT_KEY_SAMPLES = 200
 
-# Enough salts to spread even the hottest key evenly; more would only copy its lookup rows.
-SALTS_PER_PARTITION = 8
-
 GroupKernel = Callable[[pa.RecordBatch, np.ndarray], Iterable[pa.RecordBatch]]
 
 
@@ -64,18 +69,18 @@ def join_lookup(
     on: Sequence[str],
     how: str = "inner",
     *,
-    lookup_values: int | None = None,
+    lookup_rows: int | None = None,
     rows_per_key: int | None = None,
 ) -> DataFrame:
     """Join rows, of which one key may hold any share, to a table with few rows per key.
 
-    ``lookup_values`` is a proven bound on the numbers in ``lookup``; a small one is broadcast.
+    ``lookup_rows`` is a proven bound on the rows of ``lookup``, which is broadcast if it is small.
     ``rows_per_key`` is a proven bound on the rows of one key. Without it, a sample of ``rows``
     finds the hot keys, whose rows are then salted and whose lookup rows are copied to each salt.
     """
     on = list(on)
     limits = Limits.of(rows.sparkSession)
-    if lookup_values is not None and lookup_values <= limits.broadcast_values:
+    if lookup_rows is not None and _fits_broadcast(lookup, lookup_rows, limits):
         return rows.join(F.broadcast(lookup), on, how)
     calm = rows_per_key is not None and rows_per_key <= limits.hot_rows
     hot = None if calm else _hot_keys(rows, on, limits)
@@ -87,11 +92,39 @@ def join_lookup(
         return add_columns(marked, _salt=salt).drop("_key", "_salts")
 
     # A salt drawn from the row's own values stays the same when a lost task is run again.
-    rows = salted(rows, f"IF(_salts IS NULL, 0L, pmod({_key_hash(rows.columns)}, _salts))")
+    hashable = [name for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+    rows = salted(rows, f"IF(_salts IS NULL, 0L, pmod({_key_hash(hashable)}, _salts))")
     lookup = salted(lookup, "explode(sequence(0L, coalesce(_salts, 1L) - 1))")
     return rows.join(lookup.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def join_groups(
+    rows: DataFrame,
+    lookup: DataFrame,
+    by: Sequence[str],
+    how: str = "inner",
+    *,
+    lookup_rows: int | None = None,
+) -> DataFrame:
+    """Like :func:`join_lookup` on grouping columns, where null is a group that matches itself."""
+    keyed = with_group(lookup, by).drop(*by)
+    joined = join_lookup(with_group(rows, by), keyed, [GROUP], how, lookup_rows=lookup_rows)
+    return joined.drop(GROUP)
+
+
+def _fits_broadcast(table: DataFrame, n_rows: int, limits: Limits) -> bool:
+    """Judge a table by its rows and fields. Text and collections are measured, as text."""
+    n_values = n_rows * sum(max(1, kind.count(":")) for _, kind in table.dtypes)
+    lengths = [
+        f"coalesce(sum(octet_length(STRING(`{name}`))), 0)"
+        for name, kind in table.dtypes
+        if re.search("string|binary|array|map|variant", kind)
+    ]
+    if lengths and n_values <= limits.broadcast_values:
+        n_values += summarize(table, n_bytes=" + ".join(lengths)).n_bytes // 8
+    return n_values <= limits.broadcast_values
+
+
 def _key_hash(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{name}`' for name in columns)})"
 
@@ -105,7 +138,5 @@ def _hot_keys(rows: DataFrame, on: Sequence[str], limits: Limits) -> DataFrame |
     hottest = counts.orderBy(F.desc("n")).limit(MAX_HOT_KEYS).collect()
     if not hottest:
         return None
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    most = SALTS_PER_PARTITION * max(partitions, limits.cores)
-    salts = [(key, min(most, math.ceil(n / per_salt))) for key, n in hottest]
+    salts = [(key, min(limits.widest_shuffle, math.ceil(n / per_salt))) for key, n in hottest]
     return small_frame(rows.sparkSession, salts, "_key BIGINT, _salts BIGINT")

@@ -8,8 +8,8 @@ together. It is stored as small blocks, and its traversal is found by proposing
 3. If no nominee beats the proposed pick of its step, the proposal is the traversal of the whole
    group. Otherwise the best nominees join the pool, and the next pass begins.
 
-Each pass settles at least the first wrong pick and usually most of them: 50 centers take about
-three to seven passes, where picking them one by one would take 50.
+Each pass settles at least the first wrong pick and usually most of them: 100 centers of two
+million points take about four passes, where picking them one by one would take 100.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ from farfield.kernels.batches import (
 )
 from farfield.kernels.traversal import Picks, farthest_after_each, traverse
 from farfield.limits import Limits
-from farfield.operators.shuffles import join_lookup, map_groups
+from farfield.operators.shuffles import join_groups, map_groups
 from farfield.sources.scratch import materialize, materialize_measured
 
 # One pass adds at most this share of a task's memory to a group's pool. A fuller pool means fewer
@@ -122,14 +122,13 @@ class _Traversal:
             return self.of_large_groups(points, limits, seen.n_rows, tasks)
 
         n_large = min(seen.n_rows, seen.total // limit)
-        large = with_group(sizes.where(f"_rows > {limit}"), self.by).select(GROUP)
-
-        def rows_of(how: str) -> DataFrame:
-            keyed, size = with_group(points, self.by), n_large * len(self.by)
-            return join_lookup(keyed, large, [GROUP], how, lookup_values=size).drop(GROUP)
-
-        return self.of_small_groups(rows_of("left_anti"), tasks, number).unionByName(
-            self.of_large_groups(rows_of("left_semi"), limits, n_large, tasks)
+        large = sizes.where(f"_rows > {limit}")
+        in_small, in_large = (
+            join_groups(points, large, self.by, how, lookup_rows=n_large)
+            for how in ("left_anti", "left_semi")
+        )
+        return self.of_small_groups(in_small, tasks, number).unionByName(
+            self.of_large_groups(in_large, limits, n_large, tasks)
         )
 
     def of_small_groups(

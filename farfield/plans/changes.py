@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farfield.functions.cells import CELL, outlier_class
 from farfield.functions.frames import add_columns, aggregate
 from farfield.functions.geometry import require_distance
-from farfield.operators.grid import neighborhood_counts, with_cell
+from farfield.operators.grid import narrow_to, neighborhood_counts, with_cell
 from farfield.operators.shuffles import join_lookup
 from farfield.sources.scratch import materialize, materialize_measured
 from farfield.sources.stored import KeyedTable
@@ -58,7 +58,7 @@ class PointTable:
             winners.select("point_id"),
             ["point_id"],
             "left_semi",
-            lookup_values=seen.n_rows,
+            lookup_rows=seen.n_rows,
             rows_per_key=1,
         ).selectExpr("point_id", "struct(changed_at, change_id) AS version", "coords AS was", "original")
         newer = winners.join(touched.hint("merge"), "point_id", "left").where(
@@ -71,7 +71,7 @@ class PointTable:
 
     def read(self) -> DataFrame:
         """``point_id, set_id, coords`` and ``origin``: 'kept', 'updated' or 'inserted'."""
-        origin = "CASE WHEN change_id IS NULL THEN 'kept' WHEN original THEN 'updated' ELSE 'inserted' END"
+        origin = "IF(change_id IS NULL, 'kept', IF(original, 'updated', 'inserted'))"
         present = self.rows.read().where("NOT deleted")
         return present.selectExpr("point_id", "set_id", "coords", f"{origin} AS origin")
 
@@ -88,7 +88,7 @@ class CellHistogram:
 
         The histogram's revisions carry the same numbers, so none is ever counted twice or skipped.
         """
-        for revision in sorted(set(points.rows.revisions()) - set(self.cells.revisions())):
+        for revision in range(self.cells.next_revision(), points.rows.next_revision()):
             moves = points.rows.changes(revision).selectExpr(
                 "stack(2, coords, 1, previous_coords, -1) AS (coords, step)"
             )
@@ -109,20 +109,22 @@ class CellHistogram:
 def class_changes(points: DataFrame, changes: DataFrame, d: float, m: int) -> DataFrame:
     """``class_before`` and ``class_after`` of the points whose outlier class the changes alter.
 
-    Both states share one grid: a row counts before, after or, if it is untouched, in both.
+    Only the surroundings of the changes are looked at. Both states share one grid, on which a row
+    counts before, after or, if it is untouched, both times.
     """
     winners, seen = materialize_measured(winning_changes(changes).select("point_id", "coords"))
     marked = join_lookup(
-        valid_points(points),
+        with_cell(valid_points(points), d),
         winners.selectExpr("point_id", "true AS touched"),
         ["point_id"],
         "left",
-        lookup_values=2 * seen.n_rows,
+        lookup_rows=seen.n_rows,
         rows_per_key=1,
     )
-    versions = marked.selectExpr("point_id", "coords", "true AS was", "touched IS NULL AS stays")
-    versions = versions.union(valid_points(winners).selectExpr("point_id", "coords", "false", "true"))
-    placed = materialize(with_cell(versions, d).drop("coords"))
+    old = marked.selectExpr("point_id", *CELL, "true AS was", "touched IS NULL AS stays")
+    new = with_cell(valid_points(winners), d).selectExpr("point_id", *CELL, "false", "true")
+    changed, seen = materialize_measured(old.where("NOT stays").union(new))
+    placed = materialize(narrow_to(old.where("stays"), changed, seen.n_rows, blocks=2).union(changed))
 
     cells = aggregate(placed, CELL, before="count_if(was)", after="count_if(stays)")
     classes = neighborhood_counts(cells, counts=["before", "after"]).selectExpr(

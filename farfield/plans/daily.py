@@ -12,6 +12,9 @@ from farfield.sources.scratch import materialize_measured
 from farfield.sources.stored import AppendedTable, KeyedTable
 from farfield.sources.tables import distinct_readings
 
+# Up to this many days become a filter, which lets the scan skip all other days.
+MOST_LISTED_DAYS = 1_000
+
 READING_SCHEMA = "event_day DATE, reading_id BIGINT, coords ARRAY<DOUBLE>"
 REPORT_SCHEMA = (
     "event_day DATE, n_points BIGINT, radius DOUBLE, sure_outliers BIGINT, uncertain_points BIGINT"
@@ -28,17 +31,18 @@ class DailyReports:
 
     def load(self, feed: DataFrame) -> None:
         """Store the readings not seen before, and bring the reports of their days up to date."""
-        arrived = add_columns(distinct_readings(feed), event_day=utc_day("event_time"))
+        day = utc_day("event_time")
+        arrived = add_columns(distinct_readings(feed), event_day=day)
+        if self.readings.next_revision():
+            known = self._stored_on_days_of(add_columns(feed, event_day=day))
+            arrived = arrived.join(known.hint("merge"), "reading_id", "left_anti")
         arrived, seen = materialize_measured(arrived)
-        if self.readings.revisions():
-            known = self._stored_on_days_of(arrived).select("reading_id")
-            arrived, seen = materialize_measured(arrived.join(known, "reading_id", "left_anti"))
         if seen.n_rows:
             by_day = arrived.sortWithinPartitions("event_day")
             self.readings.append(by_day, self.readings.next_revision())
 
         # This also finishes any earlier load that stopped between its readings and its reports.
-        for revision in sorted(set(self.readings.revisions()) - set(self.reports.revisions())):
+        for revision in range(self.reports.next_revision(), self.readings.next_revision()):
             readings = self._stored_on_days_of(self.readings.changes(revision))
             points = readings.withColumnRenamed("reading_id", "point_id")
             self.reports.upsert(outlier_reports(points, *self.settings, ["event_day"]), revision)
@@ -57,12 +61,9 @@ class DailyReports:
         return self.reports.read()
 
     def _stored_on_days_of(self, rows: DataFrame) -> DataFrame:
-        """The stored readings of the rows' days. The range filter lets the scan skip other days."""
-        days, seen = materialize_measured(
-            rows.select("event_day").distinct(),
-            first="coalesce(unix_date(min(event_day)), 0)",
-            last="coalesce(unix_date(max(event_day)), 0)",
-        )
-        span = f"date_from_unix_date({seen.first}) AND date_from_unix_date({seen.last})"
-        stored = self.readings.read().where(f"event_day BETWEEN {span}")
-        return join_lookup(stored, days, ["event_day"], "left_semi", lookup_values=seen.n_rows)
+        """The stored readings of the rows' days."""
+        stored, days = self.readings.read(), rows.select("event_day").distinct()
+        listed = [day for (day,) in days.limit(MOST_LISTED_DAYS + 1).collect()]
+        if len(listed) > MOST_LISTED_DAYS:
+            return join_lookup(stored, days, ["event_day"], "left_semi")
+        return stored.where(stored["event_day"].isin(listed))

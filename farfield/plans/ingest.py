@@ -60,18 +60,17 @@ class PointStore:
 
     def load(self, lines: DataFrame) -> None:
         """Like :meth:`load_files` for lines that are read already; a file is known by its path."""
-        if self.commits.finished():
-            known, seen = materialize_measured(
-                self.lines().select("file_path").distinct(),
-                n_values="coalesce(sum(octet_length(file_path)), 0) DIV 8",
-            )
-            lines = join_lookup(lines, known, ["file_path"], "left_anti", lookup_values=seen.n_values)
-        self.add(lines, int(self.commits.next_name()))
+        revision = self.commits.next_revision()
+        if revision:
+            known, seen = materialize_measured(self.lines().select("file_path").distinct())
+            lines = join_lookup(lines, known, ["file_path"], "left_anti", lookup_rows=seen.n_rows)
+        self.add(lines, revision)
 
     def add(self, lines: DataFrame, revision: int) -> DataFrame:
         """Store the lines as a numbered load, unless it exists, and return that load."""
         name = revision_name(revision)
-        if name not in self.commits.finished():
+        folder = self.commits.find(name)
+        if folder is None:
             parsed = parse_lines(lines, self.dim).selectExpr(
                 "file_path",
                 *FILE,
@@ -82,10 +81,10 @@ class PointStore:
             )
             with self.commits.writing(name) as folder:
                 parsed.write.partitionBy("kind").parquet(folder)
-        return read_folders(self.spark, [self.commits.finished()[name]], LINE_SCHEMA)
+        return read_folders(self.spark, [folder], LINE_SCHEMA)
 
     def lines(self) -> DataFrame:
-        return read_folders(self.spark, list(self.commits.finished().values()), LINE_SCHEMA)
+        return read_folders(self.spark, self.commits.folders(), LINE_SCHEMA)
 
     def points(self) -> DataFrame:
         """``folder, file_name, dim, coords`` of each good line."""

@@ -34,10 +34,10 @@ class _Model:
     def load(cls, spark: SparkSession, path: str) -> Self:
         return cls(read_published(spark, path))
 
-    def _attach(self, rows: DataFrame, key: str, value: str, value_size: int = 1) -> DataFrame:
+    def _attach(self, rows: DataFrame, key: str, value: str) -> DataFrame:
         """Add one column of the model to rows that carry its key."""
-        size = self.table.count() * (1 + value_size)
-        return join_lookup(rows, self.table.selectExpr(key, value), [key], lookup_values=size)
+        lookup = self.table.selectExpr(key, value)
+        return join_lookup(rows, lookup, [key], lookup_rows=lookup.count())
 
 
 class KCenterModel(_Model):
@@ -99,7 +99,7 @@ class PrototypeClassifier(_Model):
         if self.table.isEmpty():
             return add_columns(points, prototype_id="BIGINT(NULL)", predicted_class="STRING(NULL)")
         assigned = nearest_center(points, self.table, "prototype_id", dim=dim)
-        return self._attach(assigned, "prototype_id", "predicted_class", value_size=8)
+        return self._attach(assigned, "prototype_id", "predicted_class")
 
 
 class AnomalyModel(_Model):

@@ -11,12 +11,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farfield.functions.frames import GROUP, add_columns, aggregate, small_frame, with_group
+from farfield.functions.frames import add_columns, aggregate, small_frame
 from farfield.functions.geometry import double
 from farfield.operators.assignment import clustering_radius
 from farfield.operators.grid import approx_outliers
 from farfield.operators.kcenter import fit_centers
-from farfield.operators.shuffles import join_lookup
+from farfield.operators.shuffles import join_groups, join_lookup
 from farfield.operators.traversal import farthest_first
 from farfield.sources.scratch import materialize_measured
 from farfield.sources.stored import Commits, literal_path
@@ -60,9 +60,8 @@ def outlier_reports(points: DataFrame, m: int, k: int, l: int, by: Sequence[str]
         radii = aggregate(farthest_first(points, k, by), by, radius="min(radius)")
     else:
         radii = clustering_radius(points, fit_centers(points, k, l, by), "center_rank", by)
-    radii, seen = materialize_measured(with_group(radii, by).select(GROUP, "radius"))
-    size = seen.n_rows * (len(by) + 1)
-    scaled = join_lookup(with_group(points, by), radii, [GROUP], lookup_values=size)
+    radii, seen = materialize_measured(radii.select(*by, "radius"))
+    scaled = join_groups(points, radii, by, lookup_rows=seen.n_rows)
     totals = _totals_where_possible(scaled, "radius", m, [*by, "radius"], "radius > 0")
     return totals.selectExpr(*by, "n_points", "radius", *TOTALS)
 
@@ -71,7 +70,7 @@ def outliers_by_own_settings(points: DataFrame, settings: DataFrame, key: str) -
     """``n_points`` and the outlier totals of each registered set, by its own ``d`` and ``m``."""
     usable = f"m IS NOT NULL AND d >= {double(SMALLEST_OWN_DISTANCE)} AND d < double('inf')"
     settings, seen = materialize_measured(settings.selectExpr(key, f"IF({usable}, d, 0D) AS d", "m"))
-    scaled = join_lookup(points, settings, [key], lookup_values=3 * seen.n_rows)
+    scaled = join_lookup(points, settings, [key], lookup_rows=seen.n_rows)
     totals = _totals_where_possible(scaled, "d", "m", [key, "d", "m"], "d > 0")
     listed = settings.join(totals.drop("d", "m"), key, "left")
     filled = (f"IF(d > 0, coalesce({name}, 0), NULL) AS {name}" for name in TOTALS)
@@ -94,7 +93,7 @@ def write_report(
     A named ``run`` is written only once, however often it is repeated.
     """
     commits, run = Commits(report.sparkSession, path), run or uuid.uuid4().hex
-    folder = commits.finished().get(run)
+    folder = commits.find(run)
     if folder is None:
         with commits.writing(run) as folder:
             report.write.format(format).save(folder)
@@ -103,5 +102,5 @@ def write_report(
 
 def read_reports(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
     """Every finished report of a report table."""
-    folders = [literal_path(folder) for folder in Commits(spark, path).finished().values()]
+    folders = [literal_path(folder) for folder in Commits(spark, path).folders()]
     return spark.read.option("mergeSchema", "true").format(format).load(folders)

@@ -1,6 +1,6 @@
 """Job output that appears all at once or not at all, on any Hadoop file system.
 
-Each write goes to a folder of its own and ends by placing a marker there. Readers see only marked
+Each write goes to a folder of its own and ends by leaving a marker for it. Readers see only marked
 folders, so a job that stops midway leaves what was there before. Nothing is renamed, overwritten
 or deleted. A path has one writer per name at a time.
 """
@@ -9,15 +9,20 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from farfield.functions.frames import add_columns, aggregate, small_frame
+from farfield.sources.scratch import materialize
 
-MARKER = "_COMMITTED"
+MARKERS = "_commits"
+
+# A folder is named NAME-ATTEMPT, where the attempt is a random UUID in hexadecimal.
+ATTEMPT_DIGITS = 32
 
 # A keyed table is written out in full once it has this many partial revisions.
 COMPACT_AFTER = 16
@@ -46,40 +51,56 @@ def read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> Da
     return reader.parquet(*map(literal_path, folders))
 
 
+class Commit(NamedTuple):
+    name: str
+    folder: str
+
+
 class Commits:
     """The finished writes under a path, each known by a name."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
-    def finished(self) -> dict[str, str]:
-        """The folder of each finished write, in order of name."""
-        files, pattern = _hadoop_path(self.spark, f"{literal_path(self.path)}/*/{MARKER}")
-        found = [status.getPath().getParent().getName() for status in files.globStatus(pattern) or ()]
-        return {folder.rpartition("-")[0]: f"{self.path}/{folder}" for folder in sorted(found)}
+    def newest_first(self, pattern: str = "*") -> Iterator[Commit]:
+        """The finished writes whose name matches, in descending order of name."""
+        glob = f"{literal_path(self.path)}/{MARKERS}/{pattern}-{'?' * ATTEMPT_DIGITS}"
+        files, markers = _hadoop_path(self.spark, glob)
+        for status in reversed(files.globStatus(markers) or ()):
+            attempt = status.getPath().getName()
+            yield Commit(attempt.rpartition("-")[0], f"{self.path}/{attempt}")
 
-    def next_name(self) -> str:
-        """A name that sorts last, for a path whose writes are simply numbered."""
-        return revision_name(int(max(self.finished(), default=-1)) + 1)
+    def folders(self) -> list[str]:
+        """One folder for each finished name."""
+        return list(dict(self.newest_first()).values())
+
+    def find(self, name: str) -> str | None:
+        """The folder that was written under a name, if any."""
+        return next((commit.folder for commit in self.newest_first(literal_path(name))), None)
 
     def latest(self) -> str:
         """The folder of the last finished write."""
-        finished = self.finished()
-        if not finished:
-            raise FileNotFoundError(f"nothing has been written to {self.path}")
-        return finished[max(finished)]
+        for commit in self.newest_first():
+            return commit.folder
+        raise FileNotFoundError(f"nothing has been written to {self.path}")
+
+    def next_revision(self) -> int:
+        """One more than the last number used, for a path whose writes are numbered."""
+        return next((int(commit.name.partition(".")[0]) + 1 for commit in self.newest_first()), 0)
 
     @contextmanager
     def writing(self, name: str | None = None) -> Iterator[str]:
         """Give a new folder to write to, and mark it finished if the block ends normally."""
-        folder = f"{self.path}/{name or self.next_name()}-{uuid.uuid4().hex}"
-        yield folder
-        files, marker = _hadoop_path(self.spark, f"{folder}/{MARKER}")
+        if name and not re.fullmatch(r"[A-Za-z0-9][\w.+-]*", name, re.ASCII):
+            raise ValueError(f"{name!r} cannot be the name of a folder")
+        attempt = f"{name or revision_name(self.next_revision())}-{uuid.uuid4().hex}"
+        yield f"{self.path}/{attempt}"
+        files, marker = _hadoop_path(self.spark, f"{self.path}/{MARKERS}/{attempt}")
         files.create(marker, False).close()
 
     def once(self, name: str, schema: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The rows stored under a name. ``build`` runs only if they are not there yet."""
-        folder = self.finished().get(name)
+        folder = self.find(name)
         if folder is None:
             with self.writing(name) as folder:
                 build().write.parquet(folder)
@@ -106,15 +127,15 @@ class _RevisedTable:
         self.columns = StructType.fromDDL(schema).names
         self.commits = Commits(spark, path)
 
-    def revisions(self) -> list[int]:
-        return [int(name) for name in self.commits.finished() if name.isdigit()]
+    def has(self, revision: int) -> bool:
+        return self.commits.find(revision_name(revision)) is not None
 
     def next_revision(self) -> int:
-        return max(self.revisions(), default=-1) + 1
+        return self.commits.next_revision()
 
     def changes(self, revision: int) -> DataFrame:
         """The rows that one revision wrote; none if there is no such revision."""
-        folder = self.commits.finished().get(revision_name(revision))
+        folder = self.commits.find(revision_name(revision))
         return read_folders(self.spark, [folder] if folder else [], self.schema)
 
 
@@ -122,12 +143,12 @@ class AppendedTable(_RevisedTable):
     """A table to which each revision adds rows."""
 
     def append(self, rows: DataFrame, revision: int) -> None:
-        if revision not in self.revisions():
+        if not self.has(revision):
             with self.commits.writing(revision_name(revision)) as folder:
                 rows.select(self.columns).write.parquet(folder)
 
     def read(self) -> DataFrame:
-        return read_folders(self.spark, list(self.commits.finished().values()), self.schema)
+        return read_folders(self.spark, self.commits.folders(), self.schema)
 
     def last_added(self) -> DataFrame:
         return self.changes(self.next_revision() - 1)
@@ -149,8 +170,10 @@ class KeyedTable(_RevisedTable):
     def _current_folders(self) -> list[str]:
         """The folders since the table was last written out whole, oldest first."""
         folders = []
-        for name, folder in self.commits.finished().items():
-            folders = [*folders, folder] if name.isdigit() else [folder]
+        for name, folder in self.commits.newest_first():
+            folders.insert(0, folder)
+            if name.endswith(".whole"):
+                break
         return folders
 
     def read(self) -> DataFrame:
@@ -167,7 +190,7 @@ class KeyedTable(_RevisedTable):
 
     def upsert(self, rows: DataFrame, revision: int) -> None:
         """Insert the rows, replacing those with the same key."""
-        if revision in self.revisions():
+        if self.has(revision):
             return
         with self.commits.writing(revision_name(revision)) as folder:
             rows.selectExpr(*self.columns, f"{revision}L AS revision").write.parquet(folder)
@@ -176,13 +199,15 @@ class KeyedTable(_RevisedTable):
                 self.read().write.parquet(folder)
 
     def accumulate(
-        self, rows: DataFrame, revision: int, scope: str = "true", /, **merges: str
+        self, rows: DataFrame, revision: int, merges: Mapping[str, str] | None = None, scope: str = "true"
     ) -> None:
-        """Combine one new row per key with the stored one, by an aggregate for each column.
+        """Add one new row per key to the stored one; ``merges`` names other aggregates than the sum.
 
         ``scope`` is a condition on the key that all the new rows meet; it lets the scan skip files.
         """
-        if self.revisions():
+        if self.next_revision():
+            rows = materialize(rows)
+            sums = {name: f"sum({name})" for name in self.columns if name not in self.key}
             stored = self.read().where(scope).join(rows, self.key, "left_semi")
-            rows = aggregate(stored.unionByName(rows), self.key, **merges)
+            rows = aggregate(stored.unionByName(rows), self.key, **(sums | dict(merges or {})))
         self.upsert(rows, revision)

@@ -54,13 +54,8 @@ class TrackClusterRadius(FeedJob):
             radius="max(distance)",
             farthest_reading_id=farthest_id("reading_id"),
         )
-        self.days.accumulate(
-            arrived,
-            batch_id,
-            n_readings="sum(n_readings)",
-            radius="max(radius)",
-            farthest_reading_id=farthest_id("farthest_reading_id", "radius"),
-        )
+        farthest = farthest_id("farthest_reading_id", "radius")
+        self.days.accumulate(arrived, batch_id, {"radius": "max(radius)", "farthest_reading_id": farthest})
 
 
 class MaintainCenters(FeedJob):

@@ -12,7 +12,7 @@ from farfield.functions.cells import CELL, outlier_class
 from farfield.functions.frames import add_columns, aggregate, small_frame, summarize
 from farfield.functions.geometry import require_distance
 from farfield.functions.times import HOUR, micros_between, period_start
-from farfield.operators.grid import cell_counts, neighborhood_counts, outlier_totals, with_cell
+from farfield.operators.grid import cell_counts, narrow_to, neighborhood_counts, totals_change, with_cell
 from farfield.operators.shuffles import join_lookup
 from farfield.plans.ingest import PointStore
 from farfield.sources.scratch import materialize_measured
@@ -44,7 +44,7 @@ class HourlyCellCounts(FeedJob):
         self.late.append(hourly.where(f"NOT {in_time}"), batch_id)
         arrived = cell_counts(hourly.where(in_time), self.d, ["window_start"])
         recent = f"window_start > timestamp_micros({seen.earliest - HOUR}L)"
-        self.counts.accumulate(arrived, batch_id, recent, n="sum(n)")
+        self.counts.accumulate(arrived, batch_id, scope=recent)
         self.clocks.append(small_frame(self.spark, [(seen.clock,)], self.clocks.schema), batch_id)
 
     def closed_hours(self) -> DataFrame:
@@ -56,7 +56,7 @@ class HourlyCellCounts(FeedJob):
 class WindowOutliers(FeedJob):
     """Keeps the outlier totals of sliding windows in ``totals``, revised when late readings come.
 
-    Cell counts are stored once per slide, and only the windows that a batch touches are redone.
+    Cell counts are stored once per slide, and a batch revisits only the cells around its own.
     """
 
     def __init__(
@@ -84,16 +84,12 @@ class WindowOutliers(FeedJob):
         sliced = add_columns(readings, slide_start=period_start("event_time", self.slide))
         first, last = seen.earliest - self.window, seen.latest + self.window
         nearby = f"slide_start BETWEEN timestamp_micros({first}L) AND timestamp_micros({last}L)"
-        arrived = cell_counts(sliced, self.d, ["slide_start"])
-        self.slides.accumulate(arrived, batch_id, nearby, n="sum(n)")
+        arrived, counted = materialize_measured(cell_counts(sliced, self.d, ["slide_start"]))
+        self.slides.accumulate(arrived, batch_id, scope=nearby)
 
-        by = ["window_start"]
-        touched, found = materialize_measured(self._in_windows(sliced).select(by).distinct())
-        stored = self._in_windows(self.slides.read().where(nearby))
-        stored = join_lookup(stored, touched, by, "left_semi", lookup_values=found.n_rows)
-        cells = aggregate(stored, [*by, *CELL], n="sum(n)")
-        totals = outlier_totals(neighborhood_counts(cells, by), self.m, by)
-        self.totals.upsert(totals.withColumnRenamed("n_points", "n_readings"), batch_id)
+        around = narrow_to(self.slides.read().where(nearby), arrived, counted.n_rows, blocks=2)
+        change = totals_change(self._in_windows(around), self._in_windows(arrived), self.m, self.totals.key)
+        self.totals.accumulate(change.withColumnRenamed("n_points", "n_readings"), batch_id)
 
     def _in_windows(self, rows: DataFrame) -> DataFrame:
         steps = f"explode(sequence(0L, {self.window - self.slide}L, {self.slide}L))"
@@ -119,7 +115,8 @@ class NovelReadings(FeedJob):
 
     def absorb(self, readings: DataFrame, seen: Row, batch_id: int) -> None:
         placed = with_cell(readings, self.d).select("reading_id", *CELL)
-        blocks = neighborhood_counts(placed.select(*CELL).distinct(), among=self.known_cells)
+        around = narrow_to(self.known_cells, placed, seen.n_rows, blocks=1)
+        blocks = neighborhood_counts(placed.select(*CELL).distinct(), among=around)
         blocks = add_columns(blocks, n3="n3 + 1", n7="n7 + 1")
         judged = join_lookup(placed, blocks, CELL, rows_per_key=seen.n_rows)
         self.judged.append(add_columns(judged, outlier_class=outlier_class(self.m)), batch_id)
@@ -141,14 +138,10 @@ class IngestPointFiles(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         by = ["folder"]
         lines = self.store.add(batch, batch_id)
-        arrived = cell_counts(lines.where("reason IS NULL"), self.d, by)
-        self.cells.accumulate(arrived, batch_id, n="sum(n)")
-
-        touched, seen = materialize_measured(aggregate(lines, by, rejected="count(reason)"))
-        cells = join_lookup(self.cells.read(), touched, by, "left_semi", lookup_values=9 * seen.n_rows)
-        totals = (
-            touched.join(outlier_totals(neighborhood_counts(cells, by), self.m, by), by, "left")
-            .join(self.totals.read().select(*by, "n_rejected"), by, "left")
-            .fillna(0)
-        )
-        self.totals.upsert(add_columns(totals, n_rejected="n_rejected + rejected"), batch_id)
+        arrived, counted = materialize_measured(cell_counts(lines.where("reason IS NULL"), self.d, by))
+        self.cells.accumulate(arrived, batch_id)
+
+        around = narrow_to(self.cells.read(), arrived, counted.n_rows, blocks=2, by=by)
+        rejected = aggregate(lines, by, n_rejected="count(reason)")
+        change = rejected.join(totals_change(around, arrived, self.m, by), by, "left").fillna(0)
+        self.totals.accumulate(change, batch_id)

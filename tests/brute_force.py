@@ -82,7 +82,8 @@ def block(cell: tuple[int, int], reach: int) -> list[tuple[int, int]]:
 
 
 def cells_of(points, d: float) -> list[tuple[int, int]]:
-    return [tuple(row) for row in np.floor(np.asarray(points)[:, :2] / (d / math.sqrt(8))).astype(int).tolist()]
+    side = d / math.sqrt(8)
+    return [(math.floor(point[0] / side), math.floor(point[1] / side)) for point in points]
 
 
 def block_counts(points, d: float, reach: int) -> np.ndarray:

@@ -116,7 +116,7 @@ def test_bounds_on_the_best_trimmed_radius_hold(points, k, z):
     best = brute.best_radius(np.repeat(points, weight.astype(int), axis=0), k, z)
     centers, too_small = trimmed_cover.search_cover(points.T, weight, k, z, spread=3.0)
     radius, _ = trimmed_cover.complete(points.T, weight, centers, k, z)
-    assert max(too_small, trimmed_cover.separation(points.T, weight, k, z) / 2) <= best + 1e-9
+    assert max(too_small, trimmed_cover.separation(points.T, weight, k, z, 0.0) / 2) <= best + 1e-9
     assert best <= radius <= 3 * trimmed_cover.TOLERANCE * too_small + 1e-9
 
 

@@ -78,7 +78,8 @@ def test_an_export_lists_what_it_removed_and_replaces_the_one_before(spark, tmp_
     export.write(points_frame(spark, [(0, 0), (0, 0), (0.1, 0), (50, 50), (1,), None]), d=1, m=2)
     kept = read_points(spark, export.point_files()).select("coords")
     assert plain_rows(kept) == [([0, 0],), ([0, 0],), ([0.1, 0],)]
-    assert plain_rows(export.removed()) == [(3, "sure_outlier"), (4, "invalid_coords"), (5, "invalid_coords")]
+    removed = dict(plain_rows(export.removed()))
+    assert removed == {3: "sure_outlier", 4: "invalid_coords", 5: "invalid_coords"}
 
 
 @pytest.mark.parametrize(

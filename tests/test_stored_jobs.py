@@ -25,7 +25,7 @@ SPIRAL = [(at * (at % 3 - 1), at * at % 17) for at in range(40)]
 
 
 def commits_under(folder: Path) -> set[str]:
-    return {str(marker.parent.relative_to(folder)) for marker in folder.rglob(stored.MARKER)}
+    return {marker.name for marker in folder.rglob(f"{stored.MARKERS}/[!.]*")}
 
 
 def test_a_failed_write_leaves_the_published_table_alone(spark, tmp_path):

@@ -89,7 +89,8 @@ def test_alerts_are_exact_and_written_once_if_the_feed_is_in_order(
     expected = run_sql(feed.ISOLATED_READINGS_SQL, odd_dir)
     assert_same_rows(job.alerts(), expected)
     if not newest_first:
-        assert sum(job.raised.changes(at).count() for at in job.raised.revisions()) == len(expected)
+        written = sum(job.raised.changes(at).count() for at in range(job.raised.next_revision()))
+        assert written == len(expected)
 
 
 def test_centers_cover_the_readings_of_earlier_runs(spark, odd_dir, deliver):
