@@ -67,6 +67,12 @@ def group_numbers(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
+def sort_within(batch: pa.RecordBatch, offsets: np.ndarray, order: Sequence[str]) -> pa.RecordBatch:
+    """Sort each group by numeric columns, which costs less here than as more sort keys in Spark."""
+    keys = [numbers(batch, name) for name in reversed(order)]
+    return batch.take(np.lexsort([*keys, group_numbers(offsets)]))
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], by: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Recut sorted batches so that no group spans two of them."""
     held, n_held = [], 0

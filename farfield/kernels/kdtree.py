@@ -15,10 +15,19 @@ from farfield.kernels.batches import run_offsets
 from farfield.kernels.distances import PRODUCT_DIM, distance_table, squared_distance, within
 
 SAMPLES_PER_LEAF = 24
+
+# Leaves hold up to about this many points; more where a matrix product measures them.
+LEAF_POINTS = 96
+PRODUCT_LEAF_POINTS = 256
+
+# These three bound the working memory of a search.
 QUERY_SLICE = 8_192
 TABLE_ENTRIES = 65_536
 BUFFERED_PAIRS = 500_000
 
+# One limit for all queries, or one for each.
+Limit = float | np.ndarray
+
 
 class Cuts:
     """Median cuts of a sample, which divide space into ``2 ** depth`` about equally full leaves."""
@@ -56,7 +65,9 @@ class Cuts:
 class Boxes:
     """Bounding box and weight of every node, built from those of the leaves."""
 
-    def __init__(self, n_leaves: int, leaves: np.ndarray, low, high, weight):
+    def __init__(
+        self, n_leaves: int, leaves: np.ndarray, low: np.ndarray, high: np.ndarray, weight: np.ndarray
+    ):
         self.n_leaves = n_leaves
         self.low = np.full((len(low), 2 * n_leaves), np.inf)
         self.high = np.full((len(low), 2 * n_leaves), -np.inf)
@@ -74,31 +85,36 @@ class Boxes:
                 width //= 2
 
     def reached(
-        self, queries: np.ndarray, limits: np.ndarray, enclosed: np.ndarray | None = None
+        self, queries: np.ndarray, limits: np.ndarray, enclosed: np.ndarray | None = None, k: int = 0
     ) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a query and a leaf whose box comes within the query's limit.
 
         Given ``enclosed``, nodes wholly within the limit add their weight to it and are left out.
+        Given ``k``, such a node of at least that weight lowers the limit to its own far corner.
         """
         query = np.arange(queries.shape[1])
-        node = np.ones(len(query), dtype=np.intp)
+        node, limits = np.ones(len(query), dtype=np.intp), limits.copy()
         while True:
             nearest = farthest = 0.0
             for values, low, high in zip(queries, self.low, self.high):
                 value = values[query]
                 below, above = low[node] - value, value - high[node]
                 nearest = nearest + np.maximum(np.maximum(below, above), 0.0) ** 2
-                if enclosed is not None:
+                if k or enclosed is not None:
                     farthest = farthest + np.minimum(below, above) ** 2
-            keep = (nearest <= limits[query]) & (self.weight[node] > 0)
+            weight = self.weight[node]
+            if k:
+                np.minimum.at(limits, query, np.where(weight >= k, farthest, np.inf))
+            keep = (nearest <= limits[query]) & (weight > 0)
             if enclosed is not None:
                 whole = farthest <= limits[query]
-                np.add.at(enclosed, query[whole], self.weight[node[whole]])
+                np.add.at(enclosed, query[whole], weight[whole])
                 keep &= ~whole
             query, node = query[keep], node[keep]
             if not len(node) or node[0] >= self.n_leaves:
                 return query, node - self.n_leaves
-            query, node = np.repeat(query, 2), (2 * node[:, None] + (0, 1)).ravel()
+            query, node = np.repeat(query, 2), np.repeat(2 * node, 2)
+            node[1::2] += 1
 
 
 class KdTree:
@@ -106,7 +122,7 @@ class KdTree:
 
     def __init__(self, coords: np.ndarray, weight: np.ndarray | None = None):
         dim, n = coords.shape
-        depth = (n // (96 if dim < PRODUCT_DIM else 256)).bit_length()
+        depth = (n // (LEAF_POINTS if dim < PRODUCT_DIM else PRODUCT_LEAF_POINTS)).bit_length()
         self.cuts = Cuts(coords[:, :: max(1, n // (SAMPLES_PER_LEAF << depth))], depth)
         leaf = self.cuts.leaf_of(coords)
         self.rows = np.argsort(leaf, kind="stable")
@@ -135,28 +151,30 @@ class KdTree:
             for at in range(start, end, portion):
                 yield query[at : min(end, at + portion)], slice(first, last)
 
-    def _close(self, queries: np.ndarray, limits, enclosed: np.ndarray | None = None):
+    def _close(
+        self, queries: np.ndarray, limits: Limit, enclosed: np.ndarray | None = None, k: int = 0
+    ) -> Iterator[tuple[np.ndarray, slice, np.ndarray]]:
         """For each visit of some queries to a leaf, which points are within their limits."""
         limits = np.broadcast_to(limits, queries.shape[1])
         order = np.argsort(self.cuts.leaf_of(queries), kind="stable")
         for at in range(0, len(order), QUERY_SLICE):
             part = order[at : at + QUERY_SLICE]
             whole = None if enclosed is None else np.zeros(len(part), dtype=np.int64)
-            visitor, leaf = self.boxes.reached(queries.take(part, axis=1), limits[part], whole)
+            visitor, leaf = self.boxes.reached(queries.take(part, axis=1), limits[part], whole, k)
             if enclosed is not None:
                 enclosed[part] += whole
             for query, span in self._by_leaf(part[visitor], leaf):
                 visitors = queries.take(query, axis=1)
                 yield query, span, within(visitors, self.coords[:, span], limits[query])
 
-    def weight_within(self, queries: np.ndarray, limits) -> np.ndarray:
+    def weight_within(self, queries: np.ndarray, limits: Limit) -> np.ndarray:
         """Total weight of the points within each query's limit."""
         total = np.zeros(queries.shape[1], dtype=np.int64)
         for query, span, close in self._close(queries, limits, enclosed=total):
             total[query] += close @ self.weight[span]
         return total
 
-    def pairs(self, queries: np.ndarray, limits) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def pairs(self, queries: np.ndarray, limits: Limit) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pairs of a query and a point within its limit, in portions of bounded size."""
         found, n_found = [], 0
         for query, span, close in self._close(queries, limits):
@@ -192,7 +210,9 @@ class KdTree:
         # Complex numbers sort by real and then imaginary part: here, by distance and then point.
         nobody = complex(np.inf, -1)
         best = np.full((len(limits), k), nobody)
-        for query, span, close in self._close(queries, limits):
+        # In many dimensions, a box's far corner is too far away to be worth measuring.
+        bounding_weight = k if len(queries) < PRODUCT_DIM else 0
+        for query, span, close in self._close(queries, limits, k=bounding_weight):
             row, column = np.divmod(np.flatnonzero(close), close.shape[1])
             if not len(row):
                 continue

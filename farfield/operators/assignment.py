@@ -111,7 +111,9 @@ def _layout_frame(centers: DataFrame, layouts: list[Layout], by: Sequence[str])
     return small_frame(centers.sparkSession, rows, schema)
 
 
-def _match_fetched(points, centers, layouts: list[Layout], by, dim: int, places: int) -> DataFrame:
+def _match_fetched(
+    points: DataFrame, centers: DataFrame, layouts: list[Layout], by: Sequence[str], dim: int, places: int
+) -> DataFrame:
     fields = ", ".join(f"key{place} BIGINT, squared{place} DOUBLE" for place in range(places))
 
     @F.arrow_udf(fields)
@@ -139,7 +141,9 @@ def _match_fetched(points, centers, layouts: list[Layout], by, dim: int, places:
     return _unpack(matched, places, "_match.key{}", "_match.squared{}")
 
 
-def _match_by_group(points, centers, key: str, by, dim: int, places: int) -> DataFrame:
+def _match_by_group(
+    points: DataFrame, centers: DataFrame, key: str, by: Sequence[str], dim: int, places: int
+) -> DataFrame:
     """For very many groups with a few centers each: join each point to its group's list."""
     listed = f"collect_list(struct({key} AS center, coords))"
     joined = join_groups(points, aggregate(centers, by, _centers=listed), by)
@@ -149,7 +153,7 @@ def _match_by_group(points, centers, key: str, by, dim: int, places: int) -> Dat
     return _unpack(joined, places, "get(_ranked, {}).center", "get(_ranked, {}).squared")
 
 
-def _match_by_tiles(points, centers, key: str, dim: int, places: int) -> DataFrame:
+def _match_by_tiles(points: DataFrame, centers: DataFrame, key: str, dim: int, places: int) -> DataFrame:
     """For one very large layout: a nearest-neighbor join."""
     sites = with_axes(centers.selectExpr(f"BIGINT({key}) AS point_id", "1L AS n", "coords"), dim)
     queries = Locations.of(points, dim)
@@ -200,7 +204,9 @@ def compare_layouts(
     return listed.join(F.broadcast(radii), "_layout", "left").drop("_layout")
 
 
-def _compare_one_by_one(points, centers, key: str, by, dim: int) -> DataFrame:
+def _compare_one_by_one(
+    points: DataFrame, centers: DataFrame, key: str, by: Sequence[str], dim: int
+) -> DataFrame:
     """Layouts that are too large to broadcast together each get a job of their own."""
     results = []
     for *group, size in aggregate(centers, by, n_centers="count(*)").toLocalIterator():

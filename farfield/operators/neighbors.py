@@ -25,6 +25,9 @@ from farfield.sources.scratch import materialize_measured
 # Counting costs most where points are dense, so small tiles are needed to share that work out.
 COUNTING_TILES_PER_TASK = 8
 
+# An id and a distance.
+VALUES_PER_NEIGHBOR = 2
+
 
 def count_within(locations: Locations, queries: Locations, d: float) -> DataFrame:
     """Add ``n_within``, the weight of the locations within ``d``, to each distinct query row."""
@@ -90,7 +93,7 @@ def nearest_neighbors(locations: Locations, queries: Locations, k: int) -> DataF
     They are in order of distance, ties going to the lowest id; fewer if there are not enough.
     Queries that are close together mostly come out in the same batch.
     """
-    return _find_nearest(Tiles(locations), queries, k, weighted=False).drop("_reach")
+    return _find_nearest(locations, queries, k, weighted=False).drop("_reach")
 
 
 def kth_distance(
@@ -110,12 +113,12 @@ def kth_distance(
     if up_to is not None:
         cap = squared_limit(up_to)
         distance = f"IF(_reach <= {double(cap)}, {distance}, double('inf'))"
-    found = _find_nearest(Tiles(locations), queries, k, weighted=True, cap=cap, slack=slack)
+    found = _find_nearest(locations, queries, k, weighted=True, cap=cap, slack=slack)
     return found.selectExpr(*queries.rows.columns, f"{distance} AS distance")
 
 
 def _find_nearest(
-    tiles: Tiles,
+    locations: Locations,
     queries: Locations,
     k: int,
     weighted: bool,
@@ -124,6 +127,7 @@ def _find_nearest(
 ) -> DataFrame:
     """Add the squared ``_reach`` of the k-th neighbor and, unless weighted, the neighbors."""
     columns, ddl = queries.rows.columns, queries.rows.schema.toDDL()
+    tiles = Tiles(locations, answer_values=VALUES_PER_NEIGHBOR * k)
     steps = _NearestSteps(tiles.axes, columns, tiles.boxes, tiles.shards, k, weighted, cap, slack)
 
     schema = f"{ddl}, _reach DOUBLE, _unsettled BOOLEAN"
@@ -223,11 +227,13 @@ def _merge_candidates(candidates: DataFrame, columns: list[str], k: int) -> Data
         f"sum(_weight) OVER (PARTITION BY {', '.join(columns)} ORDER BY _distance, _id "
         "ROWS UNBOUNDED PRECEDING) - _weight"
     )
-    nearest = add_columns(candidates, _before=weight_before).where(f"_before < {k}")
+    ranked = add_columns(candidates, _kept=f"_weight > 0 AND {weight_before} < {k}")
+    kth = f"IF(sum(_weight) >= {k}, max(_distance) FILTER (WHERE _kept), NULL)"
+    # With slack, the best reach can come from a tile that offers no candidate at all.
     merged = aggregate(
-        nearest,
+        ranked,
         columns,
-        _reach=f"least(min(_reach), IF(sum(_weight) >= {k}, max(_distance), NULL))",
-        _found="sort_array(collect_list(IF(_weight > 0, struct(_distance, _id), NULL)))",
+        _reach=f"least(min(_reach), {kth})",
+        _found="sort_array(collect_list(struct(_distance, _id)) FILTER (WHERE _kept))",
     )
     return add_columns(merged, neighbor_ids="_found._id", squared_distances="_found._distance")

@@ -23,16 +23,21 @@ from farfield.operators.shuffles import map_groups
 PATCH = ["patch_i", "patch_j"]
 PLANE = ["x0", "x1"]
 
-# The width of a patch, in neighborhood distances.
+# The width of a patch, in neighborhood distances. Only a very wide halo makes it wider.
 PATCH_SPAN = 96
+HALOS_PER_PATCH = 3
 
-# Halos are narrower than half a patch, so even a row near a corner is in four patches at most.
+# Even a row near a corner is in four patches at most.
 MOST_COPIES = 4
 
 
+def _side_and_halo(d: float, hops: int) -> tuple[str, str]:
+    return double(max(PATCH_SPAN, HALOS_PER_PATCH * hops) * d), double(hops * d * MARGIN)
+
+
 def in_patches(rows: DataFrame, d: float, hops: int) -> DataFrame:
     """Copy each row to the patches within ``hops`` distances; ``home`` marks its own patch."""
-    side, halo = double(PATCH_SPAN * d), double(hops * d * MARGIN)
+    side, halo = _side_and_halo(d, hops)
     for patch, axis in zip(PATCH, PLANE):
         first, last = (cell_index(f"{axis} {sign} {halo}", side) for sign in "-+")
         rows = rows.selectExpr("*", f"explode(sequence({first}, {last})) AS {patch}")
@@ -42,7 +47,7 @@ def in_patches(rows: DataFrame, d: float, hops: int) -> DataFrame:
 
 def near_seam(d: float, hops: int) -> str:
     """SQL: true for the rows that :func:`in_patches` copies to more than one patch."""
-    side, halo = double(PATCH_SPAN * d), double(hops * d * MARGIN)
+    side, halo = _side_and_halo(d, hops)
     return " OR ".join(
         f"{cell_index(f'{axis} - {halo}', side)} != {cell_index(f'{axis} + {halo}', side)}"
         for axis in PLANE

@@ -19,7 +19,7 @@ from farfield.functions.frames import (
     summarize,
     with_group,
 )
-from farfield.kernels.batches import group_offsets, whole_groups
+from farfield.kernels.batches import group_offsets, sort_within, whole_groups
 from farfield.limits import Limits
 
 # Every key beyond the hottest ones holds under 1 / MAX_HOT_KEYS of the rows, and is joined as is.
@@ -50,17 +50,16 @@ def map_groups(
 
     def run(batches):
         for batch in whole_groups(batches, by):
-            yield from kernel(batch, group_offsets(batch, by))
+            offsets = group_offsets(batch, by)
+            yield from kernel(sort_within(batch, offsets, order), offsets)
 
     if not by:
-        spread = rows.repartition(1)
-    elif tasks and number:
+        return rows.repartition(1).mapInArrow(run, schema)
+    if tasks and number:
         spread = rows.repartitionById(tasks, F.expr(f"CAST(pmod({number}, {tasks}) AS INT)"))
     else:
         spread = rows.repartition(tasks, *by) if tasks else rows.repartition(*by)
-    if by or order:
-        spread = spread.sortWithinPartitions(*by, *order)
-    return spread.mapInArrow(run, schema)
+    return spread.sortWithinPartitions(*by).mapInArrow(run, schema)
 
 
 def join_lookup(

@@ -34,12 +34,14 @@ Search = Callable[[int, pa.RecordBatch, pa.RecordBatch], pa.RecordBatch]
 class Tiles:
     """Locations divided into tiles, about ``per_task`` for each task.
 
+    ``answer_values`` is how many numbers a search holds for each query, which limits a tile too.
     ``boxes`` has the exact extent and weight of each tile. ``shards`` says into how many parts each
     is split, which is more than one only where the sample was too small to cut finely enough.
     """
 
-    def __init__(self, locations: Locations, per_task: int = 2):
+    def __init__(self, locations: Locations, per_task: int = 2, answer_values: int = 1):
         self.locations, self.axes = locations, locations.axes
+        self.query_values = locations.dim + answer_values
         self.limits = Limits.of(locations.rows.sparkSession)
         self.cuts = self._choose_cuts(per_task)
         self.tiled = self._to_own_tile(locations.rows.selectExpr("point_id", "n", *self.axes))
@@ -49,7 +51,8 @@ class Tiles:
         low, high = np.split(axis_matrix(tiles, list(edges)), 2)
         filled, weight = numbers(tiles, "_tile"), numbers(tiles, "n")
         self.boxes = Boxes(self.cuts.n_leaves, filled, low, high, weight)
-        self.shards = self._pieces(tiles, locations.count)
+        self.shards = self._pieces(tiles, locations.count, locations.dim)
+        self.can_search_itself = self._pieces(tiles, locations.count, self.query_values).max() == 1
 
     def visits(self, queries: DataFrame, route: Route, added: str = "_tile BIGINT") -> DataFrame:
         """The visits that a route gives; ``added`` is the schema of the columns that it appends."""
@@ -63,7 +66,7 @@ class Tiles:
 
     def search_at_home(self, queries: Locations, search: Search, schema: str) -> DataFrame:
         """Let each query search the tile that it lies in, or one shard of it."""
-        if queries is not self.locations or self.shards.max() > 1:
+        if not (queries is self.locations and self.can_search_itself):
             visits = self._to_own_tile(queries.rows)
             return self.search(visits, queries.count, search, schema, every_shard=False)
 
@@ -95,11 +98,10 @@ class Tiles:
         A tile with too many visitors takes them in slices. Each shard of its locations meets each
         slice in a group of its own, so every group is bounded.
         """
-        dim = self.locations.dim
         slices = np.ones_like(self.shards)
-        if n_queries > self.limits.group_rows(n_queries, dim):
+        if n_queries > self.limits.group_rows(n_queries, self.query_values):
             visitors = aggregate(visits, ["_tile"], size="count(*)").toArrow()
-            slices = self._pieces(visitors, n_queries)
+            slices = self._pieces(visitors, n_queries, self.query_values)
         split = [
             (tile, int(self.shards[tile]), int(slices[tile]))
             for tile in np.flatnonzero(self.shards * slices > 1).tolist()
@@ -124,22 +126,24 @@ class Tiles:
             meet,
             schema,
             order=["_visitor", "point_id"],
-            tasks=self.limits.tasks(self.locations.count + n_queries, dim),
+            tasks=self.limits.tasks(self.locations.count + n_queries, self.locations.dim),
             number="_tile + BIGINT(hash(_shard)) + _slice",
         )
 
     def _choose_cuts(self, per_task: int) -> Cuts:
         count, dim = self.locations.count, self.locations.dim
         sample_rows = max(FEWEST_SAMPLES_PER_TILE, self.limits.broadcast_values // dim)
-        wanted_depth = (per_task * self.limits.portions(count, dim) - 1).bit_length()
-        depth = min(wanted_depth, (sample_rows // FEWEST_SAMPLES_PER_TILE).bit_length() - 1)
+        # Tiles are aimed at half of what fits, because a sample makes them uneven.
+        fitting = self.limits.portions(2 * count, self.query_values)
+        wanted = max(fitting, per_task * self.limits.tasks(count, dim))
+        depth = min((wanted - 1).bit_length(), (sample_rows // FEWEST_SAMPLES_PER_TILE).bit_length() - 1)
         share = min(1.0, min(sample_rows, MOST_SAMPLES_PER_TILE << depth) / max(count, 1))
         sample = self.locations.rows.selectExpr(*self.axes).sample(share, seed=0).toArrow()
         return Cuts(axis_matrix(sample, self.axes) if len(sample) else np.zeros((dim, 1)), depth)
 
-    def _pieces(self, tiles: pa.Table, total_rows: int) -> np.ndarray:
+    def _pieces(self, tiles: pa.Table, total_rows: int, values_per_row: int) -> np.ndarray:
         """Into how many pieces each tile's rows must be split so that a task can take a piece."""
-        limit = self.limits.group_rows(total_rows, self.locations.dim)
+        limit = self.limits.group_rows(total_rows, values_per_row)
         pieces = np.ones(self.cuts.n_leaves, dtype=np.int64)
         pieces[numbers(tiles, "_tile")] = np.ceil(numbers(tiles, "size") / limit)
         return pieces

@@ -32,6 +32,7 @@ from farfield.kernels.batches import (
     group_offsets,
     lists,
     numbers,
+    sort_within,
 )
 from farfield.kernels.traversal import Picks, farthest_after_each, traverse
 from farfield.limits import Limits
@@ -145,7 +146,7 @@ class _Traversal:
         row_schema = points.schema.toNullable().toDDL()
         if n_groups > UNSHUFFLED_GROUPS:
             points = points.repartitionByRange(tasks, *self.by, self.order)
-        blocks = points.sortWithinPartitions(*self.by, self.order).mapInArrow(
+        blocks = points.sortWithinPartitions(*self.by).mapInArrow(
             self._pack, f"{row_schema}, _block ARRAY<STRUCT<{row_schema}>>"
         )
         blocks = materialize(
@@ -197,6 +198,7 @@ class _Traversal:
         """Turn each group's stretch of each batch into a block, headed by its first row."""
         for batch in filter(len, batches):
             offsets = group_offsets(batch, self.by)
+            batch = sort_within(batch, offsets, [self.order])
             rows = pa.StructArray.from_arrays(batch.columns, batch.schema.names)
             yield extend(batch.take(offsets[:-1]), _block=lists(rows, offsets))
 

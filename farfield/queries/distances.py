@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farfield.operators import calibration, density, grid, isolation, profiles, range_join, thinning
+from farfield.operators import calibration, density, grid, isolation, peeling, profiles, range_join, thinning
 from farfield.operators.projection import principal_plane
 from farfield.queries import sql_parts as sql
 from farfield.queries.settings import VECTOR_D, D, M
@@ -31,7 +31,7 @@ EXACT_OUTLIERS_SQL = sql.statement(
 def near_exact_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outliers with their positions and no uncertain class, for users who would accept a blur.
 
-    A grid fine enough for a blur of 10% costs more than true distances do, so there is no blur.
+    The exact search is linear work already, so the result has no blur at all.
     """
     outliers = range_join.exact_outliers(tables.points(spark, data_dir), D, M)
     return outliers.selectExpr("point_id", "x0 AS x", "x1 AS y")
@@ -63,7 +63,7 @@ CLOSE_PAIRS_SQL = sql.statement(
     sql.table("places", "SELECT min(point_id) AS id, count(*) AS n, coords FROM pts GROUP BY coords"),
     f"""SELECT a.id AS point_id_a, b.id AS point_id_b, a.n AS n_a, b.n AS n_b,
         sqrt({sql.squared("a.coords", "b.coords")}) AS distance
-    FROM places a JOIN places b ON {sql.close(0.01)} WHERE least(a.id, b.id) != b.id""",
+    FROM {sql.close_pairs("places", 0.01)} WHERE a.id < b.id""",
 )
 
 
@@ -96,7 +96,7 @@ def density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peel_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points that go, wave after wave, when outliers are removed until none is left."""
-    removed = density.peel_outliers(tables.points(spark, data_dir), D, M)
+    removed = peeling.peel_outliers(tables.points(spark, data_dir), D, M)
     return removed.selectExpr("point_id", "wave AS round_no")
 
 

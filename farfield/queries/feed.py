@@ -113,7 +113,7 @@ ISOLATED_READINGS_SQL = sql.statement(
     sql.READINGS,
     sql.table("timely", f"SELECT * FROM readings WHERE received - instant <= {2 * HOUR}"),
     f"""SELECT a.point_id AS reading_id, a.event_time, count(*) AS n_within
-    FROM timely a JOIN timely b ON {sql.close()} AND abs(a.instant - b.instant) <= {3 * HOUR}
+    FROM {sql.close_pairs("timely")} WHERE abs(a.instant - b.instant) <= {3 * HOUR}
     GROUP BY 1, 2 HAVING n_within <= {M}""",
 )
 

@@ -141,13 +141,14 @@ def nearest(name: str = "assigned", source: str = "pts", centers: str = "centers
         QUALIFY row_number() OVER by_distance = 1)"""
 
 
-def close(d: float = D, dim: int = 2) -> str:
-    """Join condition: rows ``a`` and ``b`` are within ``d``."""
-    return f"""b.coords[1] BETWEEN a.coords[1] - {2 * d} AND a.coords[1] + {2 * d}
+def close_pairs(source: str, d: float = D, dim: int = 2) -> str:
+    """A join of the rows ``a`` and ``b`` that are within ``d``, by way of slabs along one axis."""
+    return f"""(SELECT *, unnest([-1, 0, 1]) AS step FROM {source}) a
+        JOIN {source} b ON floor(b.coords[1] / {2 * d}) = floor(a.coords[1] / {2 * d}) + step
         AND sqrt({squared("a.coords", "b.coords", dim)}) <= {d}::DOUBLE"""
 
 
 def neighbor_counts(d: float = D, dim: int = 2) -> str:
     """``counted``: each point's ``n_within``."""
-    pairs = f"pts a JOIN pts b ON {close(d, dim)}"
+    pairs = close_pairs("pts", d, dim)
     return table("counted", f"SELECT a.point_id, count(*) AS n_within FROM {pairs} GROUP BY 1")

@@ -22,13 +22,14 @@ QUOTED_LINE = "concat(reason, ' in ', file_path, ': \"', line_text, '\"')"
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
-    def path_part(position: int) -> str:
-        return f"url_decode(replace(split_part(_metadata.file_path, '/', {position}), '+', '%2B'))"
+    def decoded(part: str) -> str:
+        return f"IF(contains({part}, '%'), url_decode(replace({part}, '+', '%2B')), {part})"
 
+    parent = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
     return text.selectExpr(
         "_metadata.file_path AS file_path",
-        f"{path_part(-2)} AS folder",
-        f"{path_part(-1)} AS file_name",
+        f"{decoded(parent)} AS folder",
+        f"{decoded('_metadata.file_name')} AS file_name",
         "value AS line_text",
     )
 

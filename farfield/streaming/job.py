@@ -11,6 +11,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from farfield.functions.frames import small_frame
+from farfield.limits import Limits
 from farfield.sources.scratch import materialize_measured
 from farfield.sources.stored import literal_path
 from farfield.sources.tables import SCHEMAS, usable_readings
@@ -79,7 +81,11 @@ class FeedJob(StreamJob):
             clock="unix_micros(max(received_at))",
         )
         if seen.n_rows:
-            self.absorb(readings, seen, batch_id)
+            # A batch has one partition per state store, and a session without adaptive execution.
+            # A union takes the session of its first operand.
+            readings = readings.coalesce(Limits.of(self.spark).tasks(seen.n_rows, len(batch.columns)))
+            adopted = small_frame(self.spark, [], batch.schema.toDDL()).union(readings)
+            self.absorb(adopted, seen, batch_id)
 
     @abstractmethod
     def absorb(self, readings: DataFrame, seen: Row, batch_id: int) -> None:

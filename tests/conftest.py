@@ -2,7 +2,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
@@ -10,6 +9,7 @@ from pyspark.sql import SparkSession
 from farfield import limits
 from farfield.session import local_session
 from tests import made_up
+from tests.sessions import settings
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -17,22 +17,6 @@ pytest.register_assert_rewrite("tests.compare")
 TIGHT_LIMITS = {limits.TASK_VALUES: 1_600, limits.BROADCAST_VALUES: 120, limits.HOT_ROWS: 100}
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = local_session()

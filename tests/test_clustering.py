@@ -18,8 +18,8 @@ from farfield.plans.report import outlier_report
 from farfield.sources import tables
 from tests import brute_force as brute
 from tests.compare import plain_rows
-from tests.conftest import settings
 from tests.made_up import points_frame
+from tests.sessions import settings
 
 LINE = [(0, 0), (1, 0), (4, 0), (9, 0), (10, 0), (20, 0)]
 SQUARE = [(0, 0), (2, 0), (0, 2), (2, 2), (1, 1)]

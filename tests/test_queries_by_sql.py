@@ -6,7 +6,7 @@ import pytest
 
 from farfield.queries import clustering, distances, feed, grid, layouts, learning, reports, upkeep
 from tests.compare import assert_same_rows, run_sql
-from tests.conftest import settings
+from tests.sessions import settings
 
 SQL = {
     reports.outlier_report: reports.OUTLIER_REPORT_SQL,

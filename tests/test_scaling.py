@@ -12,14 +12,14 @@ from farfield import limits
 from farfield.functions.frames import aggregate, small_frame
 from farfield.operators import quantiles
 from farfield.operators.components import relabel
-from farfield.operators.isolation import neighbor_counts, outlier_shares
+from farfield.operators.isolation import isolation_scores, neighbor_counts, outlier_shares
 from farfield.operators.shuffles import join_lookup
 from farfield.queries import clustering, distances, grid, layouts
 from farfield.sources.scratch import materialize, shared_folder
 from tests import brute_force as brute
 from tests.compare import plain_rows
-from tests.conftest import settings
 from tests.made_up import points_frame
+from tests.sessions import settings
 
 FIXED_PLANS = {"spark.sql.adaptive.enabled": "false"}
 
@@ -91,6 +91,14 @@ def test_a_dense_spot_is_counted_exactly_across_many_tiles(spark):
     assert counted == list(enumerate(map(len, brute.neighbor_lists(coords, 1.0))))
 
 
+def test_isolation_stays_within_its_slack_across_many_tiles(spark):
+    coords = np.random.default_rng(6).standard_t(2, (1500, 6))
+    with settings(spark, {limits.TASK_VALUES: 3_000}):
+        scored = isolation_scores(points_frame(spark, coords), 4, dim=6, slack=1.3).drop("coords")
+        ratios = np.array([row[1] for row in plain_rows(scored)]) / brute.isolation(coords, 4)
+    assert ratios.min() == 1 < ratios.max() <= 1.3
+
+
 def test_outlier_shares_from_a_draw_of_probes_are_close(spark):
     coords = np.random.default_rng(4).normal(0, 1, (3000, 4))
     truth = (brute.isolation(coords, 5) > 0.7).mean()

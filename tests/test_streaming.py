@@ -15,7 +15,7 @@ from farfield.streaming.grids import HourlyCellCounts, IngestPointFiles, NovelRe
 from farfield.streaming.job import stream_feed
 from tests import brute_force as brute
 from tests.compare import assert_same_rows, plain_rows, run_sql
-from tests.conftest import settings
+from tests.sessions import settings
 from tests.stops import stopping_before_commit
 
 
