@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Self
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +12,7 @@ from farfield.functions.cells import CELL
 from farfield.functions.frames import add_columns, aggregate, small_frame
 from farfield.functions.geometry import double
 from farfield.kernels.batches import axis_matrix, numbers
+from farfield.kernels.logistic import fit_logistic
 from farfield.operators.assignment import nearest_center
 from farfield.operators.grid import cell_counts, neighborhood_counts, with_cell
 from farfield.operators.kcenter import k_center, keep_centers
@@ -105,12 +105,9 @@ class PrototypeClassifier(_Model):
 class AnomalyModel(_Model):
     """Logistic regression of verdicts on the density around a point, at distance ``d``."""
 
-    # Block counts on a logarithmic scale, in steps of a quarter. Each has at most 256 levels, so
-    # any number of verdicts reduces to a small table of counts, without loss.
-    FEATURES = {name: f"floor(4 * log2({name})) / 4D" for name in ("n3", "n7")}
-
-    RIDGE = 1.0
-    NEWTON_STEPS = 50
+    # Block counts on a logarithmic scale, in steps of an eighth. Each has at most 512 levels, so
+    # Spark reduces any number of verdicts to a small table of counts, without loss.
+    FEATURES = {name: f"floor(8 * log2({name})) / 8D" for name in ("n7", "n3")}
 
     @classmethod
     def fit(cls, points: DataFrame, verdicts: DataFrame, d: float) -> Self:
@@ -121,15 +118,8 @@ class AnomalyModel(_Model):
         features = add_columns(neighborhood_counts(cells, among=cell_counts(points, d)), **cls.FEATURES)
         counts = aggregate(features, list(cls.FEATURES), **{t: f"sum({t})" for t in tallies}).toArrow()
 
-        design = np.vstack([np.ones(len(counts)), axis_matrix(counts, list(cls.FEATURES))])
         anomalies, n_judged = (numbers(counts, tally) for tally in tallies)
-        weights = np.zeros(len(design))
-        for _ in range(cls.NEWTON_STEPS):
-            chance = (1 + np.tanh(weights @ design / 2)) / 2
-            slope = design @ (anomalies - n_judged * chance) - cls.RIDGE * weights
-            curvature = (design * n_judged * chance * (1 - chance)) @ design.T
-            step = np.linalg.solve(curvature + cls.RIDGE * np.eye(len(design)), slope)
-            weights += step / max(1.0, np.abs(step).max())
+        weights = fit_logistic(axis_matrix(counts, list(cls.FEATURES)), anomalies, n_judged)
         schema = "d DOUBLE, intercept DOUBLE, weights ARRAY<DOUBLE>"
         return cls(small_frame(points.sparkSession, [(d, weights[0], weights[1:].tolist())], schema))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -22,6 +24,7 @@ CLUSTER_SETTINGS = {
 
 LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.shuffle.partitions": "8",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -36,12 +39,7 @@ def job_session(name: str) -> SparkSession:
     return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
-    """Single-machine session for development and tests."""
-    return (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName("farfield")
-        .config(map=SETTINGS | LOCAL_SETTINGS)
-        .config("spark.sql.shuffle.partitions", shuffle_partitions)
-        .getOrCreate()
-    )
+def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Single-machine session for development and tests, with any further settings."""
+    builder = SparkSession.builder.master(f"local[{cores}]").appName("farfield")
+    return builder.config(map=SETTINGS | LOCAL_SETTINGS | dict(settings or {})).getOrCreate()

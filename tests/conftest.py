@@ -19,7 +19,8 @@ TIGHT_LIMITS = {limits.TASK_VALUES: 1_600, limits.BROADCAST_VALUES: 120, limits.
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = local_session()
+    # The test jobs are too short for the JVM's optimizing compiler to pay off.
+    session = local_session(settings={"spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

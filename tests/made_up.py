@@ -47,14 +47,10 @@ BAD_LINES = [
 
 def points_frame(spark: SparkSession, coords) -> DataFrame:
     """Points whose ids are their positions in the list."""
-    rows = [(at, point and [v and float(v) for v in point]) for at, point in enumerate(map(_list, coords))]
+    rows = [(at, None if point is None else [*map(float, point)]) for at, point in enumerate(coords)]
     return small_frame(spark, rows, "point_id BIGINT, coords ARRAY<DOUBLE>")
 
 
-def _list(point) -> list | None:
-    return None if point is None else list(point)
-
-
 def broken_coords(dim: int) -> list:
     fine = [1.0] * (dim - 1)
     odd_values = [None, math.nan, math.inf, -math.inf, 1e30]

@@ -15,6 +15,7 @@ from farfield.kernels import batches, proximity, trimmed_cover
 from farfield.kernels.assignment import CenterSearch
 from farfield.kernels.doubling import update_centers
 from farfield.kernels.kdtree import Cuts, KdTree
+from farfield.kernels.logistic import fit_logistic
 from farfield.kernels.traversal import traverse
 from tests import brute_force as brute
 
@@ -96,6 +97,18 @@ def test_center_search_ranks_by_distance_and_then_position(n_centers):
     assert np.array_equal(found.T, np.pad(ranking, [(0, 0), (0, 1)], constant_values=-1)[:, :2])
 
 
+def test_a_second_feature_is_used_only_if_it_explains_the_labels_and_agrees_with_the_first():
+    features = np.array([(a, b) for a in range(6) for b in range(6)], dtype=float).T
+
+    def fitted(second_weight: float) -> np.ndarray:
+        chance = 1 / (1 + np.exp(-2 + features[0] - second_weight * features[1]))
+        return fit_logistic(features, np.random.default_rng(0).binomial(5000, chance), np.full(36, 5000))
+
+    assert fitted(-0.5) == pytest.approx([2, -1, -0.5], rel=0.05)
+    assert fitted(0.0) == pytest.approx([2, -1, 0], rel=0.05)
+    assert fitted(0.5)[2] == 0
+
+
 def test_a_long_shuffled_path_is_one_component():
     path = np.random.default_rng(0).permutation(5000)
     assert not proximity.link(np.arange(5000), path[:-1], path[1:]).any()

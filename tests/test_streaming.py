@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
+
 import pyarrow.parquet as pq
 import pytest
 
 from farfield.queries import feed, sql_parts
 from farfield.queries.settings import D, M
-from farfield.sources import tables
+from farfield.sources import stored, tables
 from farfield.sources.point_files import stream_lines
 from farfield.streaming.alerts import IsolationAlerts
 from farfield.streaming.centers import AssignReadings, MaintainCenters, TrackClusterRadius
@@ -74,6 +76,31 @@ def test_window_totals_are_revised(spark, odd_dir, deliver):
     assert_same_rows(job.totals.read(), run_sql(feed.WINDOW_OUTLIERS_SQL, odd_dir))
 
 
+def test_window_totals_stay_exact_over_many_small_batches(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "COMPACT_AFTER", 2)
+    whole, inbox = pq.read_table(f"{odd_dir}/point_feed.parquet"), tmp_path / "inbox"
+    inbox.mkdir()
+    for start, end in itertools.pairwise([0, 400, 403, 410, len(whole)]):
+        pq.write_table(whole[start:end], inbox / f"{start}.parquet")
+    job = WindowOutliers(spark, f"{tmp_path}/job", D, M, 24, 6)
+    job.catch_up(stream_feed(spark, str(inbox), files_per_batch=1))
+    assert job.totals.next_revision() == 4
+    assert_same_rows(job.totals.read(), run_sql(feed.WINDOW_OUTLIERS_SQL, odd_dir))
+
+
+def test_an_hour_closes_only_when_its_grace_period_is_over(spark, tmp_path):
+    def arrive(reading_id: int, measured: int, received: int) -> list[int]:
+        times = (f"timestamp_seconds({measured}) event_time", f"timestamp_seconds({received}) received_at")
+        reading = spark.range(1).selectExpr(f"{reading_id}L reading_id", *times, "array(0D, 0D) coords")
+        reading.write.mode("append").parquet(f"{tmp_path}/inbox")
+        job = HourlyCellCounts(spark, f"{tmp_path}/job", D, grace_hours=2)
+        job.catch_up(stream_feed(spark, f"{tmp_path}/inbox"))
+        return [row.n for row in job.closed_hours().collect()]
+
+    assert arrive(1, measured=10, received=3 * 3600) == []
+    assert arrive(2, measured=20, received=3 * 3600 + 1) == [1]
+
+
 def test_novel_readings_are_judged_once(spark, odd_dir, deliver):
     job = deliver(lambda path: NovelReadings(path, tables.points(spark, odd_dir), D, M), "judged")
     assert_same_rows(job.judged.read(), run_sql(feed.NOVEL_READINGS_SQL, odd_dir))
@@ -108,7 +135,7 @@ def test_arriving_files_are_taken_exactly_once(spark, tmp_path, monkeypatch):
 
     def catch_up():
         job = IngestPointFiles(spark, f"{tmp_path}/job", d=1, m=2)
-        job.catch_up(stream_lines(spark, f"{tmp_path}/inbox"))
+        job.catch_up(stream_lines(spark, f"{tmp_path}/inbox", files_per_batch=1))
         return job
 
     land("north/1.csv", "x,y\n0,0\n0,0\n9,9\n")
