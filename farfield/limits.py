@@ -9,9 +9,10 @@ from pyspark.sql import SparkSession
 
 TASK_VALUES = "spark.farfield.taskValues"
 BROADCAST_VALUES = "spark.farfield.broadcastValues"
+SAMPLE_VALUES = "spark.farfield.sampleValues"
 HOT_ROWS = "spark.farfield.hotRows"
 
-DEFAULTS = {TASK_VALUES: 8_000_000, BROADCAST_VALUES: 1_000_000, HOT_ROWS: 50_000}
+DEFAULTS = {TASK_VALUES: 8_000_000, BROADCAST_VALUES: 1_000_000, SAMPLE_VALUES: 20_000_000, HOT_ROWS: 50_000}
 
 # Below this many values, starting another task costs more than it saves.
 MIN_TASK_VALUES = 16_384
@@ -25,12 +26,14 @@ class Limits:
     """The session's limits.
 
     ``task_values``: most numbers of one group that a task holds in memory.
-    ``broadcast_values``: most numbers that are collected or broadcast.
+    ``broadcast_values``: most numbers of a table that is collected or broadcast.
+    ``sample_values``: most numbers in the sample from which space is cut into partitions.
     ``hot_rows``: rows of one key from which it is worth splitting the key over tasks.
     """
 
     task_values: int
     broadcast_values: int
+    sample_values: int
     hot_rows: int
     cores: int
     widest_shuffle: int

@@ -17,17 +17,14 @@ from pyspark.sql import DataFrame
 from farfield.functions.frames import add_columns, aggregate
 from farfield.functions.geometry import double, squared_limit
 from farfield.kernels.batches import axis_matrix, extend, lists, numbers
-from farfield.kernels.kdtree import Boxes, KdTree
+from farfield.kernels.kdtree import Boxes
 from farfield.operators.locations import Locations
-from farfield.operators.tiles import Tiles
+from farfield.operators.tiles import Tile, Tiles
 from farfield.sources.scratch import materialize_measured
 
 # Counting costs most where points are dense, so small tiles are needed to share that work out.
 COUNTING_TILES_PER_TASK = 8
 
-# An id and a distance.
-VALUES_PER_NEIGHBOR = 2
-
 
 def count_within(locations: Locations, queries: Locations, d: float) -> DataFrame:
     """Add ``n_within``, the weight of the locations within ``d``, to each distinct query row."""
@@ -42,10 +39,9 @@ def count_up_to(locations: Locations, queries: Locations, d: float, m: int) -> D
     tiles, limit = Tiles(locations), squared_limit(d)
     axes, columns = tiles.axes, queries.rows.columns
 
-    def drop_surrounded(_, stored, visitors):
-        if len(stored):
-            tree = KdTree(axis_matrix(stored, axes), numbers(stored, "n"))
-            coords = axis_matrix(visitors, axes)
+    def drop_surrounded(tile, visitors):
+        if len(tile.rows):
+            tree, coords = tile.weighted_tree, axis_matrix(visitors, axes)
             left = np.flatnonzero(tree.limit_for(coords, max(m, 0) + 1) > limit)
             visitors = visitors.take(left[tree.weight_within(coords[:, left], limit) <= m])
         return visitors.select(columns)
@@ -73,12 +69,11 @@ def _count_in_tiles(tiles: Tiles, queries: Locations, d: float) -> DataFrame:
             _tile=np.concatenate([tile, cuts.leaf_of(coords[:, done])]),
         )
 
-    def count(_, stored, visitors):
+    def count(tile, visitors):
         counted = np.zeros(len(visitors), dtype=np.int64)
         wanted = numbers(visitors, "_search")
-        if len(stored):
-            tree = KdTree(axis_matrix(stored, axes), numbers(stored, "n"))
-            counted[wanted] = tree.weight_within(axis_matrix(visitors, axes)[:, wanted], limit)
+        if len(tile.rows):
+            counted[wanted] = tile.weighted_tree.weight_within(axis_matrix(visitors, axes)[:, wanted], limit)
         return extend(visitors.select([*columns, "_enclosed"]), _counted=counted)
 
     visits = tiles.visits(queries.rows, route, "_enclosed BIGINT, _search BOOLEAN, _tile BIGINT")
@@ -127,7 +122,7 @@ def _find_nearest(
 ) -> DataFrame:
     """Add the squared ``_reach`` of the k-th neighbor and, unless weighted, the neighbors."""
     columns, ddl = queries.rows.columns, queries.rows.schema.toDDL()
-    tiles = Tiles(locations, answer_values=VALUES_PER_NEIGHBOR * k)
+    tiles = Tiles(locations)
     steps = _NearestSteps(tiles.axes, columns, tiles.boxes, tiles.shards, k, weighted, cap, slack)
 
     schema = f"{ddl}, _reach DOUBLE, _unsettled BOOLEAN"
@@ -162,16 +157,13 @@ class _NearestSteps:
     cap: float
     slack: float
 
-    def first_look(
-        self, tile: int, stored: pa.RecordBatch, visitors: pa.RecordBatch
-    ) -> pa.RecordBatch:
+    def first_look(self, tile: Tile, visitors: pa.RecordBatch) -> pa.RecordBatch:
         """Each query's answer by its own tile, and whether another tile could improve on it."""
-        visitors = visitors.take(KdTree(axis_matrix(visitors, self.axes)).rows)
         coords = axis_matrix(visitors, self.axes)
-        ids, weights, distances, reach = self._look(stored, coords, np.inf)
+        ids, weights, distances, reach = self._look(tile, coords, np.inf)
         query, touched = self.boxes.reached(coords, self._worth_searching(reach))
         unsettled = np.zeros(len(visitors), dtype=bool)
-        unsettled[query[(touched != tile) | (self.shards[tile] > 1)]] = True
+        unsettled[query[(touched != tile.number) | (self.shards[tile.number] > 1)]] = True
         answers = extend(visitors.select(self.columns), _reach=reach, _unsettled=unsettled)
         if self.weighted:
             return answers
@@ -186,10 +178,10 @@ class _NearestSteps:
         query, tile = self.boxes.reached(coords, self._worth_searching(numbers(batch, "_reach")))
         return extend(batch.take(query), _tile=tile)
 
-    def candidates(self, _: int, stored: pa.RecordBatch, visitors: pa.RecordBatch) -> pa.RecordBatch:
+    def candidates(self, tile: Tile, visitors: pa.RecordBatch) -> pa.RecordBatch:
         """One row for each of a visitor's nearest locations in this tile."""
         coords = axis_matrix(visitors, self.axes)
-        ids, weights, distances, reach = self._look(stored, coords, numbers(visitors, "_reach"))
+        ids, weights, distances, reach = self._look(tile, coords, numbers(visitors, "_reach"))
         # The first place is reported even when empty, so that no query loses its row.
         query, place = np.nonzero((weights > 0) | (np.arange(self.k) == 0))
         return extend(
@@ -203,18 +195,15 @@ class _NearestSteps:
     def _worth_searching(self, reach: np.ndarray) -> np.ndarray:
         return np.minimum(reach / self.slack**2, self.cap)
 
-    def _look(
-        self, stored: pa.RecordBatch, coords: np.ndarray, reach: np.ndarray | float
-    ) -> tuple[np.ndarray, ...]:
+    def _look(self, tile: Tile, coords: np.ndarray, reach: np.ndarray | float) -> tuple[np.ndarray, ...]:
         """Ids, weights and distances of the neighbors here, and the best reach now known."""
         found = np.full((coords.shape[1], self.k), -1)
         distances = np.full(found.shape, np.inf)
-        if len(stored):
-            tree = KdTree(axis_matrix(stored, self.axes))
-            reach = np.minimum(reach, tree.limit_for(coords, self.k))
-            found, distances = tree.nearest(coords, self.k, self._worth_searching(reach))
+        if len(tile.rows):
+            reach = np.minimum(reach, tile.tree.limit_for(coords, self.k))
+            found, distances = tile.tree.nearest(coords, self.k, self._worth_searching(reach))
         # An empty place, -1, picks the zero appended here.
-        ids, weights = (np.append(numbers(stored, name), 0)[found] for name in ("point_id", "n"))
+        ids, weights = (np.append(numbers(tile.rows, name), 0)[found] for name in ("point_id", "n"))
         if not self.weighted:
             weights = np.sign(weights)
         enough = np.where(weights.cumsum(axis=1) >= self.k, distances, np.inf).min(axis=1)

@@ -7,7 +7,9 @@ they have to *visit*. Nothing but the sample and one bounding box per tile leave
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from farfield.functions.frames import add_columns, aggregate, small_frame
 from farfield.kernels.batches import axis_matrix, extend, numbers
-from farfield.kernels.kdtree import Boxes, Cuts
+from farfield.kernels.kdtree import Boxes, Cuts, KdTree
 from farfield.limits import Limits
 from farfield.operators.locations import Locations
 from farfield.operators.shuffles import map_groups
@@ -24,24 +26,49 @@ from farfield.operators.shuffles import map_groups
 FEWEST_SAMPLES_PER_TILE = 16
 MOST_SAMPLES_PER_TILE = 256
 
+# A task searches for this many visitors at a time, which bounds the memory of their answers.
+VISITORS_AT_A_TIME = 131_072
+
+
+@dataclass
+class Tile:
+    """A task's view of one tile, or of one shard of it: its locations, in order of id."""
+
+    number: int
+    rows: pa.RecordBatch
+    axes: list[str]
+
+    @cached_property
+    def tree(self) -> KdTree:
+        return KdTree(axis_matrix(self.rows, self.axes))
+
+    @cached_property
+    def weighted_tree(self) -> KdTree:
+        return KdTree(axis_matrix(self.rows, self.axes), numbers(self.rows, "n"))
+
+    def receive(self, visitors: pa.RecordBatch, search: Search) -> Iterator[pa.RecordBatch]:
+        """Run the search on portions of visitors that lie close together."""
+        tree = self.tree if visitors is self.rows else KdTree(axis_matrix(visitors, self.axes))
+        for at in range(0, len(visitors), VISITORS_AT_A_TIME):
+            yield search(self, visitors.take(tree.rows[at : at + VISITORS_AT_A_TIME]))
+
+
 # Takes a batch and its coordinates; gives a row, with a ``_tile``, for each visit to make.
 Route = Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch]
 
-# Takes a tile's number, its locations in order of id and the queries that visit it.
-Search = Callable[[int, pa.RecordBatch, pa.RecordBatch], pa.RecordBatch]
+# Takes a tile and some of the queries that visit it.
+Search = Callable[[Tile, pa.RecordBatch], pa.RecordBatch]
 
 
 class Tiles:
     """Locations divided into tiles, about ``per_task`` for each task.
 
-    ``answer_values`` is how many numbers a search holds for each query, which limits a tile too.
     ``boxes`` has the exact extent and weight of each tile. ``shards`` says into how many parts each
     is split, which is more than one only where the sample was too small to cut finely enough.
     """
 
-    def __init__(self, locations: Locations, per_task: int = 2, answer_values: int = 1):
+    def __init__(self, locations: Locations, per_task: int = 2):
         self.locations, self.axes = locations, locations.axes
-        self.query_values = locations.dim + answer_values
         self.limits = Limits.of(locations.rows.sparkSession)
         self.cuts = self._choose_cuts(per_task)
         self.tiled = self._to_own_tile(locations.rows.selectExpr("point_id", "n", *self.axes))
@@ -51,8 +78,7 @@ class Tiles:
         low, high = np.split(axis_matrix(tiles, list(edges)), 2)
         filled, weight = numbers(tiles, "_tile"), numbers(tiles, "n")
         self.boxes = Boxes(self.cuts.n_leaves, filled, low, high, weight)
-        self.shards = self._pieces(tiles, locations.count, locations.dim)
-        self.can_search_itself = self._pieces(tiles, locations.count, self.query_values).max() == 1
+        self.shards = self._pieces(tiles, locations.count)
 
     def visits(self, queries: DataFrame, route: Route, added: str = "_tile BIGINT") -> DataFrame:
         """The visits that a route gives; ``added`` is the schema of the columns that it appends."""
@@ -66,14 +92,15 @@ class Tiles:
 
     def search_at_home(self, queries: Locations, search: Search, schema: str) -> DataFrame:
         """Let each query search the tile that it lies in, or one shard of it."""
-        if not (queries is self.locations and self.can_search_itself):
+        if queries is not self.locations or self.shards.max() > 1:
             visits = self._to_own_tile(queries.rows)
             return self.search(visits, queries.count, search, schema, every_shard=False)
+        axes = self.axes
 
         def among_themselves(batch, offsets):
             for start, end in zip(offsets, offsets[1:]):
                 members = batch[start:end]
-                yield search(members.column("_tile")[0].as_py(), members, members)
+                yield from Tile(members.column("_tile")[0].as_py(), members, axes).receive(members, search)
 
         return map_groups(
             self.tiled,
@@ -98,10 +125,11 @@ class Tiles:
         A tile with too many visitors takes them in slices. Each shard of its locations meets each
         slice in a group of its own, so every group is bounded.
         """
+        axes, dim = self.axes, self.locations.dim
         slices = np.ones_like(self.shards)
-        if n_queries > self.limits.group_rows(n_queries, self.query_values):
+        if n_queries > self.limits.group_rows(n_queries, dim):
             visitors = aggregate(visits, ["_tile"], size="count(*)").toArrow()
-            slices = self._pieces(visitors, n_queries, self.query_values)
+            slices = self._pieces(visitors, n_queries)
         split = [
             (tile, int(self.shards[tile]), int(slices[tile]))
             for tile in np.flatnonzero(self.shards * slices > 1).tolist()
@@ -117,8 +145,8 @@ class Tiles:
             for start, end in zip(offsets, offsets[1:]):
                 middle = end - np.count_nonzero(is_visitor[start:end])
                 if middle < end:
-                    tile = batch.column("_tile")[start].as_py()
-                    yield search(tile, batch[start:middle], batch[middle:end])
+                    tile = Tile(batch.column("_tile")[start].as_py(), batch[start:middle], axes)
+                    yield from tile.receive(batch[middle:end], search)
 
         return map_groups(
             both,
@@ -126,24 +154,24 @@ class Tiles:
             meet,
             schema,
             order=["_visitor", "point_id"],
-            tasks=self.limits.tasks(self.locations.count + n_queries, self.locations.dim),
+            tasks=self.limits.tasks(self.locations.count + n_queries, dim),
             number="_tile + BIGINT(hash(_shard)) + _slice",
         )
 
     def _choose_cuts(self, per_task: int) -> Cuts:
         count, dim = self.locations.count, self.locations.dim
-        sample_rows = max(FEWEST_SAMPLES_PER_TILE, self.limits.broadcast_values // dim)
+        sample_rows = max(FEWEST_SAMPLES_PER_TILE, self.limits.sample_values // dim)
         # Tiles are aimed at half of what fits, because a sample makes them uneven.
-        fitting = self.limits.portions(2 * count, self.query_values)
+        fitting = self.limits.portions(2 * count, dim)
         wanted = max(fitting, per_task * self.limits.tasks(count, dim))
         depth = min((wanted - 1).bit_length(), (sample_rows // FEWEST_SAMPLES_PER_TILE).bit_length() - 1)
         share = min(1.0, min(sample_rows, MOST_SAMPLES_PER_TILE << depth) / max(count, 1))
         sample = self.locations.rows.selectExpr(*self.axes).sample(share, seed=0).toArrow()
         return Cuts(axis_matrix(sample, self.axes) if len(sample) else np.zeros((dim, 1)), depth)
 
-    def _pieces(self, tiles: pa.Table, total_rows: int, values_per_row: int) -> np.ndarray:
+    def _pieces(self, tiles: pa.Table, total_rows: int) -> np.ndarray:
         """Into how many pieces each tile's rows must be split so that a task can take a piece."""
-        limit = self.limits.group_rows(total_rows, values_per_row)
+        limit = self.limits.group_rows(total_rows, self.locations.dim)
         pieces = np.ones(self.cuts.n_leaves, dtype=np.int64)
         pieces[numbers(tiles, "_tile")] = np.ceil(numbers(tiles, "size") / limit)
         return pieces

@@ -14,7 +14,12 @@ from tests.sessions import settings
 pytest.register_assert_rewrite("tests.compare")
 
 # With these, a few hundred rows take the paths that are meant for huge and skewed data.
-TIGHT_LIMITS = {limits.TASK_VALUES: 1_600, limits.BROADCAST_VALUES: 120, limits.HOT_ROWS: 100}
+TIGHT_LIMITS = {
+    limits.TASK_VALUES: 1_600,
+    limits.BROADCAST_VALUES: 120,
+    limits.SAMPLE_VALUES: 120,
+    limits.HOT_ROWS: 100,
+}
 
 
 @pytest.fixture(scope="session")

@@ -10,7 +10,7 @@ import pytest
 
 from farfield import limits
 from farfield.functions.frames import aggregate, small_frame
-from farfield.operators import quantiles
+from farfield.operators import quantiles, tiles
 from farfield.operators.components import relabel
 from farfield.operators.isolation import isolation_scores, neighbor_counts, outlier_shares
 from farfield.operators.shuffles import join_lookup
@@ -91,7 +91,8 @@ def test_a_dense_spot_is_counted_exactly_across_many_tiles(spark):
     assert counted == list(enumerate(map(len, brute.neighbor_lists(coords, 1.0))))
 
 
-def test_isolation_stays_within_its_slack_across_many_tiles(spark):
+def test_isolation_stays_within_its_slack_across_many_tiles(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "VISITORS_AT_A_TIME", 40)
     coords = np.random.default_rng(6).standard_t(2, (1500, 6))
     with settings(spark, {limits.TASK_VALUES: 3_000}):
         scored = isolation_scores(points_frame(spark, coords), 4, dim=6, slack=1.3).drop("coords")
