@@ -20,6 +20,9 @@ MIN_TASK_VALUES = 16_384
 # No shuffle is wider than this, unless the session's own number of shuffle partitions is.
 MAX_TASKS_PER_CORE = 16
 
+# Even with fewer cores than this, a group with over a quarter of many rows is split.
+FEWEST_SHARES = 8
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -51,7 +54,7 @@ class Limits:
 
     def group_rows(self, total_rows: int, dim: int) -> int:
         """Largest group left whole: it must fit in a task and must not hold up its stage."""
-        twice_fair_share = 2 * total_rows // max(self.cores, 8)
+        twice_fair_share = 2 * total_rows // max(self.cores, FEWEST_SHARES)
         return max(1, min(self.task_values // dim, max(self.hot_rows, twice_fair_share)))
 
     def portions(self, rows: int, dim: int) -> int:

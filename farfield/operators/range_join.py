@@ -79,17 +79,19 @@ def exact_outliers(
     """The rows with at most ``m`` points within ``d``, with ``n_within`` and their ``grid_class``.
 
     The grid clears most points. The others lie in blocks of at most ``m`` points, so they are
-    sparse probes, and measuring their distances is linear work. Rows must be distinct; ``weight``
-    says how many points each stands for. ``coords`` comes back as one column per axis.
+    sparse probes, and measuring their distances is linear work. ``weight`` says how many points
+    each row stands for. ``coords`` comes back as one column per axis.
     """
     cell = CELL_AXES[:dim]
     placed = with_axes(with_cell(points, d, dim), dim).drop("coords")
     neighborhoods = neighborhood_counts(aggregate(placed, cell, n=f"sum({weight})"), dim=dim)
     grid_class = outlier_class(m, outer=f"n{2 * outer_reach(dim) + 1}")
     unclear = neighborhoods.where(f"n3 <= {m}").selectExpr(*cell, f"{grid_class} AS grid_class")
-    suspects = join_lookup(placed, unclear, cell).drop(*cell)
-    pairs = pairs_within(suspects, placed.drop(*cell), d, dim)
-    return count_partners(pairs, suspects, weight).where(f"n_within <= {m}")
+    rows = placed.drop(*cell)
+    suspects = aggregate(join_lookup(placed, unclear, cell), [*rows.columns, "grid_class"], copies="count(*)")
+    counted = count_partners(pairs_within(suspects, rows, d, dim), suspects, weight)
+    outliers = counted.where(f"n_within <= {m}")
+    return add_columns(outliers, copies="explode(sequence(1, copies))").drop("copies")
 
 
 def close_location_pairs(points: DataFrame, d: float, dim: int = 2) -> DataFrame:

@@ -35,7 +35,7 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 def literal_path(path: str) -> str:
     """Escape the characters that Spark's readers would take for a glob pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
 
 
 def revision_name(revision: int) -> str:

@@ -74,6 +74,12 @@ def test_totals_bound_the_true_outliers(spark):
     assert exact_outliers(points_frame(spark, coords), 5.0, 6).count() == true_outliers
 
 
+def test_exact_outliers_count_identical_rows_separately(spark):
+    once = points_frame(spark, [(0, 0), (0.5, 0), (9, 9)])
+    outliers = exact_outliers(once.union(once), 1.0, 3).select("point_id", "n_within")
+    assert plain_rows(outliers) == [(2, 2), (2, 2)]
+
+
 def test_remote_cells_that_share_a_join_key_are_no_neighbors(spark):
     wrapped = points_frame(spark, [(0.5, 0.5), (2**35 + 0.5, 0.5), (0.5, 0.5 - 2**35)])
     assert grid.approx_outliers(wrapped, UNIT, 1).first().sure_outliers == 3

@@ -78,7 +78,7 @@ def test_window_totals_are_revised(spark, odd_dir, deliver):
 
 def test_window_totals_stay_exact_over_many_small_batches(spark, odd_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(stored, "COMPACT_AFTER", 2)
-    whole, inbox = pq.read_table(f"{odd_dir}/point_feed.parquet"), tmp_path / "inbox"
+    whole, inbox = pq.read_table(f"{odd_dir}/point_feed.parquet"), tmp_path / "in, box [1]"
     inbox.mkdir()
     for start, end in itertools.pairwise([0, 400, 403, 410, len(whole)]):
         pq.write_table(whole[start:end], inbox / f"{start}.parquet")
