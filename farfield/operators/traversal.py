@@ -8,8 +8,8 @@ together. It is stored as small blocks, and its traversal is found by proposing
 3. If no nominee beats the proposed pick of its step, the proposal is the traversal of the whole
    group. Otherwise the best nominees join the pool, and the next pass begins.
 
-Each pass settles at least the first wrong pick and usually most of them: 100 centers of two
-million points take about four passes, where picking them one by one would take 100.
+Each pass settles at least the first wrong pick and usually most of them: two million points
+take about five passes, where picking centers one by one would take a pass for each.
 """
 
 from __future__ import annotations
