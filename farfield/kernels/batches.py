@@ -11,8 +11,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Small groups are handed over together, in chunks of about this many rows.
+# Small groups are handed over together, in chunks of about this many rows or bytes.
 CHUNK_ROWS = 65_536
+CHUNK_BYTES = 16 << 20
 
 # Beyond this magnitude a squared distance can overflow.
 MAX_COORDINATE = 1e150
@@ -77,7 +78,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], by: Sequence[str]) -> Iterat
     """Recut sorted batches so that no group spans two of them."""
     held, n_held = [], 0
     for batch in filter(len, batches):
-        if n_held >= CHUNK_ROWS:
+        if n_held >= CHUNK_ROWS or sum(part.nbytes for part in held) >= CHUNK_BYTES:
             cut = group_offsets(pa.concat_batches([held[-1][-1:], batch]), by)[-2] - 1
             if cut >= 0:
                 yield pa.concat_batches([*held, batch[:cut]])
