@@ -18,7 +18,7 @@ from farfield.kernels.proximity import core_components, link
 from farfield.limits import Limits
 from farfield.operators.patches import PLANE, in_patches, map_patches, near_seam
 from farfield.operators.shuffles import join_lookup, map_groups
-from farfield.sources.scratch import materialize, materialize_measured
+from farfield.sources.scratch import materialize, materialize_measured, store
 
 # Cells whose indexes are within this distance touch by a side or a corner.
 TOUCHING = 1.5
@@ -55,8 +55,8 @@ def _contract(edges: DataFrame, level: int) -> DataFrame:
     leaders = materialize(aggregate(ends, ["node"], label=leader))
     for end in "ab":
         moved = join_lookup(edges, leaders.withColumnRenamed("node", end), [end])
-        edges = materialize(add_columns(moved, **{end: "label"}).drop("label"))
-    merged = materialize(relabel(leaders, edges, level + 1))
+        edges = store(add_columns(moved, **{end: "label"}).drop("label"))
+    merged = store(relabel(leaders, edges, level + 1))
     lowest = aggregate(merged, ["label"], root="min(node)")
     return join_lookup(merged, lowest, ["label"]).selectExpr("node AS label", "root")
 

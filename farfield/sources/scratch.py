@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
@@ -37,10 +38,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, as a Parquet table. Use this for the state of a loop with joins.
+
+    A checkpoint keeps Spark's estimate of its size, which each join multiplies by another, so that
+    after a dozen rounds that one number fills the memory. A table has the size of its files.
+    """
+    folder = new_folder(rows.sparkSession, "state")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize_measured(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, Row]:
     """Materialize, and in the same job take ``n_rows`` and the given aggregates of the rows."""
+    return _measured(materialize, rows, measures)
+
+
+def store_measured(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, Row]:
+    """Like :func:`materialize_measured`, by :func:`store`."""
+    return _measured(store, rows, measures)
+
+
+def _measured(
+    keep: Callable[[DataFrame], DataFrame], rows: DataFrame, measures: dict[str, str]
+) -> tuple[DataFrame, Row]:
     observation = Observation()
     measures = {"n_rows": "count(*)"} | measures
     expressions = (F.expr(f"{value} AS {name}") for name, value in measures.items())
-    stored = materialize(rows.observe(observation, *expressions))
-    return stored, Row(**observation.get)
+    return keep(rows.observe(observation, *expressions)), Row(**observation.get)
