@@ -90,9 +90,11 @@ def join_lookup(
         marked = add_columns(side, _key=_key_hash(on)).join(F.broadcast(hot), "_key", "left")
         return add_columns(marked, _salt=salt).drop("_key", "_salts")
 
-    # A salt drawn from the row's own values stays the same when a lost task is run again.
+    # A row's values and its input partition stay the same when a lost task is run again. The
+    # partition is what spreads identical rows.
     hashable = [name for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
-    rows = salted(rows, f"IF(_salts IS NULL, 0L, pmod({_key_hash(hashable)}, _salts))")
+    drawn = f"shiftright({_key_hash(hashable)}, 1) + spark_partition_id()"
+    rows = salted(rows, f"IF(_salts IS NULL, 0L, pmod({drawn}, _salts))")
     lookup = salted(lookup, "explode(sequence(0L, coalesce(_salts, 1L) - 1))")
     return rows.join(lookup.hint("merge"), [*on, "_salt"], how).drop("_salt")
 

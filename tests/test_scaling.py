@@ -15,7 +15,8 @@ from farfield.operators.components import relabel
 from farfield.operators.isolation import isolation_scores, neighbor_counts, outlier_shares
 from farfield.operators.shuffles import join_lookup
 from farfield.queries import clustering, distances, grid, layouts
-from farfield.sources.scratch import materialize, shared_folder
+from farfield.sources.point_files import read_points
+from farfield.sources.scratch import materialize, shared_folder, store
 from tests import brute_force as brute
 from tests.compare import plain_rows
 from tests.made_up import points_frame
@@ -72,6 +73,22 @@ def test_a_hot_key_is_spread_over_tasks_without_changing_the_join(spark, how):
         assert plain_rows(joined) == plain_rows(rows.join(lookup, "key", how))
 
 
+def test_a_hot_key_of_identical_rows_is_spread_too(spark, tmp_path):
+    for part in range(8):
+        (tmp_path / f"{part}.csv").write_text("1,1\n" * 500 + "".join(f"{x},{part}\n" for x in range(250)))
+    points = read_points(spark, str(tmp_path))
+    with settings(spark, FIXED_PLANS | {limits.HOT_ROWS: 200, "spark.sql.files.minPartitionNum": 8}):
+        per_task = rows_per_task(join_lookup(points, points.select("point_id").distinct(), ["point_id"]))
+    assert sum(per_task) == 6000 and max(per_task) < 2000
+
+
+def test_the_state_of_a_loop_keeps_a_true_size(spark):
+    state = spark.range(10)
+    for _ in range(3):
+        state = store(state.join(state, "id"))
+    assert state._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 100_000
+
+
 def test_graphs_too_large_for_a_task_are_contracted(spark):
     path = np.random.default_rng(0).permutation(150).tolist()
     edges = [*zip(path, path[1:]), *((1000, leaf) for leaf in range(900, 1000)), (7000, 7000)]
