@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from farfield.functions.frames import add_columns
-from farfield.kernels.batches import group_numbers, lists, numbers
+from farfield.kernels.batches import lists, numbers
 from farfield.llm.neighbor_graph import (
     FAR,
     NeighborGraph,
@@ -27,7 +27,7 @@ from farfield.llm.neighbor_graph import (
 )
 from farfield.llm.texts import running_total, unpack_matrix
 from farfield.operators.shuffles import join_lookup
-from farfield.sources.scratch import materialize, materialize_measured
+from farfield.sources.scratch import store, store_measured
 
 # Pairs of a query and a node that one task measures in a hop, and that one array operation does.
 TASK_PAIRS, CHUNK_PAIRS = 1 << 21, 1 << 12
@@ -51,7 +51,7 @@ def search(graph: NeighborGraph, queries: DataFrame, k: int, beam_width: int = 1
     """
     if not 1 <= k < beam_width:
         raise ValueError(f"k must be at least 1 and below the beam width, not {k}")
-    asked = materialize(usable_vectors(queries).where(f"size(vector) = {graph.dim}").distinct())
+    asked = store(usable_vectors(queries).where(f"size(vector) = {graph.dim}").distinct())
     distinct = asked.select("key", vector_code().alias("code")).dropDuplicates(["key"])
     beams = _walk(graph, _first_requests(graph, distinct), beam_width)
 
@@ -97,7 +97,7 @@ def _walk(graph: NeighborGraph, beams: DataFrame, width: int) -> DataFrame:
     # Nodes are dealt to blocks at random, so a block hardly ever holds more of a beam than this.
     share = min(width, math.ceil(width / n_blocks + 5 * math.sqrt(width / n_blocks)) + 2)
     pending = "coalesce(sum(size(flatten(requests))), 0)"
-    beams, seen = materialize_measured(beams, pending=pending)
+    beams, seen = store_measured(beams, pending=pending)
     n_groups = max(1, min(n_blocks, seen.n_rows), -(-seen.n_rows * width * 2 * graph.degree // TASK_PAIRS))
     while seen.pending and graph.n_nodes:
         lanes = math.ceil(seen.pending / n_blocks / TASK_PAIRS)
@@ -110,9 +110,10 @@ def _walk(graph: NeighborGraph, beams: DataFrame, width: int) -> DataFrame:
         answer = functools.partial(_answer, share=share)
         replies = cogroup_blocks(requests, stored, n_blocks * lanes, answer, REPLIES_SCHEMA)
 
-        sides = (add_columns(side, block=f"pmod(query, {n_groups})") for side in (beams.drop("requests"), replies))
+        group = f"pmod(query, {n_groups})"
+        sides = (add_columns(side, block=group) for side in (beams.drop("requests"), replies))
         advance = functools.partial(_advance, width=width, n_blocks=n_blocks, n_nodes=graph.n_nodes)
-        beams, seen = materialize_measured(cogroup_blocks(*sides, n_groups, advance, BEAMS_SCHEMA), pending=pending)
+        beams, seen = store_measured(cogroup_blocks(*sides, n_groups, advance, BEAMS_SCHEMA), pending=pending)
     return beams
 
 

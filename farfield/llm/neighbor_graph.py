@@ -28,7 +28,7 @@ from farfield.limits import Limits
 from farfield.llm.groups import with_position
 from farfield.llm.texts import mapped, pack_matrix, running_total, unpack_matrix
 from farfield.operators.shuffles import map_groups
-from farfield.sources.scratch import materialize, materialize_measured
+from farfield.sources.scratch import materialize, materialize_measured, store, store_measured
 
 # With vectors of this length, single precision holds every squared distance exactly.
 CODE_LENGTH = 2000
@@ -116,7 +116,7 @@ def build_graph(
     rows = rows.where(f"size(vector) = {dim}")
     codes = rows.select("key", vector_code().alias("code")).dropDuplicates(["key"])
     codes, seen = materialize_measured(codes)
-    codes, n_nodes = materialize(with_position(codes, "node", [], ["key"])), seen.n_rows
+    codes, n_nodes = store(with_position(codes, "node", [], ["key"])), seen.n_rows
     n_blocks = _block_count(n_nodes * dim, Limits.of(vectors.sparkSession).cores)
 
     drawn = f"transform(sequence(1, {2 * degree}), i -> pmod(xxhash64(node, i), {max(n_nodes, 1)}))"
@@ -124,11 +124,11 @@ def build_graph(
     reach = f"coalesce(sum(get(distances, least(size(distances), {degree}) - 1)), 0)"
     before = math.inf
     for _ in range(max_rounds):
-        graph, seen = materialize_measured(_descend(graph, codes, degree, n_blocks), reach=reach)
+        graph, seen = store_measured(_descend(graph, codes, degree, n_blocks), reach=reach)
         if seen.reach >= (1 - tolerance) * before:
             break
         before = seen.reach
-    nodes = materialize(codes.join(graph.drop("distances").hint("merge"), "node", "left"))
+    nodes = store(codes.join(graph.drop("distances").hint("merge"), "node", "left"))
     return NeighborGraph(nodes, rows, n_nodes, n_blocks, dim, degree)
 
 
