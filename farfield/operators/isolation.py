@@ -17,12 +17,6 @@ from farfield.operators.neighbors import count_up_to, count_within, kth_distance
 from farfield.operators.traversal import require_positive
 from farfield.sources.scratch import materialize
 
-# The standard error of a share measured on this many probes is at most 0.002.
-SHARE_PROBES = 62_500
-
-# A repeatable pseudo-random number between 0 and 1 for each point.
-_UNIFORM = "(xxhash64(point_id) / pow(2, 64) + 0.5)"
-
 _FACTOR_SCHEMA = (
     "point_id BIGINT, n_points BIGINT, k_distance DOUBLE, density DOUBLE, factor DOUBLE, "
     "neighbor_ids ARRAY<BIGINT>, distances ARRAY<DOUBLE>"
@@ -76,18 +70,13 @@ def most_isolated(points: DataFrame, k: int, top: int, dim: int = 2) -> DataFram
     return top_rows(locations.hand_back(leading, points, n_results=top), order, top, "isolation_rank")
 
 
-def outlier_shares(
-    points: DataFrame, distances: Sequence[float], m: int, dim: int, probes: int = SHARE_PROBES
-) -> DataFrame:
-    """Estimate for each distance ``d`` the ``share`` of outliers among the ``n_points`` points.
+def outlier_shares(points: DataFrame, distances: Sequence[float], m: int, dim: int) -> DataFrame:
+    """For each distance ``d``, the exact ``share`` of outliers among the ``n_points`` points.
 
-    A uniform sample of about ``probes`` points is judged exactly, against all the points.
+    One search serves all distances, and looks no farther than the largest.
     """
-    locations = queries = Locations.of(points, dim)
-    if locations.n_points > probes:
-        drawn = f"{_UNIFORM} < {double(probes / locations.n_points)}"
-        queries = Locations.of(points.where(drawn), dim)
-    found = kth_distance(locations, queries, m + 1, up_to=max(distances))
+    locations = Locations.of(points, dim)
+    found = kth_distance(locations, locations, m + 1, up_to=max(distances))
     shares = ", ".join(
         f"struct({double(d)} AS d, sum(IF(distance > {double(d)}, n, 0)) / sum(n) AS share)"
         for d in distances

@@ -137,7 +137,7 @@ VECTOR_OUTLIERS_SQL = sql.statement(
 
 
 def approx_outlier_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated share of outliers among the feature vectors, at three distances."""
+    """The share of outliers among the feature vectors, at three distances."""
     shares = isolation.outlier_shares(tables.vectors(spark, data_dir), [1, 1.5, 3], M, VECTOR_DIM)
     return shares.selectExpr("d", "n_points AS n_vectors", "share AS est_share")
 
