@@ -1,8 +1,9 @@
 """Setting crowded grid cells aside, so that the remaining locations are of bounded density.
 
-The points of a crowded cell need no search: each has more than M neighbors for good, and they all
-belong together. What the other locations need to know about them is counted exactly, by a
-range-count join that divides a crowd of any size among many tasks.
+All points in a box of 2x2 cells are within D of each other. So those of a crowded box need no search:
+each has more than M neighbors for good, and touching crowded cells belong together, which the
+histogram alone shows. Distances are measured only at the edges of a crowd, by a range-count join
+that divides one of any size among many tasks.
 """
 
 from __future__ import annotations
@@ -15,13 +16,13 @@ from farfield.functions.cells import CELL, outer_reach
 from farfield.functions.frames import add_columns, aggregate
 from farfield.functions.geometry import double
 from farfield.operators.components import cell_regions
-from farfield.operators.grid import with_cell
+from farfield.operators.grid import block_aggregate, narrow_to, with_cell
 from farfield.operators.locations import Locations
 from farfield.operators.neighbors import count_within
 from farfield.operators.shuffles import join_lookup
 from farfield.sources.scratch import materialize, materialize_measured
 
-# A cell is crowded if it has more distinct locations than this, and more than M.
+# A cell is crowded if its box has more distinct locations than this, and more than M.
 CROWDED_ABOVE = 32
 
 LOCATION = ["point_id", "n", "x0", "x1"]
@@ -46,14 +47,22 @@ class Crowds:
     def of(cls, locations: Locations, d: float, m: int) -> Crowds:
         placed = with_cell(add_columns(locations.rows, coords="array(x0, x1)"), d).drop("coords")
         cells = aggregate(placed, CELL, size="count(*)", point_id="min(point_id)")
-        crowded, seen = materialize_measured(cells.where(f"size > {max(CROWDED_ABOVE, m)}"))
-        if seen.n_rows > 1:
-            crowded = materialize(cell_regions(crowded, seen.n_rows).selectExpr(*CELL, "label AS crowd"))
+        in_box = "sum(size) OVER (PARTITION BY shiftright(cell_i, 1), shiftright(cell_j, 1))"
+        cells = add_columns(cells, crowded=f"{in_box} > {max(CROWDED_ABOVE, m)}")
+        cells, seen = materialize_measured(cells, n_crowded="count_if(crowded)", fullest="max(size)")
+        crowded = cells.where("crowded").select(*CELL, "point_id")
+        if seen.n_crowded > 1:
+            crowded = materialize(cell_regions(crowded, seen.n_crowded).selectExpr(*CELL, "label AS crowd"))
         else:
             crowded = crowded.selectExpr(*CELL, "point_id AS crowd")
-        marked = join_lookup(placed, crowded, CELL, "left", lookup_rows=seen.n_rows)
+        marked = join_lookup(
+            placed, crowded, CELL, "left", lookup_rows=seen.n_crowded, rows_per_key=seen.fullest
+        )
         members = marked.where("crowd IS NOT NULL")
-        contacts, n_contacts = _contacts(marked, members, crowded, seen.n_rows, d)
+        around = narrow_to(cells.select(*CELL), crowded, seen.n_crowded, blocks=1)
+        edges, at_edges = materialize_measured(_edge_cells(around, crowded, d))
+        near = join_lookup(placed, edges, CELL, lookup_rows=at_edges.n_rows, rows_per_key=seen.fullest)
+        contacts, n_contacts = _contacts(near, members, d)
 
         support = aggregate(contacts, ["point_id"], support="sum(n_within)")
         sparse = join_lookup(
@@ -78,26 +87,29 @@ class Crowds:
         )
 
 
-def _contacts(
-    marked: DataFrame, members: DataFrame, crowded: DataFrame, n_crowded: int, d: float
-) -> tuple[DataFrame, int]:
-    """For each location and each crowded cell near it, the cell's weight within ``d``.
+def _layer(d: float, prefix: str = "") -> str:
+    """A height on a third axis that parts the cells of any 7x7 block by more than ``d``."""
+    width = 2 * outer_reach() + 1
+    return f"(pmod({prefix}cell_i, {width}) * {width} + pmod({prefix}cell_j, {width})) * {double(2 * d)}"
+
+
+def _edge_cells(cells: DataFrame, crowded: DataFrame, d: float) -> DataFrame:
+    """Each cell with the layer ``x2`` and the ``near_crowd`` of the cells of other crowds in its block."""
+    listed = f"collect_list(struct({_layer(d, 'other_')} AS x2, other_crowd AS near_crowd))"
+    foreign = {"near": f"{listed} FILTER (WHERE crowd IS DISTINCT FROM other_crowd)"}
+    marked = cells.join(crowded, list(CELL), "left")
+    return block_aggregate(marked, crowded, outer_reach(), foreign).selectExpr(*CELL, "inline(near)")
+
+
+def _contacts(near: DataFrame, members: DataFrame, d: float) -> tuple[DataFrame, int]:
+    """For each location and each cell of another crowd near it, the cell's weight within ``d``.
 
-    The cells of any 7x7 block are lifted to different layers of a third axis. A location is copied
-    to the layer of each cell in question, where that cell is all that it can see.
+    ``near`` has a copy of the location in the layer of each such cell, where that is all it can see.
     """
-    reach = outer_reach()
-    width = 2 * reach + 1
-    layer = f"(pmod(cell_i, {width}) * {width} + pmod(cell_j, {width})) * {double(2 * d)}"
-    blocks = crowded.selectExpr(*CELL, "crowd AS near_crowd", f"{layer} AS x2")
-    for axis in CELL:
-        blocks = add_columns(blocks, **{axis: f"explode(sequence({axis} - {reach}, {axis} + {reach}))"})
-    near = join_lookup(marked, blocks, CELL, lookup_rows=width**2 * n_crowded)
-    near = near.where("crowd IS DISTINCT FROM near_crowd").selectExpr(*LOCATION, "x2", "near_crowd")
-    queries = Locations.store(near, dim=3)
+    queries = Locations.store(near.select(*LOCATION, "x2", "near_crowd"), dim=3)
     if not queries.count:
         return add_columns(queries.rows, n_within="0L").where("false"), 0
-    lifted = Locations.store(members.selectExpr(*LOCATION, f"{layer} AS x2"), dim=3)
+    lifted = Locations.store(members.selectExpr(*LOCATION, f"{_layer(d)} AS x2"), dim=3)
     counted = count_within(lifted, queries, d)
     contacts, seen = materialize_measured(counted.where("n_within > 0"))
     return contacts, seen.n_rows

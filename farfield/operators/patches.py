@@ -23,8 +23,9 @@ from farfield.operators.shuffles import map_groups
 PATCH = ["patch_i", "patch_j"]
 PLANE = ["x0", "x1"]
 
-# The width of a patch, in neighborhood distances. Only a very wide halo makes it wider.
-PATCH_SPAN = 96
+# The width of a patch, in neighborhood distances. Only a very wide halo makes it wider. With crowds
+# set aside, a patch has at most 150,000 locations of its own.
+PATCH_SPAN = 48
 HALOS_PER_PATCH = 3
 
 # Even a row near a corner is in four patches at most.
