@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from farfield.functions.cells import CELL, is_sure
 from farfield.functions.frames import add_columns, aggregate, small_frame, top_rows
 from farfield.functions.geometry import doubles, require_distance
-from farfield.operators.grid import cell_counts, neighborhood_counts, outlier_totals, with_cell
+from farfield.operators.grid import (
+    cell_counts,
+    deciding_counts,
+    neighborhood_counts,
+    outlier_totals,
+    with_cell,
+)
 from farfield.operators.isolation import isolation_scores
 
 # A sketch with 2 ** 16 registers has a standard error of 0.4%.
@@ -40,7 +46,7 @@ def parameter_sweep(
 ) -> DataFrame:
     """The outlier totals for each distance ``d`` with each threshold ``m``."""
     cells = cell_counts(_for_each_distance(points, distances), "d", ["d"])
-    neighborhoods = _for_each_threshold(neighborhood_counts(cells, ["d"]), thresholds)
+    neighborhoods = _for_each_threshold(deciding_counts(cells, max(thresholds), ["d"]), thresholds)
     totals = outlier_totals(neighborhoods, "m", ["d", "m"])
     return _all_settings(totals, "d DOUBLE, m INT", distances, thresholds)
 

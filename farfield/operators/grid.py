@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from farfield.functions.cells import (
     CELL,
     CELL_AXES,
+    MAX_INDEX,
     cell_index,
     cell_side,
     is_sure,
@@ -25,12 +26,12 @@ from farfield.functions.cells import (
     packed_key,
 )
 from farfield.functions.frames import add_columns, aggregate
-from farfield.functions.geometry import components, is_point
+from farfield.functions.geometry import MAX_MAGNITUDE, components, double, is_point, require_distance
 from farfield.limits import Limits
 from farfield.operators.shuffles import join_lookup
 
-# Cells meet their neighbors in tiles that are 2 ** TILE_BITS cells wide.
-TILE_BITS = 4
+# Where a cell's index is too large for a BIGINT, these hold it as a double; elsewhere they are 0.
+REMOTE = ("remote_i", "remote_j")
 
 
 def with_cell(points: DataFrame, d: float | str, dim: int = 2) -> DataFrame:
@@ -50,15 +51,37 @@ def cell_counts(
     return aggregate(with_cell(points, d, dim), [*by, *CELL_AXES[:dim]], n="count(*)")
 
 
-def _in_own_tile(rows: DataFrame, by: Sequence[str], dim: int) -> DataFrame:
-    indexes = [f"shiftright({axis}, {TILE_BITS})" for axis in CELL_AXES[:dim]]
+def unbounded_cell_counts(points: DataFrame, d: float | str, by: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`cell_counts` in the plane, for a distance so small that indexes may overflow.
+
+    Doubles of that size lie over a thousand cells apart, so along such an axis a cell has no
+    neighbor but itself. The ``REMOTE`` columns therefore work as further groups.
+    """
+    if not isinstance(d, str) and 3 * MAX_MAGNITUDE < MAX_INDEX * require_distance(d):
+        return cell_counts(points, d, by)
+    remote, near = {}, []
+    for name, value in zip(REMOTE, components(2)):
+        index = f"{value} / {cell_side(d)}"
+        overflows = f"abs({index}) >= {double(MAX_INDEX)} AND abs({index}) < DOUBLE('inf')"
+        remote[name] = f"coalesce(IF({overflows}, {index}, NULL), 0D)"
+        near.append(f"IF({overflows}, 0D, {value})")
+    return cell_counts(add_columns(points, **remote, coords=f"array({', '.join(near)})"), d, [*by, *REMOTE])
+
+
+def _tile_bits(reach: int, dim: int) -> int:
+    """Tiles are 2 ** bits cells wide. Wider ones mean fewer copies, but more cells to pass over."""
+    return 4 if dim == 2 else 2 if reach == 1 else 3
+
+
+def _in_own_tile(rows: DataFrame, reach: int, by: Sequence[str], dim: int) -> DataFrame:
+    indexes = [f"shiftright({axis}, {_tile_bits(reach, dim)})" for axis in CELL_AXES[:dim]]
     return rows.selectExpr("*", f"{packed_key(indexes, by)} AS _tile")
 
 
 def _in_reached_tiles(rows: DataFrame, reach: int, by: Sequence[str], dim: int) -> DataFrame:
     copies, indexes = rows, [f"_tile_{axis}" for axis in CELL_AXES[:dim]]
     for axis, index in zip(CELL_AXES, indexes):
-        first, last = (f"shiftright({axis} {sign} {reach}, {TILE_BITS})" for sign in "-+")
+        first, last = (f"shiftright({axis} {sign} {reach}, {_tile_bits(reach, dim)})" for sign in "-+")
         copies = copies.selectExpr("*", f"explode(sequence({first}, {last})) AS {index}")
     return copies.selectExpr(*rows.columns, f"{packed_key(indexes, by)} AS _tile")
 
@@ -72,12 +95,12 @@ def narrow_to(
     are too many to broadcast, nothing is dropped.
     """
     reach = blocks * outer_reach()
-    tiles_per_cell = (2 * reach // 2**TILE_BITS + 2) ** 2
+    tiles_per_cell = (2 * reach // 2 ** _tile_bits(reach, 2) + 2) ** 2
     if tiles_per_cell * n_cells > Limits.of(rows.sparkSession).broadcast_values:
         return rows
     tiles = _in_reached_tiles(cells.select(*by, *CELL), reach, by, dim=2)
     wanted = F.broadcast(tiles.select("_tile"))
-    return _in_own_tile(rows, by, dim=2).join(wanted, "_tile", "left_semi").drop("_tile")
+    return _in_own_tile(rows, reach, by, dim=2).join(wanted, "_tile", "left_semi").drop("_tile")
 
 
 def block_aggregate(
@@ -89,16 +112,20 @@ def block_aggregate(
     by: Sequence[str] = (),
     dim: int = 2,
     how: str = "inner",
+    only: str | None = None,
 ) -> DataFrame:
     """Add to each distinct row of ``cells`` aggregates over the ``others`` within ``reach`` cells.
 
     The aggregates see the other cell's columns as ``other_NAME``, and as ``steps`` how many cells
     away it is. The other cells are copied to the few tiles they can reach (1.9 on average in the
     plane), instead of to all 49 cells of their block. A tile has a fixed number of cells, so no
-    join key can be hot, and the aggregation reuses the partitioning of the join.
+    join key can be hot, and the aggregation reuses the partitioning of the join. Cells that fail
+    the condition ``only`` keep their row, but meet no other cell.
     """
     axes = CELL_AXES[:dim]
-    home = _in_own_tile(cells, by, dim)
+    home = _in_own_tile(cells, reach, by, dim)
+    if only:
+        home, how = add_columns(home, _tile=f"IF({only}, _tile, ~_tile)"), "left"
     away = _in_reached_tiles(others, reach, by, dim)
     away = away.toDF(*(f"other_{name.lstrip('_')}" for name in away.columns))
 
@@ -133,6 +160,21 @@ def neighborhood_counts(
     return block_aggregate(cells, others, reach, sums, by=by, dim=dim, how=how)
 
 
+def deciding_counts(cells: DataFrame, m: int | str, by: Sequence[str] = (), dim: int = 2) -> DataFrame:
+    """Like :func:`neighborhood_counts`, but counting may stop once ``n3`` is above ``m``.
+
+    That is enough for classes and totals, and spares the cells of dense areas most of the work.
+    """
+    reach, others = outer_reach(dim), cells.select(*by, *CELL_AXES[:dim], "n")
+    inner = {"n3": "coalesce(sum(IF(steps <= 1, other_n, NULL)), n)"}
+    outer = {f"n{2 * reach + 1}": f"coalesce(sum(other_n), {'n' if dim == 2 else 'n3'})"}
+    if dim == 2:
+        return block_aggregate(cells, others, reach, inner | outer, by=by, only=f"n <= {m}")
+    # In space the outer block has 27 times the cells of the inner one, which makes two steps pay.
+    near = block_aggregate(cells, others, 1, inner, by=by, dim=dim, only=f"n <= {m}")
+    return block_aggregate(near, others, reach, outer, by=by, dim=dim, only=f"n3 <= {m}")
+
+
 def sure_outlier_cells(neighborhoods: DataFrame, m: int) -> DataFrame:
     """The cells whose points are all outliers."""
     return neighborhoods.where(is_sure(m))
@@ -158,6 +200,12 @@ def outlier_totals(
     )
 
 
+def histogram_totals(cells: DataFrame, m: int | str, by: Sequence[str] = ()) -> DataFrame:
+    """The :func:`outlier_totals` of a planar histogram, which may have ``REMOTE`` columns."""
+    groups = [*by, *(name for name in REMOTE if name in cells.columns)]
+    return outlier_totals(deciding_counts(cells, m, groups), m, by)
+
+
 def totals_change(cells: DataFrame, added: DataFrame, m: int, by: Sequence[str]) -> DataFrame:
     """By how much the ``added`` counts have changed ``n_points`` and the two outlier totals.
 
@@ -186,7 +234,7 @@ def approx_outliers(
     For planar points, the true number of outliers lies between ``sure_outliers`` and that plus
     ``uncertain_points``. With more coordinates only the lower bound holds.
     """
-    return outlier_totals(neighborhood_counts(cell_counts(points, d, by), by), m, by)
+    return histogram_totals(unbounded_cell_counts(points, d, by), m, by)
 
 
 def classify_points(points: DataFrame, d: float, m: int) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from farfield.functions.cells import CELL_AXES, cell_index, outer_reach, outlier_class, packed_key
 from farfield.functions.frames import add_columns, aggregate
 from farfield.functions.geometry import double, require_distance, squared_distance
-from farfield.operators.grid import neighborhood_counts, with_cell
+from farfield.operators.grid import deciding_counts, with_cell
 from farfield.operators.locations import Locations, axis_names, with_axes
 from farfield.operators.shuffles import join_lookup
+from farfield.sources.scratch import materialize_measured
 
 SQUARE = "_square"
 
@@ -84,11 +85,15 @@ def exact_outliers(
     """
     cell = CELL_AXES[:dim]
     placed = with_axes(with_cell(points, d, dim), dim).drop("coords")
-    neighborhoods = neighborhood_counts(aggregate(placed, cell, n=f"sum({weight})"), dim=dim)
+    cells, seen = materialize_measured(
+        aggregate(placed, cell, n=f"sum({weight})", size="count(*)"), fullest="coalesce(max(size), 0)"
+    )
     grid_class = outlier_class(m, outer=f"n{2 * outer_reach(dim) + 1}")
-    unclear = neighborhoods.where(f"n3 <= {m}").selectExpr(*cell, f"{grid_class} AS grid_class")
+    unclear = deciding_counts(cells.drop("size"), m, dim=dim).where(f"n3 <= {m}")
+    unclear = unclear.selectExpr(*cell, f"{grid_class} AS grid_class")
     rows = placed.drop(*cell)
-    suspects = aggregate(join_lookup(placed, unclear, cell), [*rows.columns, "grid_class"], copies="count(*)")
+    suspects = join_lookup(placed, unclear, cell, rows_per_key=seen.fullest)
+    suspects = aggregate(suspects, [*rows.columns, "grid_class"], copies="count(*)")
     counted = count_partners(pairs_within(suspects, rows, d, dim), suspects, weight)
     outliers = counted.where(f"n_within <= {m}")
     return add_columns(outliers, copies="explode(sequence(1, copies))").drop("copies")

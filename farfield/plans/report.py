@@ -28,28 +28,42 @@ SMALLEST_OWN_DISTANCE = 1e-6
 
 
 def report_row(
-    spark: SparkSession, totals: DataFrame | None, m: int, k: int, l: int, n: int, radius: float
+    spark: SparkSession,
+    totals: DataFrame | None,
+    m: int,
+    k: int,
+    l: int,
+    n: int,
+    radius: float,
+    counts: Sequence[str] = TOTALS,
 ) -> DataFrame:
-    """``m, k, l, n_points, radius`` beside the outlier totals, which are null if there are none."""
+    """``m, k, l, n_points, radius`` beside the ``counts`` of the totals; null if there are none."""
     if totals is None:
-        totals = small_frame(spark, [(None, None)], "sure_outliers BIGINT, uncertain_points BIGINT")
+        totals = small_frame(spark, [[None] * len(counts)], ", ".join(f"{name} BIGINT" for name in counts))
     settings = (f"INT({value}) AS {name}" for name, value in (("m", m), ("k", k), ("l", l)))
-    return totals.selectExpr(*settings, f"{n}L AS n_points", f"{double(radius)} AS radius", *TOTALS)
+    return totals.selectExpr(*settings, f"{n}L AS n_points", f"{double(radius)} AS radius", *counts)
 
 
 def outlier_report(
-    points: DataFrame, m: int, k: int, l: int, seed: int | None = None, *, dim: int = 2
+    points: DataFrame,
+    m: int,
+    k: int,
+    l: int,
+    seed: int | None = None,
+    *,
+    dim: int = 2,
+    counts: Sequence[str] = TOTALS,
 ) -> DataFrame:
     """Count and cluster the points, and count outliers at the radius; one row, with the ``centers``.
 
-    Without a positive radius there is no grid, and the totals are null. The points are read four
-    times, so a caller whose points are costly to compute should store them first.
+    ``counts`` may also name ``n_cells``. Without a positive radius there is no grid, and they are
+    null. The points are read four times, so if they are costly to compute, store them first.
     """
     centers = fit_centers(points, k, l, seed=seed, dim=dim)
     n_points, radius = clustering_radius(points, centers, "center_rank", dim=dim).collect()[0]
     totals = approx_outliers(points, radius, m) if radius else None
     listed = centers.selectExpr("sort_array(collect_list(struct(center_rank, coords))).coords")
-    report = report_row(points.sparkSession, totals, m, k, l, n_points, radius)
+    report = report_row(points.sparkSession, totals, m, k, l, n_points, radius, counts)
     return report.withColumn("centers", listed.scalar())
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from farfield.functions.frames import summarize
 from farfield.operators.assignment import clustering_radius
-from farfield.operators.grid import cell_counts, neighborhood_counts, outlier_totals
+from farfield.operators.grid import histogram_totals, unbounded_cell_counts
 from farfield.operators.kcenter import coreset, select_centers
 from farfield.operators.traversal import require_positive
 from farfield.plans.report import report_row, write_report
@@ -16,7 +16,6 @@ from farfield.sources.stored import Commits
 
 PICKS = "center_rank INT, point_id BIGINT, coords ARRAY<DOUBLE>"
 RADIUS = "n_points BIGINT, radius DOUBLE"
-CELLS = "cell_i BIGINT, cell_j BIGINT, n BIGINT"
 
 
 def fingerprint(points: DataFrame) -> str:
@@ -54,7 +53,7 @@ def restartable_report(
     ).collect()[0]
     totals = None
     if radius:
-        cells = stages.once("cells", CELLS, lambda: cell_counts(points, radius))
-        totals = outlier_totals(neighborhood_counts(cells), m)
+        cells = unbounded_cell_counts(points, radius)
+        totals = histogram_totals(stages.once("cells", cells.schema.toDDL(), lambda: cells), m)
     report = report_row(spark, totals, m, k, l, n_points, radius)
     return write_report(report, reports, run=f"{clustering}_m{m}")

@@ -41,7 +41,7 @@ NEIGHBORHOOD_COUNTS_SQL = sql.statement(sql.POINTS, sql.grid(), "SELECT * EXCLUD
 
 def sure_outlier_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells in which every point is an outlier."""
-    return grid.sure_outlier_cells(neighborhood_counts(spark, data_dir), M)
+    return grid.sure_outlier_cells(grid.deciding_counts(cell_counts(spark, data_dir), M), M)
 
 
 SURE_OUTLIER_CELLS_SQL = f"{NEIGHBORHOOD_COUNTS_SQL} WHERE n7 <= {M}"
@@ -49,7 +49,7 @@ SURE_OUTLIER_CELLS_SQL = f"{NEIGHBORHOOD_COUNTS_SQL} WHERE n7 <= {M}"
 
 def uncertain_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells whose points only true distances could settle."""
-    return grid.uncertain_cells(neighborhood_counts(spark, data_dir), M)
+    return grid.uncertain_cells(grid.deciding_counts(cell_counts(spark, data_dir), M), M)
 
 
 UNCERTAIN_CELLS_SQL = f"{NEIGHBORHOOD_COUNTS_SQL} WHERE n3 <= {M} AND n7 > {M}"
@@ -144,7 +144,7 @@ def grid_outliers_3d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scan's outlier totals on a grid of cubes, which keeps both bounds in three dimensions."""
     cloud = tables.scan_cloud(spark, data_dir)
     cells = grid.cell_counts(cloud, D, ["scan_id"], dim=3)
-    neighborhoods = grid.neighborhood_counts(grid.cell_counts(cloud, D, dim=3), dim=3).drop("n")
+    neighborhoods = grid.deciding_counts(grid.cell_counts(cloud, D, dim=3), M, dim=3).drop("n")
     totals = grid.outlier_totals(join_lookup(cells, neighborhoods, CELL_AXES), M, ["scan_id"], dim=3)
     return totals.select("scan_id", "n_points", *TOTALS)
 

@@ -42,6 +42,12 @@ OUTLIER_REPORT_SQL = sql.statement(
 )
 
 
+def outlier_report_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report for the feature vectors, clustered on all coordinates and gridded on the first two."""
+    vectors, counts = tables.vectors(spark, data_dir), ["n_cells", *report.TOTALS]
+    return report.outlier_report(vectors, M, 200, L, dim=tables.VECTOR_DIM, counts=counts).drop("centers")
+
+
 def outlier_report_per_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report for every point set, each at the scale that its own five centers give."""
     points = tables.points(spark, data_dir, "set_id")
