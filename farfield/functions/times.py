@@ -17,6 +17,11 @@ def period_start(timestamp: str, micros: int) -> str:
     return f"timestamp_micros({period_number(timestamp, micros)} * {micros}L)"
 
 
+def days_between(first: int, last: int) -> range:
+    """The numbers of the days that hold any instant between these two, given in microseconds."""
+    return range(first // DAY, last // DAY + 1)
+
+
 def utc_day(timestamp: str) -> str:
     """The instant's date in UTC."""
     return f"date_from_unix_date(CAST({period_number(timestamp, DAY)} AS INT))"

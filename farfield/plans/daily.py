@@ -6,15 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farfield.functions.frames import add_columns, summarize
 from farfield.functions.times import utc_day
-from farfield.operators.shuffles import join_lookup
 from farfield.plans.report import outlier_reports
 from farfield.sources.scratch import materialize_measured
 from farfield.sources.stored import AppendedTable, KeyedTable
 from farfield.sources.tables import distinct_readings
 
-# Up to this many days become a filter, which lets the scan skip all other days.
-MOST_LISTED_DAYS = 1_000
-
 READING_SCHEMA = "event_day DATE, reading_id BIGINT, coords ARRAY<DOUBLE>"
 REPORT_SCHEMA = (
     "event_day DATE, n_points BIGINT, radius DOUBLE, sure_outliers BIGINT, uncertain_points BIGINT"
@@ -26,7 +22,7 @@ class DailyReports:
 
     def __init__(self, spark: SparkSession, path: str, m: int, k: int, l: int):
         self.settings = (m, k, l)
-        self.readings = AppendedTable(spark, f"{path}/readings", READING_SCHEMA)
+        self.readings = AppendedTable(spark, f"{path}/readings", READING_SCHEMA, part="unix_date(event_day)")
         self.reports = KeyedTable(spark, f"{path}/m{m}_k{k}_l{l}", REPORT_SCHEMA, ["event_day"])
 
     def load(self, feed: DataFrame) -> None:
@@ -62,8 +58,4 @@ class DailyReports:
 
     def _stored_on_days_of(self, rows: DataFrame) -> DataFrame:
         """The stored readings of the rows' days."""
-        stored, days = self.readings.read(), rows.select("event_day").distinct()
-        listed = [day for (day,) in days.limit(MOST_LISTED_DAYS + 1).collect()]
-        if len(listed) > MOST_LISTED_DAYS:
-            return join_lookup(stored, days, ["event_day"], "left_semi")
-        return stored.where(stored["event_day"].isin(listed))
+        return self.readings.read(self.readings.parts_of(rows))

@@ -7,9 +7,11 @@ or deleted. A path has one writer per name at a time.
 
 from __future__ import annotations
 
+import bisect
+import itertools
 import re
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Container, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -24,9 +26,11 @@ MARKERS = "_commits"
 # A folder is named NAME-ATTEMPT, where the attempt is a random UUID in hexadecimal.
 ATTEMPT_DIGITS = 32
 
-# A keyed table is written out in full once it has this many partial revisions.
+# A table merges its newest folders once more than this many are of one generation.
 COMPACT_AFTER = 16
 
+PART = "part"
+
 
 def _hadoop_path(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -51,10 +55,26 @@ def read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> Da
     return reader.parquet(*map(literal_path, folders))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that a glob pattern matches."""
+    files, location = _hadoop_path(spark, pattern)
+    return [status.getPath().toString() for status in files.globStatus(location) or ()]
+
+
 class Commit(NamedTuple):
+    """A finished write. One that merges numbered writes is named ``LAST.GENERATION.FIRST``."""
+
     name: str
     folder: str
 
+    @property
+    def generation(self) -> int:
+        return int(self.name.split(".")[1]) if "." in self.name else 0
+
+    @property
+    def first(self) -> str:
+        return self.name.rpartition(".")[2]
+
 
 class Commits:
     """The finished writes under a path, each known by a name."""
@@ -62,13 +82,29 @@ class Commits:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
-    def newest_first(self, pattern: str = "*") -> Iterator[Commit]:
-        """The finished writes whose name matches, in descending order of name."""
+    def _markers(self, pattern: str) -> Sequence:
         glob = f"{literal_path(self.path)}/{MARKERS}/{pattern}-{'?' * ATTEMPT_DIGITS}"
         files, markers = _hadoop_path(self.spark, glob)
-        for status in reversed(files.globStatus(markers) or ()):
-            attempt = status.getPath().getName()
-            yield Commit(attempt.rpartition("-")[0], f"{self.path}/{attempt}")
+        return files.globStatus(markers) or ()
+
+    def _commit(self, marker) -> Commit:
+        attempt = marker.getPath().getName()
+        return Commit(attempt.rpartition("-")[0], f"{self.path}/{attempt}")
+
+    def newest_first(self, pattern: str = "*") -> Iterator[Commit]:
+        """The finished writes whose name matches, in descending order of name."""
+        return map(self._commit, reversed(self._markers(pattern)))
+
+    def unmerged(self) -> list[Commit]:
+        """The numbered writes that no later one has merged, oldest first."""
+        markers, current = self._markers("*"), []
+        end = len(markers)
+        while end:
+            current.append(self._commit(markers[end - 1]))
+            end -= 1
+            if current[-1].generation:
+                end = bisect.bisect_left(markers, current[-1].first, hi=end, key=lambda m: self._commit(m).name)
+        return current[::-1]
 
     def folders(self) -> list[str]:
         """One folder for each finished name."""
@@ -107,11 +143,11 @@ class Commits:
         return read_folders(self.spark, [folder], schema)
 
 
-def publish(rows: DataFrame, path: str) -> DataFrame:
+def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make the rows the current version of the table at ``path``, and return them as read back."""
     with Commits(rows.sparkSession, path).writing() as folder:
-        rows.write.parquet(folder)
-    return read_folders(rows.sparkSession, [folder], rows.schema.toDDL())
+        rows.write.partitionBy(list(partition_by)).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
@@ -120,10 +156,15 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
 
 
 class _RevisedTable:
-    """A table written in numbered revisions. Writing a revision again changes nothing."""
+    """A table written in numbered revisions. Writing a revision again changes nothing.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark, self.schema = spark, schema
+    Only folders of one generation are merged, so a row is rewritten, and a read opens folders, in
+    proportion to the logarithm of the number of revisions. ``part`` is an integer expression, such
+    as a day, by which the folders are divided, so that a read can pass over all other ``parts``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, part: str | None = None):
+        self.spark, self.schema, self.part = spark, schema, part
         self.columns = StructType.fromDDL(schema).names
         self.commits = Commits(spark, path)
 
@@ -138,76 +179,94 @@ class _RevisedTable:
         folder = self.commits.find(revision_name(revision))
         return read_folders(self.spark, [folder] if folder else [], self.schema)
 
+    def parts_of(self, rows: DataFrame) -> set[int] | None:
+        """The parts that the rows would lie in; None if the table is not divided."""
+        return {part for (part,) in rows.selectExpr(self.part).distinct().collect()} if self.part else None
+
+    def _rows(self, commits: Sequence[Commit], parts: Container[int] | None = None) -> DataFrame:
+        folders = [commit.folder for commit in commits]
+        if self.part and parts is not None:
+            divided = (matching_paths(self.spark, f"{literal_path(folder)}/{PART}=*") for folder in folders)
+            folders = [path for path in itertools.chain(*divided) if int(path.rpartition("=")[2]) in parts]
+        return read_folders(self.spark, folders, f"{self.schema}, revision BIGINT")
+
+    def _merged(self, commits: Sequence[Commit], whole: bool) -> DataFrame:
+        return self._rows(commits)
+
+    def _write(self, rows: DataFrame, name: str) -> None:
+        writer = add_columns(rows, **{PART: self.part}).write.partitionBy(PART) if self.part else rows.write
+        with self.commits.writing(name) as folder:
+            writer.parquet(folder)
+
+    def _revise(self, rows: DataFrame, revision: int) -> None:
+        if self.has(revision):
+            return
+        name = revision_name(revision)
+        self._write(rows.selectExpr(*self.columns, f"{revision}L AS revision"), name)
+        for generation in itertools.count():
+            current = self.commits.unmerged()
+            young = [*itertools.takewhile(lambda commit: commit.generation <= generation, current[::-1])][::-1]
+            if len(young) <= COMPACT_AFTER:
+                return
+            merged = self._merged(young, whole=young == current)
+            self._write(merged, f"{name}.{generation + 1:02d}.{young[0].first}")
+
 
 class AppendedTable(_RevisedTable):
     """A table to which each revision adds rows."""
 
     def append(self, rows: DataFrame, revision: int) -> None:
-        if not self.has(revision):
-            with self.commits.writing(revision_name(revision)) as folder:
-                rows.select(self.columns).write.parquet(folder)
+        self._revise(rows, revision)
 
-    def read(self) -> DataFrame:
-        return read_folders(self.spark, self.commits.folders(), self.schema)
+    def read(self, parts: Container[int] | None = None) -> DataFrame:
+        return self._rows(self.commits.unmerged(), parts).drop("revision")
 
     def last_added(self) -> DataFrame:
         return self.changes(self.next_revision() - 1)
 
 
 class KeyedTable(_RevisedTable):
-    """A table with one row per key, which is never null.
+    """A table with one row per key, which is never null and decides the row's ``part``.
 
     A revision stores only the rows it replaces, so its cost follows the size of the change and
     not that of the table. Rows that fail the ``live`` condition stand for deletions.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], live: str = "true"
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        live: str = "true",
+        part: str | None = None,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, part)
         self.key, self.live = list(key), live
 
-    def _current_folders(self) -> list[str]:
-        """The folders since the table was last written out whole, oldest first."""
-        folders = []
-        for name, folder in self.commits.newest_first():
-            folders.insert(0, folder)
-            if name.endswith(".whole"):
-                break
-        return folders
-
-    def read(self) -> DataFrame:
-        folders = self._current_folders()
-        rows = read_folders(self.spark, folders[:1], self.schema)
-        if len(folders) > 1:
-            newer = read_folders(self.spark, folders[1:], f"{self.schema}, revision BIGINT")
-            if len(folders) > 2:
+    def _merged(self, commits: Sequence[Commit], whole: bool, parts: Container[int] | None = None) -> DataFrame:
+        """Each key's newest row. Deletions must stay unless the commits are the ``whole`` table."""
+        rows = self._rows(commits[:1], parts)
+        if len(commits) > 1:
+            newer = self._rows(commits[1:], parts)
+            if len(commits) > 2:
                 newest_first = f"PARTITION BY {', '.join(self.key)} ORDER BY revision DESC"
                 newer = add_columns(newer, age=f"row_number() OVER ({newest_first})").where("age = 1")
-            kept = rows.join(newer, self.key, "left_anti")
-            rows = newer.select(self.columns).unionByName(kept)
-        return rows.where(self.live)
+            rows = newer.drop("age").unionByName(rows.join(newer, self.key, "left_anti"))
+        return rows.where(self.live) if whole else rows
+
+    def read(self, parts: Container[int] | None = None) -> DataFrame:
+        return self._merged(self.commits.unmerged(), True, parts).drop("revision")
 
     def upsert(self, rows: DataFrame, revision: int) -> None:
         """Insert the rows, replacing those with the same key."""
-        if self.has(revision):
-            return
-        with self.commits.writing(revision_name(revision)) as folder:
-            rows.selectExpr(*self.columns, f"{revision}L AS revision").write.parquet(folder)
-        if len(self._current_folders()) > COMPACT_AFTER:
-            with self.commits.writing(f"{revision_name(revision)}.whole") as folder:
-                self.read().write.parquet(folder)
-
-    def accumulate(
-        self, rows: DataFrame, revision: int, merges: Mapping[str, str] | None = None, scope: str = "true"
-    ) -> None:
-        """Add one new row per key to the stored one; ``merges`` names other aggregates than the sum.
-
-        ``scope`` is a condition on the key that all the new rows meet; it lets the scan skip files.
-        """
+        self._revise(rows, revision)
+
+    def accumulate(self, rows: DataFrame, revision: int, merges: Mapping[str, str] | None = None) -> None:
+        """Add one new row per key to the stored one; ``merges`` names other aggregates than the sum."""
         if self.next_revision():
             rows = materialize(rows)
             sums = {name: f"sum({name})" for name in self.columns if name not in self.key}
-            stored = self.read().where(scope).join(rows, self.key, "left_semi")
+            stored = self.read(self.parts_of(rows)).join(rows, self.key, "left_semi")
             rows = aggregate(stored.unionByName(rows), self.key, **(sums | dict(merges or {})))
         self.upsert(rows, revision)

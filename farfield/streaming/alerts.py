@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from farfield.functions.cells import cell_index
 from farfield.functions.frames import add_columns, aggregate, small_frame, summarize
 from farfield.functions.geometry import double, require_distance
-from farfield.functions.times import HOUR, micros_between
+from farfield.functions.times import DAY, HOUR, days_between, micros_between, period_number
 from farfield.operators.locations import with_axes
 from farfield.operators.range_join import count_partners, pairs_within
 from farfield.operators.shuffles import join_lookup
@@ -18,7 +18,7 @@ from farfield.streaming.job import FeedJob
 READING_SCHEMA = "reading_id BIGINT, instant BIGINT, x0 DOUBLE, x1 DOUBLE"
 ALERT_SCHEMA = "reading_id BIGINT, instant BIGINT, n_within BIGINT"
 
-BEFORE_ANY_TIME = -(2**62)
+BEFORE_ANY_TIME, AFTER_ANY_TIME = -(2**62), 2**62
 
 
 def isolated_readings(readings: DataFrame, d: float, m: int, span: int) -> DataFrame:
@@ -58,18 +58,22 @@ class IsolationAlerts(FeedJob):
         super().__init__(spark, path, disorder)
         self.d, self.m = require_distance(d), m
         self.span, self.grace = span_hours * HOUR, grace_hours * HOUR
-        self.readings = AppendedTable(spark, f"{path}/readings", READING_SCHEMA)
+        day = period_number("timestamp_micros(instant)", DAY)
+        self.readings = AppendedTable(spark, f"{path}/readings", READING_SCHEMA, part=day)
         self.frontiers = AppendedTable(spark, f"{path}/frontiers", "judged_before BIGINT")
         self.raised = KeyedTable(
-            spark, f"{path}/alerts", ALERT_SCHEMA, ["instant", "reading_id"], live="n_within > 0"
+            spark, f"{path}/alerts", ALERT_SCHEMA, ["instant", "reading_id"], live="n_within > 0", part=day
         )
 
     def absorb(self, readings: DataFrame, seen: Row, batch_id: int) -> None:
         timely = readings.where(f"{micros_between('event_time', 'received_at')} <= {self.grace}")
         timely = add_columns(with_axes(timely, 2), instant="unix_micros(event_time)")
         self.readings.append(timely, batch_id)
+        settled = seen.clock - self.grace
+        earliest = summarize(timely, earliest="min(instant)").earliest
+        affected_from = AFTER_ANY_TIME if earliest is None else earliest - self.span
         # Batches take the even revisions, which leaves one for a flush after each of them.
-        self._judge(2 * batch_id, seen.earliest - self.span, seen.clock - self.grace - self.span)
+        self._judge(2 * batch_id, affected_from, settled - self.span)
 
     def flush(self) -> None:
         """Judge the readings of the last hours too, when the feed has ended or paused."""
@@ -85,16 +89,18 @@ class IsolationAlerts(FeedJob):
     def _judge(self, revision: int, affected_from: int, settled_before: int) -> None:
         if revision < self.frontiers.next_revision():
             return
-        last = self.frontiers.last_added().collect()
-        judged_before = last[0].judged_before if last else BEFORE_ANY_TIME
+        frontier = self.frontiers.last_added().first()
+        judged_before = frontier.judged_before if frontier else BEFORE_ANY_TIME
         start, end = min(judged_before, affected_from), max(judged_before, settled_before)
 
-        around = self.readings.read().where(f"instant BETWEEN {start - self.span} AND {end + self.span}")
+        first, last = start - self.span, end + self.span
+        days = days_between(first, last)
+        around = self.readings.read(days).where(f"instant BETWEEN {first} AND {last}")
         due = f"instant >= {start} AND instant < {end}"
         alerts = isolated_readings(around, self.d, self.m, self.span).where(due)
         alerts = alerts.select(self.raised.columns)
         if start < judged_before:
-            alerts, standing = materialize(alerts), self.raised.read().where(due)
+            alerts, standing = materialize(alerts), self.raised.read(days).where(due)
             withdrawn = add_columns(standing.join(alerts, "reading_id", "left_anti"), n_within="0L")
             alerts = alerts.subtract(standing).unionByName(withdrawn)
         self.raised.upsert(alerts, revision)

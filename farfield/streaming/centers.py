@@ -14,7 +14,6 @@ from farfield.operators.kcenter import coreset
 from farfield.operators.shuffles import map_groups
 from farfield.operators.traversal import require_positive
 from farfield.sources.stored import AppendedTable, KeyedTable
-from farfield.sources.tables import usable_readings
 from farfield.streaming.job import FeedJob
 
 
@@ -74,10 +73,8 @@ class MaintainCenters(FeedJob):
         super().__init__(spark, path)
         self.k, self.l = k, l
         self.versions = AppendedTable(spark, f"{path}/centers", self.SCHEMA)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """A copy is covered wherever its original is, so nothing needs to be remembered."""
-        return usable_readings(stream).drop("set_id")
+        # A copy is covered wherever its original is, so no ids need to be remembered.
+        self.taken = None
 
     def absorb(self, readings: DataFrame, seen: Row, batch_id: int) -> None:
         k = self.k

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from farfield.functions.cells import CELL, outlier_class
 from farfield.functions.frames import add_columns, aggregate, small_frame, summarize
 from farfield.functions.geometry import require_distance
-from farfield.functions.times import HOUR, micros_between, period_start
+from farfield.functions.times import DAY, HOUR, days_between, micros_between, period_number, period_start
 from farfield.operators.grid import cell_counts, narrow_to, neighborhood_counts, totals_change, with_cell
 from farfield.operators.shuffles import join_lookup
 from farfield.plans.ingest import PointStore
@@ -22,6 +22,13 @@ from farfield.streaming.job import FeedJob, StreamJob
 CELL_COUNT = "cell_i BIGINT, cell_j BIGINT, n BIGINT"
 TOTALS = "sure_outliers BIGINT, uncertain_points BIGINT"
 
+FOLDER_PART = "pmod(xxhash64(folder), 256)"
+
+
+def _counts_by_day(spark: SparkSession, path: str, time: str) -> KeyedTable:
+    schema = f"{time} TIMESTAMP, {CELL_COUNT}"
+    return KeyedTable(spark, path, schema, [time, *CELL], part=period_number(time, DAY))
+
 
 class HourlyCellCounts(FeedJob):
     """Keeps a cell histogram per hour in ``counts``; readings that miss their hour go to ``late``."""
@@ -31,9 +38,7 @@ class HourlyCellCounts(FeedJob):
     ):
         super().__init__(spark, path, disorder)
         self.d, self.open_for = require_distance(d), (1 + grace_hours) * HOUR
-        self.counts = KeyedTable(
-            spark, f"{path}/counts", f"window_start TIMESTAMP, {CELL_COUNT}", ["window_start", *CELL]
-        )
+        self.counts = _counts_by_day(spark, f"{path}/counts", "window_start")
         late = "reading_id BIGINT, event_time TIMESTAMP, received_at TIMESTAMP, coords ARRAY<DOUBLE>"
         self.late = AppendedTable(spark, f"{path}/late", late)
         self.clocks = AppendedTable(spark, f"{path}/clocks", "clock BIGINT")
@@ -43,8 +48,7 @@ class HourlyCellCounts(FeedJob):
         in_time = f"{micros_between('window_start', 'received_at')} <= {self.open_for}"
         self.late.append(hourly.where(f"NOT {in_time}"), batch_id)
         arrived = cell_counts(hourly.where(in_time), self.d, ["window_start"])
-        recent = f"window_start > timestamp_micros({seen.earliest - HOUR}L)"
-        self.counts.accumulate(arrived, batch_id, scope=recent)
+        self.counts.accumulate(arrived, batch_id)
         self.clocks.append(small_frame(self.spark, [(seen.clock,)], self.clocks.schema), batch_id)
 
     def closed_hours(self) -> DataFrame:
@@ -74,9 +78,7 @@ class WindowOutliers(FeedJob):
         super().__init__(spark, path, disorder)
         self.d, self.m = require_distance(d), m
         self.window, self.slide = window_hours * HOUR, slide_hours * HOUR
-        self.slides = KeyedTable(
-            spark, f"{path}/slides", f"slide_start TIMESTAMP, {CELL_COUNT}", ["slide_start", *CELL]
-        )
+        self.slides = _counts_by_day(spark, f"{path}/slides", "slide_start")
         totals = f"window_start TIMESTAMP, n_readings BIGINT, {TOTALS}"
         self.totals = KeyedTable(spark, f"{path}/totals", totals, ["window_start"])
 
@@ -85,9 +87,10 @@ class WindowOutliers(FeedJob):
         first, last = seen.earliest - self.window, seen.latest + self.window
         nearby = f"slide_start BETWEEN timestamp_micros({first}L) AND timestamp_micros({last}L)"
         arrived, counted = materialize_measured(cell_counts(sliced, self.d, ["slide_start"]))
-        self.slides.accumulate(arrived, batch_id, scope=nearby)
+        self.slides.accumulate(arrived, batch_id)
 
-        around = narrow_to(self.slides.read().where(nearby), arrived, counted.n_rows, blocks=2)
+        stored = self.slides.read(days_between(first, last)).where(nearby)
+        around = narrow_to(stored, arrived, counted.n_rows, blocks=2)
         change = totals_change(self._in_windows(around), self._in_windows(arrived), self.m, self.totals.key)
         self.totals.accumulate(change.withColumnRenamed("n_points", "n_readings"), batch_id)
 
@@ -132,7 +135,7 @@ class IngestPointFiles(StreamJob):
         tally = "folder STRING, n_points BIGINT, n_rejected BIGINT"
         self.totals = KeyedTable(spark, f"{path}/totals", f"{tally}, {TOTALS}", ["folder"])
         self.cells = KeyedTable(
-            spark, f"{path}/cells", f"folder STRING, {CELL_COUNT}", ["folder", *CELL]
+            spark, f"{path}/cells", f"folder STRING, {CELL_COUNT}", ["folder", *CELL], part=FOLDER_PART
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -141,7 +144,8 @@ class IngestPointFiles(StreamJob):
         arrived, counted = materialize_measured(cell_counts(lines.where("reason IS NULL"), self.d, by))
         self.cells.accumulate(arrived, batch_id)
 
-        around = narrow_to(self.cells.read(), arrived, counted.n_rows, blocks=2, by=by)
+        stored = self.cells.read(self.cells.parts_of(arrived))
+        around = narrow_to(stored, arrived, counted.n_rows, blocks=2, by=by)
         rejected = aggregate(lines, by, n_rejected="count(reason)")
         change = rejected.join(totals_change(around, arrived, self.m, by), by, "left").fillna(0)
         self.totals.accumulate(change, batch_id)

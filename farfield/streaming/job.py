@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from farfield.functions.frames import small_frame
+from farfield.functions.times import DAY, period_number
 from farfield.limits import Limits
+from farfield.operators.shuffles import join_lookup
 from farfield.sources.scratch import materialize_measured
-from farfield.sources.stored import literal_path
+from farfield.sources.stored import AppendedTable, literal_path
 from farfield.sources.tables import SCHEMAS, usable_readings
 
 
@@ -56,36 +58,52 @@ class StreamJob(ABC):
 class FeedJob(StreamJob):
     """A job that sees each usable reading of a feed once, however often it is delivered.
 
-    By default the state store remembers every ``reading_id``, so no order of delivery is assumed.
+    By default no order of delivery is assumed, and the stream has no state. A copy is identical to
+    its original, so a batch is checked against the stored ids of just the days that it touches.
     If first deliveries follow ``received_at`` to within some interval, pass it as ``disorder``,
-    for example ``"1 hour"``. The state then stays bounded, and nothing changes in the results:
+    for example ``"1 hour"``. Bounded state then replaces that table, and no result changes:
     a copy keeps its first ``received_at``, so once its id is forgotten the watermark drops it.
     """
 
     def __init__(self, spark: SparkSession, path: str, disorder: str | None = None):
         super().__init__(spark, path)
-        self.disorder = disorder
+        self.disorder, self.taken = disorder, None
+        if disorder is None:
+            schema, day = "reading_id BIGINT, event_time TIMESTAMP", period_number("event_time", DAY)
+            self.taken = AppendedTable(spark, f"{path}/taken", schema, part=day)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         readings = usable_readings(stream).drop("set_id")
         if self.disorder is None:
-            return readings.dropDuplicates(["reading_id"])
+            return readings
         timed = readings.withWatermark("received_at", self.disorder)
         return timed.dropDuplicates(["reading_id", "received_at"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         readings, seen = materialize_measured(
-            batch,
+            self._not_taken(batch) if self.taken else batch,
             earliest="unix_micros(min(event_time))",
             latest="unix_micros(max(event_time))",
             clock="unix_micros(max(received_at))",
         )
         if seen.n_rows:
-            # A batch has one partition per state store, and a session without adaptive execution.
+            # A batch may have one partition per state store, and a session without adaptive execution.
             # A union takes the session of its first operand.
             readings = readings.coalesce(Limits.of(self.spark).tasks(seen.n_rows, len(batch.columns)))
-            adopted = small_frame(self.spark, [], batch.schema.toDDL()).union(readings)
+            adopted = small_frame(self.spark, [], readings.schema.toDDL()).union(readings)
             self.absorb(adopted, seen, batch_id)
+            # This comes last, so that a replayed batch finds its readings either all new or all done.
+            if self.taken:
+                self.taken.append(adopted, batch_id)
+
+    def _not_taken(self, batch: DataFrame) -> DataFrame:
+        distinct = batch.dropDuplicates(["reading_id"])
+        if not self.taken.next_revision():
+            return distinct
+        distinct, seen = materialize_measured(distinct)
+        earlier, ids = self.taken.read(self.taken.parts_of(distinct)), distinct.select("reading_id")
+        copies = join_lookup(earlier, ids, ["reading_id"], "left_semi", lookup_rows=seen.n_rows, rows_per_key=1)
+        return distinct.join(copies, "reading_id", "left_anti")
 
     @abstractmethod
     def absorb(self, readings: DataFrame, seen: Row, batch_id: int) -> None:

@@ -11,10 +11,12 @@ from farfield.queries import feed, sql_parts
 from farfield.queries.settings import D, M
 from farfield.sources import stored, tables
 from farfield.sources.point_files import stream_lines
-from farfield.streaming.alerts import IsolationAlerts
+from farfield.sources.stored import read_folders
+from farfield.streaming import alerts
+from farfield.streaming.alerts import IsolationAlerts, isolated_readings
 from farfield.streaming.centers import AssignReadings, MaintainCenters, TrackClusterRadius
 from farfield.streaming.grids import HourlyCellCounts, IngestPointFiles, NovelReadings, WindowOutliers
-from farfield.streaming.job import stream_feed
+from farfield.streaming.job import FeedJob, stream_feed
 from tests import brute_force as brute
 from tests.compare import assert_same_rows, plain_rows, run_sql
 from tests.sessions import settings
@@ -120,6 +122,55 @@ def test_alerts_are_exact_and_written_once_if_the_feed_is_in_order(
         assert written == len(expected)
 
 
+def readings_at(spark, hour: int, received: int):
+    """Fifty readings of one hour, whose ids and positions are the same on every delivery."""
+    hours = {"event_time": hour, "received_at": received}
+    times = (f"timestamp_seconds({3600 * at}) AS {name}" for name, at in hours.items())
+    return spark.range(50 * hour, 50 * hour + 50, numPartitions=1).selectExpr(
+        "id AS reading_id", *times, "array(100D * id, 0D) AS coords"
+    )
+
+
+def test_the_cost_of_a_batch_stays_flat_while_copies_keep_arriving(spark, tmp_path, monkeypatch):
+    class Counting(FeedJob):
+        def absorb(self, readings, seen, batch_id):
+            new_rows.append(seen.n_rows)
+
+    def counted_read(spark, folders, schema):
+        folders_read.append(len(folders))
+        return read_folders(spark, folders, schema)
+
+    new_rows, folders_read, written = [], [], [0]
+    monkeypatch.setattr(stored, "read_folders", counted_read)
+    job = Counting(spark, str(tmp_path))
+    for day in range(40):
+        copies = readings_at(spark, 24 * (day // 2), 24 * (day // 2))
+        job.process(readings_at(spark, 24 * day, 24 * day).union(copies), day)
+        written.append(sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")))
+    assert new_rows == [50] * 40
+    assert sorted(folders_read)[-3:] == [1, stored.COMPACT_AFTER + 1, stored.COMPACT_AFTER + 1]
+    assert written[40] - written[20] < 1.1 * written[20]
+
+
+def test_a_feed_job_has_no_streaming_state(spark, odd_dir, centers, tmp_path):
+    feed_stream = stream_feed(spark, tables.table_path(odd_dir, "point_feed"))
+    query = AssignReadings(str(tmp_path), centers).start(feed_stream, availableNow=True)
+    query.awaitTermination()
+    assert query.lastProgress.numInputRows and not query.lastProgress.stateOperators
+
+
+def test_a_reading_that_is_too_late_reopens_no_judged_hour(spark, tmp_path, monkeypatch):
+    def counted(readings, *arguments):
+        looked_at.append(readings.count())
+        return isolated_readings(readings, *arguments)
+
+    job, looked_at = IsolationAlerts(spark, str(tmp_path), D, M, 3, 2), []
+    monkeypatch.setattr(alerts, "isolated_readings", counted)
+    job.process(readings_at(spark, 10, 10).union(readings_at(spark, 50, 50)), 0)
+    job.process(readings_at(spark, 9, 51).union(readings_at(spark, 51, 51)), 1)
+    assert looked_at == [50, 0] and job.alerts().count() == 50
+
+
 def test_centers_cover_the_readings_of_earlier_runs(spark, odd_dir, deliver):
     rows = deliver(lambda path: MaintainCenters(spark, path, 6, 4), "centers").centers().collect()
     _, readings = brute.arrays(brute.load(odd_dir, "point_feed"))
