@@ -40,18 +40,28 @@ def bucket_points(points: DataFrame, l: int | str, *, hashed: bool = False) -> D
     return add_columns(points, bucket=f"CAST(pmod({source}, {l}) AS INT)")
 
 
+def task_sized_buckets(points: DataFrame, at_least: int, dim: int = 2) -> tuple[DataFrame, int]:
+    """The points in so many even buckets that each fits in a task twice over, and that number."""
+    l = max(at_least, -(-2 * points.count() * dim // Limits.of(points.sparkSession).task_values))
+    return bucket_points(points, l, hashed=True), l
+
+
 def coreset(
     points: DataFrame,
     k: int,
-    l: int | str,
+    l: int | str | None = None,
     by: Sequence[str] = (),
     seed: int | str | None = None,
     *,
     dim: int = 2,
 ) -> DataFrame:
-    """The first stage: up to ``k`` picks from each ``bucket``, with their ``center_rank`` in it."""
+    """The first stage: up to ``k`` picks from each ``bucket``, with their ``center_rank`` in it.
+
+    Points that have a ``bucket`` keep that split. Others are split by their id modulo ``l``.
+    """
+    split = points if "bucket" in points.columns else bucket_points(points, l)
     number = f"bucket + BIGINT(hash({', '.join(by)}))" if by else "bucket"
-    return farthest_first(bucket_points(points, l), k, ["bucket", *by], seed, dim=dim, number=number)
+    return farthest_first(split, k, ["bucket", *by], seed, dim=dim, number=number)
 
 
 def select_centers(
@@ -86,8 +96,12 @@ def fit_centers(
     *,
     dim: int = 2,
 ) -> DataFrame:
-    """Run both stages for each group: ``center_rank, point_id, coords, gap`` of its centers."""
-    picks = coreset(points.selectExpr("point_id", "coords", *by), k, l, by, seed, dim=dim)
+    """Run both stages for each group: ``center_rank, point_id, coords, gap`` of its centers.
+
+    Points that are split already must have at most ``l`` buckets.
+    """
+    split = ["bucket"] if "bucket" in points.columns else []
+    picks = coreset(points.selectExpr("point_id", "coords", *split, *by), k, l, by, seed, dim=dim)
     centers = select_centers(picks, k, by, seed, dim=dim, picks_per_group=k * l)
     return keep_centers(centers, None if by else k * (dim + 3))
 

@@ -11,6 +11,7 @@ from farfield.operators.assignment import nearest_center, prefix_radii
 from farfield.operators.outlier_budget import k_center_with_outliers
 from farfield.operators.projection import standardize
 from farfield.operators.traversal import farthest_first
+from farfield.plans.splits import cluster_split, store_split
 from farfield.queries import sql_parts as sql
 from farfield.queries.settings import D, K, L, M
 from farfield.sources import tables
@@ -24,9 +25,16 @@ VECTOR_ID = "point_id AS vector_id"
 
 def bucket_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points in L even subsets, stored so that later passes see the same split."""
-    split = kcenter.bucket_points(tables.points(spark, data_dir), L, hashed=True)
-    split = split.selectExpr("point_id", *XY, "bucket").sortWithinPartitions("bucket")
-    return publish(split, new_folder(spark, "buckets"))
+    split = store_split(tables.points(spark, data_dir), L, new_folder(spark, "buckets"))
+    return split.selectExpr("point_id", *XY, "bucket")
+
+
+def k_center_stored_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scan point's subset in a stored even split, and its part in clustering that split."""
+    split = store_split(tables.scan_cloud(spark, data_dir), L, new_folder(spark, "buckets"))
+    return cluster_split(split, K, dim=3).selectExpr(
+        "scan_id", *XY, "coords[2] AS z", "bucket", "coreset_rank", "center_rank", "radius"
+    )
 
 
 def coreset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,17 +66,11 @@ K_CENTER_SQL = sql.statement(
 
 def k_center_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """32 feature vectors that cover all the others within four times the best radius."""
-    centers = kcenter.k_center(tables.vectors(spark, data_dir), 32, L, dim=VECTOR_DIM)
+    split, l = kcenter.task_sized_buckets(tables.vectors(spark, data_dir), L, VECTOR_DIM)
+    centers = kcenter.k_center(split, 32, l, dim=VECTOR_DIM)
     return centers.selectExpr("center_rank", VECTOR_ID, "gap", "radius")
 
 
-VECTOR_CENTERS_SQL = sql.statement(
-    sql.VECTORS,
-    sql.clustering(32, L, dim=VECTOR_DIM),
-    f"SELECT center_rank, {VECTOR_ID}, gap, radii.radius FROM centers JOIN radii USING (g)",
-)
-
-
 def standardized_k_center(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centers of the feature vectors once every axis has the same scale, so that none dominates."""
     vectors = standardize(tables.vectors(spark, data_dir), VECTOR_DIM)

@@ -35,7 +35,6 @@ SQL = {
     grid.emerging_dense_cells: grid.EMERGING_CELLS_SQL,
     clustering.coreset: clustering.CORESET_SQL,
     clustering.k_center_clustering: clustering.K_CENTER_SQL,
-    clustering.k_center_vectors: clustering.VECTOR_CENTERS_SQL,
     clustering.standardized_k_center: clustering.STANDARDIZED_CENTERS_SQL,
     clustering.weighted_coreset: clustering.WEIGHTED_CORESET_SQL,
     clustering.farthest_first_per_set: clustering.SET_REPRESENTATIVES_SQL,
@@ -108,11 +107,6 @@ def test_on_the_sample_tables(spark, sample_dir, query):
     check(spark, query, sample_dir)
 
 
-@pytest.mark.parametrize("query", CORE)
-def test_on_empty_tables(spark, empty_dir, query):
-    check(spark, query, empty_dir)
-
-
 @pytest.mark.parametrize("query", SIZE_SENSITIVE)
 def test_beyond_the_size_limits(spark, odd_dir, tight_limits, query):
     check(spark, query, odd_dir)

@@ -9,11 +9,13 @@ from pyspark.errors import PySparkException
 
 from farfield.functions.frames import add_columns, small_frame
 from farfield.operators.grid import cell_counts
+from farfield.operators.kcenter import coreset
 from farfield.plans import restartable
 from farfield.plans.changes import CellHistogram, PointTable
 from farfield.plans.daily import DailyReports
 from farfield.plans.models import AnomalyModel, KCenterModel, PrototypeClassifier
 from farfield.plans.report import outlier_report, read_reports, write_report
+from farfield.plans.splits import store_split
 from farfield.queries.upkeep import MERGED_POINTS_SQL
 from farfield.sources import stored, tables
 from farfield.sources.stored import AppendedTable, KeyedTable, publish, read_published
@@ -53,10 +55,21 @@ def test_a_keyed_table_reads_the_same_before_and_after_compaction(spark, tmp_pat
         table.upsert(small_frame(spark, [(9, 9)], table.schema), revision)
         expected = {key: n for key, n in (expected | change).items() if n}
         assert dict(plain_rows(table.read())) == expected
-    assert len(list(tmp_path.glob("*.whole-*"))) == 1
+    assert [commit.generation for commit in table.commits.unmerged()] == [1, 0]
     assert plain_rows(table.changes(3)) == [(2, 0)]
 
 
+def test_merging_young_folders_leaves_old_ones_alone_and_keeps_deletions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "COMPACT_AFTER", 1)
+    table = KeyedTable(spark, str(tmp_path), "key INT, n INT", ["key"], live="n > 0", part="key DIV 2")
+    for revision in range(7):
+        table.upsert(small_frame(spark, [(revision, 1), (revision - 4, 0)], table.schema), revision)
+    assert [commit.generation for commit in table.commits.unmerged()] == [2, 1, 0]
+    assert plain_rows(table.read()) == [(3, 1), (4, 1), (5, 1), (6, 1)]
+    assert plain_rows(table.read({2})) == [(4, 1), (5, 1)]
+    assert all("/part=2/" in name for name in table.read({2}).inputFiles())
+
+
 @pytest.mark.parametrize("format", ["parquet", "json"])
 def test_a_named_run_is_reported_once(spark, tmp_path, format):
     for n_points, run in [(1, "a"), (2, "a"), (3, "b")]:
@@ -84,6 +97,16 @@ def test_a_stopped_report_resumes_after_its_last_finished_stage(spark, tmp_path,
     assert len(commits_under(work)) == 8
 
 
+def test_a_coreset_keeps_a_split_that_another_job_stored(spark, tmp_path):
+    points = add_columns(points_frame(spark, SPIRAL), point_id="4 * point_id")
+    with pytest.raises(ValueError, match="at least 1"):
+        store_split(points, 0, str(tmp_path))
+    buckets = dict(plain_rows(store_split(points, 4, str(tmp_path)).select("point_id", "bucket")))
+    picks = coreset(read_published(spark, str(tmp_path)), 2).collect()
+    assert len(picks) == 8 and all(pick.bucket == buckets[pick.point_id] for pick in picks)
+    assert len(list(tmp_path.glob("*/bucket=*"))) == 4
+
+
 def test_other_points_have_another_fingerprint(spark):
     variants = [SPIRAL, [*SPIRAL[:-1], (0, 0.5)], SPIRAL[::-1], []]
     assert len({restartable.fingerprint(points_frame(spark, coords)) for coords in variants}) == 4
