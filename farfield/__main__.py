@@ -13,7 +13,7 @@ from farfield.sources.scratch import new_folder
 
 def main(argv: Sequence[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="farfield", description=__doc__)
-    parser.add_argument("path", help="a point file, or a folder of them")
+    parser.add_argument("path", help="point files, folders or patterns, separated by commas")
     parser.add_argument("M", help="an outlier has at most M points near it, itself included")
     parser.add_argument("K", help="number of centers")
     parser.add_argument("L", help="number of subsets that are clustered in parallel")

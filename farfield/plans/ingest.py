@@ -2,39 +2,47 @@
 
 from __future__ import annotations
 
+import functools
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 
+from farfield.functions.cells import CELL
 from farfield.functions.frames import add_columns, aggregate
-from farfield.operators.grid import label_rows
+from farfield.operators.grid import cell_counts, deciding_counts, label_rows, outlier_totals
 from farfield.operators.shuffles import join_lookup
-from farfield.sources.point_files import parse_lines, read_lines, write_points
+from farfield.sources.point_files import list_files, parse_lines, read_lines, split_paths, write_points
 from farfield.sources.scratch import materialize, materialize_measured
-from farfield.sources.stored import Commits, read_folders, revision_name
+from farfield.sources.stored import Commits, literal_path, matching_paths, read_folders, revision_name
 
 FILE = ["folder", "file_name"]
+VERSION = ["file_path", "file_size", "modified"]
+VERSION_SCHEMA = "file_path STRING, file_size BIGINT, modified TIMESTAMP, revision BIGINT"
 LINE_SCHEMA = (
-    "file_path STRING, folder STRING, file_name STRING, coords ARRAY<DOUBLE>, "
-    "line_text STRING, reason STRING"
+    f"{VERSION_SCHEMA}, folder STRING, file_name STRING, coords ARRAY<DOUBLE>, line_text STRING, reason STRING"
 )
 
 
 def validate_files(lines: DataFrame) -> DataFrame:
-    """Judge each file of ``folder, file_name, line_no, line_text``, and show its first bad line."""
-    parsed = parse_lines(lines).selectExpr(
-        *FILE,
-        "IF(reason IS NULL, size(coords), NULL) AS dim",
-        "IF(reason IS NULL, NULL, line_no) AS bad_line",
-        "IF(reason IS NULL, NULL, line_text) AS bad_text",
-    )
-    files = aggregate(
-        parsed,
-        FILE,
+    """Judge each file, and show its first bad line with its number.
+
+    The lines come either straight from :func:`read_lines`, or from a table of ``folder, file_name,
+    line_no, line_text``.
+    """
+    numbered = "line_no" in lines.columns
+    file = FILE if numbered else ["file_path", *FILE]
+    if not numbered:
+        lines = add_columns(lines, line_no="monotonically_increasing_id()")
+    parts = aggregate(
+        parse_lines(lines),
+        file if numbered else [*file, "split_start"],
+        first_line="min(line_no)",
         n_lines="count(*)",
-        n_bad="count(bad_line)",
-        first_bad_line="min(bad_line)",
-        first_bad_text="min_by(bad_text, bad_line)",
-        min_dim="min(dim)",
-        max_dim="max(dim)",
+        n_bad="count(reason)",
+        first_bad_line="min(IF(reason IS NULL, NULL, line_no))",
+        first_bad_text="min_by(line_text, line_no) FILTER (WHERE reason IS NOT NULL)",
+        min_dim="min(IF(reason IS NULL, size(coords), NULL))",
+        max_dim="max(IF(reason IS NULL, size(coords), NULL))",
     )
     verdict = """CASE
         WHEN n_bad > 0 THEN 'bad_lines'
@@ -42,37 +50,72 @@ def validate_files(lines: DataFrame) -> DataFrame:
         WHEN max_dim = 1 THEN 'one_dimension'
         ELSE 'ok'
     END"""
-    return add_columns(files, verdict=verdict)
+    return add_columns(parts.drop("first_line") if numbered else _join_splits(parts, file), verdict=verdict)
+
+
+def _join_splits(splits: DataFrame, file: list[str]) -> DataFrame:
+    """A line's number is its place in its split, after the lines of the file's earlier splits."""
+    earlier = "sum(n_lines) OVER (PARTITION BY file_path ORDER BY split_start) - n_lines"
+    return aggregate(
+        add_columns(splits, first_bad_line=f"{earlier} + first_bad_line - first_line + 1"),
+        file,
+        n_lines="sum(n_lines)",
+        n_bad="sum(n_bad)",
+        first_bad_line="min(first_bad_line)",
+        first_bad_text="min_by(first_bad_text, first_bad_line)",
+        min_dim="min(min_dim)",
+        max_dim="max(max_dim)",
+    )
 
 
 class PointStore:
     """A point table loaded from text files, and the quarantine of their bad lines.
 
-    One pass and one commit write both, so every loaded line is in exactly one of the two.
+    One pass and one commit write both, so every loaded line is in exactly one of the two. A file is
+    known by its path, size and time of modification. The commit that loads a changed file also
+    retires the version before it.
     """
 
     def __init__(self, spark: SparkSession, path: str, dim: int | None = None):
         self.spark, self.dim, self.commits = spark, dim, Commits(spark, path)
 
-    def load_files(self, path: str) -> None:
-        """Add the files under a path that are not in the store yet."""
-        self.load(read_lines(self.spark, path))
-
-    def load(self, lines: DataFrame) -> None:
-        """Like :meth:`load_files` for lines that are read already; a file is known by its path."""
-        revision = self.commits.next_revision()
-        if revision:
-            known, seen = materialize_measured(self.lines().select("file_path").distinct())
-            lines = join_lookup(lines, known, ["file_path"], "left_anti", lookup_rows=seen.n_rows)
-        self.add(lines, revision)
-
-    def add(self, lines: DataFrame, revision: int) -> DataFrame:
+    def load_files(self, path: str, mirror: bool = False) -> DataFrame:
+        """Load the new and changed files under a path; return the stored lines of all files there.
+
+        Untouched files are not parsed or stored again. With ``mirror``, files that are no longer
+        under the path are withdrawn from the store.
+        """
+        present, listed = materialize_measured(list_files(self.spark, path).select(VERSION))
+        known = materialize(self._current("files", VERSION_SCHEMA))
+        stale = known.join(present, VERSION, "left_anti")
+        stale = stale if mirror else stale.join(present, "file_path", "left_semi")
+        new, seen = materialize_measured(
+            present.distinct().join(known, VERSION, "left_anti"), oldest="unix_micros(min(modified))"
+        )
+        retired = None if not self.commits.next_revision() or stale.isEmpty() else stale
+        if seen.n_rows or retired:
+            self.add(self._lines_of(new, seen.n_rows, seen.oldest, path), self.commits.next_revision(), retired)
+        return join_lookup(self.lines(), present.select("file_path"), ["file_path"], lookup_rows=listed.n_rows)
+
+    def _lines_of(self, files: DataFrame, n_files: int, oldest: int | None, path: str) -> DataFrame:
+        """The lines of some files under a path, once each however many of its entries match them."""
+        parts = []
+        for entry in split_paths(path):
+            # Spark applies this condition to the list of files, and opens no older one.
+            recent = f"modified >= timestamp_micros({oldest}L)" if n_files else "false"
+            lines = read_lines(self.spark, entry).where(recent)
+            parts.append(join_lookup(lines, files, VERSION, "left_semi", lookup_rows=n_files))
+            files = files.join(list_files(self.spark, entry), "file_path", "left_anti")
+        return functools.reduce(DataFrame.unionByName, parts)
+
+    def add(self, lines: DataFrame, revision: int, retired: DataFrame | None = None) -> DataFrame:
         """Store the lines as a numbered load, unless it exists, and return that load."""
         name = revision_name(revision)
         folder = self.commits.find(name)
         if folder is None:
             parsed = parse_lines(lines, self.dim).selectExpr(
-                "file_path",
+                *VERSION,
+                f"{revision}L AS revision",
                 *FILE,
                 "coords",
                 "IF(reason IS NULL, NULL, line_text) AS line_text",
@@ -81,18 +124,42 @@ class PointStore:
             )
             with self.commits.writing(name) as folder:
                 parsed.write.partitionBy("kind").parquet(folder)
-        return read_folders(self.spark, [folder], LINE_SCHEMA)
+                self._read([folder], "kind=*", VERSION_SCHEMA).distinct().write.parquet(f"{folder}/files")
+                if retired:
+                    retired.write.parquet(f"{folder}/retired")
+        return self._read([folder], "kind=*", LINE_SCHEMA)
+
+    def _read(self, loads: list[str], pattern: str, schema: str) -> DataFrame:
+        found = (matching_paths(self.spark, f"{literal_path(load)}/{pattern}") for load in loads)
+        return read_folders(self.spark, list(itertools.chain(*found)), schema)
+
+    def _current(self, pattern: str, schema: str = LINE_SCHEMA) -> DataFrame:
+        loads = self.commits.folders()
+        rows, retired = self._read(loads, pattern, schema), self._read(loads, "retired", VERSION_SCHEMA)
+        if not retired.inputFiles():
+            return rows
+        key = ["file_path", "revision"]
+        return join_lookup(rows, retired.select(key), key, "left_anti", lookup_rows=retired.count())
 
     def lines(self) -> DataFrame:
-        return read_folders(self.spark, self.commits.folders(), LINE_SCHEMA)
+        return self._current("kind=*")
 
     def points(self) -> DataFrame:
         """``folder, file_name, dim, coords`` of each good line."""
-        return self.lines().where("reason IS NULL").selectExpr(*FILE, "size(coords) AS dim", "coords")
+        return self._current("kind=points").selectExpr(*FILE, "size(coords) AS dim", "coords")
 
     def quarantine(self) -> DataFrame:
         """``folder, file_name, line_text, reason`` of each bad line."""
-        return self.lines().where("reason IS NOT NULL").select(*FILE, "line_text", "reason")
+        return self._current("kind=quarantine").select(*FILE, "line_text", "reason")
+
+    def file_totals(self, d: float, m: int) -> DataFrame:
+        """Each file's ``n_points``, ``n_rejected`` and outlier totals among the points of all files."""
+        lines = self.lines()
+        cells = materialize(cell_counts(lines.where("reason IS NULL"), d, FILE))
+        blocks = deciding_counts(aggregate(cells, CELL, n="sum(n)"), m).drop("n")
+        totals = outlier_totals(join_lookup(cells, blocks, CELL), m, FILE)
+        tallies = aggregate(lines, FILE, n_rejected="count(reason)").join(totals, FILE, "left").fillna(0)
+        return tallies.select(*FILE, "n_points", "n_rejected", "sure_outliers", "uncertain_points")
 
 
 class CleanExport:
@@ -112,7 +179,7 @@ class CleanExport:
 
     def point_files(self) -> str:
         """The folder of the current point files, which the report job accepts as its path."""
-        return f"{self.commits.latest()}/points"
+        return literal_path(f"{self.commits.latest()}/points")
 
     def removed(self) -> DataFrame:
         folder = f"{self.commits.latest()}/removed"

@@ -8,7 +8,6 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
@@ -22,9 +21,10 @@ from farfield.sources.point_files import (
     as_points,
     parse_lines,
     read_lines,
+    split_paths,
 )
 from farfield.sources.scratch import materialize_measured
-from farfield.sources.stored import AppendedTable
+from farfield.sources.stored import AppendedTable, matching_paths
 
 CONCURRENT_RUNS = 8
 REQUESTS_AT_A_TIME = 256
@@ -68,18 +68,16 @@ def _integer(name: str, text: str) -> int:
     return value
 
 
-def _input_lines(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        return read_lines(spark, path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        raise RunFailed("no_input", f"{path} does not exist") from None
+def _require_input(spark: SparkSession, path: str) -> None:
+    for entry in split_paths(path):
+        if not entry or not matching_paths(spark, entry):
+            raise RunFailed("no_input", f"nothing matches {entry!r}")
 
 
 def _checked_points(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
     """Parse the files once, for all later passes; return the points and their dimension."""
-    parsed = parse_lines(_input_lines(spark, path), padding=ASCII_WHITE_SPACE)
+    _require_input(spark, path)
+    parsed = parse_lines(read_lines(spark, path), padding=ASCII_WHITE_SPACE)
     parsed, seen = materialize_measured(
         parsed.selectExpr("coords", f"{QUOTED_LINE} AS problem"),
         problem="min(problem)",
@@ -126,13 +124,14 @@ def run_tolerant_report(
     """Like :func:`run_report` for dirty planar files: bad lines are counted as ``n_rejected``.
 
     The files are loaded into the :class:`PointStore` at ``store``, which quarantines those lines.
-    The report covers all that the store holds.
+    The report covers the files under ``path`` as they are now, whatever else the store holds.
     """
     path, m, k, l = Arguments.parse([path, m, k, l])
-    loaded = PointStore(spark, store, dim=2)
-    loaded.load(_input_lines(spark, path))
-    report = outlier_report(as_points(loaded.points()), m, k, l, seed)
-    report = add_columns(report, n_rejected=f"{loaded.quarantine().count()}L")
+    _require_input(spark, path)
+    lines = PointStore(spark, store, dim=2).load_files(path)
+    lines, seen = materialize_measured(lines.select("coords"), n_points="count(coords)")
+    report = outlier_report(as_points(lines.where("coords IS NOT NULL")), m, k, l, seed)
+    report = add_columns(report, n_rejected=f"{seen.n_rows - seen.n_points}L")
     return write_report(report.select(F.lit(path).alias("path"), "*"), reports)
 
 
@@ -143,6 +142,8 @@ def run_requests(
 
     ``locate`` turns the folder that a request names into a path. Runs are independent Spark jobs,
     so several are submitted at once, and one that fails only gets its ``status`` and ``message``.
+    A run that Spark itself fails gets no outcome, so that the next call tries it again. Such errors
+    are raised together, once all the other outcomes are stored.
     """
     spark = requests.sparkSession
     table = AppendedTable(spark, outcomes, OUTCOME_SCHEMA)
@@ -156,6 +157,7 @@ def run_requests(
         return "ok", None, *report.select(RESULT_COLUMNS).collect()[0]
 
     waiting = requests.join(table.read(), "request_id", "left_anti").toLocalIterator()
+    errors = []
     with ThreadPoolExecutor(CONCURRENT_RUNS) as pool:
         while batch := list(itertools.islice(waiting, REQUESTS_AT_A_TIME)):
             typed = [None if request.args is None else tuple(request.args) for request in batch]
@@ -163,6 +165,10 @@ def run_requests(
                 args: pool.submit(inheritable_thread_target(spark)(outcome), args)
                 for args in dict.fromkeys(typed)
             }
-            rows = [(request.request_id, *runs[args].result()) for request, args in zip(batch, typed)]
+            errors += filter(None, (run.exception() for run in runs.values()))
+            finished = {args: run.result() for args, run in runs.items() if not run.exception()}
+            rows = [(r.request_id, *finished[args]) for r, args in zip(batch, typed) if args in finished]
             table.append(small_frame(spark, rows, OUTCOME_SCHEMA), table.next_revision())
+    if errors:
+        raise ExceptionGroup("some runs broke off and are still waiting", errors)
     return table.read()

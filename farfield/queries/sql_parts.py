@@ -47,16 +47,23 @@ READINGS = table(
 )
 
 _FIELD = r"[ \t\r]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\r]*"
-LINES = table(
-    "lines",
-    f"""SELECT * EXCLUDE (fields), CASE WHEN list_count(fields) = len(fields)
-        AND list_max(fields) <= 1e9 AND list_min(fields) >= -1e9 THEN fields END AS coords
-    FROM (
-        SELECT *, list_transform(string_split(line_text, ','), lambda f: TRY_CAST(
-            CASE WHEN regexp_full_match(f, '{_FIELD}') THEN trim(f, E' \\t\\r') END AS DOUBLE
-        )) AS fields
-        FROM point_lines)""",
-)
+
+
+def lines(text: str = "line_text") -> str:
+    """``lines``: each row of ``point_lines``, with ``coords`` if its text is a good line."""
+    return table(
+        "lines",
+        f"""SELECT * EXCLUDE (fields), CASE WHEN list_count(fields) = len(fields)
+            AND list_max(fields) <= 1e9 AND list_min(fields) >= -1e9 THEN fields END AS coords
+        FROM (
+            SELECT *, list_transform(string_split({text}, ','), lambda f: TRY_CAST(
+                CASE WHEN regexp_full_match(f, '{_FIELD}') THEN trim(f, E' \\t\\r') END AS DOUBLE
+            )) AS fields
+            FROM point_lines)""",
+    )
+
+
+LINES = lines()
 
 OUTLIER_CLASS = f"CASE WHEN n7 <= {M} THEN 'sure' WHEN n3 <= {M} THEN 'uncertain' ELSE 'inlier' END"
 

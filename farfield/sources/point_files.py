@@ -1,8 +1,16 @@
-"""Point files: headerless text with one point per line, as comma-separated numbers."""
+"""Point files: headerless text with one point per line, as comma-separated numbers.
+
+One byte order mark at the very start of a file is dropped; any other makes its line bad. Files whose
+name starts with ``_`` or ``.`` are not input, as everywhere in Spark. A *path* may list several
+files, folders or glob patterns with commas between them, and what two of them match counts twice.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import functools
+import re
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from farfield.functions.frames import add_columns
 from farfield.functions.geometry import MAX_MAGNITUDE, double
@@ -18,25 +26,54 @@ NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 # Splitting on LF alone leaves the CR of a CRLF file as padding, and a stray CR inside its line.
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
+LINE_TEXT = "value AS line_text"
 QUOTED_LINE = "concat(reason, ' in ', file_path, ': \"', line_text, '\"')"
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
+def _with_origin(files: DataFrame, *content: str) -> DataFrame:
     def decoded(part: str) -> str:
         return f"IF(contains({part}, '%'), url_decode(replace({part}, '+', '%2B')), {part})"
 
     parent = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
-    return text.selectExpr(
+    return files.selectExpr(
         "_metadata.file_path AS file_path",
+        "_metadata.file_size AS file_size",
+        "_metadata.file_modification_time AS modified",
         f"{decoded(parent)} AS folder",
         f"{decoded('_metadata.file_name')} AS file_name",
-        "value AS line_text",
+        *content,
     )
 
 
+def split_paths(path: str) -> list[str]:
+    """The entries of a list of paths. A comma in braces or after a backslash separates nothing."""
+    entries, depth = [""], 0
+    for sign in re.findall(r"\\?.", path, re.DOTALL):
+        depth += (sign == "{") - (sign == "}")
+        if sign == "," and not depth:
+            entries.append("")
+        else:
+            entries[-1] += sign
+    return entries
+
+
+def _read_each(reader: DataFrameReader, path: str, *content: str) -> DataFrame:
+    parts = (_with_origin(reader.load(entry), *content) for entry in split_paths(path))
+    return functools.reduce(DataFrame.union, parts)
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file_path, file_size, modified, folder, file_name`` of the files that are not empty."""
+    return _read_each(spark.read.format("binaryFile").options(**TEXT_OPTIONS), path)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_path, folder, file_name, line_text`` for every line of every file under a path."""
-    return _with_origin(spark.read.options(**TEXT_OPTIONS).text(path))
+    """Every ``line_text`` under a path, with its file as in :func:`list_files`.
+
+    Large files are read in parallel splits, and ``split_start`` is the first byte of the line's.
+    """
+    reader = spark.read.format("text").options(**TEXT_OPTIONS)
+    return _read_each(reader, path, "_metadata.file_block_start AS split_start", LINE_TEXT)
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -44,7 +81,7 @@ def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = N
     reader = spark.readStream.options(**TEXT_OPTIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_origin(reader.text(path))
+    return _with_origin(reader.text(path), LINE_TEXT)
 
 
 def parse_lines(lines: DataFrame, dim: int | None = None, padding: str = BLANKS) -> DataFrame:

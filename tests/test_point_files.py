@@ -10,13 +10,16 @@ from pyspark.errors import PySparkException
 
 from farfield.__main__ import main
 from farfield.functions.frames import small_frame
-from farfield.plans.ingest import CleanExport, PointStore
+from farfield.plans import report_job
+from farfield.plans.ingest import CleanExport, PointStore, validate_files
 from farfield.plans.report import read_reports
-from farfield.plans.report_job import Arguments, RunFailed, run_report, run_requests
-from farfield.sources.point_files import parse_lines, read_points, write_points
+from farfield.plans.report_job import Arguments, RunFailed, run_report, run_requests, run_tolerant_report
+from farfield.sources.point_files import parse_lines, read_lines, read_points, split_paths, write_points
 from tests import brute_force as brute
 from tests.compare import plain_rows
 from tests.made_up import BAD_LINES, points_frame
+from tests.sessions import settings
+from tests.stops import stopping_before_commit
 
 CLOUD = np.random.default_rng(5).standard_t(3, (300, 3))
 CLOUD_TEXT = "".join(",".join(map(repr, point)) + "\n" for point in CLOUD.tolist())
@@ -72,6 +75,80 @@ def test_each_file_is_loaded_once_and_bad_lines_are_quarantined(spark, tmp_path)
     ]
 
 
+def test_only_one_byte_order_mark_at_the_start_of_a_file_is_dropped(spark, tmp_path):
+    store = PointStore(spark, f"{tmp_path}/store")
+    store.load_files(write_files(tmp_path / "in", {"a": "\ufeff1,2\n\ufeff3,4\n", "b": "\ufeff\ufeff5,6\n"}))
+    assert [row.coords for row in store.points().collect()] == [[1, 2]]
+    assert {row.line_text for row in store.quarantine().collect()} == {"\ufeff3,4", "\ufeff5,6"}
+
+
+def test_files_are_validated_with_line_numbers_across_their_splits(spark, tmp_path):
+    files = {"x/a": "1,2\n" * 700 + "oops\n" + "1,2,3\n" * 300 + "\n", "y/x/a": "1\n" * 900, "x/b": "1,2\n3,4,5"}
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 999, "spark.sql.files.openCostInBytes": 1}):
+        verdicts = plain_rows(validate_files(read_lines(spark, write_files(tmp_path, files))).drop("file_path"))
+    assert verdicts == [
+        ("x", "a", 900, 0, None, None, 1, 1, "one_dimension"),
+        ("x", "a", 1002, 2, 701, "oops", 2, 3, "bad_lines"),
+        ("x", "b", 2, 0, None, None, 2, 3, "ragged"),
+    ]
+
+
+def test_a_list_of_paths_pools_its_matches_and_needs_every_entry(spark, tmp_path):
+    assert split_paths(r"a,b/{c,d},e\,f") == ["a", "b/{c,d}", r"e\,f"]
+    root = write_files(tmp_path / "in", {"north/a": "0,0\n1,0\n", "south/a": "5,5\n", "west/a": "x\n"})
+    arguments = (spark, f"{root}/north,{root}/*th", 1, 1, 2, f"{tmp_path}/reports")
+    assert run_report(*arguments).first().n_points == 5
+    assert run_tolerant_report(*arguments, f"{tmp_path}/store").first().n_points == 5
+    with pytest.raises(RunFailed, match="east"):
+        run_report(spark, f"{root}/north,{root}/east", *arguments[2:])
+
+
+def test_a_reused_store_reports_on_the_present_files_of_the_path(spark, tmp_path):
+    def counts(folder: str, text: str) -> tuple[int, int]:
+        path = write_files(tmp_path / folder, {"a.csv": text})
+        report = run_tolerant_report(spark, path, 1, 1, 1, f"{tmp_path}/reports", f"{tmp_path}/store").first()
+        return report.n_points, report.n_rejected
+
+    assert counts("first", "1,1\n2,2\n3,3\n4;4\n") == (3, 1)
+    assert counts("first", "1,1\n2,2\n3,3\n4,4\n5,5\n") == (5, 0)
+    assert counts("second", "9,9\n") == (1, 0)
+
+
+def test_a_mirror_follows_changes_of_equal_size_and_withdrawals(spark, tmp_path, monkeypatch):
+    store = PointStore(spark, f"{tmp_path}/store")
+    inbox = write_files(tmp_path / "in", {"changed": "1;1\n", "gone": "2,2\nx\n", "same": "3,3\n"})
+    store.load_files(inbox, mirror=True)
+    write_files(tmp_path / "in", {"changed": "1,1\n"})
+    (tmp_path / "in" / "gone").unlink()
+    with stopping_before_commit(monkeypatch, "/store/"):
+        store.load_files(inbox, mirror=True)
+    assert (store.points().count(), store.quarantine().count()) == (2, 2)
+    store.load_files(inbox, mirror=True)
+    store.load_files(inbox, mirror=True)
+    stored = store.lines().select("file_name", "coords", "revision")
+    assert plain_rows(stored) == [("changed", [1, 1], 1), ("same", [3, 3], 0)]
+    assert store.commits.next_revision() == 2
+
+
+def test_a_run_that_breaks_off_costs_no_other_outcome_and_is_tried_again(spark, tmp_path, monkeypatch):
+    root = write_files(tmp_path / "in", {"a": "0,0\n3,4\n"})
+    typed = [(m, ["a", str(m), "1", "1"]) for m in (1, 2)]
+    requests = small_frame(spark, typed, "request_id BIGINT, args ARRAY<STRING>")
+    arguments, started = (requests, f"{root}/{{}}".format, f"{tmp_path}/reports", f"{tmp_path}/outcomes"), []
+
+    def flaky(spark, path, m, *rest):
+        started.append(m)
+        if m == 1 and started.count(m) == 1:
+            spark.sql("SELECT raise_error('lost')").collect()
+        return run_report(spark, path, m, *rest)
+
+    monkeypatch.setattr(report_job, "run_report", flaky)
+    with pytest.raises(ExceptionGroup):
+        run_requests(*arguments)
+    assert plain_rows(run_requests(*arguments).select("request_id", "status")) == [(1, "ok"), (2, "ok")]
+    assert sorted(started) == [1, 1, 2]
+
+
 def test_an_export_lists_what_it_removed_and_replaces_the_one_before(spark, tmp_path):
     export = CleanExport(spark, str(tmp_path))
     export.write(points_frame(spark, [(7, 7)] * 3), d=1, m=1)
