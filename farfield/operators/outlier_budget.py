@@ -18,9 +18,14 @@ from farfield.operators.locations import with_axes
 from farfield.operators.patches import PLANE
 from farfield.operators.shuffles import map_groups
 from farfield.operators.traversal import require_positive
+from farfield.sources.scratch import materialize_measured
 
 GUARANTEE = 4
 FIRST_GRID = 48
+
+# The task that chooses the centers holds the distances between all cells of the summary.
+MAX_SUMMARY_CELLS = 16_384
+
 CENTER_SCHEMA = "center_id BIGINT, coords ARRAY<DOUBLE>"
 
 
@@ -67,6 +72,9 @@ def _solve_summary(placed: DataFrame, side: float, k: int, z: int) -> DataFrame:
         coords="array(min_by(x0, point_id), min_by(x1, point_id))",
         center_id="min(point_id)",
     )
+    summary, seen = materialize_measured(summary)
+    if seen.n_rows > MAX_SUMMARY_CELLS:
+        raise ValueError(f"k={k} and z={z} need a summary of {seen.n_rows} cells, too many for one task")
 
     def solve(cells, _):
         coords, weight = coords_matrix(cells.column("coords"), 2), numbers(cells, "weight")
