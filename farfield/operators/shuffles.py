@@ -28,6 +28,9 @@ MAX_HOT_KEYS = 10_000
 # Rows that the sample is expected to hold of a key that is just hot.
 HOT_KEY_SAMPLES = 200
 
+# Salts are hashed to tasks, so many small ones even out better than a few large ones.
+SALTS_WHEN_JUST_HOT = 12
+
 GroupKernel = Callable[[pa.RecordBatch, np.ndarray], Iterable[pa.RecordBatch]]
 
 
@@ -133,9 +136,10 @@ def _key_hash(columns: Sequence[str]) -> str:
 def _hot_keys(rows: DataFrame, on: Sequence[str], limits: Limits) -> DataFrame | None:
     """The hashes of the hottest keys, each with its number of salts; None if no key is hot."""
     share = min(1.0, HOT_KEY_SAMPLES / limits.hot_rows)
-    per_salt = share * limits.hot_rows / 4
+    just_hot = share * limits.hot_rows
+    per_salt = just_hot / SALTS_WHEN_JUST_HOT
     sample = rows.selectExpr(f"{_key_hash(on)} AS _key").sample(share, seed=0)
-    counts = aggregate(sample, ["_key"], n="count(*)").where(f"n > {3 * per_salt}")
+    counts = aggregate(sample, ["_key"], n="count(*)").where(f"n > {0.75 * just_hot}")
     hottest = counts.orderBy(F.desc("n")).limit(MAX_HOT_KEYS).collect()
     if not hottest:
         return None

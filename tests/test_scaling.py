@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from types import SimpleNamespace
 
 import numpy as np
@@ -12,7 +11,11 @@ from farfield import limits
 from farfield.functions.frames import aggregate, small_frame
 from farfield.operators import quantiles, tiles
 from farfield.operators.components import relabel
+from farfield.operators.crowds import Crowds
+from farfield.operators.density import density_clusters
 from farfield.operators.isolation import isolation_scores, neighbor_counts, outlier_shares
+from farfield.operators.locations import Locations
+from farfield.operators.patches import PATCH, in_patches
 from farfield.operators.shuffles import join_lookup
 from farfield.queries import clustering, distances, grid, layouts
 from farfield.sources.point_files import read_points
@@ -74,12 +77,12 @@ def test_a_hot_key_is_spread_over_tasks_without_changing_the_join(spark, how):
 
 
 def test_a_hot_key_of_identical_rows_is_spread_too(spark, tmp_path):
-    for part in range(8):
-        (tmp_path / f"{part}.csv").write_text("1,1\n" * 500 + "".join(f"{x},{part}\n" for x in range(250)))
+    for part in range(50):
+        (tmp_path / f"{part}.csv").write_text("1,1\n" * 80 + "".join(f"{x},{part}\n" for x in range(40)))
     points = read_points(spark, str(tmp_path))
-    with settings(spark, FIXED_PLANS | {limits.HOT_ROWS: 200, "spark.sql.files.minPartitionNum": 8}):
+    with settings(spark, FIXED_PLANS | {limits.HOT_ROWS: 200, "spark.sql.files.minPartitionNum": 50}):
         per_task = rows_per_task(join_lookup(points, points.select("point_id").distinct(), ["point_id"]))
-    assert sum(per_task) == 6000 and max(per_task) < 2000
+    assert sum(per_task) == 6000 and max(per_task) < 1500
 
 
 def test_the_state_of_a_loop_keeps_a_true_size(spark):
@@ -117,11 +120,19 @@ def test_isolation_stays_within_its_slack_across_many_tiles(spark, monkeypatch):
     assert ratios.min() == 1 < ratios.max() <= 1.3
 
 
-def test_outlier_shares_from_a_draw_of_probes_are_close(spark):
-    coords = np.random.default_rng(4).normal(0, 1, (3000, 4))
-    truth = (brute.isolation(coords, 5) > 0.7).mean()
-    row = outlier_shares(points_frame(spark, coords), [0.7], 5, dim=4, probes=1000).first()
-    assert row.n_points == 3000 and row.share == pytest.approx(truth, abs=3 * 0.5 / math.sqrt(1000))
+def test_outlier_shares_of_a_large_lattice_are_exact(spark):
+    lattice = spark.range(300**2).selectExpr("id AS point_id", "array(id % 300D, id DIV 300) AS coords")
+    shares = plain_rows(outlier_shares(lattice, [0.5, 1, 1.5], 4, dim=2))
+    assert shares == [(d, n / 300**2, 300**2) for d, n in [(0.5, 300**2), (1, 4 * 299), (1.5, 4)]]
+
+
+def test_a_dense_area_leaves_its_patches_few_rows(spark):
+    coords = np.random.default_rng(8).uniform(0, 50, (80_000, 2))
+    points = points_frame(spark, [*coords, (52, 25), (60, 60)])
+    patches = in_patches(Crowds.of(Locations.of(points), 2.5, 50).sparse, 2.5, 2)
+    assert max(row.n for row in aggregate(patches, PATCH, n="count(*)").collect()) < 2000
+    roles = aggregate(density_clusters(points, 2.5, 50), ["point_role", "cluster_id"], n="count(*)")
+    assert plain_rows(roles) == [("border", 0, 1), ("core", 0, 80_000), ("noise", None, 1)]
 
 
 def test_exact_percentiles_narrow_down_to_one_value(spark, monkeypatch):
