@@ -10,19 +10,23 @@ from farfield.queries import clustering, distances, feed, grid, layouts, learnin
 from farfield.session import job_session
 
 MODULES = (reports, grid, clustering, layouts, distances, upkeep, learning, feed)
+ANALYSES = {
+    name: query
+    for module in MODULES
+    for name, query in inspect.getmembers(module, inspect.isfunction)
+    if query.__module__ == module.__name__ and not name.startswith("_")
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="farfield-query", description=__doc__)
     analyses = parser.add_subparsers(required=True, metavar="ANALYSIS")
-    for module in MODULES:
-        for name, query in inspect.getmembers(module, inspect.isfunction):
-            if query.__module__ == module.__name__ and not name.startswith("_"):
-                summary = query.__doc__.splitlines()[0].replace("%", "%%")
-                command = analyses.add_parser(name, help=summary, description=query.__doc__)
-                command.add_argument("data_dir", help="folder with one NAME.parquet for each table")
-                command.add_argument("--out", help="new Parquet folder for the result; else it is previewed")
-                command.set_defaults(query=query)
+    for name, query in ANALYSES.items():
+        summary = query.__doc__.splitlines()[0].replace("%", "%%")
+        command = analyses.add_parser(name, help=summary, description=query.__doc__)
+        command.add_argument("data_dir", help="folder with one NAME.parquet for each table")
+        command.add_argument("--out", help="new Parquet folder for the result; else it is previewed")
+        command.set_defaults(query=query)
     options = parser.parse_args(argv)
 
     result = options.query(job_session(f"farfield {options.query.__name__}"), options.data_dir)

@@ -10,14 +10,17 @@ import numpy as np
 import pyarrow.parquet as pq
 
 
+def is_point(coords: list | None, dim: int = 2) -> bool:
+    return len(coords or ()) == dim and all(value is not None and abs(value) <= 1e9 for value in coords)
+
+
 def load(data_dir: str, table: str = "points", dim: int = 2, **equal) -> list[dict]:
     """The rows with valid coordinates, once per id and in order of id."""
     stored = pq.read_table(f"{data_dir}/{table}.parquet")
     rows = {
         row[stored.column_names[0]]: row
         for row in stored.to_pylist()
-        if len(row["coords"] or ()) == dim
-        and all(value is not None and abs(value) <= 1e9 for value in row["coords"])
+        if is_point(row["coords"], dim)
         and row.get("event_time", True)
         and all(row[name] == value for name, value in equal.items())
     }
@@ -48,6 +51,13 @@ def traverse(points: np.ndarray, k: int) -> tuple[list[int], list[float]]:
     return picks, radii
 
 
+def two_stage_centers(ids: np.ndarray, points: np.ndarray, k: int, l: int) -> np.ndarray:
+    """Positions of the centers, for points in order of id that are split by their id modulo ``l``."""
+    subsets = (np.flatnonzero(ids % l == bucket) for bucket in range(l))
+    picks = np.sort(np.concatenate([subset[traverse(points[subset], k)[0]] for subset in subsets]))
+    return picks[traverse(points[picks], k)[0]]
+
+
 def best_radius(points: np.ndarray, k: int, z: int = 0) -> float:
     """The smallest radius at which any k of the points cover all but z."""
     table = np.sqrt([squared(points, point) for point in points])

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import itertools
 import math
+import shutil
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from farfield.queries import clustering, distances, feed, grid, layouts, learning
+from farfield.operators import traversal
+from farfield.queries import clustering, distances, feed, grid, layouts, learning, reports, upkeep
 from farfield.queries.settings import D, M
 from tests import brute_force as brute
 from tests.compare import assert_same_rows, plain_rows
@@ -23,6 +27,12 @@ def vectors_of(data_dir: str) -> tuple[np.ndarray, np.ndarray]:
     return brute.arrays(brute.load(data_dir, "feature_vectors", 16))
 
 
+def cloud_of(data_dir: str) -> tuple[np.ndarray, np.ndarray]:
+    rows = [[*row.values()] for row in pq.read_table(f"{data_dir}/scan_points.parquet").to_pylist()]
+    valid = np.array([row for row in rows if brute.is_point(row[1:], 3)])
+    return valid[:, 0].astype(int), valid[:, 1:]
+
+
 def layout_of(data_dir: str, name: str = "current") -> tuple[np.ndarray, np.ndarray]:
     return brute.arrays(brute.load(data_dir, "given_centers", layout=name))
 
@@ -35,6 +45,136 @@ def test_buckets_are_even_despite_patterned_ids(spark, odd_dir):
     assert len(sizes) == 64 and np.abs(sizes - mean).max() <= 5 * math.sqrt(mean) + 3
 
 
+def assert_traversal(picked: np.ndarray, points: np.ndarray, k: int) -> None:
+    """Each pick is a farthest point, and the picks end at ``k`` or when no other location is left."""
+    for at in range(1, len(picked)):
+        assert brute.assign(picked[[at]], picked[:at])[1] == brute.assign(points, picked[:at])[1].max() > 0
+    assert len(picked) == min(k, len(np.unique(points, axis=0)))
+
+
+def test_a_stored_split_is_even_despite_identical_rows_and_is_clustered_as_stored(spark, odd_dir):
+    rows = clustering.k_center_stored_split(spark, odd_dir).toPandas()
+
+    def in_order(part, rank: str) -> np.ndarray:
+        ranked = part.dropna(subset=rank).sort_values(rank)
+        assert ranked[rank].tolist() == list(range(1, len(ranked) + 1))
+        return ranked[["x", "y", "z"]].to_numpy()
+
+    points, mean = rows[["x", "y", "z"]].to_numpy(), len(rows) / 64
+    assert sorted(points.tolist()) == sorted(cloud_of(odd_dir)[1].tolist())
+    assert np.abs(np.bincount(rows.bucket, minlength=64) - mean).max() <= 5 * math.sqrt(mean) + 3
+    for _, part in rows.groupby("bucket"):
+        assert_traversal(in_order(part, "coreset_rank"), points[part.index], 50)
+    centers = in_order(rows, "center_rank")
+    assert_traversal(centers, points[rows.coreset_rank.notna()], 50)
+    assert set(rows.radius) == {brute.assign(points, centers)[1].max()}
+
+
+def test_vector_centers_need_one_first_stage_pass_at_any_size(spark, odd_dir, any_limits, monkeypatch):
+    in_passes = traversal._Traversal.of_large_groups
+
+    def not_for_buckets(self, *arguments):
+        assert "bucket" not in self.by
+        return in_passes(self, *arguments)
+
+    monkeypatch.setattr(traversal._Traversal, "of_large_groups", not_for_buckets)
+    ids, vectors = vectors_of(odd_dir)
+    ranks, chosen, gaps, radii = zip(*plain_rows(clustering.k_center_vectors(spark, odd_dir)))
+    centers = vectors[np.searchsorted(ids, chosen)]
+    assert ranks == tuple(range(1, 33)) and set(radii) == {brute.assign(vectors, centers)[1].max()}
+    assert gaps == (None, *(brute.assign(centers[[at]], centers[:at])[1][0] for at in range(1, 32)))
+    assert list(gaps[1:]) == sorted(gaps[1:], reverse=True)
+    assert radii[0] <= 4 * brute.traverse(vectors, 32)[1][-1] / 2
+
+
+def test_the_report_on_vectors(spark, odd_dir):
+    ids, vectors = vectors_of(odd_dir)
+    radius = brute.assign(vectors, vectors[brute.two_stage_centers(ids, vectors, 200, 64)])[1].max()
+    counts = (len(set(brute.cells_of(vectors, radius))), *brute.grid_totals(vectors, radius, M))
+    assert_same_rows(reports.outlier_report_vectors(spark, odd_dir), [(M, 200, 64, len(ids), radius, *counts)])
+
+
+def test_two_level_centers(spark, odd_dir):
+    ids, points = points_of(odd_dir)
+    parent, expected = brute.assign(points, points[brute.two_stage_centers(ids, points, 20, 64)])[0], []
+    for rank in range(20):
+        own_ids, own = ids[parent == rank], points[parent == rank]
+        children = brute.two_stage_centers(own_ids, own, 20, 64)
+        child, distance = brute.assign(own, own[children])
+        expected += [
+            (rank + 1, at + 1, own_ids[pick], (child == at).sum(), distance[child == at].max())
+            for at, pick in enumerate(children)
+        ]
+    assert_same_rows(clustering.two_level_centers(spark, odd_dir), expected)
+
+
+def test_density_hot_spots(spark, odd_dir):
+    n = Counter(brute.cells_of(points_of(odd_dir)[1], D))
+    n3, n7 = ({cell: sum(n[near] for near in brute.block(cell, reach)) for cell in n} for reach in (1, 3))
+    place = {cell: at for at, cell in enumerate(sorted(n, key=lambda cell: (-n3[cell], cell)))}
+    peaks = [c for c in place if all(place.get(near, math.inf) >= place[c] for near in brute.block(c, 3))]
+    expected = [(rank, *cell, n[cell], n3[cell], n7[cell]) for rank, cell in enumerate(peaks[:100], 1)]
+    assert_same_rows(grid.density_hot_spots(spark, odd_dir), expected)
+
+
+def test_outliers_on_a_grid_of_cubes(spark, odd_dir):
+    scans, points = cloud_of(odd_dir)
+    cells = np.floor(points / (D / math.sqrt(12)))
+    steps = np.abs(cells[:, None] - cells).max(axis=2)
+    thin, sure = ((steps <= reach).sum(axis=1) <= M for reach in (1, 4))
+    expected = [(s, (scans == s).sum(), sure[scans == s].sum(), (thin & ~sure)[scans == s].sum()) for s in {*scans}]
+    assert_same_rows(grid.grid_outliers_3d(spark, odd_dir), expected)
+
+
+def test_emerging_dense_cells(spark, odd_dir):
+    readings, known = brute.load(odd_dir, "point_feed"), Counter(brute.cells_of(points_of(odd_dir)[1], D))
+    times, expected = defaultdict(list), []
+    for reading, cell in zip(readings, brute.cells_of(brute.arrays(readings)[1], D)):
+        times[cell].append(int(reading["event_time"].timestamp()) * 10**6)
+    for cell, own in times.items():
+        feed_n3 = sum(len(times.get(near, ())) for near in brute.block(cell, 1))
+        known_n7 = sum(known[near] for near in brute.block(cell, 3))
+        if known_n7 <= M < feed_n3:
+            expected.append((*cell, len(own), feed_n3, known_n7, min(own)))
+    assert expected
+    assert_same_rows(grid.emerging_dense_cells(spark, odd_dir), expected)
+
+
+def test_outlier_class_changes(spark, odd_dir):
+    def classes(state: dict) -> dict:
+        valid = {point_id: coords for point_id, coords in state.items() if brute.is_point(coords)}
+        return defaultdict(lambda: "absent", zip(valid, brute.grid_classes([*valid.values()], D, M)))
+
+    state = {row["id"]: row["coords"] for row in brute.load(odd_dir)}
+    before, log = classes(state), pq.read_table(f"{odd_dir}/point_changes.parquet").to_pylist()
+    for change in sorted(log, key=lambda change: (change["changed_at"], change["change_id"])):
+        if change["change_kind"] in ("upsert", "delete"):
+            state[change["point_id"]] = change["coords"] if change["change_kind"] == "upsert" else None
+    after = classes(state)
+    expected = [(i, before[i], after[i]) for i in state if before[i] != after[i]]
+    assert_same_rows(upkeep.outlier_class_changes(spark, odd_dir), expected)
+
+
+def test_tuned_parameters(spark, odd_dir):
+    ids, points = points_of(odd_dir)
+    verdicts, rows = pq.read_table(f"{odd_dir}/point_reviews.parquet").drop_null().to_pylist(), []
+    for d, m in itertools.product([1.0, 2.5, 5.0, 10.0], [1, 3, 10, 30]):
+        flagged = dict(zip(ids, brute.block_counts(points, d, 3) <= m))
+        n = Counter((v["fold"], flagged.get(v["point_id"]), v["is_anomaly"]) for v in verdicts)
+        f1 = (2 * n[f, 1, 1] / max(1, 2 * n[f, 1, 1] + n[f, 1, 0] + n[f, 0, 1]) for f in ("train", "test"))
+        rows.append((d, m, *f1))
+    best = max(rows, key=lambda row: row[2])
+    assert_same_rows(learning.tune_outlier_parameters(spark, odd_dir), [(*row, row is best) for row in rows])
+
+
+def test_held_out_verdicts_never_affect_the_anomaly_scores(spark, odd_dir, tmp_path):
+    shutil.copy(f"{odd_dir}/points.parquet", tmp_path)
+    verdicts = pq.read_table(f"{odd_dir}/point_reviews.parquet")
+    flipped = pc.xor(verdicts["is_anomaly"], pc.not_equal(verdicts["fold"], "train"))
+    pq.write_table(verdicts.set_column(1, "is_anomaly", flipped), tmp_path / "point_reviews.parquet")
+    assert_same_rows(learning.anomaly_model(spark, str(tmp_path)), learning.anomaly_model(spark, odd_dir))
+
+
 def test_occupied_cells_are_estimated_closely(spark, odd_dir):
     _, points = points_of(odd_dir)
     rows = plain_rows(grid.approx_occupied_cells(spark, odd_dir))
