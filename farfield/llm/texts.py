@@ -17,6 +17,8 @@ from farfield.kernels.batches import run_offsets
 # A kernel sees about this many bytes or list elements at once, plus at most one longer row.
 PORTION_SIZE = 4 << 20
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Kernel = Callable[[pa.Array], dict[str, np.ndarray | pa.Array]]
 
 
@@ -51,7 +53,13 @@ def mapped(source: Column, kernel: Kernel, schema: str, size: int = PORTION_SIZE
 def with_mapped(
     rows: DataFrame, source: Column, kernel: Kernel, schema: str, size: int = PORTION_SIZE
 ) -> DataFrame:
-    """Add the fields of :func:`mapped` as columns. They replace columns of the same name."""
+    """Add the fields of :func:`mapped` as columns. They replace columns of the same name.
+
+    Unless the session sets the size of its Arrow batches, this lowers it to that of a portion: every
+    Python step of a task holds several copies of a batch outside the heap.
+    """
+    if rows.sparkSession.conf.get(BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(BATCH_BYTES, PORTION_SIZE)
     names = StructType.fromDDL(schema).names
     packed = rows.withColumn(names[0], mapped(source, kernel, schema, size))
     return packed.withColumns({name: F.col(names[0])[name] for name in names})
