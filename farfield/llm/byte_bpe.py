@@ -7,12 +7,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from farfield.kernels.batches import lists
-from farfield.llm.texts import byte_strings, raw_bytes, running_total, text_or_empty, with_mapped
+from farfield.llm.texts import Kernel, byte_strings, raw_bytes, running_total, text_or_empty, with_mapped
 from farfield.llm.tokenizing import shared_encoder
 
 # Bytes that stand for themselves in a vocabulary. The others become U+0100 and up, in order.
@@ -25,6 +25,9 @@ UNKNOWN_BYTES = "\N{REPLACEMENT CHARACTER}".encode()
 
 DECODED_AT_ONCE = 1 << 20
 
+ENCODED = "ids ARRAY<INT>, starts ARRAY<INT>, ends ARRAY<INT>"
+DECODED = "decoded_bytes BINARY"
+
 
 def load_ranks(path: str) -> Tokenizer:
     """A tokenizer from a rank file, which holds a base64 token and its rank on each line.
@@ -56,14 +59,8 @@ def token_bytes(tokenizer: Tokenizer) -> pa.Array:
     return pa.array(table, pa.large_binary())
 
 
-def encode(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
-    """Add ``ids``, and the ``starts`` and ``ends`` of the tokens in code points, ends exclusive.
-
-    Tokens that share a split character each span all of it. The spelling of a special token is
-    ordinary text. Null and empty texts give empty arrays, and long ones are encoded whole. Every
-    row, repeated or not, keeps its other columns, except any with the name of a new one.
-    """
-    encode_texts = shared_encoder(docs.sparkSession, tokenizer)
+def _encoder(spark: SparkSession, tokenizer: Tokenizer) -> Kernel:
+    encode_texts = shared_encoder(spark, tokenizer)
     data, bounds = raw_bytes(token_bytes(tokenizer))
     continues = (data & 0xC0) == 0x80
     characters_begun = np.diff(running_total(~continues)[bounds]).astype(np.int32)
@@ -71,24 +68,15 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFra
 
     def kernel(texts: pa.Array) -> dict:
         ids, offsets = encode_texts(texts)
-        begun = running_total(characters_begun[ids])
-        ends = (begun[1:] - np.repeat(begun[offsets[:-1]], np.diff(offsets))).astype(np.int32)
+        begun = np.cumulative_sum(characters_begun[ids], dtype=np.int32, include_initial=True)
+        ends = begun[1:] - np.repeat(begun[offsets[:-1]], np.diff(offsets))
         columns = {"ids": ids, "starts": ends - reach[ids], "ends": ends}
         return {name: lists(values, offsets) for name, values in columns.items()}
 
-    return with_mapped(
-        docs, text_or_empty(text), kernel, "ids ARRAY<INT>, starts ARRAY<INT>, ends ARRAY<INT>"
-    )
+    return kernel
 
 
-def decode(rows: DataFrame, tokenizer: Tokenizer, ids: str = "ids") -> DataFrame:
-    """Add the exact ``decoded_bytes`` of an array of ids, and their ``decoded_text``.
-
-    Bytes are joined before they are read as UTF-8, so a character that is split over tokens comes
-    out whole. Where the ids begin or end inside one, the text has U+FFFD and the bytes keep the
-    fragment. A null or unknown id stands for U+FFFD, and a null array for no ids. Rows and other
-    columns are kept as by :func:`encode`.
-    """
+def _decoder(tokenizer: Tokenizer) -> Kernel:
     table = token_bytes(tokenizer)
     unknown = len(table) - 1
 
@@ -98,5 +86,37 @@ def decode(rows: DataFrame, tokenizer: Tokenizer, ids: str = "ids") -> DataFrame
         offsets = running_total(id_lists.value_lengths().fill_null(0).to_numpy())
         return {"decoded_bytes": byte_strings(data, bounds[offsets]).cast(pa.binary())}
 
-    decoded = with_mapped(rows, F.col(ids), kernel, "decoded_bytes BINARY", DECODED_AT_ONCE)
+    return kernel
+
+
+def encode(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
+    """Add ``ids``, and the ``starts`` and ``ends`` of the tokens in code points, ends exclusive.
+
+    Tokens that share a split character each span all of it. The spelling of a special token is
+    ordinary text. Null and empty texts give empty arrays, and long ones are encoded whole. Every
+    row, repeated or not, keeps its other columns, except any with the name of a new one.
+    """
+    return with_mapped(docs, text_or_empty(text), _encoder(docs.sparkSession, tokenizer), ENCODED)
+
+
+def decode(rows: DataFrame, tokenizer: Tokenizer, ids: str = "ids") -> DataFrame:
+    """Add the exact ``decoded_bytes`` of an array of ids, and their ``decoded_text``.
+
+    Bytes are joined before they are read as UTF-8, so a character that is split over tokens comes
+    out whole. Where the ids begin or end inside one, the text has U+FFFD and the bytes keep the
+    fragment. A null or unknown id stands for U+FFFD, and a null array for no ids. Rows and other
+    columns are kept as by :func:`encode`.
+    """
+    decoded = with_mapped(rows, F.col(ids), _decoder(tokenizer), DECODED, DECODED_AT_ONCE)
     return decoded.withColumn("decoded_text", text_or_empty("decoded_bytes"))
+
+
+def round_trip(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
+    """:func:`encode`, and the ``decoded_bytes`` of its ids, with one Python worker a task and not two."""
+    encoder, decoder = _encoder(docs.sparkSession, tokenizer), _decoder(tokenizer)
+
+    def kernel(texts: pa.Array) -> dict:
+        encoded = encoder(texts)
+        return encoded | decoder(encoded["ids"])
+
+    return with_mapped(docs, text_or_empty(text), kernel, f"{ENCODED}, {DECODED}")

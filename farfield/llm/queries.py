@@ -119,8 +119,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of byte-level tokens, with digests of its ids and of their decoding."""
     tokenizer = byte_bpe.load_ranks(vocabulary_file(BYTE_VOCABULARY))
-    encoded = byte_bpe.encode(read_table(spark, data_dir, "documents"), tokenizer)
-    return byte_bpe.decode(encoded, tokenizer).selectExpr(
+    return byte_bpe.round_trip(read_table(spark, data_dir, "documents"), tokenizer).selectExpr(
         "doc_id",
         "BIGINT(size(ids)) AS n_tokens",
         "sha2(concat_ws(' ', CAST(ids AS ARRAY<STRING>)), 256) AS ids_sha256",
