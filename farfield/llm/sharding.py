@@ -7,13 +7,13 @@ of their neighbors, as far as quotas allow. Documents without links fill the roo
 from __future__ import annotations
 
 import itertools
-from collections import Counter
+from collections import Counter, defaultdict
 
 from pyspark.sql import DataFrame
 
 from farfield.functions.frames import add_columns, aggregate
 from farfield.llm.groups import TEXT_DIGEST, integer_array, join_counted, range_number, with_position
-from farfield.sources.scratch import materialize, materialize_measured
+from farfield.sources.scratch import materialize, materialize_measured, store, store_measured
 
 # Quotas are a constant of shards x shards numbers, which this bounds.
 MAX_SHARDS = 1024
@@ -26,7 +26,7 @@ def equal_text_links(docs: DataFrame) -> DataFrame:
     """Links ``a, b`` from each document to the lowest id with the same text; null counts as empty."""
     digests = materialize(docs.selectExpr("doc_id AS a", f"{TEXT_DIGEST} AS digest"))
     groups = aggregate(digests, ["digest"], b="min(a)", n="count(*)").where("n > 1")
-    groups, seen = materialize_measured(groups, most="max(n)")
+    groups, seen = store_measured(groups, most="max(n)")
     return join_counted(digests, groups, ["digest"], "n", seen.most).where("a != b").select("a", "b")
 
 
@@ -46,7 +46,7 @@ def assign_shards(docs: DataFrame, links: DataFrame, n_shards: int, max_rounds:
     rows, seen = materialize_measured(rows)
     capacity = [(seen.n_rows + n_shards - 1 - shard) // n_shards for shard in range(n_shards)]
 
-    edges = materialize(links.where("a != b").selectExpr("stack(2, a, b, b, a) AS (node, other)").distinct())
+    edges = store(links.where("a != b").selectExpr("stack(2, a, b, b, a) AS (node, other)").distinct())
     single = aggregate(rows, ["node"], n="count(*)").where("n = 1")
     linked = aggregate(edges, ["node"], degree="count(*)").join(single, "node", "left_semi")
     placed, loads = _propagate(edges, linked, capacity, max_rounds)
@@ -54,7 +54,7 @@ def assign_shards(docs: DataFrame, links: DataFrame, n_shards: int, max_rounds:
     # The unlinked rows are numbered as one more shard, and those numbers are cut into ranges.
     known = rows.where("node IS NOT NULL").join(placed.hint("merge"), "node", "left")
     marked = known.unionByName(rows.where("node IS NULL"), allowMissingColumns=True)
-    numbered = with_position(materialize(marked.fillna({"shard": -1})), "position", ["shard"], ["node"])
+    numbered = with_position(store(marked.fillna({"shard": -1})), "position", ["shard"], ["node"])
     starts = [0, *itertools.accumulate(room - load for room, load in zip(capacity, loads))][:-1]
     shifts = integer_array([load - start for load, start in zip(loads, starts)])
     filled = add_columns(numbered, home=f"IF(shard < 0, {range_number('position', starts)}, shard)")
@@ -68,31 +68,34 @@ def _propagate(
 ) -> tuple[DataFrame, list[int]]:
     """``node, shard`` of the round that cut the fewest links, and the load of each shard then."""
     n_shards = len(capacity)
-    linked, seen = materialize_measured(add_columns(linked, level=LEVEL.format("degree")), most="max(degree)")
+    linked, seen = store_measured(add_columns(linked, level=LEVEL.format("degree")), most="max(degree)")
     dealt = with_position(linked, "rank", [], ["node"], first=["level"])
     placed = dealt.selectExpr("node", "degree", "rank", f"INT(rank % {n_shards}) AS shard")
 
     history = []
     for round_no in range(max_rounds + 1):
-        wishes = _wishes(edges, materialize(placed), seen.most, upward=round_no % 2 == 0)
-        wishes, found = materialize_measured(wishes, cut="coalesce(sum(cut), 0)", hopeful="count_if(gain > 0)")
-        demand = {(a, b): n for a, b, n in wishes.groupBy("shard", "target").count().collect()}
-        loads = [0] * n_shards
-        for (shard, _), n in demand.items():
+        wishes, found = store_measured(_wishes(edges, store(placed), seen.most), cut="coalesce(sum(cut), 0)")
+        loads, demand = [0] * n_shards, defaultdict(dict)
+        for upward, shard, target, n in wishes.groupBy("upward", "shard", "target").count().collect():
             loads[shard] += n
+            demand[upward][shard, target] = n
         history.append((found.cut, round_no, wishes.select("node", "shard"), loads))
-        best = min(history, key=lambda state: state[:2])
-        if not found.hopeful or round_no - best[1] >= 2:
+        _, best_round, *best = min(history, key=lambda state: state[:2])
+
+        # Two neighbors that moved at once would only trade places, so the directions take turns.
+        room = [limit - load for limit, load in zip(capacity, loads)]
+        turns = (True, False) if round_no % 2 == 0 else (False, True)
+        options = [(upward, quotas) for upward in turns if (quotas := move_quotas(demand[upward], room))]
+        if not options or round_no - best_round >= 2:
             break
-        placed = _move(wishes, move_quotas(demand, [room - load for room, load in zip(capacity, loads)]), n_shards)
-    return best[2:]
+        placed = _move(wishes, *options[0], n_shards)
+    return tuple(best)
 
 
-def _wishes(edges: DataFrame, placed: DataFrame, largest_degree: int | None, upward: bool) -> DataFrame:
-    """Add each node's ``cut`` links, and the ``gain`` of the best move with its ``target``.
+def _wishes(edges: DataFrame, placed: DataFrame, largest_degree: int | None) -> DataFrame:
+    """Add each node's ``cut`` links, and the ``target`` and ``gain`` of its best move.
 
-    Two neighbors that moved at once would only trade places. So rounds take turns: nodes move
-    ``upward`` to a shard where a neighbor outranks them, or else to one where none does.
+    A move is ``upward`` if a neighbor at the target outranks the node; null if none gains anything.
     """
     neighbors = placed.selectExpr("node AS other", "degree", "rank AS senior", "shard AS target")
     votes = join_counted(edges, neighbors, ["other"], "degree", largest_degree)
@@ -104,9 +107,8 @@ def _wishes(edges: DataFrame, placed: DataFrame, largest_degree: int | None, upw
         cut="sum(votes) FILTER (WHERE target != shard)",
         best="min(struct(-votes AS lack, senior, target)) FILTER (WHERE target != shard)",
     )
-    its_turn = f"(best.senior < rank) = {upward}"
     return add_columns(tallied, gain="-best.lack - at_home").selectExpr(
-        *placed.columns, "cut", "gain", f"IF(gain > 0 AND {its_turn}, best.target, shard) AS target"
+        *placed.columns, "cut", "gain", "best.target", "IF(gain > 0, best.senior < rank, NULL) AS upward"
     )
 
 
@@ -124,13 +126,14 @@ def move_quotas(demand: dict[tuple[int, int], int], room: list[int]) -> Counter:
         quotas[move] += admitted
         room[move[0]] += admitted
         room[move[1]] -= admitted
-    return quotas
+    return +quotas
 
 
-def _move(wishes: DataFrame, quotas: Counter, n_shards: int) -> DataFrame:
+def _move(wishes: DataFrame, upward: bool, quotas: Counter, n_shards: int) -> DataFrame:
     table = integer_array([quotas[move] for move in itertools.product(range(n_shards), repeat=2)])
-    queue = add_columns(wishes.where("target != shard"), level=LEVEL.format("gain"))
+    its_turn = f"upward <=> {upward}"
+    queue = add_columns(wishes.where(its_turn), level=LEVEL.format("gain"))
     queue = with_position(queue, "turn", ["shard", "target"], ["node"], first=["level"])
     moved = add_columns(queue, shard=f"IF(turn < {table}[shard * {n_shards} + target], target, shard)")
     columns = ["node", "degree", "rank", "shard"]
-    return moved.select(columns).union(wishes.where("target = shard").select(columns))
+    return moved.select(columns).union(wishes.where(f"NOT {its_turn}").select(columns))
