@@ -60,9 +60,10 @@ def search(graph: NeighborGraph, queries: DataFrame, k: int, beam_width: int = 1
     lowest = add_columns(graph.rows, place="dense_rank() OVER (PARTITION BY key ORDER BY vec_id)")
     lowest = lowest.where(f"place <= {k + 1}").join(graph.nodes.select("key", "node"), "key")
     found = join_lookup(reached, lowest.select("node", "vec_id", "vector", "norm"), ["node"])
-    probes = asked.selectExpr("key AS query", "vector AS probe", "norm AS probe_norm").dropDuplicates(["query"])
+    probes = asked.selectExpr("key AS query", "vector AS probe", "norm AS probe_norm")
+    paired = found.join(probes.dropDuplicates(["query"]), "query")
     dot = "aggregate(zip_with(probe, vector, (x, y) -> x * y), 0D, (sum, x) -> sum + x)"
-    scored = found.join(probes, "query").selectExpr("query", "vec_id", f"{dot} / (probe_norm * norm) AS score")
+    scored = paired.selectExpr("query", "vec_id", f"{dot} / (probe_norm * norm) AS score")
 
     askers = asked.selectExpr("key AS query", "vec_id AS query_id")
     results = join_lookup(askers, _best(scored, "query", k + 1).drop("rank"), ["query"])
@@ -166,6 +167,7 @@ def _advance(
     request, place = np.divmod(wanted, block_size)
     starts = np.flatnonzero(np.diff(request, prepend=-1))
     requests = lists(place * n_blocks + request % n_blocks, np.append(starts, len(request)))
+    first_request = np.searchsorted(request[starts], np.arange(len(beams) + 1) * n_blocks)
 
     offsets = running_total(np.bincount(owner[kept], minlength=len(beams)))
     return pa.record_batch(
@@ -174,6 +176,6 @@ def _advance(
             "code": beams.column("code"),
             "beam": lists(node[kept], offsets),
             "distances": lists(distance[kept], offsets),
-            "requests": lists(requests, np.searchsorted(request[starts], np.arange(len(beams) + 1) * n_blocks)),
+            "requests": lists(requests, first_request),
         }
     )

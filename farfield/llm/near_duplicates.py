@@ -77,7 +77,8 @@ def _components(docs: DataFrame, likeness: Likeness) -> DataFrame:
     classes = distinct.drop("sketch").join(labels, "node", "left")
     rows = join_counted(texts.drop("text"), classes, ["digest"], "copies", seen.most_copies)
     rows = add_columns(rows, component_id="IF(n_shingles = 0, doc_id, coalesce(label, node))")
-    return rows.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept", "digest")
+    kept = "doc_id <=> component_id AS kept"
+    return rows.selectExpr("doc_id", "n_shingles", "component_id", kept, "digest")
 
 
 def _sketch_distinct(texts: DataFrame, likeness: Likeness) -> DataFrame:

@@ -62,7 +62,8 @@ class NeighborGraph:
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """``vec_id, vector, norm, key`` of the rows with an id and a finite ``embedding`` that is not zero."""
     rows = vectors.selectExpr("BIGINT(vec_id) AS vec_id", "CAST(embedding AS ARRAY<DOUBLE>) AS vector")
-    rows = add_columns(rows, norm="sqrt(aggregate(vector, 0D, (sum, x) -> sum + x * x))", key="xxhash64(vector)")
+    norm = "sqrt(aggregate(vector, 0D, (sum, x) -> sum + x * x))"
+    rows = add_columns(rows, norm=norm, key="xxhash64(vector)")
     return rows.where("vec_id IS NOT NULL AND norm > 0 AND norm < DOUBLE('inf')")
 
 

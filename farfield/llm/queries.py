@@ -34,13 +34,16 @@ N_NEIGHBORS, QUERY_EVERY = 5, 50
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds secrets, with counts and a digest of those of a known shape."""
 
+    def counted(kind: str) -> str:
+        return f"BIGINT(size(filter(secrets, s -> s.kind = '{kind}'))) AS n_{kind}"
+
     def listed(spans: str) -> str:
         return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
 
     shaped = f"filter(secrets, s -> s.kind != '{secret_scan.NOVEL}')"
     return secret_scan.find_secrets(read_table(spark, data_dir, "documents")).selectExpr(
         "doc_id",
-        *(f"BIGINT(size(filter(secrets, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in secret_scan.SHAPES),
+        *map(counted, secret_scan.SHAPES),
         f"sha2({listed(shaped)}, 256) AS base_sha256",
         f"{listed('secrets')} AS spans",
         "array_max(secrets.novelty) AS max_novelty",

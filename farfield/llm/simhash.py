@@ -31,7 +31,9 @@ def fingerprints(docs: DataFrame, keys: Sequence[str] = ("doc_id",), text: str =
     names = {f"key_{place}": f"`{key}`" for place, key in enumerate(keys)}
     words = f"array_distinct(split(lower(coalesce(STRING(`{text}`), '')), r'\\s+'))"
     terms = docs.selectExpr(
-        *(f"{key} AS {name}" for name, key in names.items()), f"xxhash64(`{text}`) AS body", f"{words} AS words"
+        *(f"{key} AS {name}" for name, key in names.items()),
+        f"xxhash64(`{text}`) AS body",
+        f"{words} AS words",
     ).selectExpr(*names, "body", "posexplode_outer(words) AS (place, term)")
     votes = add_columns(terms, bits="xxhash64(term)", weight=f"least(length(term), {MAX_WEIGHT})")
 

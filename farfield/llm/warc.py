@@ -168,7 +168,8 @@ def read_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFr
     fields = pa.struct(to_arrow_schema(StructType.fromDDL(CHUNK_SCHEMA)))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for path in batch[0] for row in _read_file(path.as_py(), chunk_bytes))
+        files = (path for batch in batches for path in batch.column("path").to_pylist())
+        rows = (row for path in files for row in _read_file(path, chunk_bytes))
         for some in itertools.batched(rows, BATCH_ROWS):
             yield pa.RecordBatch.from_struct_array(pa.array(some, fields))
 
@@ -213,7 +214,8 @@ def page_index(chunks: DataFrame) -> DataFrame:
         "struct(payload_bytes, payload_digest) AS measured",
     )
     records = materialize(records)
-    sources = records.where("record_type != 'revisit'").selectExpr("source_id", "measured", "page_id AS source")
+    responses = records.where("record_type != 'revisit'")
+    sources = responses.selectExpr("source_id", "measured", "page_id AS source")
     resolved = join_lookup(records.drop("measured"), sources, ["source_id"], "left")
     return add_columns(resolved, copy="explode(sequence(1, copies))").selectExpr(
         "page_id", "measured.*", "record_type", "IF(record_type = 'revisit', source, NULL) AS refers_to"

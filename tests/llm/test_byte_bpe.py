@@ -19,7 +19,8 @@ from tests.llm.made_up import ODD_TEXTS, by_id, documents, with_clashes
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 SPACES = [chr(code) for code in range(0x3001) if chr(code).isspace()]
-TRICKY = st.lists(st.sampled_from([*SPACES, *"   \n\naaes'.,é漢🙂7\u180e\u200b", "'ll"]), max_size=12).map("".join)
+SIGNS = [*SPACES, *"   \n\naaes'.,é漢🙂7\u180e\u200b", "'ll"]
+TRICKY = st.lists(st.sampled_from(SIGNS), max_size=12).map("".join)
 
 
 @pytest.fixture(scope="module")

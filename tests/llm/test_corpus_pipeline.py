@@ -16,7 +16,7 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark):
     texts = [" ".join(original), " ".join(edited(rng, original, 1)), clean, None, "", "12 34", "ψψψ ωωω"]
     # The password is made up for the test.
     texts.append(f"{leaky} password=madeup12345 {leaky}")
-    rows = [(i, text, None if i == 6 else "xx", None, text and len(text) or 0) for i, text in enumerate(texts)]
+    rows = [(i, text, None if i == 6 else "xx", None, len(text or "")) for i, text in enumerate(texts)]
     docs = with_clashes(small_frame(spark, [*rows, rows[2]], DOCUMENTS), "score", "kept", "secrets", "length")
 
     kept = []

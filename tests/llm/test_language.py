@@ -50,7 +50,7 @@ def test_odd_texts_and_tables(spark, model):
 def test_a_crowded_filter_gains_nothing_by_false_positives(spark, model):
     table = model.table.copy()
     table[:, 0] |= np.random.default_rng(0).random(len(table)) < 0.9
-    docs = documents(spark, [" ".join(text_in(lang, n) for lang, n in zip("bcdef", (500, 300, 300, 300, 300)))])
+    docs = documents(spark, [" ".join(map(text_in, "bcdef", (500, 300, 300, 300, 300)))])
     assert identify_languages(docs, LanguageModel(model.languages, table)).first().lang_pred == "b"
 
 

@@ -37,7 +37,8 @@ def borderline_texts() -> list[str | None]:
         for extra in (0, 1):
             text = words(rng, 3 + shared + shared // 4 + extra)
             texts += [text, text[: 3 + shared]]
-    texts = [" ".join(text) for text in texts] + ["Same  text", "same\tTEXT"] * 110 + 2 * ODD_TEXTS + ["É", "é"]
+    texts = [" ".join(text) for text in texts] + ["Same  text", "same\tTEXT"] * 110
+    texts += 2 * ODD_TEXTS + ["É", "é"]
     rng.shuffle(texts)
     return texts
 

@@ -64,6 +64,7 @@ def test_the_shards_of_the_sample_corpus(spark, sample_dir):
     docs = by_id(read_table(spark, sample_dir, "documents"))
     rows = by_id(queries.document_shards(spark, sample_dir))
     assert_even_and_gapless(rows, 24)
-    expected = [(doc.doc_id, len(doc.text.encode()) + 8, zlib.crc32(doc.text.encode()), "rows") for doc in docs]
+    texts = {doc.doc_id: doc.text.encode() for doc in docs}
+    expected = [(doc_id, len(text) + 8, zlib.crc32(text), "rows") for doc_id, text in texts.items()]
     assert [row[:4] for row in rows] == expected
     assert len({(doc.text, row.shard) for doc, row in zip(docs, rows)}) == len({doc.text for doc in docs})

@@ -17,7 +17,7 @@ def signed(value: int) -> int:
 
 def plain_fingerprint(text: str | None) -> int:
     terms = set((text or "").lower().encode().split())
-    votes = [(xxhash.xxh64_intdigest(term, 42), min(len(term.decode()), simhash.MAX_WEIGHT)) for term in terms]
+    votes = [(xxhash.xxh64_intdigest(t, 42), min(len(t.decode()), simhash.MAX_WEIGHT)) for t in terms]
     sums = [sum(weight if bits >> bit & 1 else -weight for bits, weight in votes) for bit in range(64)]
     return sum(1 << bit for bit, total in enumerate(sums) if total > 0)
 
@@ -35,9 +35,11 @@ def test_fingerprints_match_a_plain_vote(spark):
 def test_the_tables_find_exactly_the_fingerprints_within_the_radius(spark, tight_limits, radius, blocks):
     rng = random.Random(radius)
     centers = [0, (1 << 64) - 1, *[rng.getrandbits(64)] * 5]
-    values = [rng.choice(centers) ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 5))) for _ in range(900)]
+    flips = (rng.sample(range(64), rng.randint(0, 5)) for _ in range(900))
+    values = [rng.choice(centers) ^ sum(1 << bit for bit in bits) for bits in flips]
     rows = small_frame(spark, [(None,), *((signed(value),) for value in values)], "fingerprint BIGINT")
     expected = [
-        (signed(a), sorted({signed(b) for b in values if 0 < (a ^ b).bit_count() <= radius})) for a in set(values)
+        (signed(a), sorted({signed(b) for b in values if 0 < (a ^ b).bit_count() <= radius}))
+        for a in set(values)
     ]
     assert_same_rows(simhash.near_fingerprints(rows, radius, blocks, slice_rows=32), expected)

@@ -19,7 +19,9 @@ from tests.llm.made_up import ODD_TEXTS, with_clashes
 PAGES = "page_id BIGINT, url STRING, html STRING"
 
 # A made-up record as another program might write it; the tests also damage it on purpose.
-FOREIGN = b"WARC/1.0\r\nwarc-record-id: <urn:a>\r\nNote: one\r\n two\r\ncontent-length: 5\r\n\r\nhello\r\n\r\n"
+FOREIGN = (
+    b"WARC/1.0\r\nwarc-record-id: <urn:a>\r\nNote: one\r\n two\r\ncontent-length: 5\r\n\r\nhello\r\n\r\n"
+)
 
 
 def digest(payload: bytes) -> str:
@@ -30,9 +32,11 @@ def plain_index(pages: list[tuple], min_revisit_bytes: int = 0) -> list[tuple]:
     index = []
     for page_id, _, html in pages:
         payload = (html or "").encode()
-        last = max((i for i, _, other in pages if (other or "") == (html or "") and i is not None), default=None)
+        alike = [i for i, _, other in pages if (other or "") == (html or "") and i is not None]
+        last = max(alike, default=None)
         revisit = page_id != last and len(payload) >= min_revisit_bytes
-        index.append((page_id, len(payload), digest(payload), *(("revisit", last) if revisit else ("response", None))))
+        record = ("revisit", last) if revisit else ("response", None)
+        index.append((page_id, len(payload), digest(payload), *record))
     return index
 
 
@@ -65,7 +69,8 @@ def test_archives_from_elsewhere(spark, tmp_path):
     (tmp_path / "plain one.warc").write_bytes(FOREIGN)
     (tmp_path / "packed.warc.gz").write_bytes(gzip.compress(FOREIGN))
     chunks = warc.read_archives(warc.list_archives(spark, str(tmp_path))).collect()
-    assert [(c.record_id, c.headers["Note"], c.data) for c in chunks] == [("<urn:a>", "one two", b"hello")] * 2
+    records = [(chunk.record_id, chunk.headers["Note"], chunk.data) for chunk in chunks]
+    assert records == [("<urn:a>", "one two", b"hello")] * 2
 
 
 def test_a_huge_record_is_never_held_whole(tmp_path):
