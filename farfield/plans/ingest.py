@@ -19,7 +19,8 @@ FILE = ["folder", "file_name"]
 VERSION = ["file_path", "file_size", "modified"]
 VERSION_SCHEMA = "file_path STRING, file_size BIGINT, modified TIMESTAMP, revision BIGINT"
 LINE_SCHEMA = (
-    f"{VERSION_SCHEMA}, folder STRING, file_name STRING, coords ARRAY<DOUBLE>, line_text STRING, reason STRING"
+    f"{VERSION_SCHEMA}, folder STRING, file_name STRING, coords ARRAY<DOUBLE>, "
+    "line_text STRING, reason STRING"
 )
 
 
@@ -85,6 +86,9 @@ class PointStore:
         Untouched files are not parsed or stored again. With ``mirror``, files that are no longer
         under the path are withdrawn from the store.
         """
+        revision = self.commits.next_revision()
+        if not revision and len(split_paths(path)) == 1:
+            return self.add(read_lines(self.spark, path), revision)
         present, listed = materialize_measured(list_files(self.spark, path).select(VERSION))
         known = materialize(self._current("files", VERSION_SCHEMA))
         stale = known.join(present, VERSION, "left_anti")
@@ -92,20 +96,22 @@ class PointStore:
         new, seen = materialize_measured(
             present.distinct().join(known, VERSION, "left_anti"), oldest="unix_micros(min(modified))"
         )
-        retired = None if not self.commits.next_revision() or stale.isEmpty() else stale
-        if seen.n_rows or retired:
-            self.add(self._lines_of(new, seen.n_rows, seen.oldest, path), self.commits.next_revision(), retired)
-        return join_lookup(self.lines(), present.select("file_path"), ["file_path"], lookup_rows=listed.n_rows)
+        retired = stale if revision and not stale.isEmpty() else None
+        if seen.n_rows or retired is not None:
+            self.add(self._lines_of(new, seen.n_rows, seen.oldest, path), revision, retired)
+        paths = present.select("file_path")
+        return join_lookup(self.lines(), paths, ["file_path"], lookup_rows=listed.n_rows)
 
     def _lines_of(self, files: DataFrame, n_files: int, oldest: int | None, path: str) -> DataFrame:
         """The lines of some files under a path, once each however many of its entries match them."""
+        # Spark applies this condition to the list of files, and opens no older one.
+        recent = f"modified >= timestamp_micros({oldest}L)" if n_files else "false"
         parts = []
-        for entry in split_paths(path):
-            # Spark applies this condition to the list of files, and opens no older one.
-            recent = f"modified >= timestamp_micros({oldest}L)" if n_files else "false"
+        for earlier, entry in itertools.pairwise([None, *split_paths(path)]):
+            if earlier:
+                files = files.join(list_files(self.spark, earlier), "file_path", "left_anti")
             lines = read_lines(self.spark, entry).where(recent)
             parts.append(join_lookup(lines, files, VERSION, "left_semi", lookup_rows=n_files))
-            files = files.join(list_files(self.spark, entry), "file_path", "left_anti")
         return functools.reduce(DataFrame.unionByName, parts)
 
     def add(self, lines: DataFrame, revision: int, retired: DataFrame | None = None) -> DataFrame:
@@ -125,7 +131,7 @@ class PointStore:
             with self.commits.writing(name) as folder:
                 parsed.write.partitionBy("kind").parquet(folder)
                 self._read([folder], "kind=*", VERSION_SCHEMA).distinct().write.parquet(f"{folder}/files")
-                if retired:
+                if retired is not None:
                     retired.write.parquet(f"{folder}/retired")
         return self._read([folder], "kind=*", LINE_SCHEMA)
 
