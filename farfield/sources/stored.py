@@ -100,10 +100,10 @@ class Commits:
         markers, current = self._markers("*"), []
         end = len(markers)
         while end:
-            current.append(self._commit(markers[end - 1]))
             end -= 1
-            if current[-1].generation:
-                end = bisect.bisect_left(markers, current[-1].first, hi=end, key=lambda m: self._commit(m).name)
+            current.append(commit := self._commit(markers[end]))
+            if commit.generation:
+                end = bisect.bisect_left(markers, commit.first, hi=end, key=lambda m: self._commit(m).name)
         return current[::-1]
 
     def folders(self) -> list[str]:
@@ -205,7 +205,7 @@ class _RevisedTable:
         self._write(rows.selectExpr(*self.columns, f"{revision}L AS revision"), name)
         for generation in itertools.count():
             current = self.commits.unmerged()
-            young = [*itertools.takewhile(lambda commit: commit.generation <= generation, current[::-1])][::-1]
+            young = [commit for commit in current if commit.generation <= generation]
             if len(young) <= COMPACT_AFTER:
                 return
             merged = self._merged(young, whole=young == current)
@@ -244,7 +244,9 @@ class KeyedTable(_RevisedTable):
         super().__init__(spark, path, schema, part)
         self.key, self.live = list(key), live
 
-    def _merged(self, commits: Sequence[Commit], whole: bool, parts: Container[int] | None = None) -> DataFrame:
+    def _merged(
+        self, commits: Sequence[Commit], whole: bool, parts: Container[int] | None = None
+    ) -> DataFrame:
         """Each key's newest row. Deletions must stay unless the commits are the ``whole`` table."""
         rows = self._rows(commits[:1], parts)
         if len(commits) > 1:

@@ -102,7 +102,7 @@ class FeedJob(StreamJob):
             return distinct
         distinct, seen = materialize_measured(distinct)
         earlier, ids = self.taken.read(self.taken.parts_of(distinct)), distinct.select("reading_id")
-        copies = join_lookup(earlier, ids, ["reading_id"], "left_semi", lookup_rows=seen.n_rows, rows_per_key=1)
+        copies = join_lookup(earlier, ids, ids.columns, "left_semi", lookup_rows=seen.n_rows, rows_per_key=1)
         return distinct.join(copies, "reading_id", "left_anti")
 
     @abstractmethod

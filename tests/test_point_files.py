@@ -83,9 +83,10 @@ def test_only_one_byte_order_mark_at_the_start_of_a_file_is_dropped(spark, tmp_p
 
 
 def test_files_are_validated_with_line_numbers_across_their_splits(spark, tmp_path):
-    files = {"x/a": "1,2\n" * 700 + "oops\n" + "1,2,3\n" * 300 + "\n", "y/x/a": "1\n" * 900, "x/b": "1,2\n3,4,5"}
+    dirty = "1,2\n" * 700 + "oops\n" + "1,2,3\n" * 300 + "\n"
+    path = write_files(tmp_path, {"x/a": dirty, "y/x/a": "1\n" * 900, "x/b": "1,2\n3,4,5"})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 999, "spark.sql.files.openCostInBytes": 1}):
-        verdicts = plain_rows(validate_files(read_lines(spark, write_files(tmp_path, files))).drop("file_path"))
+        verdicts = plain_rows(validate_files(read_lines(spark, path)).drop("file_path"))
     assert verdicts == [
         ("x", "a", 900, 0, None, None, 1, 1, "one_dimension"),
         ("x", "a", 1002, 2, 701, "oops", 2, 3, "bad_lines"),

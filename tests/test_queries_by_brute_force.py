@@ -91,7 +91,8 @@ def test_the_report_on_vectors(spark, odd_dir):
     ids, vectors = vectors_of(odd_dir)
     radius = brute.assign(vectors, vectors[brute.two_stage_centers(ids, vectors, 200, 64)])[1].max()
     counts = (len(set(brute.cells_of(vectors, radius))), *brute.grid_totals(vectors, radius, M))
-    assert_same_rows(reports.outlier_report_vectors(spark, odd_dir), [(M, 200, 64, len(ids), radius, *counts)])
+    expected = [(M, 200, 64, len(ids), radius, *counts)]
+    assert_same_rows(reports.outlier_report_vectors(spark, odd_dir), expected)
 
 
 def test_two_level_centers(spark, odd_dir):
@@ -122,7 +123,8 @@ def test_outliers_on_a_grid_of_cubes(spark, odd_dir):
     cells = np.floor(points / (D / math.sqrt(12)))
     steps = np.abs(cells[:, None] - cells).max(axis=2)
     thin, sure = ((steps <= reach).sum(axis=1) <= M for reach in (1, 4))
-    expected = [(s, (scans == s).sum(), sure[scans == s].sum(), (thin & ~sure)[scans == s].sum()) for s in {*scans}]
+    rows = {scan: scans == scan for scan in scans}
+    expected = [(scan, own.sum(), sure[own].sum(), (thin & ~sure)[own].sum()) for scan, own in rows.items()]
     assert_same_rows(grid.grid_outliers_3d(spark, odd_dir), expected)
 
 

@@ -47,6 +47,7 @@ def test_the_reports_on_files_and_in_stages(spark, tmp_path):
 def test_other_sets_and_days_get_their_reports_too(spark, tmp_path):
     points = points_frame(spark, TWINS + HEALTHY).selectExpr("*", f"point_id DIV {len(TWINS)} AS part")
     daily = DailyReports(spark, str(tmp_path), m=1, k=5, l=2)
-    daily.load(points.selectExpr("point_id AS reading_id", "timestamp_seconds(part * 86400) event_time", "coords"))
+    event_time = "timestamp_seconds(part * 86400) AS event_time"
+    daily.load(points.selectExpr("point_id AS reading_id", event_time, "coords"))
     for reports in (outlier_reports(points, 1, 5, 1, ["part"]), daily.read()):
         assert plain_rows(reports.select(FIGURES)) == [REPORT, HEALTHY_REPORT]
