@@ -40,6 +40,10 @@ def bucket_points(points: DataFrame, l: int | str, *, hashed: bool = False) -> D
     return add_columns(points, bucket=f"CAST(pmod({source}, {l}) AS INT)")
 
 
+def _split(points: DataFrame, l: int | str | None) -> DataFrame:
+    return points if "bucket" in points.columns else bucket_points(points, l)
+
+
 def task_sized_buckets(points: DataFrame, at_least: int, dim: int = 2) -> tuple[DataFrame, int]:
     """The points in so many even buckets that each fits in a task twice over, and that number."""
     l = max(at_least, -(-2 * points.count() * dim // Limits.of(points.sparkSession).task_values))
@@ -59,9 +63,8 @@ def coreset(
 
     Points that have a ``bucket`` keep that split. Others are split by their id modulo ``l``.
     """
-    split = points if "bucket" in points.columns else bucket_points(points, l)
     number = f"bucket + BIGINT(hash({', '.join(by)}))" if by else "bucket"
-    return farthest_first(split, k, ["bucket", *by], seed, dim=dim, number=number)
+    return farthest_first(_split(points, l), k, ["bucket", *by], seed, dim=dim, number=number)
 
 
 def select_centers(
@@ -136,7 +139,7 @@ def cluster_sizes(
 def weighted_coreset(points: DataFrame, k: int, l: int, *, dim: int = 2) -> DataFrame:
     """The coreset, each pick with the ``weight`` and ``reach`` of the points it stands for."""
     picks = keep_centers(coreset(points, k, l, dim=dim), k * l * (dim + 5))
-    sized = cluster_sizes(bucket_points(points, l), picks, ["bucket"], dim=dim)
+    sized = cluster_sizes(_split(points, l), picks, ["bucket"], dim=dim)
     return sized.withColumnsRenamed({"n_points": "weight", "radius": "reach"})
 
 
@@ -196,7 +199,7 @@ def compare_subset_counts(
 ) -> DataFrame:
     """``coreset_size, n_centers, radius`` of the clustering for each number of subsets ``l``."""
     require_positive("l", min(subset_counts))
-    copies = add_columns(points, l=f"explode(array({', '.join(map(str, subset_counts))}))")
+    copies = add_columns(points.drop("bucket"), l=f"explode(array({', '.join(map(str, subset_counts))}))")
     picks, sizes = materialize_measured(
         coreset(copies, k, "l", ["l"], dim=dim).select("l", "point_id", "coords"),
         **{f"l{l}": f"count_if(l = {l})" for l in subset_counts},

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.errors import PySparkException
 
 from farfield.functions.frames import add_columns, small_frame
 from farfield.operators.grid import cell_counts
-from farfield.operators.kcenter import coreset
+from farfield.operators.kcenter import coreset, weighted_coreset
 from farfield.plans import restartable
 from farfield.plans.changes import CellHistogram, PointTable
 from farfield.plans.daily import DailyReports
@@ -105,6 +106,8 @@ def test_a_coreset_keeps_a_split_that_another_job_stored(spark, tmp_path):
     picks = coreset(read_published(spark, str(tmp_path)), 2).collect()
     assert len(picks) == 8 and all(pick.bucket == buckets[pick.point_id] for pick in picks)
     assert len(list(tmp_path.glob("*/bucket=*"))) == 4
+    weights = weighted_coreset(read_published(spark, str(tmp_path)), 1, 4).select("bucket", "weight")
+    assert dict(plain_rows(weights)) == Counter(buckets.values())
 
 
 def test_other_points_have_another_fingerprint(spark):
