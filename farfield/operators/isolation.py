@@ -47,8 +47,8 @@ def nearest_point(rows: DataFrame, points: DataFrame, dim: int = 2) -> DataFrame
     return queries.hand_back(found, rows)
 
 
-def _isolation(locations: Locations, k: int, slack: float = 1.0) -> DataFrame:
-    found = kth_distance(locations, locations, k + 1, slack=slack)
+def _isolation(locations: Locations, k: int, slack: float = 1.0, top: int | None = None) -> DataFrame:
+    found = kth_distance(locations, locations, k + 1, slack=slack, top=top)
     return found.where("distance < double('inf')").withColumnRenamed("distance", "isolation")
 
 
@@ -66,7 +66,7 @@ def most_isolated(points: DataFrame, k: int, top: int, dim: int = 2) -> DataFram
     """The ``top`` points by ``isolation``, ties to the lowest id, with their ``isolation_rank``."""
     require_positive("k", k)
     locations, order = Locations.of(points, dim), ["-isolation", "point_id"]
-    leading = top_rows(_isolation(locations, k), order, top, "place").drop("place")
+    leading = top_rows(_isolation(locations, k, top=top), order, top, "place").drop("place")
     return top_rows(locations.hand_back(leading, points, n_results=top), order, top, "isolation_rank")
 
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from farfield.functions.frames import add_columns, aggregate
+from farfield.functions.frames import add_columns, aggregate, summarize
 from farfield.functions.geometry import double, squared_limit
 from farfield.kernels.batches import axis_matrix, extend, lists, numbers
 from farfield.kernels.kdtree import Boxes
@@ -98,17 +98,19 @@ def kth_distance(
     *,
     up_to: float | None = None,
     slack: float = 1.0,
+    top: int | None = None,
 ) -> DataFrame:
     """Add ``distance``, the least within which a query has weight ``k``, or else infinity.
 
     Distances beyond ``up_to`` count as infinite. With ``slack``, the result may exceed the true
-    value by that factor, and less is searched.
+    value by that factor, and less is searched. With ``top``, a query may be left out once it is
+    known that so many others have a larger finite distance.
     """
     cap, distance = math.inf, "sqrt(_reach)"
     if up_to is not None:
         cap = squared_limit(up_to)
         distance = f"IF(_reach <= {double(cap)}, {distance}, double('inf'))"
-    found = _find_nearest(locations, queries, k, weighted=True, cap=cap, slack=slack)
+    found = _find_nearest(locations, queries, k, weighted=True, cap=cap, slack=slack, top=top)
     return found.selectExpr(*queries.rows.columns, f"{distance} AS distance")
 
 
@@ -119,6 +121,7 @@ def _find_nearest(
     weighted: bool,
     cap: float = math.inf,
     slack: float = 1.0,
+    top: int | None = None,
 ) -> DataFrame:
     """Add the squared ``_reach`` of the k-th neighbor and, unless weighted, the neighbors."""
     columns, ddl = queries.rows.columns, queries.rows.schema.toDDL()
@@ -131,6 +134,9 @@ def _find_nearest(
     first_look, seen = materialize_measured(
         tiles.search_at_home(queries, steps.first_look, schema), unsettled="count_if(_unsettled)"
     )
+    if top and seen.unsettled:
+        first_look = _contenders(first_look, top, cap)
+        seen = summarize(first_look, unsettled="count_if(_unsettled)")
     settled = first_look.where("NOT _unsettled").drop("_unsettled")
     if not seen.unsettled:
         return settled
@@ -141,6 +147,14 @@ def _find_nearest(
     return settled.union(_merge_candidates(candidates, columns, k).select(settled.columns))
 
 
+def _contenders(first_look: DataFrame, top: int, cap: float) -> DataFrame:
+    """Drop the queries that ``top`` settled ones exceed. Searching on could only lower their reach."""
+    known = first_look.where(f"NOT _unsettled AND _reach < double('{cap}')")
+    leading = known.select("_reach").orderBy("_reach", ascending=False).limit(top)
+    seen = summarize(leading, n_rows="count(*)", least="sqrt(min(_reach))")
+    return first_look.where(f"sqrt(_reach) >= {double(seen.least)}") if seen.n_rows == top else first_look
+
+
 @dataclass(frozen=True)
 class _NearestSteps:
     """The task side of a nearest-neighbor search.

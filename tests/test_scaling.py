@@ -13,8 +13,9 @@ from farfield.operators import quantiles, tiles
 from farfield.operators.components import relabel
 from farfield.operators.crowds import Crowds
 from farfield.operators.density import density_clusters
-from farfield.operators.isolation import isolation_scores, neighbor_counts, outlier_shares
+from farfield.operators.isolation import isolation_scores, most_isolated, neighbor_counts, outlier_shares
 from farfield.operators.locations import Locations
+from farfield.operators.neighbors import kth_distance
 from farfield.operators.patches import PATCH, in_patches
 from farfield.operators.shuffles import join_lookup
 from farfield.queries import clustering, distances, grid, layouts
@@ -120,6 +121,17 @@ def test_isolation_stays_within_its_slack_across_many_tiles(spark, monkeypatch):
     assert ratios.min() == 1 < ratios.max() <= 1.3
 
 
+def test_only_contenders_for_the_top_are_searched_beyond_their_tile(spark):
+    coords = np.random.default_rng(7).uniform(0, 150, (3000, 2)).round()
+    points, isolation = points_frame(spark, coords), brute.isolation(coords, 4)
+    with settings(spark, {limits.TASK_VALUES: 3_000}):
+        locations = Locations.of(points)
+        assert kth_distance(locations, locations, 5, top=20).count() < 300
+        found = plain_rows(most_isolated(points, 4, 20).select("isolation_rank", "point_id", "isolation"))
+    leading = np.argsort(-isolation, kind="stable")[:20]
+    assert found == [(rank, point, isolation[point]) for rank, point in enumerate(leading, 1)]
+
+
 def test_outlier_shares_of_a_large_lattice_are_exact(spark):
     lattice = spark.range(300**2).selectExpr("id AS point_id", "array(id % 300D, id DIV 300) AS coords")
     shares = plain_rows(outlier_shares(lattice, [0.5, 1, 1.5], 4, dim=2))
