@@ -25,6 +25,9 @@ MISS_RATE = 1e-7
 # An estimate may fall short of the threshold by this many standard errors and still be verified.
 ESTIMATE_MARGIN = 6
 
+# Bytes of text whose shingles are held at once.
+HASHED_AT_ONCE = 1 << 20
+
 
 def shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, list[np.ndarray], pa.Array]:
     """Each shingle's row, its words by position, and the distinct words that those index.
@@ -43,8 +46,8 @@ def shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, list[np.ndarray],
     return row[:n][wanted], columns, words
 
 
-def sketch_texts(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's number of distinct shingles, and its registers."""
+def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct pairs of a row and the 64-bit hash of one of its shingles."""
     row, columns, words = shingles(texts, width)
     spelled = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, [*spelled, b""]), np.uint64)
@@ -53,10 +56,16 @@ def sketch_texts(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
         hashes = scramble(hashes ^ word_hashes[column])
     for start, end in itertools.pairwise(np.searchsorted(row, np.arange(len(texts) + 1))):
         hashes[start:end].sort()
+    distinct = (np.diff(row, prepend=-1) != 0) | (hashes != np.roll(hashes, 1))
+    return row[distinct], hashes[distinct]
 
+
+def sketch_texts(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's number of distinct shingles, and its registers."""
+    row, hashes = shingle_hashes(texts, width)
     cell = row * BUCKETS + (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
     least = np.diff(cell, prepend=-1) != 0
-    sizes = np.bincount(row[least | (hashes != np.roll(hashes, 1))], minlength=len(texts))
+    sizes = np.bincount(row, minlength=len(texts))
     # As a double, the rest of a hash has its leading zeros in the exponent.
     rest = (hashes[least] << np.uint64(BUCKET_BITS)) >> np.uint64(11) | np.uint64(1)
     fraction, exponent = np.frexp(rest.astype(np.float64))

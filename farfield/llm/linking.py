@@ -7,6 +7,9 @@ connected, and returns a spanning forest. A group too large for one tile takes t
    large group of near copies, this joins nearly all of them in linear time.
 2. The members outside the group's largest component meet every slice. Two members that never meet
    are thus both in that component, and no link that matters is lost.
+
+The second pass is linear only while such stragglers are few. The members of groups with many are
+instead sorted into finer groups, by a rule that keeps every similar pair together.
 """
 
 from __future__ import annotations
@@ -22,16 +25,32 @@ from farfield.functions.frames import add_columns, aggregate
 from farfield.kernels.batches import numbers
 from farfield.operators.components import relabel
 from farfield.operators.shuffles import join_lookup, map_groups
-from farfield.sources.scratch import materialize, materialize_measured
+from farfield.sources.scratch import materialize, materialize_measured, store, store_measured
 
 # Given the payloads of a tile, a test of one row against several others.
 Comparison = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarray]]
 
+# Given ``node, label``, rows of ``grp, node, rank`` in which similar nodes with different labels
+# share a group. The member of lowest rank is the likeliest to be linked with the others.
+Regrouping = Callable[[DataFrame], DataFrame]
+
+# Slices' worth of stragglers beyond which a group is regrouped. It never changes which texts are linked.
+MAX_LANES = 4
+
+# Near copies share most of their finer groups, so a few of each node's are tried before the rest.
+FIRST_GROUPS = 4
 
-def link_groups(members: DataFrame, payloads: DataFrame, compare: Comparison, slice_weight: int) -> DataFrame:
+
+def link_groups(
+    members: DataFrame,
+    payloads: DataFrame,
+    compare: Comparison,
+    slice_weight: int,
+    regroup: Regrouping | None = None,
+) -> DataFrame:
     """``node, label`` for each member, where the label is the lowest node of its component.
 
-    ``members`` has ``grp, node, weight``, and the group's total ``grp_weight`` and lowest node
+    ``members`` has ``grp, node, weight``, and the group's total ``grp_weight`` and first pivot
     ``grp_leader``; a node may be in several groups. ``payloads`` has ``node`` and whatever
     ``compare`` reads. A slice weighs about ``slice_weight``.
     """
@@ -48,11 +67,52 @@ def link_groups(members: DataFrame, payloads: DataFrame, compare: Comparison, sl
     labeled = materialize(relabel(nodes, _spanning_links(first, payloads, compare)))
     if (seen.widest or 0) <= 1:
         return labeled
-    second = _straggler_tiles(sliced.where("slices > 1").join(labeled, "node"), slice_weight)
-    return materialize(relabel(labeled, _spanning_links(second, payloads, compare)))
-
-
-def _straggler_tiles(members: DataFrame, slice_weight: int) -> DataFrame:
+    undecided, most_lanes = _undecided(sliced.where("slices > 1").join(labeled, "node"), slice_weight)
+    if not most_lanes:
+        return labeled
+    if regroup and most_lanes > MAX_LANES:
+        crowd = undecided.where(f"lanes > {MAX_LANES}")
+        crowd = store(aggregate(crowd, ["node", "label"], weight="max(weight)"))
+        finer = regroup(crowd.drop("weight")).join(crowd.drop("label"), "node")
+        labeled = _link_finer(labeled, finer, payloads, compare, slice_weight)
+        # That settles every pair in the crowd, and so every group that lies wholly inside it.
+        unsettled = undecided.join(crowd, "node", "left_anti").select("grp").distinct()
+        unsettled, seen = store_measured(unsettled)
+        if not seen.n_rows:
+            return labeled
+        undecided = join_lookup(undecided, unsettled, ["grp"], lookup_rows=seen.n_rows)
+        undecided = undecided.drop("label").join(labeled, "node")
+    return materialize(relabel(labeled, _spanning_links(_straggler_tiles(undecided), payloads, compare)))
+
+
+def _link_finer(
+    labeled: DataFrame, finer: DataFrame, payloads: DataFrame, compare: Comparison, slice_weight: int
+) -> DataFrame:
+    """Merge the labels that links inside the groups of ``grp, node, rank, weight`` join."""
+    finer = store(add_columns(finer, turn="row_number() OVER (PARTITION BY node ORDER BY grp)"))
+    for turns in (f"turn <= {FIRST_GROUPS}", "true"):
+        members = store(finer.where(turns).join(labeled, "node"))
+        groups = aggregate(
+            members,
+            ["grp"],
+            grp_weight="sum(weight)",
+            grp_leader="min_by(node, struct(rank, node))",
+            roster="bit_xor(xxhash64(node))",
+            mixed="min(label) < max(label)",
+        )
+        groups = aggregate(groups.where("mixed"), ["grp_weight", "grp_leader", "roster"], grp="min(grp)")
+        groups, seen = store_measured(groups.drop("roster"), largest="max(grp_weight)")
+        if not seen.n_rows:
+            continue
+        members = members.select("grp", "node", "weight")
+        members = join_lookup(members, groups, ["grp"], lookup_rows=seen.n_rows, rows_per_key=seen.largest)
+        found = link_groups(members, payloads, compare, slice_weight).selectExpr("node", "label AS a")
+        labeled = store(relabel(labeled, found.join(labeled, "node").selectExpr("a", "label AS b")))
+    return labeled
+
+
+def _undecided(members: DataFrame, slice_weight: int) -> tuple[DataFrame, int | None]:
+    """The members of groups with stragglers, which fill ``lanes`` slices, and the most lanes of any."""
     members = materialize(members)
     parts = aggregate(members, ["grp", "label"], weight="sum(weight)")
     split = aggregate(
@@ -61,11 +121,15 @@ def _straggler_tiles(members: DataFrame, slice_weight: int) -> DataFrame:
         main="max_by(label, struct(weight, label))",
         lanes=f"ceil((sum(weight) - max(weight)) / {slice_weight})",
     )
-    split, seen = materialize_measured(split.where("lanes > 0"))
+    split, seen = materialize_measured(split.where("lanes > 0"), most="max(lanes)")
+    undecided = join_lookup(members, split, ["grp"], lookup_rows=seen.n_rows)
+    return add_columns(undecided, straggler="label != main"), seen.most
+
+
+def _straggler_tiles(undecided: DataFrame) -> DataFrame:
     as_target = "transform(sequence(0, lanes - 1), i -> (false, i * slices + pmod(xxhash64(node), slices)))"
     as_probe = "transform(sequence(0, slices - 1), i -> (true, pmod(xxhash64(node), lanes) * slices + i))"
-    roles = f"IF(label = main, {as_target}, concat({as_target}, {as_probe}))"
-    undecided = join_lookup(members, split, ["grp"], lookup_rows=seen.n_rows)
+    roles = f"IF(straggler, concat({as_target}, {as_probe}), {as_target})"
     return undecided.selectExpr("grp", "node", "label", f"inline({roles}) AS (probe, tile)")
 
 

@@ -2,7 +2,8 @@
 
 Equal texts are merged first. Texts that share a band of registers are compared by their sketches,
 which sorts them into families of likely copies. Only then are texts moved, each to its own family,
-where links are confirmed on the full shingle sets.
+where links are confirmed on the full shingle sets. A bucket or family that boilerplate has filled
+with many different texts is divided by their rare shingles, which loses no link.
 """
 
 from __future__ import annotations
@@ -18,7 +19,9 @@ from farfield.functions.frames import add_columns, aggregate
 from farfield.kernels.batches import lists, numbers
 from farfield.llm import hyperminhash
 from farfield.llm.groups import TEXT_DIGEST, join_counted
-from farfield.llm.linking import link_groups
+from farfield.llm.hyperminhash import HASHED_AT_ONCE
+from farfield.llm.linking import Regrouping, link_groups
+from farfield.llm.rare_shingles import rare_shingle_groups
 from farfield.llm.texts import mapped, pack_matrix, text_or_empty, unpack_matrix, with_mapped
 from farfield.operators.shuffles import join_lookup
 from farfield.sources.scratch import materialize, materialize_measured
@@ -26,8 +29,6 @@ from farfield.sources.scratch import materialize, materialize_measured
 # In a slice, a text counts as one more row for each so many of its shingles.
 SHINGLES_PER_ROW = 512
 
-SKETCHED_AT_ONCE = 1 << 20
-
 
 @dataclass(frozen=True)
 class Likeness:
@@ -71,8 +72,14 @@ def _components(docs: DataFrame, likeness: Likeness) -> DataFrame:
     texts = docs.select("doc_id", F.expr(f"{TEXT_DIGEST} AS digest"), text_or_empty("text").alias("text"))
     distinct, seen = materialize_measured(_sketch_distinct(texts, likeness), most_copies="max(copies)")
     sketches = distinct.where("n_shingles > 0 AND node IS NOT NULL").select("node", "n_shingles", "sketch")
-    families = _likely_families(sketches, likeness)
-    labels = _confirm(families.join(sketches.drop("sketch"), "node"), texts, likeness)
+    bodies = texts.selectExpr("BIGINT(doc_id) AS node", "text")
+
+    def regroup(crowd: DataFrame) -> DataFrame:
+        theirs = join_lookup(bodies, crowd, ["node"], lookup_rows=crowd.count(), rows_per_key=1)
+        return rare_shingle_groups(theirs, likeness.shingle_words, likeness.min_percent)
+
+    families = _likely_families(sketches, likeness, regroup)
+    labels = _confirm(families.join(sketches.drop("sketch"), "node"), bodies, likeness, regroup)
 
     classes = distinct.drop("sketch").join(labels, "node", "left")
     rows = join_counted(texts.drop("text"), classes, ["digest"], "copies", seen.most_copies)
@@ -86,7 +93,7 @@ def _sketch_distinct(texts: DataFrame, likeness: Likeness) -> DataFrame:
         sizes, registers = hyperminhash.sketch_texts(portion, likeness.shingle_words)
         return {"n_shingles": sizes, "sketch": pack_matrix(registers)}
 
-    sketched = with_mapped(texts, F.col("text"), kernel, "n_shingles BIGINT, sketch BINARY", SKETCHED_AT_ONCE)
+    sketched = with_mapped(texts, F.col("text"), kernel, "n_shingles BIGINT, sketch BINARY", HASHED_AT_ONCE)
     return aggregate(
         sketched,
         ["digest"],
@@ -97,7 +104,7 @@ def _sketch_distinct(texts: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
 
-def _likely_families(sketches: DataFrame, likeness: Likeness) -> DataFrame:
+def _likely_families(sketches: DataFrame, likeness: Likeness, regroup: Regrouping) -> DataFrame:
     """Components of the texts that share a band and whose estimate comes near the threshold."""
     threshold = likeness.min_percent / 100
     width, least = hyperminhash.band_width(threshold), hyperminhash.least_estimate(threshold)
@@ -112,7 +119,7 @@ def _likely_families(sketches: DataFrame, likeness: Likeness) -> DataFrame:
             registers[one], registers[others], sizes[one], sizes[others]
         )
 
-    keys = mapped(F.col("sketch"), bands, "keys ARRAY<BIGINT>", SKETCHED_AT_ONCE)["keys"]
+    keys = mapped(F.col("sketch"), bands, "keys ARRAY<BIGINT>", HASHED_AT_ONCE)["keys"]
     banded = sketches.select("node", F.explode_outer(keys).alias("grp"))
     buckets = aggregate(banded, ["grp"], grp_weight="count(*)", grp_leader="min(node)", last="max(node)")
     # Two near copies share many bands, and one of those buckets is enough.
@@ -120,10 +127,10 @@ def _likely_families(sketches: DataFrame, likeness: Likeness) -> DataFrame:
     buckets = aggregate(buckets, ["grp_weight", "grp_leader", "alike"], grp="min(grp)").drop("alike")
     buckets, seen = materialize_measured(buckets, largest="max(grp_weight)")
     members = join_lookup(banded, buckets, ["grp"], lookup_rows=seen.n_rows, rows_per_key=seen.largest)
-    return link_groups(add_columns(members, weight=1), sketches, compare, likeness.slice_rows)
+    return link_groups(add_columns(members, weight=1), sketches, compare, likeness.slice_rows, regroup)
 
 
-def _confirm(families: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+def _confirm(families: DataFrame, texts: DataFrame, likeness: Likeness, regroup: Regrouping) -> DataFrame:
     """Components by the exact similarity, which are parts of the families."""
 
     def compare(tile: pa.RecordBatch):
@@ -147,8 +154,7 @@ def _confirm(families: DataFrame, texts: DataFrame, likeness: Likeness) -> DataF
     totals = aggregate(members, ["grp"], grp_weight="sum(weight)", grp_leader="min(node)")
     totals, seen = materialize_measured(totals, largest="max(grp_weight)")
     members = join_lookup(members, totals, ["grp"], lookup_rows=seen.n_rows, rows_per_key=seen.largest)
-    payloads = texts.selectExpr("BIGINT(doc_id) AS node", "text")
-    return link_groups(members, payloads, compare, likeness.slice_rows)
+    return link_groups(members, texts, compare, likeness.slice_rows, regroup)
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

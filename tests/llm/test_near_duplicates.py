@@ -8,21 +8,28 @@ import pyarrow as pa
 import pytest
 
 from farfield.functions.frames import small_frame
-from farfield.llm import hyperminhash, queries
+from farfield.llm import hyperminhash, linking, queries
 from farfield.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_components
+from farfield.llm.rare_shingles import rare_shingle_groups
 from farfield.sources.tables import read_table
 from tests.llm.made_up import ODD_TEXTS, by_id, documents, edited, with_clashes, words
 
 
-def all_pairs_components(texts: list[str | None], width: int) -> list[tuple]:
+def shingle_sets(texts: list[str | None], width: int) -> list[set]:
     split = [(text or "").encode().lower().split() for text in texts]
-    sets = [{tuple(w[i : i + width]) for i in range(max(1, len(w) - width + 1)) if w} for w in split]
-    label = list(range(len(texts)))
-    for a, b in itertools.combinations(range(len(texts)), 2):
-        common = len(sets[a] & sets[b])
-        if common and 100 * common >= 80 * (len(sets[a]) + len(sets[b]) - common):
-            low, high = sorted((label[a], label[b]))
-            label = [low if value == high else value for value in label]
+    return [{tuple(w[i : i + width]) for i in range(max(1, len(w) - width + 1)) if w} for w in split]
+
+
+def similar_pairs(sets: list[set]) -> list[tuple[int, int]]:
+    overlaps = ((a, b, len(sets[a] & sets[b])) for a, b in itertools.combinations(range(len(sets)), 2))
+    return [(a, b) for a, b, n in overlaps if n and 100 * n >= 80 * (len(sets[a]) + len(sets[b]) - n)]
+
+
+def all_pairs_components(texts: list[str | None], width: int) -> list[tuple]:
+    sets, label = shingle_sets(texts, width), list(range(len(texts)))
+    for a, b in similar_pairs(sets):
+        low, high = sorted((label[a], label[b]))
+        label = [low if value == high else value for value in label]
     return [(i, len(sets[i]), label[i], label[i] == i) for i in range(len(texts))]
 
 
@@ -54,6 +61,37 @@ def test_sliced_groups_lose_no_link(spark, tight_limits):
     assert by_id(found) == all_pairs_components(texts, 4)
 
 
+def test_rare_shingles_keep_every_similar_pair_together(spark):
+    texts = borderline_texts()
+    rows = [(node, node % 50, text or "") for node, text in enumerate(texts)]
+    rows = small_frame(spark, 2 * rows, "node BIGINT, label BIGINT, text STRING")
+    groups = [set() for _ in texts]
+    for member in rare_shingle_groups(rows, 4, 80).collect():
+        groups[member.node].add(member.grp)
+    pairs = [(a, b) for a, b in similar_pairs(shingle_sets(texts, 4)) if a % 50 != b % 50]
+    assert len(pairs) > 1000 and all(groups[a] & groups[b] for a, b in pairs)
+    assert rare_shingle_groups(rows.limit(0), 4, 80).collect() == []
+
+
+def test_texts_that_share_boilerplate_do_not_all_meet(spark, monkeypatch):
+    rng = random.Random(5)
+    boilerplate = words(rng, 200)
+    texts = [boilerplate + words(rng, rng.randint(32, 90)) for _ in range(600)]
+    texts += [edited(rng, text, rng.randint(1, 9)) for text in 3 * texts[:20]]
+    texts = [" ".join(text) for text in texts]
+    copies, spanning_links = [0], linking._spanning_links
+
+    def counted(tiles, *others):
+        copies.extend(n for *_, n in tiles.where("NOT probe").groupBy("grp", "node").count().collect())
+        return spanning_links(tiles, *others)
+
+    monkeypatch.setattr(linking, "_spanning_links", counted)
+    found = near_duplicate_components(documents(spark, texts), Likeness(shingle_words=4, slice_rows=24))
+    expected = all_pairs_components(texts, 4)
+    assert by_id(found) == expected and 20 < sum(not kept for *_, kept in expected) < 60
+    assert max(copies) <= linking.MAX_LANES
+
+
 def test_the_report_on_the_sample_corpus(spark, sample_dir):
     texts = [doc.text for doc in by_id(read_table(spark, sample_dir, "documents"))]
     assert by_id(queries.near_duplicates(spark, sample_dir)) == all_pairs_components(texts, 4)
