@@ -2,6 +2,9 @@
 
 Each stage takes all that the one before it kept. Its result is written as Parquet to the session's
 shared folder and read back, so that a lost executor never costs an earlier stage.
+
+Every stage reads texts whole, however long, and gives no rows for no rows. The first three return
+the columns that they were given, whatever those are called.
 """
 
 from __future__ import annotations
@@ -9,30 +12,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farfield.llm.language import fit_languages, keep_known_languages
-from farfield.llm.near_duplicates import drop_near_duplicates
-from farfield.llm.queries import LIKENESS, packing_layout
+from farfield.llm.near_duplicates import Likeness, drop_near_duplicates
+from farfield.llm.queries import packing_layout
 from farfield.llm.secret_scan import redact_secrets
 from farfield.sources.scratch import new_folder
 from farfield.sources.tables import read_table
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the languages that the labeled ones teach."""
+    """Drop the documents that are in none of the languages that the labeled ones teach.
+
+    Texts that are null or have no letter go. A row with a null ``lang`` teaches nothing but is
+    judged like any other, a text that fits two languages equally stays, and so do repeated rows.
+    """
     return keep_known_languages(docs, fit_languages(docs))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of copies and near copies."""
-    return drop_near_duplicates(docs, LIKENESS)
+    """Keep the document with the lowest id of each group of copies and near copies.
+
+    Texts are linked if at least 80% of their five-word shingles are shared. One that is null or has
+    no words is linked with nothing, and a repeated row stays once.
+    """
+    return drop_near_duplicates(docs, Likeness(shingle_words=5, min_percent=80))
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Redact secrets, and count the characters of the changed texts anew. All documents stay."""
+    """Redact secrets, and count the characters of the changed texts anew.
+
+    All rows stay, repeated ones too. Those without a secret, such as null texts, are unchanged.
+    """
     return redact_secrets(docs, length="n_chars")
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a sequence of 2048 tokens."""
+    """Give each piece of each document its place in a sequence of 2048 tokens.
+
+    A null or empty text is the end token alone, and each repetition of a row gets places of its own.
+    """
     return packing_layout(docs)
 
 

@@ -5,7 +5,7 @@ import random
 import corpus_pipeline
 from farfield.functions.frames import small_frame
 from farfield.sources.scratch import materialize
-from tests.llm.made_up import by_id, edited, with_clashes, words
+from tests.llm.made_up import by_id, documents, edited, with_clashes, words
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 
@@ -30,6 +30,17 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark):
     assert {row.doc_id for row in corpus_pipeline.best_fit_packing(spark, docs, "").collect()} == {0, 2, 7}
 
 
+def test_near_copies_are_judged_by_five_word_shingles(spark):
+    original = [f"w{i}" for i in range(88)]
+
+    def changed(*places: int) -> str:
+        return " ".join("new" if i in places else word for i, word in enumerate(original))
+
+    # Two changes leave 77 of 93 four-word shingles shared, but only 74 of 94 five-word ones.
+    docs = documents(spark, [changed(), changed(10), changed(30, 60)])
+    assert [row.doc_id for row in by_id(corpus_pipeline.near_dedup(spark, docs, ""))] == [0, 2]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     small_frame(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
