@@ -59,7 +59,10 @@ def link_groups(
     )
     nodes, count = materialize_measured(sliced.selectExpr("node", "node AS label").distinct())
     payloads = join_lookup(payloads, nodes, ["node"], "left_semi", lookup_rows=count.n_rows, rows_per_key=1)
-    payloads = materialize(payloads)
+    payloads, held = materialize_measured(payloads)
+    if held.n_rows > count.n_rows:
+        # The repetitions of a row would all land in its tile, however many there are.
+        payloads = materialize(payloads.distinct())
 
     pivot = "node = grp_leader OR pmod(xxhash64(node, 'pivot'), 8 * slices) = 0"
     tiles = f"IF({pivot}, sequence(0, slices - 1), array(pmod(xxhash64(node), slices)))"

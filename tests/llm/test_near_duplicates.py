@@ -105,6 +105,19 @@ def test_repeated_rows_null_ids_and_other_columns(spark):
     assert [row[:2] for row in by_id(kept)] == [(1, "a b"), (3, None), (4, ""), (None, "alone")]
 
 
+def test_a_row_repeated_many_times_enters_its_tile_once(spark, monkeypatch):
+    sizes, spanning_links = [], linking._spanning_links
+
+    def counted(tiles, payloads, compare):
+        sizes.append(payloads.count())
+        return spanning_links(tiles, payloads, compare)
+
+    monkeypatch.setattr(linking, "_spanning_links", counted)
+    docs = small_frame(spark, [(1, "a b"), *5000 * [(2, "A B")]], "doc_id BIGINT, text STRING")
+    assert by_id(near_duplicate_components(docs)) == [(1, 1, 1, True), *5000 * [(2, 1, 1, False)]]
+    assert set(sizes) == {2}
+
+
 @pytest.mark.parametrize("texts", [[], [None, " "]])
 def test_tables_without_words(spark, texts):
     assert by_id(near_duplicate_components(documents(spark, texts))) == all_pairs_components(texts, 5)
