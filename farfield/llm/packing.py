@@ -98,8 +98,13 @@ def _slot(spark: SparkSession, demand: np.ndarray, plan: dict[Pattern, int]) ->
 
 
 def assemble(packed: DataFrame) -> DataFrame:
-    """``sequence_id, ids, offsets, doc_ids``: the training sequences, from packed token pieces."""
-    parts = aggregate(packed, ["sequence_id"], parts="array_sort(collect_list(struct(offset, doc_id, ids)))")
+    """``sequence_id, ids, offsets, doc_ids``: the training sequences, from packed token pieces.
+
+    A piece that :func:`pack` gave no place is in no sequence. No rows give no rows, and other
+    columns are ignored.
+    """
+    placed = packed.where("sequence_id IS NOT NULL")
+    parts = aggregate(placed, ["sequence_id"], parts="array_sort(collect_list(struct(offset, doc_id, ids)))")
     return parts.selectExpr(
         "sequence_id",
         "aggregate(parts.ids, X'', (joined, part) -> concat(joined, part)) AS ids",

@@ -95,3 +95,9 @@ def test_the_layout_of_the_sample_corpus(spark, sample_dir, tokenizer):
     rows = queries.packed_sequences(spark, sample_dir).collect()
     assert sorted(row[:5] for row in rows) == expected
     assert count_gapless_sequences(rows, 2048) <= best_fit_decreasing([row.length for row in rows], 2048)
+
+
+def test_pieces_without_a_place_form_no_sequence(spark):
+    rows = [(doc_id, 0, length, bytes(4 * (length or 0))) for doc_id, length in enumerate([3, 9, 9, None])]
+    pieces = small_frame(spark, rows, "doc_id BIGINT, piece INT, length BIGINT, ids BINARY")
+    assert assemble(pack(pieces, capacity=4)).collect() == [(0, bytes(12), [0], [0])]
