@@ -1,7 +1,7 @@
 """From raw documents to the layout of training sequences, in four stages.
 
-Each stage takes all that the one before it kept. Its result is written as Parquet to the session's
-shared folder and read back, so that a lost executor never costs an earlier stage.
+Each stage takes all that the one before it kept. Its result is written as Parquet to a shared
+folder and read back, so that a lost executor never costs an earlier stage.
 
 Every stage reads texts whole, however long, and gives no rows for no rows. The first three return
 the columns that they were given, whatever those are called.
@@ -9,14 +9,20 @@ the columns that they were given, whatever those are called.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from farfield.functions.frames import summarize
 from farfield.llm.language import fit_languages, keep_known_languages
 from farfield.llm.near_duplicates import Likeness, drop_near_duplicates
 from farfield.llm.queries import packing_layout
 from farfield.llm.secret_scan import redact_secrets
+from farfield.session import job_session
 from farfield.sources.scratch import new_folder
-from farfield.sources.tables import read_table
+from farfield.sources.stored import Commits, literal_path
+from farfield.sources.tables import read_table, table_path
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,8 +69,44 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of a data folder, and return the last result."""
-    folder, docs = new_folder(spark, "corpus"), read_table(spark, sf_dir, "documents")
+    *_, layout = run_stages(spark, sf_dir, new_folder(spark, "corpus")).values()
+    return layout
+
+
+def run_stages(spark: SparkSession, sf_dir: str, work_dir: str) -> dict[str, DataFrame]:
+    """Each stage's result by name, as stored under the shared folder ``work_dir``.
+
+    A stopped run resumes after its last finished stage. If a file of ``documents`` was added,
+    changed or withdrawn in between, all stages run anew. Take another folder after changing a stage.
+    """
+    finished = Commits(spark, f"{work_dir}/{_input_version(spark, sf_dir)}")
+    docs, results = read_table(spark, sf_dir, "documents"), {}
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+        folder = finished.find(name)
+        if folder is None:
+            with finished.writing(name) as folder:
+                stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = results[name] = spark.read.parquet(literal_path(folder))
+    return results
+
+
+def _input_version(spark: SparkSession, sf_dir: str) -> str:
+    """A hash of the paths, sizes and modification times of the files that hold documents."""
+    docs = spark.read.parquet(table_path(sf_dir, "documents"))
+    files = docs.select(docs.metadataColumn("_metadata").alias("file"))
+    files = files.select("file.file_path", "file.file_size", "file.file_modification_time").distinct()
+    return summarize(files, version="hex(coalesce(bit_xor(xxhash64(*)), 0))").version
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage gave and where they lie."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("work", help="shared folder for the results; name it again to resume")
+    options = parser.parse_args(arguments)
+    for name, rows in run_stages(job_session("corpus pipeline"), options.data, options.work).items():
+        print(f"{name}: {rows.count()} rows in {rows.inputFiles()[0].rpartition('/')[0]}")
+
+
+if __name__ == "__main__":
+    main()

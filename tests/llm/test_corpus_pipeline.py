@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 import corpus_pipeline
 from farfield.functions.frames import small_frame
 from farfield.sources.scratch import materialize
@@ -41,6 +43,35 @@ def test_near_copies_are_judged_by_five_word_shingles(spark):
     assert [row.doc_id for row in by_id(corpus_pipeline.near_dedup(spark, docs, ""))] == [0, 2]
 
 
+def test_a_stopped_run_resumes_unless_its_input_changed(spark, tmp_path, monkeypatch, capsys):
+    calls, table, work = [], f"{tmp_path}/documents.parquet", f"{tmp_path}/work"
+
+    def dropping(doc_id: int):
+        def stage(spark, docs, sf_dir):
+            calls.append(doc_id)
+            if calls == [0, 1]:
+                raise InterruptedError
+            return docs.where(f"doc_id != {doc_id}")
+
+        return stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", dropping(0)), ("second", dropping(1))])
+    docs = small_frame(spark, [(i, "text", None, None, 4) for i in range(4)], DOCUMENTS)
+    docs = with_clashes(docs, "_metadata", "file")
+    docs.where("doc_id < 3").write.parquet(table)
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run_stages(spark, str(tmp_path), work)
+
+    corpus_pipeline.main([str(tmp_path), work])
+    reported = dict(line.split(" rows in ") for line in capsys.readouterr().out.splitlines())
+    assert calls == [0, 1, 1] and list(reported) == ["first: 2", "second: 1"]
+    assert [row.doc_id for row in spark.read.parquet(reported["second: 1"]).collect()] == [2]
+
+    docs.where("doc_id = 3").write.mode("append").parquet(table)
+    results = corpus_pipeline.run_stages(spark, str(tmp_path), work)
+    assert [row.doc_id for row in by_id(results["second"])] == [2, 3]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     small_frame(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
