@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from farfield.functions.frames import add_columns
-from farfield.llm import byte_bpe, packing, secret_scan, sharding, url_filter, warc
+from farfield.llm import byte_bpe, packing, secret_scan, sharding, simhash, url_filter, warc
 from farfield.llm.graph_search import search
 from farfield.llm.language import fit_languages, identify_languages
 from farfield.llm.near_duplicates import Likeness, near_duplicate_components
@@ -130,6 +130,11 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and how many other fingerprints lie within three bits of it."""
+    return simhash.with_near_counts(simhash.fingerprints(read_table(spark, data_dir, "documents")))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place among 24 shards of equally many rows, with equal texts kept together."""
     docs = read_table(spark, data_dir, "documents")

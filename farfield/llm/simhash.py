@@ -100,3 +100,18 @@ def near_fingerprints(
     return aggregate(
         met.union(alone), ["fingerprint"], near="sort_array(flatten(collect_list(nullif(near, array()))))"
     )
+
+
+def with_near_counts(rows: DataFrame, radius: int = 3, blocks: int = 6) -> DataFrame:
+    """Add ``n_near``, the number of other distinct fingerprints within the radius of each row's.
+
+    It is null where ``fingerprint`` is. No rows give no rows. Every row, repeated or not, keeps its
+    other columns, except one with the name of the new one. They are shuffled, so leave out the texts.
+    """
+    keyed = materialize(rows.drop("n_near").selectExpr("fingerprint", "struct(*) AS carried"))
+    near = near_fingerprints(keyed, radius, blocks).selectExpr("fingerprint", "BIGINT(size(near)) AS n_near")
+    near = near.join(aggregate(keyed, ["fingerprint"], copies="count(*)"), "fingerprint")
+    near, seen = materialize_measured(near, most="max(copies)")
+    counted = join_counted(keyed, near, ["fingerprint"], "copies", seen.most)
+    counted = counted.unionByName(keyed.where("fingerprint IS NULL"), allowMissingColumns=True)
+    return counted.select("carried.*", "n_near")

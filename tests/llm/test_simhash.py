@@ -6,9 +6,10 @@ import pytest
 import xxhash
 
 from farfield.functions.frames import small_frame
-from farfield.llm import simhash
+from farfield.llm import queries, simhash
+from farfield.sources.tables import read_table
 from tests.compare import assert_same_rows
-from tests.llm.made_up import ODD_TEXTS, with_clashes
+from tests.llm.made_up import ODD_TEXTS, by_id, with_clashes
 
 
 def signed(value: int) -> int:
@@ -43,3 +44,24 @@ def test_the_tables_find_exactly_the_fingerprints_within_the_radius(spark, tight
         for a in set(values)
     ]
     assert_same_rows(simhash.near_fingerprints(rows, radius, blocks, slice_rows=32), expected)
+
+
+def test_near_counts_of_copies_nulls_and_other_columns(spark, tight_limits):
+    expected = {0: 2, 0b111: 2, 0b1111: 1, 1 << 40: 1, -1: 0, None: None}
+    prints = [*expected, *300 * [0]]
+    rows = small_frame(spark, 2 * list(enumerate(prints)), "doc_id BIGINT, fingerprint BIGINT")
+    rows = with_clashes(rows, "n_near", "copies")
+    counted = [(row.n_near, row.copies) for row in by_id(simhash.with_near_counts(rows))]
+    assert counted[::2] == counted[1::2] == [(expected[fingerprint], "extra") for fingerprint in prints]
+    assert simhash.with_near_counts(rows.limit(0)).collect() == []
+
+
+def test_the_fingerprints_of_the_sample_corpus(spark, sample_dir):
+    docs = by_id(read_table(spark, sample_dir, "documents"))
+    rows = by_id(queries.document_fingerprints(spark, sample_dir))
+    prints = {doc.doc_id: plain_fingerprint(doc.text) % 2**64 for doc in docs}
+    distinct = set(prints.values())
+    assert [(row.doc_id, row.fingerprint % 2**64, row.n_near) for row in rows] == [
+        (doc_id, own, sum(0 < (own ^ other).bit_count() <= 3 for other in distinct))
+        for doc_id, own in prints.items()
+    ]
