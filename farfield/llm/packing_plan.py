@@ -3,6 +3,9 @@
 A *pattern* says how many pieces of each length one sequence holds. The configuration linear
 program asks for the fewest sequences, in fractions of patterns, that cover the histogram (Gilmore
 and Gomory, 1961). Its size depends on the capacity of a sequence and not on the corpus.
+
+Any prices of the lengths bound the optimum from below: no cover is smaller than the price of all
+pieces over that of the dearest pattern, which a knapsack finds. Solving ends only near that bound.
 """
 
 from __future__ import annotations
@@ -14,13 +17,22 @@ import numpy as np
 
 Pattern = tuple[tuple[int, int], ...]
 
-# One step covers at most this share of the pieces of a length.
+# The program is solved once a cover is within this share, or one sequence, of the lower bound.
+GAP = 0.0005
+
+# An update multiplies a weight by at most exp(RATE). At least UPDATES lie between two knapsacks.
+RATE, UPDATES = 0.5, 100
+
+# New patterns start with uses that together hold at most this share of the pieces of a length.
+SEED = 0.01
+
+# One step of the greedy start covers at most this share of the pieces of a length.
 STEP = 0.25
 
-# Covering all pieces of a length lowers its price by the factor exp(-LEARNING_RATE).
+# Covering all pieces of a length lowers its greedy price by the factor exp(-LEARNING_RATE).
 LEARNING_RATE = 0.005
 
-# Prices start as this power of the length: short pieces fit anywhere, and so are worth less.
+# Greedy prices start as this power of the length: short pieces fit anywhere, and so are worth less.
 CONVEXITY = 1.005
 
 # A pattern may fall short of the knapsack table by this share before the table is made anew.
@@ -53,8 +65,8 @@ def _trace(price: np.ndarray, best: np.ndarray, left: np.ndarray) -> tuple[Patte
     return tuple(sorted(counts.items(), reverse=True)), missing <= 0
 
 
-def fractional_cover(demand: np.ndarray) -> dict[Pattern, float]:
-    """Solve the linear program approximately, by multiplicative weights.
+def _greedy_cover(demand: np.ndarray) -> dict[Pattern, float]:
+    """A cover to start from: again and again, the fullest sequence around the longest piece left.
 
     Each length has a price. Every step adds some of the pattern that a knapsack over the prices
     finds, and multiplies down the price of each length by how much of it was covered. Prices only
@@ -79,17 +91,132 @@ def fractional_cover(demand: np.ndarray) -> dict[Pattern, float]:
     return cover
 
 
+def _round_down(cover: dict[Pattern, float], left: np.ndarray) -> Counter[Pattern]:
+    """The whole uses of each pattern, as far as their pieces can be taken out of ``left``."""
+    plan = Counter()
+    for pattern, amount in cover.items():
+        plan[pattern] = int(min(amount + NOTHING, *(left[length] // count for length, count in pattern)))
+        for length, count in pattern:
+            left[length] -= plan[pattern] * count
+    return +plan
+
+
+def _greedy_plan(demand: np.ndarray) -> Counter[Pattern]:
+    left, plan = demand.copy(), Counter()
+    while left[1:].any():
+        plan += _round_down(_greedy_cover(left), left)
+    return plan
+
+
+def _dearest_patterns(price: np.ndarray, best: np.ndarray) -> list[Pattern]:
+    """The dearest pattern around each length, if it is worth more than the one sequence it costs."""
+    fillings = [()]
+    for room in range(1, len(price)):
+        fitting = price[: room + 1]
+        length = int(((fitting + best[room::-1]) * (fitting > 0)).argmax())
+        fillings.append((length, *fillings[room - length]) if length else ())
+    lengths = np.flatnonzero((price > 0) & (price + best[::-1] > 1)).tolist()
+    counts = (Counter((length, *fillings[-1 - length])) for length in lengths)
+    return [tuple(sorted(count.items(), reverse=True)) for count in counts]
+
+
+def _reweigh(
+    cover: dict[Pattern, float], price: np.ndarray, demand: np.ndarray, updates: int
+) -> tuple[dict[Pattern, float], np.ndarray, np.ndarray]:
+    """The mean cover and prices over some updates, and the pieces that this cover holds.
+
+    A length gets dearer while it is short of places, and a pattern is used more while its pieces
+    are worth over one sequence. Each update looks a step ahead, or the two would circle for ever
+    (Nemirovski, 2004).
+    """
+    entries = [(i, *part) for i, pattern in enumerate(cover) for part in pattern]
+    owner, length, count = np.array(entries).T.copy()
+    least_price = GAP / 10 * np.arange(len(demand)) / len(demand) * (demand > 0)
+
+    def held(uses: np.ndarray) -> np.ndarray:
+        return np.bincount(length, uses[owner] * count, len(demand))
+
+    def factors(uses: np.ndarray, price: np.ndarray) -> list[np.ndarray]:
+        gains = np.bincount(owner, price[length] * count) - 1, 1 - held(uses) / np.maximum(demand, 1)
+        return [np.exp(RATE * gain.clip(-1, 1)) for gain in gains]
+
+    uses, mean_uses, mean_price = np.fromiter(cover.values(), float), 0, 0
+    for _ in range(updates):
+        more, dearer = factors(uses, price)
+        more, dearer = factors(uses * more, price * dearer)
+        uses, price = uses * more, np.maximum(price * dearer, least_price)
+        mean_uses, mean_price = mean_uses + uses / updates, mean_price + price / updates
+    return dict(zip(cover, mean_uses.tolist())), mean_price, held(mean_uses)
+
+
+def _volume_bound(demand: np.ndarray) -> float:
+    """The bound by volume, where rooms below some length count as lost (Martello and Toth, 1990)."""
+    share = np.arange(len(demand)) / (len(demand) - 1)
+    lost = np.cumsum((demand[::-1] - demand) * share)[: len(demand) // 2]
+    return float(share @ demand + lost.max())
+
+
+def _price_bound(price: np.ndarray, best: np.ndarray, demand: np.ndarray) -> float:
+    """The bound by prices, each scaled by the dearest pattern around it, so that none is worth over 1."""
+    price = price / np.maximum(price + best[::-1], NOTHING)
+    return float(price / np.maximum(price + knapsack_values(price)[::-1], NOTHING) @ demand)
+
+
+def _is_near(size: float, bound: float) -> bool:
+    return size - bound <= max(GAP * bound, 1)
+
+
+def fractional_cover(demand: np.ndarray, start: dict[Pattern, int]) -> tuple[dict[Pattern, float], float]:
+    """Solve the linear program by multiplicative weights: a cover, and a lower bound close to its size.
+
+    ``start`` is any cover. Between runs of updates, a knapsack over the prices raises the bound
+    and adds the patterns that are missing. The runs get longer until the gap has closed.
+    """
+    capacity, lengths, pieces = len(demand) - 1, np.flatnonzero(demand).tolist(), demand.tolist()
+    price = np.arange(len(demand)) / capacity * (demand > 0)
+    cover, weights, bound, updates = dict(start), dict(start), _volume_bound(demand), UPDATES
+    while True:
+        best = knapsack_values(price)
+        bound = max(bound, _price_bound(price, best, demand))
+        if _is_near(sum(cover.values()), bound):
+            return cover, bound
+        missing, places = _dearest_patterns(price, best), Counter()
+        for pattern in missing:
+            places.update(dict(pattern))
+        for pattern in missing:
+            seed = SEED * UPDATES / updates * min(pieces[length] / places[length] for length, _ in pattern)
+            weights[pattern] = max(weights.get(pattern, 0), seed)
+        weights, price, held = _reweigh(weights, price, demand, updates)
+
+        # Pieces that still lack a place get sequences of their own length, so that this is a cover.
+        whole = Counter(weights)
+        for length in lengths:
+            if held[length] < pieces[length]:
+                count = capacity // length
+                whole[((length, count),)] += (pieces[length] - held[length]) / count
+        if whole.total() < sum(cover.values()):
+            cover = dict(whole.most_common())
+        weights = {pattern: uses for pattern, uses in weights.items() if uses > NOTHING}
+        updates += updates // 20
+
+
 def plan_sequences(demand: np.ndarray) -> dict[Pattern, int]:
     """Whole numbers of patterns that hold exactly ``demand[length]`` pieces of each length.
 
     The capacity is the last index of ``demand``. The fractional solution is rounded down, and the
-    program is solved again for the pieces that this leaves over (Karmarkar and Karp, 1982).
+    program is solved again for the pieces that this leaves over (Karmarkar and Karp, 1982). Each
+    solution starts from a greedy plan, and the smallest whole plan seen on the way is returned.
     """
-    left, plan = demand.astype(np.int64), Counter()
-    while left[1:].any():
-        for pattern, amount in fractional_cover(left).items():
-            uses = int(min(amount + NOTHING, *(left[length] // count for length, count in pattern)))
-            plan[pattern] += uses
-            for length, count in pattern:
-                left[length] -= uses * count
-    return dict(+plan)
+    left, fixed = demand.astype(np.int64), Counter()
+    left[0] = 0
+    plan = rest = _greedy_plan(left)
+    while left.any():
+        cover, bound = fractional_cover(left, rest)
+        if plan.total() <= fixed.total() + math.ceil(bound - NOTHING):
+            break
+        # If no pattern has a whole use, the most used ones are taken once.
+        most_used = dict.fromkeys(list(cover)[: math.ceil(bound / 2)], 1)
+        fixed += _round_down(cover, left) or _round_down(most_used, left) or _round_down(rest, left)
+        rest = _greedy_plan(left)
+        plan = min(plan, fixed + rest, key=Counter.total)
+    return dict(plan)

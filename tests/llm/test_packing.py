@@ -67,6 +67,14 @@ def test_the_plan_beats_the_greedy_rule_where_that_is_weak():
     assert planned < 0.97 * best_fit_decreasing(lengths.tolist(), 512)
 
 
+@pytest.mark.parametrize("scale", [1, 10**6])
+def test_the_plan_is_near_the_optimum_where_the_fullest_sequences_are_a_trap(scale):
+    demand = np.zeros(2049, dtype=np.int64)
+    demand[[1100, 700, 474]] = 1000 * scale, 1000 * scale, 2000 * scale
+    # At prices of 0.6, 0.4 and 0.2, no sequence is worth more than 1 and the pieces are worth 1400.
+    assert 1400 * scale <= sum(plan_sequences(demand).values()) <= 1401 * scale
+
+
 def test_odd_texts_are_cut_packed_and_assembled_whole(spark, tokenizer):
     packed = pack(token_pieces(with_clashes(documents(spark, ODD_TEXTS), "ids"), tokenizer, 64), 64)
     rows = packed.collect()
