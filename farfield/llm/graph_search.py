@@ -14,9 +14,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from farfield.functions.frames import add_columns
+from farfield.functions.frames import add_columns, aggregate, summarize
 from farfield.kernels.batches import lists, numbers
+from farfield.llm.exact_search import nearest_nodes
+from farfield.llm.graph_recall import measure_recall
 from farfield.llm.neighbor_graph import (
     FAR,
     NeighborGraph,
@@ -35,6 +38,9 @@ TASK_PAIRS, CHUNK_PAIRS = 1 << 21, 1 << 12
 # For each result that is asked for, this many beam nodes are scored exactly.
 RERANKED = 8
 
+# Distinct queries on which the recall of a search is measured.
+PROBES = 500
+
 REPLIES_SCHEMA = "query BIGINT, node BIGINT, distance INT, neighbors ARRAY<BIGINT>"
 BEAMS_SCHEMA = (
     "query BIGINT, code BINARY, beam ARRAY<BIGINT>, distances ARRAY<INT>, requests ARRAY<ARRAY<BIGINT>>"
@@ -51,11 +57,55 @@ def search(graph: NeighborGraph, queries: DataFrame, k: int, beam_width: int = 1
     """
     if not 1 <= k < beam_width:
         raise ValueError(f"k must be at least 1 and below the beam width, not {k}")
-    asked = store(usable_vectors(queries).where(f"size(vector) = {graph.dim}").distinct())
+    return _search_graph(graph, _usable_queries(graph, queries), k, beam_width)
+
+
+def search_to_recall(
+    graph: NeighborGraph, queries: DataFrame, k: int, min_recall: float = 0.9, beam_width: int = 160
+) -> DataFrame:
+    """Like :func:`search`, with a beam that is doubled until it finds ``min_recall`` of the nearest rows.
+
+    Recall is measured against brute force on up to ``PROBES`` distinct queries, drawn by a hash, and
+    their mean must clear the floor by two standard errors. If it does not before the beam could
+    touch every node, all queries are answered by brute force.
+    """
+    if not 1 <= k < beam_width or not 0 <= min_recall <= 1:
+        raise ValueError("k must be at least 1 and below the beam width, and the recall 0 to 1")
+    asked = _usable_queries(graph, queries)
+    probes = store(_one_per_vector(asked).orderBy(F.xxhash64("key")).limit(PROBES))
+
+    def suffices(found: DataFrame) -> bool:
+        measured = measure_recall(graph, probes.selectExpr("vec_id", "vector AS embedding"), found, k)
+        least = "avg(recall) - 2 * sqrt(try_divide(var_pop(recall), count(*)))"
+        return summarize(measured, least=f"coalesce({least}, 1)").least >= min_recall
+
+    found = store(_search_graph(graph, asked, k, beam_width))
+    if suffices(found):
+        return found
+    while (beam_width := 2 * beam_width) * graph.degree < graph.n_nodes:
+        if suffices(_search_graph(graph, probes, k, beam_width)):
+            return _search_graph(graph, asked, k, beam_width)
+    return _ranked(graph, asked, store(nearest_nodes(graph, _one_per_vector(asked), asked.count(), k + 1)), k)
+
+
+def _usable_queries(graph: NeighborGraph, queries: DataFrame) -> DataFrame:
+    return store(usable_vectors(queries).where(f"size(vector) = {graph.dim}").distinct())
+
+
+def _one_per_vector(asked: DataFrame) -> DataFrame:
+    return aggregate(asked, ["key"], vec_id="min(vec_id)", vector="first(vector)", norm="first(norm)")
+
+
+def _search_graph(graph: NeighborGraph, asked: DataFrame, k: int, beam_width: int) -> DataFrame:
     distinct = asked.select("key", vector_code().alias("code")).dropDuplicates(["key"])
     beams = _walk(graph, _first_requests(graph, distinct), beam_width)
 
     reached = beams.selectExpr("query", f"explode(slice(beam, 1, {RERANKED * (k + 1)})) AS node")
+    return _ranked(graph, asked, reached, k)
+
+
+def _ranked(graph: NeighborGraph, asked: DataFrame, reached: DataFrame, k: int) -> DataFrame:
+    """Score the rows of each ``query, node`` exactly, and give every asker the best of its query."""
     # Of many equal vectors only the lowest ids can win, and one of those may be the query's own.
     lowest = add_columns(graph.rows, place="dense_rank() OVER (PARTITION BY key ORDER BY vec_id)")
     lowest = lowest.where(f"place <= {k + 1}").join(graph.nodes.select("key", "node"), "key")

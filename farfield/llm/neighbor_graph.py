@@ -10,6 +10,7 @@ the same on any cluster, and in a task that is run again.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -102,15 +103,16 @@ def cogroup_blocks(
 
 
 def build_graph(
-    vectors: DataFrame, degree: int = 32, max_rounds: int = 12, tolerance: float = 0.01
+    vectors: DataFrame, degree: int = 32, max_rounds: int | None = None, tolerance: float = 0.001
 ) -> NeighborGraph:
     """Index every usable row of ``vec_id, embedding``, linking each vector to ``degree`` near ones.
 
-    Rounds end once the links shorten by less than ``tolerance``. A row takes no part if its id is
-    null, or if its vector is null, zero, holds a null or a number that is not finite, or is not of
-    the most common length. Equal vectors share a node. Other columns are ignored.
+    Rounds go on until the links shorten by less than ``tolerance``, however many that takes, unless
+    ``max_rounds`` is given. A row takes no part if its id is null, or if its vector is null, zero,
+    holds a null or a number that is not finite, or is not of the most common length. Equal vectors
+    share a node. Other columns are ignored.
     """
-    if not 1 <= degree < 64 or max_rounds < 1:
+    if not 1 <= degree < 64 or (max_rounds is not None and max_rounds < 1):
         raise ValueError("the degree must be 1 to 63, and there must be a round")
     rows = materialize(usable_vectors(vectors))
     dim = rows.selectExpr("coalesce(mode(size(vector), true), 1)").first()[0]
@@ -124,7 +126,7 @@ def build_graph(
     graph = codes.selectExpr("node", f"{drawn} AS neighbors", "CAST(array() AS ARRAY<INT>) AS distances")
     reach = f"coalesce(sum(get(distances, least(size(distances), {degree}) - 1)), 0)"
     before = math.inf
-    for _ in range(max_rounds):
+    for _ in itertools.islice(itertools.count(), max_rounds):
         graph, seen = store_measured(_descend(graph, codes, degree, n_blocks), reach=reach)
         if seen.reach >= (1 - tolerance) * before:
             break

@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 
 from farfield.functions.frames import add_columns
 from farfield.llm import byte_bpe, packing, secret_scan, sharding, simhash, url_filter, warc
-from farfield.llm.graph_search import search
+from farfield.llm.graph_search import search_to_recall
 from farfield.llm.language import fit_languages, identify_languages
 from farfield.llm.near_duplicates import Likeness, near_duplicate_components
 from farfield.llm.neighbor_graph import build_graph
@@ -116,7 +116,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most similar embeddings found for each one whose id is a multiple of 50."""
     vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
-    return search(build_graph(vectors), vectors.where(f"vec_id % {QUERY_EVERY} = 0"), N_NEIGHBORS)
+    asked = vectors.where(f"vec_id % {QUERY_EVERY} = 0")
+    return search_to_recall(build_graph(vectors), asked, N_NEIGHBORS)
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,14 @@
 from __future__ import annotations
 
+import functools
 import math
 
 import numpy as np
 import pytest
 
 from farfield.functions.frames import small_frame
-from farfield.llm import queries
-from farfield.llm.graph_search import search
+from farfield.llm import graph_search, queries
+from farfield.llm.graph_search import search, search_to_recall
 from farfield.llm.neighbor_graph import build_graph
 from farfield.sources.tables import read_table
 from tests.compare import assert_same_rows
@@ -43,6 +44,24 @@ def test_recall_over_several_blocks_with_a_third_of_the_rows_equal(spark):
     assert len(found) == 5 * len(asked) and recall(found, exact_nearest(vectors, asked, 5)) >= 0.97
 
 
+def test_a_beam_that_finds_too_little_is_widened(spark, monkeypatch):
+    vectors = dict(enumerate(np.random.default_rng(0).normal(size=(3000, 40)).tolist()))
+    asked = {-i: [-x for x in vectors[i]] for i in range(1, 60)}
+    graph = build_graph(small_frame(spark, vectors.items(), VECTORS), degree=16, max_rounds=3)
+    table, exact = small_frame(spark, asked.items(), VECTORS), exact_nearest(vectors, asked, 5)
+    monkeypatch.delattr(graph_search, "nearest_nodes")
+    narrow, widened = (find(graph, table, 5, beam_width=16).collect() for find in (search, search_to_recall))
+    assert recall(narrow, exact) < 0.9 <= recall(widened, exact)
+
+
+def test_the_job_keeps_its_recall_on_a_graph_that_falls_apart(spark, tmp_path, monkeypatch):
+    vectors = dict(enumerate(np.random.default_rng(0).normal(size=(300, 32)).tolist()))
+    small_frame(spark, vectors.items(), VECTORS).write.parquet(f"{tmp_path}/embeddings.parquet")
+    monkeypatch.setattr(queries, "build_graph", functools.partial(build_graph, degree=1, max_rounds=1))
+    exact = exact_nearest(vectors, {i: vectors[i] for i in range(0, 300, 50)}, 5)
+    assert_same_rows(queries.nearest_embeddings(spark, str(tmp_path)), exact)
+
+
 def test_unusable_rows_ties_repeats_and_other_columns(spark):
     usable = {0: [1.0, 0.0], 4: [2.0, 0.0], 3: [1.0, 0.0], -7: [-1.0, 0.0], 9: [0.0, 1e-30]}
     broken = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 0.0, 0.0]]
