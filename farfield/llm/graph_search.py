@@ -35,9 +35,6 @@ from farfield.sources.scratch import store, store_measured
 # Pairs of a query and a node that one task measures in a hop, and that one array operation does.
 TASK_PAIRS, CHUNK_PAIRS = 1 << 21, 1 << 12
 
-# For each result that is asked for, this many beam nodes are scored exactly.
-RERANKED = 8
-
 # Distinct queries on which the recall of a search is measured.
 PROBES = 500
 
@@ -54,6 +51,9 @@ def search(graph: NeighborGraph, queries: DataFrame, k: int, beam_width: int = 1
     Scores are exact, in double precision, and ties go to the smaller id. A graph with too few rows
     gives all of them. Queries that could not be indexed give no rows, and a repeated query or row
     counts once. Other columns are ignored. A wider beam finds more and takes longer.
+
+    Every node found within the rounding error of the last result is scored. A query with more such
+    nodes than the graph can list is compared with all nodes, in blocks.
     """
     if not 1 <= k < beam_width:
         raise ValueError(f"k must be at least 1 and below the beam width, not {k}")
@@ -100,7 +100,19 @@ def _search_graph(graph: NeighborGraph, asked: DataFrame, k: int, beam_width: in
     distinct = asked.select("key", vector_code().alias("code")).dropDuplicates(["key"])
     beams = _walk(graph, _first_requests(graph, distinct), beam_width)
 
-    reached = beams.selectExpr("query", f"explode(slice(beam, 1, {RERANKED * (k + 1)})) AS node")
+    # Rounding moves a code by at most sqrt(dim) / 2, and so the gap between two distances by this.
+    error = f"{2 * math.sqrt(graph.dim)}D"
+    # The bar is the distance at place k + 1, because one node may hold only the query itself.
+    close = f"filter(distances, d -> sqrt(d) <= sqrt(coalesce(get(distances, {k}), {FAR})) + {error})"
+    # More nodes that rounding cannot tell apart than a beam or a list of neighbors holds may hide others.
+    alike = f"transform(close, (d, i) -> sqrt(get(close, i + {graph.degree})) - sqrt(d) <= {error})"
+    crowded = f"size(close) = {beam_width} OR array_contains({alike}, true) IS TRUE"
+    beams = add_columns(add_columns(beams, close=close), crowded=crowded)
+    reached = beams.where("NOT crowded").selectExpr("query", "explode(slice(beam, 1, size(close))) AS node")
+    unsettled = beams.where("crowded").selectExpr("query AS key")
+    if n_unsettled := unsettled.count():
+        unsettled = _one_per_vector(asked).join(unsettled, "key", "left_semi")
+        reached = store(reached.union(nearest_nodes(graph, unsettled, n_unsettled, k + 1)))
     return _ranked(graph, asked, reached, k)
 
 

@@ -62,6 +62,20 @@ def test_the_job_keeps_its_recall_on_a_graph_that_falls_apart(spark, tmp_path, m
     assert_same_rows(queries.nearest_embeddings(spark, str(tmp_path)), exact)
 
 
+def test_vectors_that_rounding_cannot_tell_apart_are_ranked_exactly(spark):
+    rng = np.random.default_rng(0)
+    matrix = rng.normal(size=(1000, 16))
+    matrix[:400] = matrix[0] + 1e-4 * rng.normal(size=(400, 16))
+    matrix[400:500] = matrix[400] + 1e-4 * rng.normal(size=(100, 16))
+    # Scaling by a power of two is exact, so these all tie.
+    matrix[500:700] = matrix[500] * 2.0 ** np.arange(-100, 100)[:, None]
+    vectors = dict(enumerate(matrix.tolist()))
+    asked = {i: vectors[i] for i in range(0, 700, 25)}
+    graph = build_graph(small_frame(spark, vectors.items(), VECTORS))
+    found = search(graph, small_frame(spark, asked.items(), VECTORS), 5)
+    assert_same_rows(found, exact_nearest(vectors, asked, 5))
+
+
 def test_unusable_rows_ties_repeats_and_other_columns(spark):
     usable = {0: [1.0, 0.0], 4: [2.0, 0.0], 3: [1.0, 0.0], -7: [-1.0, 0.0], 9: [0.0, 1e-30]}
     broken = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 0.0, 0.0]]
