@@ -37,9 +37,25 @@ SENSITIVE = (
     r"(?i:pass(?:word|wd|phrase)|pwd|secret|token|credential|bearer|authorization|signature|private"
     r"|session|cookie|(?:key|auth|salt)s?\b|key_)|://[^\s/:@]{1,64}:|\b(?:gh[pousr]_|xox[abpr]-|[sr]k[-_])"
 )
-CANDIDATE = r"[A-Za-z0-9+/_-]+={0,2}"
+CANDIDATE = r"(?!(?<=\\)[nrt])[A-Za-z0-9+/_-]+={0,2}"
 PLAIN_WORDS = r"(?:[A-Z]?[a-z]{2,}+|[A-Z]++(?![a-z])[_/-]|[_/-])++[A-Z]*+=*|[A-Z]+=*|[0-9_/-]+=*"
 
+# What may lie between two lines of a key: white space, quotes, escaped line ends and joining signs.
+LINE_GAP = r"""(?:\\+[nrt]|["'`]\s*[,+.]\s*(?=b?["'`])|b(?=["'])|[\s"'`\\])*+"""
+
+# Values that count whole, with their punctuation, as they follow something sensitive.
+URL_PASSWORD = r"([^\s/]+)@"
+ASSIGNED = (
+    r"""[\w-]{0,64}+["'\]]{0,2}(?:\x20*(?:=>|:=|[:=])\x20*|(?:\x20is)?\x20+(?=["'`]))"""
+    r"""(?:"((?:\\.|[^"\\\n])*+)"|'((?:\\.|[^'\\\n])*+)'|`([^`\n]*+)`"""
+    r"""|((?:(?!\\[nr])[^\s"'`,;:()\[\]{}<>])++)(?![(\[{:]))"""
+)
+# Whole values that are phrases, dotted names, numbers or placeholders.
+PLAIN_VALUE = (
+    r"(?:(?:[^\WA-Z\d_]++|[A-Z][^\WA-Z\d_]++|[A-Z]++|\d++)(?![^\W_])|[\s.,:;!?'_/-])*+"
+    r"|\$?\{.*\}|<.*>|\$[A-Z_]+"
+)
+
 # Words of identifiers and placeholders that are common in code and configuration.
 IDENTIFIERS = """
     access account address admin application argument authentication authorization base64 bucket
@@ -66,6 +82,8 @@ class NoveltyRules:
 
     It has ``min_length`` characters, starts within ``reach`` of something sensitive, and adds at
     least ``min_novelty`` compressed bytes per character to the ``context`` characters on each side.
+    The password of a URL, or a value given to a sensitive name, is measured whole, whatever its
+    alphabet, from ``min_value_length`` characters up.
     """
 
     min_length: int = 16
@@ -73,6 +91,7 @@ class NoveltyRules:
     context: int = 256
     min_novelty: float = 0.7
     identifiers: Sequence[str] = tuple(IDENTIFIERS)
+    min_value_length: int = 8
 
 
 class Scanner:
@@ -82,6 +101,7 @@ class Scanner:
         self.rules = rules
         self.shapes = {kind: re.compile(pattern, re.ASCII) for kind, (pattern, _) in SHAPES.items()}
         self.sensitive, self.candidate = re.compile(SENSITIVE, re.ASCII), re.compile(CANDIDATE)
+        self.gap, self.url_password, self.assigned = map(re.compile, (LINE_GAP, URL_PASSWORD, ASSIGNED))
         words = "_".join(rules.identifiers)
         primer = f"{words.upper()} {words.title().replace('_', '')} {words}".encode()
         dictionary = zstandard.ZstdCompressionDict(primer, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -107,23 +127,47 @@ class Scanner:
                 if len(match[1]) >= SHAPES[kind][1]:
                     found.append((kind, *match.span(), self.novelty(text, *match.span(1))))
                     known[match.start() : match.end()] = True
-        for start, end in self._candidates(text):
+        next_line = None
+        for start, end in (*self._values(text), *self._candidates(text)):
             if not known[start:end].all():
                 novelty = self.novelty(text, start, end)
-                if novelty >= self.rules.min_novelty:
+                # The last line of a key can be too short to measure, and goes with the one before it.
+                last_line = start == next_line and end - start < self.rules.min_length
+                if novelty >= self.rules.min_novelty or last_line:
                     found.append((NOVEL, start, end, novelty))
+                    known[start:end], next_line = True, self.gap.match(text, end).end()
         return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
+    def _values(self, text: str) -> Iterator[tuple[int, int]]:
+        """The passwords of URLs and the values given to sensitive names, unless they are plain words."""
+        position = 0
+        for cue in self.sensitive.finditer(text):
+            in_url = cue[0].startswith("://")
+            pattern = self.url_password if in_url else self.assigned
+            if (in_url or cue.start() >= position) and (value := pattern.match(text, cue.end())):
+                start, position = value.span(value.lastindex)
+                string = text[start:position]
+                if position == value.end():
+                    string = string.rstrip(".")
+                plain = re.fullmatch(PLAIN_VALUE, string) or re.fullmatch(PLAIN_WORDS, string)
+                if len(string) >= self.rules.min_value_length and not plain:
+                    yield start, start + len(string)
+
     def _candidates(self, text: str) -> Iterator[tuple[int, int]]:
         """Long strings near something sensitive. Each extends the reach, as the lines of a key do."""
-        position = 0
+        position, next_line = 0, None
         for cue in self.sensitive.finditer(text):
             position, limit = max(position, cue.start()), cue.end() + self.rules.reach
             while near := self.candidate.search(text, position, limit + 1):
                 start, position = self.candidate.match(text, near.start()).span()
-                string = text[start:position]
-                if len(string) >= self.rules.min_length and not re.fullmatch(PLAIN_WORDS, string):
-                    limit = max(limit, position + 2)
+                string, gap = text[start:position], self.gap.match(text, position)
+                long = len(string) >= self.rules.min_length
+                ends_line = "\n" in gap[0] or r"\n" in gap[0] or gap.end() == len(text)
+                # The last line of a key may be short.
+                if (long or (start == next_line and ends_line)) and not re.fullmatch(PLAIN_WORDS, string):
+                    limit, next_line = max(limit, position + 2, gap.end()), None
+                    if long and ends_line:
+                        next_line = gap.end()
                     yield start, position
 
 
