@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from farfield.functions.frames import summarize
-from farfield.llm.language import fit_languages, keep_known_languages
+from farfield.llm.language import calibrate_languages, fit_languages, keep_known_languages
 from farfield.llm.near_duplicates import Likeness, drop_near_duplicates
 from farfield.llm.queries import packing_layout
 from farfield.llm.secret_scan import redact_secrets
@@ -31,7 +31,7 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Texts that are null or have no letter go. A row with a null ``lang`` teaches nothing but is
     judged like any other, a text that fits two languages equally stays, and so do repeated rows.
     """
-    return keep_known_languages(docs, fit_languages(docs))
+    return keep_known_languages(docs, fit_languages(docs), thresholds=calibrate_languages(docs))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ set most often wins, after taking off the hits that its filter's fill would give
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,13 +18,20 @@ from pyspark.sql import functions as F
 
 from farfield.functions.frames import aggregate, small_frame
 from farfield.kernels.batches import numbers
-from farfield.llm.texts import portions, scramble, split_words, text_or_empty, with_mapped
+from farfield.llm.texts import mapped, portions, scramble, split_words, text_or_empty, with_mapped
 from farfield.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
 LONGEST_NGRAM = 4
 
+# Shorter n-grams say little more than which alphabet a text is in.
+TELLING_NGRAM = 3
+
+# One labeled text in FOLDS is held out to calibrate. A language's threshold is MARGIN times the share
+# of telling n-grams that all but LOW_QUANTILE of its held-out texts reach, so mixed texts still pass.
+FOLDS, LOW_QUANTILE, MARGIN = 5, 0.05, 0.5
+
 # The probes of an n-gram are consecutive fields of its 64-bit hash.
 PROBES, SLOT_BITS = 3, 21
 SLOTS = 1 << SLOT_BITS
@@ -51,7 +58,7 @@ def _bit(masks: np.ndarray, language: int) -> np.ndarray:
     return (masks[:, language // 8] >> (language % 8)) & 1
 
 
-def word_ngrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_ngrams(words: pa.Array, shortest: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """The word and the hash of every n-gram in the runs of letters, each run between two blanks."""
     text = "\n".join(["", *words.to_numpy(zero_copy_only=False), ""])
     text = unicodedata.normalize("NFC", text.lower())
@@ -67,7 +74,7 @@ def word_ngrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             unbroken &= letter[last - 1 : last - 1 + size]
         wanted = unbroken if last >= 2 else letter[:size] | letter[last : last + size]
         found.append((word[wanted], hashes[wanted]))
-    return tuple(map(np.concatenate, zip(*found)))
+    return tuple(map(np.concatenate, zip(*found[shortest - 1 :])))
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,15 +142,25 @@ def _fill(table: np.ndarray, members: DataFrame) -> None:
         np.bitwise_or.at(table, (numbers(batch, "stripe")[row] * 64 + place, byte), np.uint8(1 << bit))
 
 
-def _word_votes(words: pa.Array, table: np.ndarray, n_languages: int) -> np.ndarray:
+def _word_votes(words: pa.Array, table: np.ndarray, n_languages: int, shortest: int) -> np.ndarray:
     """For each word, a column: its number of n-grams, then how many of them each language has."""
-    word, hashes = word_ngrams(words)
+    word, hashes = word_ngrams(words, shortest)
     slots = ((hashes.view(np.int64) >> probe * SLOT_BITS) & (SLOTS - 1) for probe in range(PROBES))
     masks = np.bitwise_and.reduce([table.take(slot, axis=0) for slot in slots])
     hits = [None, *(_bit(masks, language) for language in range(n_languages))]
     return np.array([np.bincount(word, hit, len(words)) for hit in hits], dtype=np.float64)
 
 
+def _text_votes(texts: pa.Array, table: np.ndarray, chance: np.ndarray, shortest: int) -> tuple:
+    """Each text's number of n-grams, and a row for each language with its corrected share of them."""
+    sums = np.zeros((len(chance) + 1, len(texts)))
+    row, word, words = split_words(texts)
+    if len(word) and len(chance):
+        votes = [_word_votes(part, table, len(chance), shortest) for part in portions(words, WORD_BYTES)]
+        sums = np.array([np.bincount(row, vote[word], len(texts)) for vote in np.hstack(votes)])
+    return sums[0], (sums[1:] / np.maximum(sums[0], 1) - chance) / np.maximum(1 - chance, 1e-9)
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred`` and its ``score``: the corrected share of the text's n-grams that it has.
 
@@ -155,25 +172,64 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     names, chance = pa.array([*model.languages, UNDETERMINED]), model.false_positive_rates()[:, None]
 
     def kernel(texts: pa.Array) -> dict:
-        best, score = np.full(len(texts), len(chance)), np.zeros(len(texts))
-        row, word, words = split_words(texts)
-        if len(word) and len(chance):
-            votes = [_word_votes(part, shared.value, len(chance)) for part in portions(words, WORD_BYTES)]
-            sums = np.array([np.bincount(row, vote[word], len(texts)) for vote in np.hstack(votes)])
-            lettered = sums[0] > 0
-            shares = (sums[1:, lettered] / sums[0, lettered] - chance) / np.maximum(1 - chance, 1e-9)
-            best[lettered], score[lettered] = shares.argmax(axis=0), shares.max(axis=0).clip(0, 1)
+        n_grams, shares = _text_votes(texts, shared.value, chance, 1)
+        best = np.where(n_grams > 0, shares.argmax(axis=0) if len(chance) else 0, len(chance))
+        score = shares.max(axis=0, initial=0).clip(0, 1)
         return {"lang_pred": names.take(best), "score": score}
 
     return with_mapped(docs, text_or_empty(text), kernel, "lang_pred STRING, score DOUBLE")
 
 
-def keep_known_languages(docs: DataFrame, model: LanguageModel, min_score: float = 0.3) -> DataFrame:
+def _with_telling_share(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add ``n_telling``, the number of telling n-grams, and their largest ``share`` in one language."""
+    shared = docs.sparkSession.sparkContext.broadcast(model.table)
+    chance = model.false_positive_rates()[:, None]
+
+    def kernel(texts: pa.Array) -> dict:
+        n_grams, shares = _text_votes(texts, shared.value, chance, TELLING_NGRAM)
+        return {"n_telling": n_grams, "share": shares.max(axis=0, initial=0).clip(0, 1)}
+
+    return with_mapped(docs, text_or_empty("text"), kernel, "n_telling DOUBLE, share DOUBLE")
+
+
+def calibrate_languages(docs: DataFrame) -> dict[str, float]:
+    """For each ``lang``, the share of 3- and 4-grams that a text must reach to count as written in it.
+
+    It is measured on labeled texts that a trial model did not see; copies of a text are held out
+    together. A language with no held-out text that has a letter gets no threshold.
+    """
+    labeled = docs.where("lang IS NOT NULL").select("doc_id", "lang", "text")
+    held_out = f"pmod(xxhash64(text), {FOLDS}) = 0"
+    judged = _with_telling_share(labeled.where(held_out), fit_languages(labeled.where(f"NOT {held_out}")))
+    low = f"percentile(IF(n_telling > 0, round(share, 3), NULL), {LOW_QUANTILE})"
+    lows = aggregate(judged, ["lang"], low=low).where("low IS NOT NULL")
+    return {lang: MARGIN * share for lang, share in lows.collect()}
+
+
+def keep_known_languages(
+    docs: DataFrame,
+    model: LanguageModel,
+    min_score: float = 0.3,
+    thresholds: Mapping[str, float] | None = None,
+) -> DataFrame:
     """The rows, unchanged, whose ``text`` reaches ``min_score`` in a language of the model.
 
-    Texts that are null or have no letter always go. A model without languages rejects no others.
+    That alone rejects little but other scripts. With ``thresholds`` from :func:`calibrate_languages`,
+    a text also goes if its share of 3- and 4-grams misses that of its language by over three standard
+    errors, so a few rare words are not enough to lose it. Texts that are null or have no letter always
+    go. A model without languages rejects no others.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = identify_languages(docs.selectExpr("text", "struct(*) AS carried"), model)
-    return judged.where((F.col("score") > 0) & (F.col("score") >= min_score)).select("carried.*")
+    shared = docs.sparkSession.sparkContext.broadcast(model.table)
+    chance = model.false_positive_rates()[:, None]
+    bars = np.array([(thresholds or {}).get(lang, 0.0) for lang in model.languages])
+
+    def kernel(texts: pa.Array) -> dict:
+        _, scores = _text_votes(texts, shared.value, chance, 1)
+        n_telling, shares = _text_votes(texts, shared.value, chance, TELLING_NGRAM)
+        score, bar = scores.max(axis=0), bars[scores.argmax(axis=0)]
+        bar = bar - 3 * np.sqrt(bar * (1 - bar) / np.maximum(n_telling, 1))
+        return {"known": (score > 0) & (score >= min_score) & (shares.max(axis=0, initial=0) >= bar)}
+
+    return docs.where(mapped(text_or_empty("text"), kernel, "known BOOLEAN")["known"])

@@ -80,3 +80,17 @@ def test_an_empty_corpus(spark, tmp_path):
 def test_no_prose_of_the_sample_corpus_is_rejected(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
     assert corpus_pipeline.language_id(spark, docs, sample_dir).count() == docs.count()
+
+
+def test_gibberish_and_unlearned_languages_in_a_known_alphabet_are_rejected(spark, sample_dir):
+    # The gibberish, the Finnish and the Indonesian are made up for the test.
+    texts = [
+        " ".join(words(random.Random(0), 80)),
+        "Aamulla kalastaja souti hiljaa saaren taakse ja laski verkot veteen. Illalla koko perhe istui "
+        "rannalla, paistoi ahvenia nuotiolla ja kuunteli kuinka kuikka huusi kaukana tyynen lahden takana.",
+        "Setiap pagi nelayan itu mendayung perahunya ke tengah danau dan menebarkan jala. Pada malam hari "
+        "seluruh keluarga duduk di tepi pantai, membakar ikan dan mendengarkan suara burung dari kejauhan.",
+    ]
+    foreign = small_frame(spark, [(-1, text, None, None, len(text)) for text in texts], DOCUMENTS)
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet").unionByName(foreign)
+    assert corpus_pipeline.language_id(spark, docs, sample_dir).where("doc_id = -1").collect() == []
