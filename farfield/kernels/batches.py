@@ -81,9 +81,17 @@ def whole_groups(batches: Iterable[pa.RecordBatch], by: Sequence[str]) -> Iterat
         if n_held >= CHUNK_ROWS or sum(part.nbytes for part in held) >= CHUNK_BYTES:
             cut = group_offsets(pa.concat_batches([held[-1][-1:], batch]), by)[-2] - 1
             if cut >= 0:
-                yield pa.concat_batches([*held, batch[:cut]])
-                held, n_held, batch = [], 0, batch[cut:]
+                held.append(batch[:cut])
+                yield _drain(held)
+                n_held, batch = 0, batch[cut:]
         held.append(batch)
         n_held += len(batch)
     if held:
-        yield pa.concat_batches(held)
+        yield _drain(held)
+
+
+def _drain(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Join the parts and empty their list, so that the rows are not held twice."""
+    whole = pa.concat_batches(parts)
+    parts.clear()
+    return whole

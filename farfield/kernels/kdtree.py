@@ -20,8 +20,9 @@ SAMPLES_PER_LEAF = 24
 LEAF_POINTS = 96
 PRODUCT_LEAF_POINTS = 256
 
-# These three bound the working memory of a search.
+# These four bound the working memory of a search.
 QUERY_SLICE = 8_192
+BOX_PAIRS = 131_072
 TABLE_ENTRIES = 65_536
 BUFFERED_PAIRS = 500_000
 
@@ -86,15 +87,21 @@ class Boxes:
 
     def reached(
         self, queries: np.ndarray, limits: np.ndarray, enclosed: np.ndarray | None = None, k: int = 0
-    ) -> tuple[np.ndarray, np.ndarray]:
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pairs of a query and a leaf whose box comes within the query's limit.
 
+        They come in portions of bounded size, each of which is complete for the queries in it.
         Given ``enclosed``, nodes wholly within the limit add their weight to it and are left out.
         Given ``k``, such a node of at least that weight lowers the limit to its own far corner.
         """
-        query = np.arange(queries.shape[1])
-        node, limits = np.ones(len(query), dtype=np.intp), limits.copy()
-        while True:
+        limits = limits.copy()
+        waiting = [(np.arange(len(limits)), np.ones(len(limits), dtype=np.intp))]
+        while waiting:
+            query, node = waiting.pop()
+            if len(query) > BOX_PAIRS and query[0] < query[-1]:
+                half = np.searchsorted(query, (query[0] + query[-1]) // 2, side="right")
+                waiting += [(query[half:], node[half:]), (query[:half], node[:half])]
+                continue
             nearest = farthest = 0.0
             for values, low, high in zip(queries, self.low, self.high):
                 value = values[query]
@@ -111,10 +118,14 @@ class Boxes:
                 np.add.at(enclosed, query[whole], weight[whole])
                 keep &= ~whole
             query, node = query[keep], node[keep]
-            if not len(node) or node[0] >= self.n_leaves:
-                return query, node - self.n_leaves
-            query, node = np.repeat(query, 2), np.repeat(2 * node, 2)
-            node[1::2] += 1
+            if not len(node):
+                continue
+            if node[0] >= self.n_leaves:
+                yield query, node - self.n_leaves
+            else:
+                query, node = np.repeat(query, 2), np.repeat(2 * node, 2)
+                node[1::2] += 1
+                waiting.append((query, node))
 
 
 class KdTree:
@@ -160,12 +171,12 @@ class KdTree:
         for at in range(0, len(order), QUERY_SLICE):
             part = order[at : at + QUERY_SLICE]
             whole = None if enclosed is None else np.zeros(len(part), dtype=np.int64)
-            visitor, leaf = self.boxes.reached(queries.take(part, axis=1), limits[part], whole, k)
+            for visitor, leaf in self.boxes.reached(queries.take(part, axis=1), limits[part], whole, k):
+                for query, span in self._by_leaf(part[visitor], leaf):
+                    visitors = queries.take(query, axis=1)
+                    yield query, span, within(visitors, self.coords[:, span], limits[query])
             if enclosed is not None:
                 enclosed[part] += whole
-            for query, span in self._by_leaf(part[visitor], leaf):
-                visitors = queries.take(query, axis=1)
-                yield query, span, within(visitors, self.coords[:, span], limits[query])
 
     def weight_within(self, queries: np.ndarray, limits: Limit) -> np.ndarray:
         """Total weight of the points within each query's limit."""

@@ -8,6 +8,7 @@ away from the tile's edges. Passing the same locations on both sides saves half
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -57,17 +58,18 @@ def _count_in_tiles(tiles: Tiles, queries: Locations, d: float) -> DataFrame:
     columns = queries.rows.columns
 
     def route(batch, coords):
-        enclosed = np.zeros(len(batch), dtype=np.int64)
-        query, tile = boxes.reached(coords, np.full(len(batch), limit), enclosed)
+        enclosed, done = np.zeros(len(batch), dtype=np.int64), np.ones(len(batch), dtype=bool)
+
+        def send(query, tile, search):
+            searching = np.full(len(query), search)
+            return extend(batch.take(query), _enclosed=enclosed[query], _search=searching, _tile=tile)
+
+        for query, tile in boxes.reached(coords, np.full(len(batch), limit), enclosed):
+            done[query] = False
+            yield send(query, tile, search=True)
         # A query with nothing left to search passes through its own tile to keep its row.
-        done = np.flatnonzero(np.bincount(query, minlength=len(batch)) == 0)
-        query = np.concatenate([query, done])
-        return extend(
-            batch.take(query),
-            _enclosed=enclosed[query],
-            _search=np.arange(len(query)) < len(tile),
-            _tile=np.concatenate([tile, cuts.leaf_of(coords[:, done])]),
-        )
+        if done.any():
+            yield send(np.flatnonzero(done), cuts.leaf_of(coords[:, done]), search=False)
 
     def count(tile, visitors):
         counted = np.zeros(len(visitors), dtype=np.int64)
@@ -142,7 +144,7 @@ def _find_nearest(
         return settled
 
     visits = tiles.visits(first_look.where("_unsettled").select(*columns, "_reach"), steps.route)
-    schema = f"{ddl}, _reach DOUBLE, _id BIGINT, _weight BIGINT, _distance DOUBLE"
+    schema = f"{ddl}, _reach DOUBLE, _found ARRAY<STRUCT<distance: DOUBLE, id: BIGINT, weight: BIGINT>>"
     candidates = tiles.search(visits, seen.unsettled, steps.candidates, schema)
     return settled.union(_merge_candidates(candidates, columns, k).select(settled.columns))
 
@@ -175,9 +177,9 @@ class _NearestSteps:
         """Each query's answer by its own tile, and whether another tile could improve on it."""
         coords = axis_matrix(visitors, self.axes)
         ids, weights, distances, reach = self._look(tile, coords, np.inf)
-        query, touched = self.boxes.reached(coords, self._worth_searching(reach))
         unsettled = np.zeros(len(visitors), dtype=bool)
-        unsettled[query[(touched != tile.number) | (self.shards[tile.number] > 1)]] = True
+        for query, touched in self.boxes.reached(coords, self._worth_searching(reach)):
+            unsettled[query[(touched != tile.number) | (self.shards[tile.number] > 1)]] = True
         answers = extend(visitors.select(self.columns), _reach=reach, _unsettled=unsettled)
         if self.weighted:
             return answers
@@ -188,23 +190,20 @@ class _NearestSteps:
             squared_distances=lists(distances[weights > 0], offsets),
         )
 
-    def route(self, batch: pa.RecordBatch, coords: np.ndarray) -> pa.RecordBatch:
-        query, tile = self.boxes.reached(coords, self._worth_searching(numbers(batch, "_reach")))
-        return extend(batch.take(query), _tile=tile)
+    def route(self, batch: pa.RecordBatch, coords: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for query, tile in self.boxes.reached(coords, self._worth_searching(numbers(batch, "_reach"))):
+            yield extend(batch.take(query), _tile=tile)
 
     def candidates(self, tile: Tile, visitors: pa.RecordBatch) -> pa.RecordBatch:
-        """One row for each of a visitor's nearest locations in this tile."""
+        """One row for each visitor, with a list of its nearest locations in this tile."""
         coords = axis_matrix(visitors, self.axes)
         ids, weights, distances, reach = self._look(tile, coords, numbers(visitors, "_reach"))
-        # The first place is reported even when empty, so that no query loses its row.
-        query, place = np.nonzero((weights > 0) | (np.arange(self.k) == 0))
-        return extend(
-            visitors.select(self.columns).take(query),
-            _reach=reach[query],
-            _id=ids[query, place],
-            _weight=weights[query, place],
-            _distance=distances[query, place],
+        filled = weights > 0
+        found = pa.StructArray.from_arrays(
+            [distances[filled], ids[filled], weights[filled]], ["distance", "id", "weight"]
         )
+        offsets = np.append(0, filled.sum(axis=1).cumsum())
+        return extend(visitors.select(self.columns), _reach=reach, _found=lists(found, offsets))
 
     def _worth_searching(self, reach: np.ndarray) -> np.ndarray:
         return np.minimum(reach / self.slack**2, self.cap)
@@ -226,17 +225,19 @@ class _NearestSteps:
 
 def _merge_candidates(candidates: DataFrame, columns: list[str], k: int) -> DataFrame:
     """Keep for each query the nearest of the at most ``k`` candidates from each tile it visited."""
-    weight_before = (
-        f"sum(_weight) OVER (PARTITION BY {', '.join(columns)} ORDER BY _distance, _id "
-        "ROWS UNBOUNDED PRECEDING) - _weight"
-    )
-    ranked = add_columns(candidates, _kept=f"_weight > 0 AND {weight_before} < {k}")
-    kth = f"IF(sum(_weight) >= {k}, max(_distance) FILTER (WHERE _kept), NULL)"
+    nearest = f"slice(sort_array(flatten(collect_list(_found))), 1, {k})"
+    merged = aggregate(candidates, columns, _reach="min(_reach)", _found=nearest)
+    kth = f"""aggregate(
+        _found,
+        named_struct('weight', 0L, 'distance', 0D),
+        (seen, one) -> IF(
+            seen.weight < {k},
+            named_struct('weight', seen.weight + one.weight, 'distance', one.distance),
+            seen
+        ),
+        seen -> IF(seen.weight >= {k}, seen.distance, NULL)
+    )"""
     # With slack, the best reach can come from a tile that offers no candidate at all.
-    merged = aggregate(
-        ranked,
-        columns,
-        _reach=f"least(min(_reach), {kth})",
-        _found="sort_array(collect_list(struct(_distance, _id)) FILTER (WHERE _kept))",
+    return add_columns(
+        merged, _reach=f"least(_reach, {kth})", neighbor_ids="_found.id", squared_distances="_found.distance"
     )
-    return add_columns(merged, neighbor_ids="_found._id", squared_distances="_found._distance")

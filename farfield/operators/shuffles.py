@@ -54,7 +54,10 @@ def map_groups(
     def run(batches):
         for batch in whole_groups(batches, by):
             offsets = group_offsets(batch, by)
-            yield from kernel(sort_within(batch, offsets, order), offsets)
+            batch = sort_within(batch, offsets, order)
+            yield from kernel(batch, offsets)
+            # Free these groups before the next ones are gathered.
+            del batch
 
     if not by:
         return rows.repartition(1).mapInArrow(run, schema)

@@ -7,7 +7,7 @@ they have to *visit*. Nothing but the sample and one bounding box per tile leave
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -26,8 +26,10 @@ from farfield.operators.shuffles import map_groups
 FEWEST_SAMPLES_PER_TILE = 16
 MOST_SAMPLES_PER_TILE = 256
 
-# A task searches for this many visitors at a time, which bounds the memory of their answers.
+# A task searches for at most this many visitors at a time, with at most this many coordinates
+# among them, which bounds the memory of their answers.
 VISITORS_AT_A_TIME = 131_072
+COORDINATES_AT_A_TIME = 262_144
 
 
 @dataclass
@@ -48,13 +50,15 @@ class Tile:
 
     def receive(self, visitors: pa.RecordBatch, search: Search) -> Iterator[pa.RecordBatch]:
         """Run the search on portions of visitors that lie close together."""
-        tree = self.tree if visitors is self.rows else KdTree(axis_matrix(visitors, self.axes))
-        for at in range(0, len(visitors), VISITORS_AT_A_TIME):
-            yield search(self, visitors.take(tree.rows[at : at + VISITORS_AT_A_TIME]))
+        order = (self.tree if visitors is self.rows else KdTree(axis_matrix(visitors, self.axes))).rows
+        portion = max(1, min(VISITORS_AT_A_TIME, COORDINATES_AT_A_TIME // len(self.axes)))
+        for at in range(0, len(visitors), portion):
+            yield search(self, visitors.take(order[at : at + portion]))
 
 
-# Takes a batch and its coordinates; gives a row, with a ``_tile``, for each visit to make.
-Route = Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch]
+# Takes a batch and its coordinates; gives a row, with a ``_tile``, for each visit to make. A query
+# may visit every tile, so these rows come in batches of bounded size.
+Route = Callable[[pa.RecordBatch, np.ndarray], Iterable[pa.RecordBatch]]
 
 # Takes a tile and some of the queries that visit it.
 Search = Callable[[Tile, pa.RecordBatch], pa.RecordBatch]
@@ -86,7 +90,7 @@ class Tiles:
 
         def run(batches):
             for batch in filter(len, batches):
-                yield route(batch, axis_matrix(batch, axes))
+                yield from route(batch, axis_matrix(batch, axes))
 
         return queries.mapInArrow(run, f"{queries.schema.toDDL()}, {added}")
 
@@ -178,7 +182,7 @@ class Tiles:
 
     def _to_own_tile(self, rows: DataFrame) -> DataFrame:
         cuts = self.cuts
-        return self.visits(rows, lambda batch, coords: extend(batch, _tile=cuts.leaf_of(coords)))
+        return self.visits(rows, lambda batch, coords: [extend(batch, _tile=cuts.leaf_of(coords))])
 
 
 def _place(rows: DataFrame, split: list[tuple], own: str, other: str, copied: bool) -> DataFrame:
